@@ -1,0 +1,56 @@
+"""Reading arrivals, and the two sinks that the streaming jobs write to."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from riskframe.operators.cleaning import clear_nans
+from riskframe.sources.saved_tables import UpsertTable
+from riskframe.sources.schemas import SCHEMAS
+
+
+def read_arrivals(
+    spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that arrive in ``inbox``, as a stream in a table's declared schema."""
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return clear_nans(reader.parquet(inbox))
+
+
+def _start(writer: DataStreamWriter, target: str, every: str | None) -> StreamingQuery:
+    """Run a batch ``every`` interval, or without one work through what has arrived and stop."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.option("checkpointLocation", f"{target}_progress").trigger(**trigger).start()
+
+
+def start_appending(
+    rows: DataFrame, path: str, every: str | None, partition_by: Sequence[str] = ()
+) -> StreamingQuery:
+    """Append each row to a Parquet table exactly once, by way of Spark's own commit log."""
+    writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
+    return _start(writer, path, every)
+
+
+def start_upserting(
+    aggregates: DataFrame,
+    table: UpsertTable,
+    every: str | None,
+    after_upsert: Callable[[str], None] | None = None,
+) -> StreamingQuery:
+    """Upsert the groups that each batch changes, then call ``after_upsert`` with its delivery.
+
+    A batch that is replayed after a stop has the same delivery name, and so is stored only once.
+    """
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        delivery = f"batch{batch_id}"
+        if not table.upsert(changed, delivery):
+            # Spark saves the aggregation's state only if the batch is computed.
+            changed.write.format("noop").mode("append").save()
+        if after_upsert:
+            after_upsert(delivery)
+
+    return _start(aggregates.writeStream.outputMode("update").foreachBatch(store), table.path, every)
