@@ -34,7 +34,7 @@ MEAN = Statistic("mean", F.avg)
 SUM = Statistic("sum", F.sum, without_values=0)
 VAR = Statistic("var", F.var_samp)
 COUNT = Statistic("count", F.count)
-SIZE = Statistic("size", lambda _: F.count(F.lit(1)))
+SIZE = Statistic("size", F.count)
 NUNIQUE = Statistic("nunique", F.count_distinct)
 MODE = Statistic("mode", lambda value: F.mode(value, deterministic=True))
 
@@ -81,7 +81,7 @@ def segment(prefix: str, column: str, *values: str) -> Subset:
 
 @dataclass(frozen=True)
 class Feature:
-    """One output column of a roll-up. Without a ``column`` it counts rows."""
+    """One output column of a roll-up. `SIZE` counts rows, and needs no ``column``."""
 
     name: str
     column: str | None
@@ -129,7 +129,8 @@ def roll_up(history: DataFrame, key: str, features: Sequence[Feature]) -> DataFr
         return f"CASE WHEN {marker} THEN {value} END" if marker else value
 
     def values_for(feature: Feature) -> Column:
-        return F.expr(restricted(feature, quoted(feature.column) if feature.column else "1"))
+        value = "1" if feature.statistic is SIZE else quoted(feature.column)
+        return F.expr(restricted(feature, value))
 
     def result_of(feature: Feature) -> str:
         name, default = quoted(feature.name), feature.statistic.without_values
