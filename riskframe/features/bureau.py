@@ -24,6 +24,7 @@ from riskframe.operators.rollup import (
     roll_up,
     row_count,
     segment,
+    shares_of,
 )
 from riskframe.operators.shares import category_shares, shares_as_rows
 from riskframe.preprocessing.encode import OneHotColumns, OneHotEncoder
@@ -110,14 +111,14 @@ def summarize_bureau(
     tables: Tables, statuses: OneHotColumns, categories: OneHotColumns
 ) -> DataFrame:
     """Debt features, loan mix, status shares and category shares, from one pass over each table."""
-    status_shares, other_shares = means_of(statuses.categories), means_of(categories.categories)
     months = statuses.transform(tables["bureau_balance"])
     credits = attach(
         categories.transform(with_credit_measures(tables["bureau"])),
         CREDIT,
-        roll_up(months, CREDIT, MONTHS_PER_CREDIT + status_shares),
+        roll_up(months, CREDIT, MONTHS_PER_CREDIT + shares_of(statuses.categories)),
     )
-    return roll_up(credits, APPLICANT, _debt_features() + LOAN_MIX + status_shares + other_shares)
+    shares = means_of(statuses.categories) + shares_of(categories.categories)
+    return roll_up(credits, APPLICANT, _debt_features() + LOAN_MIX + shares)
 
 
 def latest_credits(credits: DataFrame) -> DataFrame:
@@ -143,9 +144,10 @@ def bureau_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each credit's share of months in every status, averaged over the applicant's credits."""
     tables = TableFolder(spark, data_dir)
     statuses = fit_monthly_statuses(tables)
-    shares = means_of(statuses.categories)
-    per_credit = roll_up(statuses.transform(tables["bureau_balance"]), CREDIT, shares)
-    per_applicant = roll_up(with_applicant(per_credit, tables["bureau"]), APPLICANT, shares)
+    months = statuses.transform(tables["bureau_balance"])
+    per_credit = roll_up(months, CREDIT, shares_of(statuses.categories))
+    credits = with_applicant(per_credit, tables["bureau"])
+    per_applicant = roll_up(credits, APPLICANT, means_of(statuses.categories))
     return shares_as_rows(per_applicant, APPLICANT, statuses.categories, "status")
 
 

@@ -9,11 +9,11 @@ from riskframe.operators.rollup import (
     SUM,
     Subset,
     lookback,
-    means_of,
     measures,
     roll_up,
     row_count,
     segment,
+    shares_of,
 )
 from riskframe.operators.shares import shares_as_rows
 from riskframe.preprocessing.encode import OneHotColumns, OneHotEncoder
@@ -48,7 +48,7 @@ def summarize_pos_loans(tables: Tables, statuses: OneHotColumns | None = None) -
     snapshots = usable_snapshots(tables)
     if statuses:
         snapshots = statuses.transform(snapshots)
-        features += means_of(statuses.categories)
+        features += shares_of(statuses.categories)
     return roll_up(snapshots, APPLICANT, features)
 
 
@@ -62,5 +62,5 @@ def pos_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = TableFolder(spark, data_dir)
     statuses = fit_pos_statuses(tables)
     flagged = statuses.transform(usable_snapshots(tables))
-    shares = roll_up(flagged, APPLICANT, means_of(statuses.categories))
+    shares = roll_up(flagged, APPLICANT, shares_of(statuses.categories))
     return shares_as_rows(shares, APPLICANT, statuses.categories, "status")

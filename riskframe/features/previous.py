@@ -11,7 +11,7 @@ from riskframe.operators.cleaning import (
 )
 from riskframe.operators.columns import numeric_columns, text_columns
 from riskframe.operators.joins import history_for_spine
-from riskframe.operators.rollup import MAX, MEAN, Subset, means_of, measures, roll_up, segment
+from riskframe.operators.rollup import MAX, MEAN, Subset, measures, roll_up, segment, shares_of
 from riskframe.operators.shares import category_shares
 from riskframe.preprocessing.encode import OneHotColumns, OneHotEncoder
 from riskframe.sources.schemas import APPLICANT, LABEL, LOAN
@@ -73,7 +73,7 @@ def summarize_previous(tables: Tables, categories: OneHotColumns | None = None)
     ]
     if categories:
         applications = categories.transform(applications)
-        features += means_of(categories.categories)
+        features += shares_of(categories.categories)
     return roll_up(applications, APPLICANT, features)
 
 

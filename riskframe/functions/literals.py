@@ -6,6 +6,7 @@ text, and lookup tables travel as a single JSON literal.
 """
 
 import json
+import math
 from collections.abc import Iterable, Mapping
 from typing import Any
 
@@ -20,7 +21,7 @@ def quoted(name: str) -> str:
 
 def double_sql(value: float) -> str:
     """SQL text for exactly this double."""
-    return f"double('{float(value)!r}')"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
 def constant(value: Any, data_type: str) -> Column:

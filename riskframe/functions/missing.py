@@ -1,10 +1,13 @@
 """The ways in which a value can be missing, and their translation to SQL NULL."""
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskframe.functions.literals import double_sql
+
 # What the lender's systems store when a day offset or a category is not known.
 DAY_PLACEHOLDER = 365243
 TEXT_PLACEHOLDERS = ("XNA", "XAP")
@@ -19,9 +22,9 @@ def null_if_any(value: Column, placeholders: Sequence[str | float]) -> Column:
     return F.when(~value.isin(*placeholders), value)
 
 
-def finite_sql(value: str) -> str:
-    """SQL text for ``value`` with NaN and both infinities turned into null.
+def finite_sql(value: str, otherwise: str = "NULL") -> str:
+    """SQL text for ``value`` if it is a finite number, and for ``otherwise`` if it is not.
 
-    Spark sorts NaN above infinity, so a single comparison rejects all three.
+    Spark sorts NaN above infinity, so one comparison rejects both, and null as well.
     """
-    return f"CASE WHEN abs({value}) < double('inf') THEN {value} END"
+    return f"IF(abs({value}) <= {double_sql(sys.float_info.max)}, {value}, {otherwise})"

@@ -19,13 +19,16 @@ from riskframe.features import (
 from riskframe.models.learners import Boosted, Learner
 from riskframe.models.scorer import identifying_columns
 from riskframe.operators.joins import attach
-from riskframe.operators.sampling import positive_weights
+from riskframe.operators.sampling import balanced_weights, positive_weights
 from riskframe.preprocessing.base import ColumnEstimator
 from riskframe.preprocessing.impute import GapMarker
 from riskframe.preprocessing.scale import MatrixPreparer
 from riskframe.sources.schemas import APPLICANT
 from riskframe.sources.tables import Tables
 
+ENSEMBLE_LEARNER = Boosted(weighting=positive_weights)
+STAGE_LEARNER = Boosted(weighting=balanced_weights)
+
 # Takes the tables, the applications to describe and the fitted encoders.
 Recipe = Callable[..., DataFrame]
 
@@ -65,12 +68,11 @@ def _cleaned_form(_: Tables, applications: DataFrame, cleaning: Transformer) ->
 
 
 def _of_ensemble(name: str, score_column: str, recipe: Recipe, *encoders: Callable) -> Source:
-    learner = Boosted(weighting=positive_weights)
-    return Source(name, score_column, recipe, encoders, MatrixPreparer, learner)
+    return Source(name, score_column, recipe, encoders, MatrixPreparer, ENSEMBLE_LEARNER)
 
 
 def _of_staged_job(name: str, score_column: str, recipe: Recipe, *encoders: Callable) -> Source:
-    return Source(name, score_column, recipe, encoders, GapMarker, Boosted())
+    return Source(name, score_column, recipe, encoders, GapMarker, STAGE_LEARNER)
 
 
 CARD = _of_ensemble("card", "bal", _from_history(card.summarize_cards))

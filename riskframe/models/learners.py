@@ -18,7 +18,6 @@ from riskframe.operators.sampling import (
     ClassCounts,
     balanced_weights,
     by_class,
-    class_counts,
     oversample,
 )
 from riskframe.sources.schemas import APPLICANT, LABEL
@@ -32,9 +31,6 @@ WEIGHT = "weight"
 MIN_ROWS_PER_PARTITION = 10_000
 MAX_CELLS_PER_PARTITION = 16_000_000
 
-# Tells MLlib that there are two classes, even where a small fold shows only one.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -45,9 +41,8 @@ class TrainingSet:
     n_features: int
 
     @classmethod
-    def of(cls, assembled: DataFrame, n_features: int) -> "TrainingSet":
+    def of(cls, assembled: DataFrame, counts: ClassCounts, n_features: int) -> "TrainingSet":
         """Rows are placed by key, so a model does not depend on how its input was stored."""
-        counts = class_counts(assembled, LABEL)
         n_rows = sum(counts.values())
         if n_rows == 0:
             raise ValueError("There are no labelled rows to train on.")
@@ -56,7 +51,7 @@ class TrainingSet:
             min(cores, math.ceil(n_rows / MIN_ROWS_PER_PARTITION)),
             math.ceil(n_rows * n_features / MAX_CELLS_PER_PARTITION),
         )
-        rows = assembled.select(APPLICANT, LABEL, FEATURES).withMetadata(LABEL, _TWO_CLASSES)
+        rows = assembled.select(APPLICANT, LABEL, FEATURES)
         placed = rows.repartition(n_partitions, APPLICANT).sortWithinPartitions(APPLICANT)
         return cls(materialize(placed), counts, n_features)
 
@@ -144,8 +139,8 @@ class Boosted(WeightedLearner):
     Trees grow level by level, to the greatest depth that ``max_leaves`` and ``max_depth`` allow.
     """
 
-    trees: int = 20
-    rate: float = 0.3
+    trees: int = 12
+    rate: float = 0.2
     max_leaves: int = 8
     max_depth: int = 6
     min_leaf_rows: int = 20

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskframe.models.learners import FEATURES, Learner, TrainingSet
 from riskframe.operators.columns import union_all
-from riskframe.operators.sampling import fold_of
+from riskframe.operators.sampling import class_counts, fold_of
 from riskframe.preprocessing.base import ColumnEstimator, FittedStage
 from riskframe.session import map_concurrently
 from riskframe.sources.schemas import APPLICANT, LABEL
@@ -74,7 +74,8 @@ class Scorer:
             stages.append(BlankFeature())
             prepared, features = stages[-1].transform(prepared), [_BLANK]
         stages.append(VectorAssembler(inputCols=features, outputCol=FEATURES))
-        training = TrainingSet.of(stages[-1].transform(prepared), len(features))
+        assembled = stages[-1].transform(prepared)
+        training = TrainingSet.of(assembled, class_counts(train, LABEL), len(features))
 
         def fit_head(name: str) -> list[Model]:
             return [learners[name].fit(training), KeepProbability(name=name)]

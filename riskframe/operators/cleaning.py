@@ -35,7 +35,7 @@ def day_columns(df: DataFrame) -> list[str]:
 def clear_day_placeholders(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Null the "no such day" code in ``columns``, by default in all day offsets."""
     columns = day_columns(df) if columns is None else columns
-    known = "CASE WHEN {0} != {1} THEN {0} END"
+    known = "IF({0} = {1}, NULL, {0})"
     return with_sql(df, {name: known.format(quoted(name), DAY_PLACEHOLDER) for name in columns})
 
 

@@ -60,20 +60,17 @@ def _values_before_range(
     """For each ``_part`` (a group and range), the last values ``_before`` it in that group."""
     groups, names = [quoted(column) for column in by], [quoted(column) for column in columns]
     last_known = "max_by({0}, _order) FILTER (WHERE {0} IS NOT NULL) AS {0}"
-    tails = (
-        df.withColumns({"_order": sort_key(order_by), "_part": F.struct(*groups, RANGE)})
-        .groupBy("_part")
-        .agg(*(F.expr(last_known.format(name)) for name in names))
-    )
-    earlier = (
-        Window.partitionBy(*(f"_part.{group}" for group in groups))
-        .orderBy(f"_part.{RANGE}")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    gaps = F.expr(" || ".join(f"IF({name} IS NULL, '1', '0')" for name in names))
+    rows = df.select(*groups, RANGE, *names, sort_key(order_by).alias("_order"), gaps.alias("_gaps"))
+    # Of the rows with gaps in the same columns only the last matters, and that takes one
+    # comparison per row to find, not one per cell.
+    candidates = latest_per_key(rows, ["_gaps", *by, RANGE], ["_order"])
+    tails = candidates.groupBy(*groups, RANGE).agg(*(F.expr(last_known.format(n)) for n in names))
+    earlier = Window.partitionBy(*groups).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     before = tails.withColumns(
         {column: F.last(quoted(column), ignorenulls=True).over(earlier) for column in columns}
     )
-    return before.select("_part", F.struct(*names).alias("_before"))
+    return before.select(F.struct(*groups, RANGE).alias("_part"), F.struct(*names).alias("_before"))
 
 
 def with_position(df: DataFrame, order_by: Sequence[str], name: str = "position") -> DataFrame:

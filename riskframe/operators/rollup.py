@@ -37,7 +37,9 @@ COUNT = Statistic("count", F.count)
 SIZE = Statistic("size", F.count)
 NUNIQUE = Statistic("nunique", F.count_distinct)
 MODE = Statistic("mode", lambda value: F.mode(value, deterministic=True))
+SHARE = Statistic("share", lambda flag: F.try_divide(F.sum(flag), F.count(F.lit(1))))
 
+_NULL_WITHOUT_ROWS = (MIN, MAX, MEAN, VAR, MODE)
 MAX_COUNTED_CODES = 32
 
 
@@ -108,10 +110,15 @@ def row_count(name: str, subset: Subset = ALL_ROWS) -> Feature:
 
 
 def means_of(columns: Iterable[str]) -> list[Feature]:
-    """The mean of each column under its own name. For a 0/1 column, that is a share of rows."""
+    """The mean of each column, under the column's own name."""
     return [Feature(column, column, MEAN) for column in columns]
 
 
+def shares_of(flags: Iterable[str]) -> list[Feature]:
+    """The share of all rows in which each 0/1 column is set; they all use one row counter."""
+    return [Feature(flag, flag, SHARE) for flag in flags]
+
+
 def roll_up(history: DataFrame, key: str, features: Sequence[Feature]) -> DataFrame:
     """One row per non-null key, with the features in the given order.
 
@@ -126,7 +133,7 @@ def roll_up(history: DataFrame, key: str, features: Sequence[Feature]) -> DataFr
 
     def restricted(feature: Feature, value: str) -> str:
         marker = markers.get(feature.subset)
-        return f"CASE WHEN {marker} THEN {value} END" if marker else value
+        return f"IF({marker}, {value}, NULL)" if marker else value
 
     def values_for(feature: Feature) -> Column:
         value = "1" if feature.statistic is SIZE else quoted(feature.column)
@@ -134,6 +141,8 @@ def roll_up(history: DataFrame, key: str, features: Sequence[Feature]) -> DataFr
 
     def result_of(feature: Feature) -> str:
         name, default = quoted(feature.name), feature.statistic.without_values
+        if feature.statistic in _NULL_WITHOUT_ROWS:
+            return name
         result = name if default is None else f"coalesce({name}, {default})"
         return f"{restricted(feature, result)} AS {name}"
 

@@ -1,6 +1,6 @@
 """Keeping card features current from monthly deliveries, without rereading older months."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.features.card import with_card_ratios
@@ -9,6 +9,7 @@ from riskframe.operators.mergeable import MergeableRollup
 from riskframe.operators.rollup import MAX, MEAN, MIN, SUM, VAR, measures, row_count
 from riskframe.sources.saved_tables import UpsertTable
 from riskframe.sources.schemas import APPLICANT
+from riskframe.sources.tables import read_table
 
 BALANCE_FEATURES = MergeableRollup(
     [
@@ -44,3 +45,11 @@ def merge_card_delivery(
     features = rollup.finish(table.read(), keep=[APPLICANT, "last_delivery", "last_action"])
     action = F.when(F.col("last_delivery") == delivery, F.col("last_action")).otherwise("kept")
     return features.withColumn("merge_action", action).drop("last_delivery", "last_action")
+
+
+def refresh_card_features(
+    spark: SparkSession, data_dir: str, delivery: str, state_dir: str
+) -> DataFrame:
+    """Merge the card snapshots of one delivered folder into the saved applicant features."""
+    snapshots = read_table(spark, data_dir, "credit_card_balance")
+    return merge_card_delivery(snapshots, delivery, state_dir)

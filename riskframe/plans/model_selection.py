@@ -6,24 +6,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.literals import constant_table
-from riskframe.models.catalog import ENSEMBLE_SOURCES, Source
-from riskframe.models.learners import Boosted, Learner, Logistic, Tree
+from riskframe.models.catalog import ENSEMBLE_LEARNER, ENSEMBLE_SOURCES, Source
+from riskframe.models.learners import Learner, Logistic, Tree
 from riskframe.models.scorer import SCORE, Scorer
 from riskframe.models.source_model import SourceFeatures, SourceModel
 from riskframe.operators.auc import auc_by_group
 from riskframe.operators.columns import stack_named
 from riskframe.operators.ordered import top_k
-from riskframe.operators.sampling import positive_weights, with_holdout
+from riskframe.operators.sampling import with_holdout
 from riskframe.session import map_concurrently
 from riskframe.sources.schemas import APPLICANT, LABEL
 from riskframe.sources.tables import TableFolder
 from riskframe.sources.workspace import materialize
 
-CANDIDATES = {
-    "logistic": Logistic(),
-    "tree": Tree(),
-    "boosted": Boosted(weighting=positive_weights),
-}
+CANDIDATES = {"logistic": Logistic(), "tree": Tree(), "boosted": ENSEMBLE_LEARNER}
 
 
 def _rank_learners(

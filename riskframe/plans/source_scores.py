@@ -1,7 +1,7 @@
 """One job per source: from its raw tables to a default probability for every applicant.
 
-Each returns the key, the label (null for test applicants) and ``score``. Pass a ``learner``, such
-as ``Boosted(trees=200, rate=0.05, max_leaves=32)``, to replace the source's own.
+Each returns the key, the label (null for test applicants) and ``score``. For larger models pass a
+``learner`` such as ``dataclasses.replace(ENSEMBLE_LEARNER, trees=200, rate=0.05, max_leaves=32)``.
 """
 
 import uuid
@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.models import catalog
-from riskframe.models.catalog import Source
+from riskframe.models.catalog import ENSEMBLE_LEARNER, STAGE_LEARNER, Source
 from riskframe.models.learners import Learner
 from riskframe.models.score_tables import decision, read_submission, write_submission
 from riskframe.models.scorer import SCORE
@@ -50,77 +50,95 @@ def submit_source(
 
 
 def card_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: Learner | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    learner: Learner = ENSEMBLE_LEARNER,
 ) -> DataFrame:
     """Default probabilities and a submission from the monthly card balances."""
     return submit_source(spark, data_dir, catalog.CARD, output_dir, learner)
 
 
 def installment_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: Learner | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    learner: Learner = ENSEMBLE_LEARNER,
 ) -> DataFrame:
     """Default probabilities and a submission from the instalment payments."""
     return submit_source(spark, data_dir, catalog.INSTALLMENT, output_dir, learner)
 
 
 def pos_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: Learner | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    learner: Learner = ENSEMBLE_LEARNER,
 ) -> DataFrame:
     """Default probabilities and a submission from the point-of-sale and cash loan snapshots."""
     return submit_source(spark, data_dir, catalog.POS, output_dir, learner)
 
 
 def bureau_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: Learner | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    learner: Learner = ENSEMBLE_LEARNER,
 ) -> DataFrame:
     """Default probabilities and a submission from the bureau credits and their monthly statuses."""
     return submit_source(spark, data_dir, catalog.BUREAU, output_dir, learner)
 
 
 def previous_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: Learner | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    learner: Learner = ENSEMBLE_LEARNER,
 ) -> DataFrame:
     """Default probabilities and a submission from the earlier applications."""
     return submit_source(spark, data_dir, catalog.PREVIOUS, output_dir, learner)
 
 
 def application_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: Learner | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    learner: Learner = ENSEMBLE_LEARNER,
 ) -> DataFrame:
     """Default probabilities and a submission from the application form."""
     return submit_source(spark, data_dir, catalog.APPLICATION, output_dir, learner)
 
 
 def bureau_profile_scores(
-    spark: SparkSession, data_dir: str, learner: Learner | None = None
+    spark: SparkSession, data_dir: str, learner: Learner = STAGE_LEARNER
 ) -> DataFrame:
     """Default probabilities from the forward-filled profile of bureau credits."""
     return score_source(spark, data_dir, catalog.BUREAU_PROFILE, learner)
 
 
 def delinquency_scores(
-    spark: SparkSession, data_dir: str, learner: Learner | None = None
+    spark: SparkSession, data_dir: str, learner: Learner = STAGE_LEARNER
 ) -> DataFrame:
     """Default probabilities from days past due and payment shortfalls."""
     return score_source(spark, data_dir, catalog.DELINQUENCY, learner)
 
 
 def cleaned_application_scores(
-    spark: SparkSession, data_dir: str, learner: Learner | None = None
+    spark: SparkSession, data_dir: str, learner: Learner = STAGE_LEARNER
 ) -> DataFrame:
     """Default probabilities from the filled and coded application form."""
     return score_source(spark, data_dir, catalog.CLEANED_APPLICATION, learner)
 
 
 def card_extended_scores(
-    spark: SparkSession, data_dir: str, learner: Learner | None = None
+    spark: SparkSession, data_dir: str, learner: Learner = STAGE_LEARNER
 ) -> DataFrame:
     """Default probabilities from the extended card features."""
     return score_source(spark, data_dir, catalog.CARD_EXTENDED, learner)
 
 
 def previous_profile_scores(
-    spark: SparkSession, data_dir: str, learner: Learner | None = None
+    spark: SparkSession, data_dir: str, learner: Learner = STAGE_LEARNER
 ) -> DataFrame:
     """Default probabilities from the forward-filled profile of earlier applications."""
     return score_source(spark, data_dir, catalog.PREVIOUS_PROFILE, learner)

@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.models.catalog import STAGED_SOURCES
+from riskframe.models.catalog import STAGE_LEARNER, STAGED_SOURCES
 from riskframe.models.learners import Boosted, Learner
 from riskframe.models.score_tables import ScoreTable, decision, write_submission
 from riskframe.models.scorer import SCORE
@@ -24,7 +24,7 @@ STAGES = {source.score_column: source for source in STAGED_SOURCES}
 
 
 def _run_stages(
-    spark: SparkSession, tables: Tables, names: Sequence[str], learner: Learner | None
+    spark: SparkSession, tables: Tables, names: Sequence[str], learner: Learner
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Yield each named stage's training and test scores in turn; later stages train meanwhile."""
     if unknown := [name for name in names if name not in STAGES]:
@@ -42,7 +42,7 @@ def staged_submission(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    learner: Learner | None = None,
+    learner: Learner = STAGE_LEARNER,
     stacker: Boosted = BALANCED_STACKER,
     retrain: Sequence[str] = (),
 ) -> DataFrame:
@@ -74,7 +74,7 @@ def refresh_scores(
     data_dir: str,
     table_dir: str,
     sources: Sequence[str],
-    learner: Learner | None = None,
+    learner: Learner = STAGE_LEARNER,
 ) -> DataFrame:
     """Retrain ``sources`` and upsert their columns into the test applicants' saved score table.
 

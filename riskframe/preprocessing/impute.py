@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.literals import double_sql, quoted
 from riskframe.functions.missing import finite_sql
-from riskframe.operators.columns import numeric_columns, summarize_columns
+from riskframe.operators.columns import column_name, numeric_columns
 from riskframe.operators.distributions import moments
 from riskframe.operators.profiling import (
     MAX_DISCRETE_VALUES,
@@ -18,7 +18,7 @@ from riskframe.operators.profiling import (
     roles_and_fills,
     value_summaries,
 )
-from riskframe.operators.quantiles import approximate_quantiles, exact_quantiles
+from riskframe.operators.quantiles import approximate_quantiles, exact_quantiles, finite_cells
 from riskframe.preprocessing.base import ColumnEstimator, FittedStage
 
 BELOW_ALL_VALUES = -1e300
@@ -44,8 +44,7 @@ class FillGaps(FittedStage):
             elif isinstance(fill, str):
                 filled[column] = F.nvl(quoted(column), F.lit(fill))
             else:
-                known = finite_sql(f"double({quoted(column)})")
-                filled[column] = F.expr(f"coalesce({known}, {double_sql(fill)})")
+                filled[column] = F.expr(finite_sql(quoted(column), otherwise=double_sql(fill)))
         return dataset.drop(*dropped).withColumns(filled)
 
 
@@ -110,10 +109,9 @@ class RoleImputer(ColumnEstimator):
         return FillGaps.of(self.columns, fills)
 
     def _means_of_continuous(self, dataset: DataFrame) -> dict[str, float]:
-        screens = {
-            column: {"mean": f"avg({quoted(column)})", "values": approximate_distinct_sql(column)}
-            for column in numeric_columns(dataset)
-            if column in self.columns
-        }
-        rows = summarize_columns(dataset, screens).collect() if screens else []
-        return {name: mean for name, mean, values in rows if values > 2 * self.max_discrete}
+        numbers = [column for column in numeric_columns(dataset) if column in self.columns]
+        screened = finite_cells(dataset, numbers).groupBy("column").agg(
+            F.avg("value").alias("mean"), F.expr(approximate_distinct_sql("value")).alias("n_values")
+        )
+        continuous = screened.where(F.col("n_values") > 2 * self.max_discrete)
+        return dict(continuous.select(column_name(numbers), "mean").collect())

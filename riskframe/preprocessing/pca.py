@@ -1,5 +1,6 @@
 """Reducing numeric columns to the fewest principal components that hold most of their variance."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -28,7 +29,12 @@ class VarianceReducer(ColumnEstimator):
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
         varying = moments(dataset, self.columns).where(F.col("min_value") < F.col("max_value"))
-        scales = {row.column_name: (row.mean, row.stddev) for row in varying.collect()}
+        n_rows = dataset.count()
+        # Filling with the mean adds rows but no deviation, which shrinks the spread.
+        scales = {
+            row.column_name: (row.mean, row.stddev * math.sqrt(row.n / n_rows))
+            for row in varying.collect()
+        }
         inputs = [column for column in self.columns if column in scales]
         if not inputs:
             raise ValueError("No column varies, so there are no principal components.")

@@ -15,6 +15,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM only interprets a method of over 8,000 bytes, which a wide projection exceeds.
+    # With this limit, Spark splits such a stage into methods that get compiled.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression adds seconds to wide feature tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

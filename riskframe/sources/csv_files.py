@@ -81,7 +81,7 @@ def _read_texts(reader: DataFrameReader, path: str, names: list[str], multiline:
         enforceSchema=False,
         mode="FAILFAST",
     )
-    known = "CASE WHEN {0} NOT IN {1} THEN {0} END AS {0}"
+    known = "IF(array_contains(array{1}, {0}), NULL, {0}) AS {0}"
     return texts.selectExpr(*(known.format(quoted(name), CSV_NULL_WORDS) for name in names))
 
 
@@ -94,4 +94,4 @@ def _typed(field: StructField) -> str:
         # Many tools write a whole number as 5.0 once its column has a gap.
         attempts.append(f"try_cast(regexp_replace({text}, '[.]0*$', '') AS {kind})")
     failure = f"raise_error('The CSV field \"' || {text} || '\" is not a valid {kind}.')"
-    return f"CASE WHEN {text} IS NOT NULL THEN coalesce({', '.join(attempts)}, {failure}) END"
+    return f"IF({text} IS NULL, NULL, coalesce({', '.join(attempts)}, {failure}))"

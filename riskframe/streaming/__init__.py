@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep features, ingested rows and scores current.
 
-Each takes a streaming DataFrame and an output folder, and returns the started query. Progress and
-state are kept in that folder, so starting a job on it again resumes where it stopped. The
-histories have no event time and no row is ever too late, so there are no watermarks.
+The queries take any streaming DataFrame; `jobs` runs them on a folder of arriving files. Progress
+and state are kept in the output folder, so starting on it again resumes where the job stopped.
+The histories have no event time and no row is ever too late, so there are no watermarks.
 """

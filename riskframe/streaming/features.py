@@ -17,7 +17,7 @@ from riskframe.operators.mergeable import MergeableRollup
 from riskframe.operators.rollup import MAX, MEAN, SUM, VAR, Feature, measures, roll_up, row_count
 from riskframe.sources.saved_tables import UpsertTable
 from riskframe.sources.schemas import APPLICANT, CREDIT
-from riskframe.streaming.queries import start_upserting
+from riskframe.streaming.sinks import start_upserting
 
 LATENESS = MergeableRollup(
     [

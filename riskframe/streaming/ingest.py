@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.plans.ingest import BUREAU_LINES
 from riskframe.sources.csv_lines import OUTCOME, IngestedLines
-from riskframe.streaming.queries import start_appending
+from riskframe.streaming.sinks import start_appending
 
 
 def ingest_bureau_lines(lines: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:

@@ -12,7 +12,7 @@ from riskframe.preprocessing.impute import MedianImputer
 from riskframe.sources.schemas import APPLICANT
 from riskframe.sources.tables import Tables
 from riskframe.sources.workspace import materialize
-from riskframe.streaming.queries import start_appending
+from riskframe.streaming.sinks import start_appending
 
 FEATURES = [*NUMBERS, *(feature.name for feature in DELINQUENCY_FEATURES)]
 

@@ -1,23 +1,11 @@
-"""Reading arrivals, and the two sinks that the streaming jobs write to."""
+"""The two kinds of table that the streaming jobs write to: appended, and upserted."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from riskframe.operators.cleaning import clear_nans
 from riskframe.sources.saved_tables import UpsertTable
-from riskframe.sources.schemas import SCHEMAS
-
-
-def read_arrivals(
-    spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that arrive in ``inbox``, as a stream in a table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return clear_nans(reader.parquet(inbox))
 
 
 def _start(writer: DataStreamWriter, target: str, every: str | None) -> StreamingQuery:
