@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.arithmetic import floor_divide
 from riskframe.functions.rowwise import row_count_equal, row_mean, row_median, row_sum
 from riskframe.operators.cleaning import clear_day_placeholders
-from riskframe.operators.columns import pack_columns
+from riskframe.operators.columns import pack_columns, text_columns
 from riskframe.preprocessing.drop import (
     COUNT_LIMIT,
     NullLimit,
@@ -82,20 +82,21 @@ def with_form_features(applications: DataFrame) -> DataFrame:
 
 def published_form(features: DataFrame) -> DataFrame:
     """The form's features as they are published: without text, the document flags as one list."""
-    return pack_columns(features.drop(*CATEGORIES), {"document_flags": DOCUMENT_FLAGS})
+    return pack_columns(features.drop(*text_columns(features)), {"document_flags": DOCUMENT_FLAGS})
 
 
 def fit_form_categories(tables: Tables) -> OneHotColumns:
     """One vocabulary for training and test rows, so that both get the same 0/1 columns."""
-    return OneHotEncoder(CATEGORIES).fit(all_applications(tables))
+    applications = all_applications(tables)
+    return OneHotEncoder(text_columns(applications)).fit(applications)
 
 
 def fit_form_cleaning(tables: Tables, null_limit: NullLimit = COUNT_LIMIT) -> PipelineModel:
     """Learn which columns to drop, what to fill the others with, and how to code the text."""
-    train = tables["application_train"]
-    drop = SparseColumnDropper(FORM_COLUMNS, null_limit).fit(train)
-    fill = RoleImputer([name for name in FORM_COLUMNS if name not in drop.dropped]).fit(train)
-    codes = CategoryEncoder([name for name in CATEGORIES if name in fill.kept]).fit(train)
+    form = tables["application_train"].drop(APPLICANT, LABEL)
+    drop = SparseColumnDropper(form.columns, null_limit).fit(form)
+    fill = RoleImputer([name for name in form.columns if name not in drop.dropped]).fit(form)
+    codes = CategoryEncoder([name for name in text_columns(form) if name in fill.kept]).fit(form)
     return PipelineModel([drop, fill, codes])
 
 

@@ -25,7 +25,6 @@ from riskframe.operators.rollup import (
 from riskframe.preprocessing.encode import CategoryCodes
 from riskframe.sources.schemas import APPLICANT, CREDIT
 from riskframe.sources.tables import TableFolder, Tables, read_table
-from riskframe.sources.workspace import materialize
 
 OPENING_ORDER = ["days_credit", CREDIT]
 
@@ -76,7 +75,7 @@ def profile_bureau(
     credits = attach(credit_codes.transform(tables["bureau"]), CREDIT, months)
     numbers = numeric_columns(credits, exclude=[APPLICANT, CREDIT, *CATEGORIES])
     # The order is fixed before filling, which also gives undated credits an opening day.
-    ordered = materialize(credits).withColumn("opening_order", sort_key(OPENING_ORDER))
+    ordered = credits.withColumn("opening_order", sort_key(OPENING_ORDER))
     features = [
         *measures(["months_balance_min", "months_balance_max"], [MIN, MAX]),
         *measures(["status_min"], [MIN, mode]),
@@ -87,7 +86,7 @@ def profile_bureau(
         *measures(SPREAD_COLUMNS, [MIN, MAX, MEAN, VAR]),
         *(Feature(f"latest_{name}", name, LATEST) for name in CATEGORIES),
     ]
-    filled = forward_fill(ordered, numbers, OPENING_ORDER, by=[APPLICANT])
+    filled = forward_fill(ordered, numbers, OPENING_ORDER, [APPLICANT], tables["bureau"])
     return roll_up(filled, APPLICANT, features)
 
 

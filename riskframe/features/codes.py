@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from riskframe.functions.missing import TEXT_PLACEHOLDERS
+from riskframe.operators.joins import look_up
 from riskframe.preprocessing.encode import CategoryCodes, CategoryEncoder
 from riskframe.sources.schemas import APPLICANT
 from riskframe.sources.tables import Tables
@@ -13,7 +14,10 @@ from riskframe.sources.tables import Tables
 def fit_training_codes(tables: Tables, history: DataFrame, columns: Sequence[str]) -> CategoryCodes:
     """Learn codes from the training applicants' rows alone; placeholders count as missing."""
     applicants = tables["application_train"].select(APPLICANT)
-    # Combining repeats first leaves few rows of a monthly history to be shuffled by the join.
-    distinct = history.select(APPLICANT, *columns).distinct()
-    training_rows = distinct.join(applicants, APPLICANT, "left_semi")
+    rows = history.select(APPLICANT, *columns)
+    if len(columns) == 1:
+        # A lone column mostly repeats itself, so few rows are left for the join to shuffle.
+        training_rows = rows.distinct().join(applicants, APPLICANT, "left_semi")
+    else:
+        training_rows = look_up(rows, applicants, APPLICANT, "left_semi")
     return CategoryEncoder(columns, ignore=TEXT_PLACEHOLDERS).fit(training_rows)

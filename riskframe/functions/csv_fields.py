@@ -26,6 +26,11 @@ def split_fields(line: Column, width: int) -> Column:
     return F.when(well_formed, fields)
 
 
+def ends_within_quotes(line: Column) -> Column:
+    """Whether the line may leave a quoted field open, to go on in the next one."""
+    return line.contains('"') & ~line.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z")
+
+
 def field_text(field: Column) -> Column:
     """What a field says once its quotes are removed; null for any of the words for null."""
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))

@@ -18,6 +18,7 @@ from riskframe.features import (
 )
 from riskframe.models.learners import Boosted, Learner
 from riskframe.models.scorer import identifying_columns
+from riskframe.operators.columns import text_columns
 from riskframe.operators.joins import attach
 from riskframe.operators.sampling import balanced_weights, positive_weights
 from riskframe.preprocessing.base import ColumnEstimator
@@ -60,7 +61,7 @@ def _from_history(summarize: Callable[..., DataFrame]) -> Recipe:
 
 def _derived_form(_: Tables, applications: DataFrame, categories: Transformer) -> DataFrame:
     features = categories.transform(application.with_form_features(applications))
-    return features.drop(*application.CATEGORIES)
+    return features.drop(*text_columns(applications))
 
 
 def _cleaned_form(_: Tables, applications: DataFrame, cleaning: Transformer) -> DataFrame:

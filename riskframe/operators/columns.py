@@ -74,8 +74,12 @@ def to_cells(
     cheaper than a name to hash and shuffle, and `per_column` looks constants up by it.
     """
     values = ", ".join(f"CAST({quoted(column)} AS {value_type})" for column in columns)
-    cells = f"posexplode(CAST(array({values}) AS array<{value_type}>)) AS (column, value)"
-    return df.selectExpr(*map(quoted, keep), cells)
+    kept = [quoted(name) for name in keep]
+    # Exploding a ready-made array stays in generated code however wide the table is. The outer
+    # form spares building the array a second time just to see whether it is empty.
+    packed = df.selectExpr(*kept, f"CAST(array({values}) AS array<{value_type}>) AS _values")
+    explode = "posexplode_outer" if columns else "posexplode"
+    return packed.selectExpr(*kept, f"{explode}(_values) AS (column, value)")
 
 
 def column_indexes(spark: SparkSession, columns: Sequence[str]) -> DataFrame:

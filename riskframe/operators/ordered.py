@@ -27,14 +27,19 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order_by: Sequence[str]) -
 
 
 def forward_fill(
-    df: DataFrame, columns: Sequence[str], order_by: Sequence[str], by: Sequence[str] = ()
+    df: DataFrame,
+    columns: Sequence[str],
+    order_by: Sequence[str],
+    by: Sequence[str] = (),
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Replace each null in ``columns`` by the nearest earlier value of its group, if any.
 
     The order is ascending with nulls last. Without ``by``, the whole table is one group. Rows are
     shuffled once, into ranges; a group that spans several is handed its last values across.
+    Where ``df`` is costly to compute, ``sample_from`` names a cheaper table with the same keys.
     """
-    ranges = Ranges.of(df, [*by, *order_by])
+    ranges = Ranges.of(df if sample_from is None else sample_from, [*by, *order_by])
     so_far = (
         Window.partitionBy(*map(quoted, by), RANGE)
         .orderBy(*ascending(order_by))
@@ -46,7 +51,8 @@ def forward_fill(
     if ranges.count == 1:
         return filled.drop(RANGE)
 
-    handed_over = _values_before_range(ranges.assign(ranges.split_groups(df, by)), columns, order_by, by)
+    split_rows = ranges.assign(ranges.split_groups(df, by))
+    handed_over = _values_before_range(split_rows, columns, order_by, by)
     same_part = " AND ".join(f"{name} <=> _part.{name}" for name in map(quoted, [*by, RANGE]))
     # A cut splits one group, so this side has fewer than twice MAX_RANGES rows.
     joined = filled.join(F.broadcast(handed_over), F.expr(same_part), "left")

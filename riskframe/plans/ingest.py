@@ -1,15 +1,17 @@
 """Getting CSV deliveries into typed tables, and tables out as CSV."""
 
 from collections.abc import Mapping
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from riskframe.functions.literals import constant_table
 from riskframe.operators.columns import stack_named
 from riskframe.operators.ordered import with_position
 from riskframe.operators.profiling import content_totals
 from riskframe.session import map_concurrently
-from riskframe.sources.csv_files import check_header, read_csv, write_csv
+from riskframe.sources.csv_files import check_header, infer_csv_schema, read_csv, write_csv
 from riskframe.sources.csv_lines import IngestedLines, LineFormat
 from riskframe.sources.schemas import APPLICANT, CREDIT, CREDIT_TABLES
 from riskframe.sources.tables import read_table
@@ -23,7 +25,6 @@ def load_csv_folder(
     csv_dir: str,
     output_dir: str | None = None,
     schemas: Mapping[str, StructType] = CREDIT_TABLES,
-    multiline: bool = True,
 ) -> DataFrame:
     """Load each ``<table>.csv`` into a typed table, and report on every stored column.
 
@@ -37,7 +38,7 @@ def load_csv_folder(
 
     def load(name: str) -> tuple[str, DataFrame]:
         path = f"{folder}/{name}.parquet"
-        rows = read_csv(spark, f"{csv_dir}/{name}.csv", schemas[name], multiline)
+        rows = read_csv(spark, f"{csv_dir}/{name}.csv", schemas[name])
         rows.write.parquet(path, mode="overwrite")
         return name, content_totals(spark.read.schema(schemas[name]).parquet(path))
 
@@ -45,6 +46,35 @@ def load_csv_folder(
     return stack_named(dict(map_concurrently(spark, load, schemas)), "table_name")
 
 
+def compare_csv_types(
+    spark: SparkSession, csv_dir: str, schemas: Mapping[str, StructType] = CREDIT_TABLES
+) -> DataFrame:
+    """Set the types inferred from all records of each ``<table>.csv`` beside the declared ones.
+
+    Run it before a load: a column that either side lacks has null there, and text in a numeric
+    column shows as an inferred string.
+    """
+
+    def compare(table: str) -> list[dict]:
+        declared, inferred = (
+            {field.name: field.dataType.simpleString() for field in schema}
+            for schema in (schemas[table], infer_csv_schema(spark, f"{csv_dir}/{table}.csv"))
+        )
+        return [
+            {
+                "table_name": table,
+                "column_name": column,
+                "declared_type": declared.get(column),
+                "inferred_type": inferred.get(column),
+            }
+            for column in declared | inferred
+        ]
+
+    rows = chain.from_iterable(map_concurrently(spark, compare, schemas))
+    columns = "table_name string, column_name string, declared_type string, inferred_type string"
+    return constant_table(spark, rows, columns)
+
+
 def bureau_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store raw bureau lines as a typed table and a quarantine; return every record's verdict."""
     ingested = IngestedLines(spark, output_folder(spark, output_dir), BUREAU_LINES)

@@ -1,8 +1,10 @@
 """Headered CSV files that survive being written and read back."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
+from riskframe.functions.csv_fields import ends_within_quotes
 from riskframe.functions.literals import quoted
 from riskframe.functions.missing import CSV_NULL_WORDS
 from riskframe.operators.columns import to_cells
@@ -15,6 +17,7 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+LARGE_FILE_BYTES = 256 * 2**20
 
 
 class HeaderMismatch(ValueError):
@@ -47,37 +50,44 @@ def check_header(spark: SparkSession, path: str, schema: StructType) -> None:
         raise HeaderMismatch(f"The header of {path} {problem}; expected {declared}.")
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType, multiline: bool = True
-) -> DataFrame:
-    """Read with a declared schema. A wrong header, shape or number in any file fails the read.
-
-    A file whose text may hold line breaks has to be read by one task. Where it holds none, pass
-    ``multiline=False`` to have large files split; without text columns they always are.
-    """
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read with a declared schema. A wrong header, shape or number in any file fails the read."""
     has_text = any(isinstance(field.dataType, StringType) for field in schema)
-    texts = _read_texts(spark.read, path, schema.names, multiline and has_text)
+    texts = _read_texts(spark, path, schema.names, has_text and _read_files_whole(spark, path))
     return texts.selectExpr(*(f"{_typed(field)} AS {quoted(field.name)}" for field in schema))
 
 
-def infer_csv_schema(spark: SparkSession, path: str, multiline: bool = True) -> StructType:
+def infer_csv_schema(spark: SparkSession, path: str) -> StructType:
     """The schema that all records under ``path`` fit, for files that have no declared one.
 
     Spark's own inference would take a column of numbers with an ``NA`` in it for text.
     """
     names = header_of(spark, path)
-    cells = to_cells(_read_texts(spark.read, path, names, multiline), names, "string")
-    types = dict(infer_types(cells, ["column"]).select("column", "inferred_type").collect())
+    texts = _read_texts(spark, path, names, _read_files_whole(spark, path))
+    inferred = infer_types(to_cells(texts, names, "string"), ["column"])
+    types = dict(inferred.select("column", "inferred_type").collect())
     fields = (f"{quoted(name)} {types.get(index, 'double')}" for index, name in enumerate(names))
     return StructType.fromDDL(", ".join(fields))
 
 
-def _read_texts(reader: DataFrameReader, path: str, names: list[str], multiline: bool) -> DataFrame:
+def _read_files_whole(spark: SparkSession, path: str) -> bool:
+    """Whether to give each file to one task, which is the only way to read quoted line breaks.
+
+    Small files lose nothing by it. Large ones are searched for such breaks first, in parallel,
+    and split among tasks unless there is one.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    if files.where(F.col("length") > LARGE_FILE_BYTES).isEmpty():
+        return True
+    return not spark.read.text(path).where(ends_within_quotes(F.col("value"))).isEmpty()
+
+
+def _read_texts(spark: SparkSession, path: str, names: list[str], whole_files: bool) -> DataFrame:
     """All fields as text, because Spark's reader knows only one word for null."""
-    texts = reader.options(**DIALECT).csv(
+    texts = spark.read.options(**DIALECT).csv(
         path,
         schema=StructType([StructField(name, StringType()) for name in names]),
-        multiLine=multiline,
+        multiLine=whole_files,
         enforceSchema=False,
         mode="FAILFAST",
     )

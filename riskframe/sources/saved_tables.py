@@ -2,7 +2,8 @@
 
 Spark cannot overwrite what it is reading, and a stop in the middle of an overwrite would lose the
 table. Every change therefore goes to a new numbered folder, which counts only once Spark has
-marked it complete. Nothing is deleted here. One job at a time may write to a table.
+marked it complete. One job at a time may write to a table. Versions that an earlier run wrote are
+never removed.
 """
 
 import re
@@ -10,6 +11,7 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,21 +38,28 @@ class _VersionedTable:
 
     def versions(self) -> list[Version]:
         """The complete versions, oldest first."""
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/*/_SUCCESS")
-        file_system = markers.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        names = (each.getPath().getParent().getName() for each in file_system.globStatus(markers) or [])
+        file_system, pattern = self._locate(f"{self.path}/*/_SUCCESS")
+        markers = file_system.globStatus(pattern) or []
+        names = (marker.getPath().getParent().getName() for marker in markers)
         return sorted(
             Version(int(match[1]), match[2] == "full", match[3], f"{self.path}/{match[0]}")
             for match in map(_FOLDER_NAME.fullmatch, names)
             if match
         )
 
-    def _write(self, rows: DataFrame, number: int, full: bool, delivery: str) -> None:
+    def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's file system and path, which serve every kind of storage that Spark reads."""
+        location = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
+
+    def _write(self, rows: DataFrame, number: int, full: bool, delivery: str) -> Version:
         if not re.fullmatch(_DELIVERY, delivery, re.ASCII):
             raise ValueError(f"A delivery's name must match {_DELIVERY}, unlike {delivery!r}.")
         name = f"{number:08d}-{'full' if full else 'changes'}-{delivery}-{uuid.uuid4().hex[:8]}"
         marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        marked.parquet(f"{self.path}/{name}")
+        version = Version(number, full, delivery, f"{self.path}/{name}")
+        marked.parquet(version.path)
+        return version
 
 
 def _next_number(versions: Sequence[Version]) -> int:
@@ -73,13 +82,15 @@ class UpsertTable(_VersionedTable):
     """A table with one row per ``key``, to which each delivery writes only its changed rows.
 
     Reading takes the newest row of each key. Once ``max_layers`` versions have to be read, the
-    next upsert writes the whole table again.
+    next upsert writes the whole table again. A writer that lives as long as a stream does then
+    removes its own older versions, but for those that a reader may still be using.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_layers: int = 16):
         super().__init__(spark, path)
         self.key = list(key)
         self.max_layers = max_layers
+        self._own_versions: list[Version] = []
 
     def upsert(self, rows: DataFrame, delivery: str) -> bool:
         """Insert or replace ``rows``; False, and no change, if this delivery is already in."""
@@ -90,8 +101,10 @@ class UpsertTable(_VersionedTable):
         rows = rows.withColumn(_VERSION, F.lit(number))
         compact = len(layers) >= self.max_layers
         if compact:
-            rows = self._newest(self.spark.read.parquet(*layers).unionByName(rows))
-        self._write(rows, number, compact or not versions, delivery)
+            rows = self._newest(self._rows_of(layers).unionByName(rows))
+        self._own_versions.append(self._write(rows, number, compact or not versions, delivery))
+        if compact:
+            self._remove_own_versions(before=layers[0].number)
         return True
 
     def read(self, matching: DataFrame | None = None) -> DataFrame | None:
@@ -102,7 +115,7 @@ class UpsertTable(_VersionedTable):
         layers = self._layers(self.versions())
         if not layers:
             return None
-        rows = self.spark.read.parquet(*layers)
+        rows = self._rows_of(layers)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         return (self._newest(rows) if len(layers) > 1 else rows).drop(_VERSION)
@@ -110,13 +123,20 @@ class UpsertTable(_VersionedTable):
     def changed_by(self, delivery: str) -> DataFrame:
         """The rows as one delivery upserted them."""
         version = {each.delivery: each for each in self.versions()}[delivery]
-        rows = self.spark.read.parquet(version.path)
-        return rows.where(F.col(_VERSION) == version.number).drop(_VERSION)
+        return self._rows_of([version]).where(F.col(_VERSION) == version.number).drop(_VERSION)
+
+    def _rows_of(self, versions: Sequence[Version]) -> DataFrame:
+        return self.spark.read.parquet(*(version.path for version in versions))
+
+    def _remove_own_versions(self, before: int) -> None:
+        while self._own_versions[0].number < before:
+            file_system, folder = self._locate(self._own_versions.pop(0).path)
+            file_system.delete(folder, True)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.key, [_VERSION])
 
     @staticmethod
-    def _layers(versions: Sequence[Version]) -> list[str]:
+    def _layers(versions: Sequence[Version]) -> Sequence[Version]:
         base = max((index for index, version in enumerate(versions) if version.full), default=0)
-        return [version.path for version in versions[base:]]
+        return versions[base:]

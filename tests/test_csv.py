@@ -5,7 +5,8 @@ import csv
 import pytest
 from pyspark.sql.types import StructType
 
-from riskframe.plans.ingest import load_csv_folder, sorted_bureau_export
+from riskframe.plans.ingest import compare_csv_types, load_csv_folder, sorted_bureau_export
+from riskframe.sources import csv_files
 from riskframe.sources.csv_files import HeaderMismatch, infer_csv_schema, read_csv, write_csv
 from riskframe.sources.csv_lines import IngestedLines, LineFormat
 from riskframe.sources.schemas import SCHEMAS
@@ -27,6 +28,19 @@ def test_any_text_and_number_survives_being_written_and_read(spark, tmp_path, sc
     assert tuples(read_csv(spark, path, schema)) == tuples(table)
 
 
+@pytest.mark.parametrize("text, is_split", [('a,"b"', True), ("a\nb", False)])
+def test_a_large_file_is_split_among_tasks_unless_it_holds_line_breaks(
+    spark, tmp_path, schema, monkeypatch, text, is_split
+):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1_000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1_000)
+    table = frame(spark, COLUMNS, *((index, text, 1) for index in range(500)))
+    read_back = read_csv(session, write_csv(table, str(tmp_path), "t", single_file=True), schema)
+    assert tuples(read_back) == tuples(table)
+    assert (read_back.rdd.getNumPartitions() > 1) == is_split
+
+
 def test_writing_replaces_the_older_output_and_nothing_else(spark, tmp_path, schema):
     (tmp_path / "notes.txt").write_text("kept")
     write_csv(frame(spark, COLUMNS, (1, "old", 1)), str(tmp_path), "table")
@@ -76,6 +90,16 @@ def test_a_schema_is_inferred_from_all_records(spark, tmp_path):
     assert inferred == StructType.fromDDL("a bigint, b double, c double, d string, e double")
 
 
+def test_inferred_types_are_set_beside_declared_ones(spark, tmp_path, schema):
+    (tmp_path / "t.csv").write_text("ID,AMOUNT,EXTRA\n1,lots,2\n")
+    assert tuples(compare_csv_types(spark, str(tmp_path), {"t": schema})) == [
+        ("t", "amount", "double", "string"),
+        ("t", "extra", None, "bigint"),
+        ("t", "id", "bigint", "bigint"),
+        ("t", "text", "string", None),
+    ]
+
+
 def test_lines_go_to_the_typed_table_or_the_quarantine_and_a_rerun_replaces_both(
     spark, tmp_path, schema
 ):

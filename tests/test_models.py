@@ -48,8 +48,6 @@ def test_every_learner_finds_the_signal_on_unseen_rows_and_survives_saving(plant
     train, unseen = planted.where("sk_id_curr < 2000"), planted.where("sk_id_curr >= 2000")
     scorer = Scorer.fit(train, MatrixPreparer(["noise", "empty", "signal"]), learners)
     assert scorer.features == ["noise", "signal"]
-    splits = scorer.split_counts("boosted")
-    assert splits["signal"] > splits["noise"]
     scores = to_pandas(scorer.score(unseen))
     for name in learners:
         assert scores[name].between(0, 1).all()
@@ -60,6 +58,14 @@ def test_every_learner_finds_the_signal_on_unseen_rows_and_survives_saving(plant
     assert tuples(Scorer.load(str(tmp_path / "scorer")).score(reordered)) == tuples(scorer.score(unseen))
 
 
+def test_split_counts_cover_every_inner_node_and_name_its_feature(planted):
+    learners = {"stump": Boosted(trees=1, max_leaves=2), "trees": FEW_TREES}
+    scorer = Scorer.fit(planted, MedianImputer(["noise", "empty", "signal"]), learners)
+    assert scorer.split_counts("stump") == {"noise": 0, "signal": 1}
+    n_inner_nodes = (scorer.models["trees"].totalNumNodes - FEW_TREES.trees) // 2
+    assert sum(scorer.split_counts("trees").values()) == n_inner_nodes
+
+
 def test_out_of_fold_scores_find_nothing_in_noise_and_ignore_their_own_labels(planted):
     def scores(rows):
         return to_pandas(score_out_of_fold(rows, MedianImputer(["noise"]), FEW_TREES, 3), "sk_id_curr")

@@ -38,11 +38,20 @@ def test_upserts_replace_by_key_once_per_delivery_and_through_compaction(spark,
         expected |= rows
         assert dict(table.read().collect()) == expected
         assert dict(table.changed_by(f"day-{number}").collect()) == rows
-    assert [version.full for version in table.versions()] == [True, False, True, False, True]
-    assert not table.upsert(frame(spark, "key int, text string", (1, "again")), "day-0")
+        assert not table.upsert(frame(spark, "key int, text string", (1, "again")), f"day-{number}")
     assert tuples(table.read(matching=frame(spark, "key int", (1,), (7,)))) == [(1, "z")]
 
 
+def test_a_writer_removes_only_its_own_superseded_versions(spark, tmp_path):
+    UpsertTable(spark, str(tmp_path), ["id"]).upsert(spark.range(1), "earlier-run")
+    table = UpsertTable(spark, str(tmp_path), ["id"], max_layers=2)
+    for number in range(2, 8):
+        table.upsert(spark.range(number, number + 1), f"day-{number}")
+    remaining = [(version.number, version.full) for version in table.versions()]
+    assert remaining == [(1, True), (5, True), (6, False), (7, True)]
+    assert table.read().count() == 7
+
+
 def test_a_delivery_name_cannot_lead_out_of_the_table(spark, tmp_path):
     with pytest.raises(ValueError, match="delivery"):
         UpsertTable(spark, str(tmp_path), ["id"]).upsert(spark.range(1), "../other")

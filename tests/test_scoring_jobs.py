@@ -55,6 +55,13 @@ def test_the_ensemble_ranks_unseen_applicants_and_leaves_all_its_outputs(spark,
         assert read_csv_output(tmp_path / f"{source.name}_submission").index.equals(test.index)
 
 
+def test_the_backtest_scores_unseen_applicants_below_training_ones(spark, medium_dir):
+    auc = to_pandas(ensemble.ensemble_backtest(spark, medium_dir, holdout_share=0.5), "model")
+    assert set(auc.index) == {"ensemble", *(source.name for source in catalog.ENSEMBLE_SOURCES)}
+    assert (auc["holdout_auc"] < auc["train_auc"]).all()
+    assert auc["holdout_auc"]["ensemble"] > 0.65
+
+
 def test_a_source_job_reports_its_auc_and_submits_its_test_scores(spark, odd_dir, tmp_path):
     scores = to_pandas(source_scores.pos_scores(spark, odd_dir, str(tmp_path)), "sk_id_curr")
     assert len(scores) == 1_200 and scores["score"].between(0, 1).all()
