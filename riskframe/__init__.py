@@ -1,3 +1 @@
 """Feature engineering and stacked default-risk scoring on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -20,15 +20,20 @@ def row_sum(columns: Sequence[str]) -> Column:
     return _added_up("coalesce({}, 0)", columns)
 
 
+def row_count_known(columns: Sequence[str]) -> Column:
+    """How many of the columns are not null."""
+    return _added_up("int({} IS NOT NULL)", columns)
+
+
 def row_mean(columns: Sequence[str]) -> Column:
     """The mean; null without values."""
-    return F.try_divide(row_sum(columns), _added_up("int({} IS NOT NULL)", columns))
+    return F.try_divide(row_sum(columns), row_count_known(columns))
 
 
 def row_median(columns: Sequence[str]) -> Column:
     """The median, averaging a middle pair; null without values."""
     nulls_last = F.sort_array(F.array(*map(quoted, columns)), asc=False)
-    n_values = _added_up("int({} IS NOT NULL)", columns)
+    n_values = row_count_known(columns)
     upper = F.get(nulls_last, F.shiftright(n_values - 1, 1))
     lower = F.get(nulls_last, F.shiftright(n_values, 1))
     return (lower + upper) / 2

@@ -1,11 +1,12 @@
 """Choosing columns by rule, rewriting many at once, and turning them into rows."""
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, NumericType, StringType
+from pyspark.sql.types import DataType, DoubleType, NumericType, StringType, StructField
 
 from riskframe.functions.literals import constant, quoted
 
@@ -40,6 +41,27 @@ def with_sql(df: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
     return df.withColumns({name: F.expr(text) for name, text in formulas.items()})
 
 
+def convert_columns(
+    df: DataFrame, columns: Sequence[str], convert: Callable[[Column], Column]
+) -> DataFrame:
+    """Replace same-typed ``columns`` by ``convert`` of each, applied in one loop.
+
+    Spelling a long formula out once per column generates a method too large for the JVM to
+    compile, which makes it many times slower than the loop.
+    """
+    converted = df.withColumn("_converted", F.transform(F.array(*map(quoted, columns)), convert))
+    formulas = {name: f"_converted[{index}]" for index, name in enumerate(columns)}
+    return with_sql(converted, formulas).drop("_converted")
+
+
+def columns_by_type(schema: Iterable[StructField]) -> dict[DataType, list[str]]:
+    """The names of a schema's columns, grouped by their type."""
+    groups = defaultdict(list)
+    for field in schema:
+        groups[field.dataType].append(field.name)
+    return groups
+
+
 def add_prefix(df: DataFrame, prefix: str, key: str) -> DataFrame:
     """Put ``prefix`` before the name of every column but the key."""
     return df.toDF(*(name if name == key else prefix + name for name in df.columns))

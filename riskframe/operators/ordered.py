@@ -48,9 +48,6 @@ def forward_fill(
     filled = ranges.distribute(df).withColumns(
         {column: F.last(quoted(column), ignorenulls=True).over(so_far) for column in columns}
     )
-    if ranges.count == 1:
-        return filled.drop(RANGE)
-
     split_rows = ranges.assign(ranges.split_groups(df, by))
     handed_over = _values_before_range(split_rows, columns, order_by, by)
     same_part = " AND ".join(f"{name} <=> _part.{name}" for name in map(quoted, [*by, RANGE]))

@@ -1,6 +1,5 @@
 """What a table's columns hold: nulls, distinct values, roles and links to other tables."""
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -12,11 +11,13 @@ from riskframe.operators.cleaning import day_columns
 from riskframe.operators.columns import (
     column_indexes,
     column_name,
+    columns_by_type,
     numeric_columns,
     summarize_columns,
     text_columns,
     to_cells,
     union_all,
+    with_sql,
 )
 from riskframe.operators.rollup import most_frequent
 from riskframe.operators.sampling import by_class, class_counts
@@ -60,10 +61,9 @@ def content_totals(df: DataFrame) -> DataFrame:
     return summarize_columns(df, {name: summary(name) for name in df.columns})
 
 
-def approximate_distinct_sql(column: str) -> str:
-    """SQL text for the estimated number of distinct non-null values of a column of any type."""
-    hashed = f"CASE WHEN {quoted(column)} IS NOT NULL THEN xxhash64({quoted(column)}) END"
-    return f"hll_sketch_estimate(hll_sketch_agg({hashed}, {DISTINCT_SKETCH_BITS}))"
+def approximate_distinct_sql(hashes: str) -> str:
+    """SQL text for the estimated number of distinct non-null ``hashes``."""
+    return f"hll_sketch_estimate(hll_sketch_agg({hashes}, {DISTINCT_SKETCH_BITS}))"
 
 
 def approximate_distinct_counts(df: DataFrame) -> DataFrame:
@@ -71,11 +71,12 @@ def approximate_distinct_counts(df: DataFrame) -> DataFrame:
     summaries = {
         name: {
             "n_values": f"count({quoted(name)})",
-            "approx_distinct": approximate_distinct_sql(name),
+            "approx_distinct": approximate_distinct_sql(quoted(name)),
         }
         for name in df.columns
     }
-    return summarize_columns(df, summaries)
+    hashes = {name: "IF({0} IS NULL, NULL, xxhash64({0}))".format(quoted(name)) for name in summaries}
+    return summarize_columns(with_sql(df, hashes), summaries)
 
 
 def value_summaries(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -85,10 +86,8 @@ def value_summaries(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``mode_text`` or ``mode_number`` and ``mean``. Values are spread over the tasks by column and
     value; each type is read and counted apart, so that no value has to be converted.
     """
-    by_type = defaultdict(list)
-    for name, kind in df.select(*map(quoted, columns)).dtypes:
-        by_type["bigint" if kind == "int" else kind].append(name)
-    return union_all(_summarize_values(df, names, kind) for kind, names in by_type.items())
+    groups = columns_by_type(df.schema[name] for name in columns).items()
+    return union_all(_summarize_values(df, names, kind.simpleString()) for kind, names in groups)
 
 
 def _summarize_values(df: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.literals import double_sql, quoted
 from riskframe.functions.missing import finite_sql
-from riskframe.operators.columns import per_column, summarize_columns, to_cells
+from riskframe.operators.columns import per_column, summarize_columns, to_cells, with_sql
 from riskframe.operators.ranges import with_bucket
 from riskframe.sources.workspace import materialize
 
@@ -177,15 +177,13 @@ def approximate_quantiles(
     The tasks' sketches are merged in two steps, so that no task has to take in all of them.
     ``quantiles`` is null for a column without finite values.
     """
-    sketches = df.groupBy(F.spark_partition_id() % SKETCH_MERGE_TASKS).agg(
-        *(
-            F.expr(f"kll_sketch_agg_double({finite_sql(f'double({name})')}, {SKETCH_SIZE}) AS {name}")
-            for name in map(quoted, columns)
-        )
+    numbers = with_sql(df, {name: finite_sql(f"double({quoted(name)})") for name in columns})
+    sketch, merge = "kll_sketch_agg_double({0}, {1}) AS {0}", "kll_merge_agg_double({0}, {1})"
+    sketches = numbers.groupBy(F.spark_partition_id() % SKETCH_MERGE_TASKS).agg(
+        *(F.expr(sketch.format(quoted(name), SKETCH_SIZE)) for name in columns)
     )
     merged = summarize_columns(
-        sketches,
-        {name: {"sketch": f"kll_merge_agg_double({quoted(name)}, {SKETCH_SIZE})"} for name in columns},
+        sketches, {name: {"sketch": merge.format(quoted(name), SKETCH_SIZE)} for name in columns}
     )
     wanted = ", ".join(map(double_sql, probabilities))
     return merged.selectExpr(

@@ -21,7 +21,7 @@ from riskframe.functions.literals import quoted
 
 RANGE = "_range"
 
-MIN_ROWS_PER_RANGE = 1_000
+MIN_ROWS_PER_RANGE = 10_000
 ROWS_PER_RANGE = 1_000_000
 MAX_RANGES = 16_384
 SAMPLE_PER_RANGE = 64
@@ -68,9 +68,9 @@ class Ranges:
         keys = df.select(sort_key(order_by).alias("key"))
         n_rows = df.count()
         cores = df.sparkSession.sparkContext.defaultParallelism
-        wanted = max(min(cores, n_rows // MIN_ROWS_PER_RANGE), math.ceil(n_rows / ROWS_PER_RANGE))
-        count = min(max(wanted, 1), MAX_RANGES)
-        cuts = _sampled_cuts(keys, n_rows, count) if count > 1 else "[]"
+        busy, modest = min(cores, n_rows // MIN_ROWS_PER_RANGE), math.ceil(n_rows / ROWS_PER_RANGE)
+        count = min(max(busy, modest, 2), MAX_RANGES)
+        cuts = _sampled_cuts(keys, n_rows, count)
         key_type = keys.schema["key"].dataType.simpleString()
         return cls(order_by, F.from_json(F.lit(cuts), f"array<{key_type}>"), count)
 
@@ -96,7 +96,7 @@ class Ranges:
 
 def _sampled_cuts(keys: DataFrame, n_rows: int, count: int) -> str:
     """Evenly spaced keys of a sorted sample, as a JSON array."""
-    sample = keys.sample(min(1.0, SAMPLE_PER_RANGE * count / n_rows), seed=0)
+    sample = keys.sample(min(1.0, SAMPLE_PER_RANGE * count / max(n_rows, 1)), seed=0)
     in_order = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
     spaced = f"transform(sequence(1, {count - 1}), cut -> get(keys, int(cut / {count} * size(keys))))"
     return in_order.selectExpr(f"to_json({spaced})").collect()[0][0]

@@ -110,8 +110,8 @@ class RoleImputer(ColumnEstimator):
 
     def _means_of_continuous(self, dataset: DataFrame) -> dict[str, float]:
         numbers = [column for column in numeric_columns(dataset) if column in self.columns]
-        screened = finite_cells(dataset, numbers).groupBy("column").agg(
-            F.avg("value").alias("mean"), F.expr(approximate_distinct_sql("value")).alias("n_values")
-        )
+        n_values = F.expr(approximate_distinct_sql("xxhash64(value)")).alias("n_values")
+        by_column = finite_cells(dataset, numbers).groupBy("column")
+        screened = by_column.agg(F.avg("value").alias("mean"), n_values)
         continuous = screened.where(F.col("n_values") > 2 * self.max_discrete)
         return dict(continuous.select(column_name(numbers), "mean").collect())

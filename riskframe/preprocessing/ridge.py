@@ -6,13 +6,15 @@ the observed ones. One pass that takes those sums per pattern of gaps therefore
 regressions. Only a table with too many patterns to hold takes a pass per regression.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.literals import constant, double_sql, quoted
+from riskframe.functions.literals import double_sql, quoted
 from riskframe.operators.columns import with_sql
 from riskframe.operators.distributions import moments
 from riskframe.preprocessing.base import ColumnEstimator, FittedStage
@@ -63,27 +65,31 @@ class RegressionImputer(ColumnEstimator):
         return RegressionFill(scales=scales, steps=list(steps))
 
     def _steps_from_patterns(self, sums: list, width: int, visits: list[int]) -> Iterator[Step]:
-        patterns = {gaps: index for index, gaps in enumerate(sorted({row[0] for row in sums}))}
-        products = np.zeros((len(patterns), width, width))
-        for gaps, index, row in sums:
-            products[patterns[gaps], index] = row
+        by_pattern = defaultdict(lambda: np.zeros((width, width)))
+        for gaps, index, row in sorted(sums):
+            by_pattern[tuple(gaps)][index] = row
+        patterns, products = np.array(list(by_pattern)), np.array(list(by_pattern.values()))
         for target in visits:
-            lacking = np.array([gaps[target] == "1" for gaps in patterns])
+            lacking = patterns[:, target]
             weights = self._solve(products[~lacking].sum(axis=0), target)
             refill = np.eye(width)
             refill[target] = weights
             products[lacking] = refill @ products[lacking] @ refill.T
             yield target, weights
 
-    def _steps_from_passes(self, vectors: DataFrame, width: int, visits: list[int]) -> Iterator[Step]:
+    def _steps_from_passes(
+        self, vectors: DataFrame, width: int, visits: list[int]
+    ) -> Iterator[Step]:
+        """The rows are saved once per sweep, and that sweep's steps so far replayed on them."""
         unsaved = []
         for target in visits:
             if target == visits[0]:
                 vectors, unsaved = materialize(_replay(vectors, unsaved)), []
-            known = _replay(vectors.where(~_is_gap(F.lit(target))), unsaved)
-            products = np.array([row for _, row in sorted(_sums_of_products(known, width).collect())])
-            unsaved.append((target, self._solve(products, target)))
-            yield unsaved[-1]
+            known = _replay(vectors.where(~F.get("_gaps", target)), unsaved)
+            sums = sorted(_sums_of_products(known, width).collect())
+            step = (target, self._solve(np.array([row for _, row in sums]), target))
+            unsaved = [*unsaved, step]
+            yield step
 
     def _solve(self, products: np.ndarray, target: int) -> list[float]:
         inputs = np.flatnonzero(np.arange(len(products)) != target)
@@ -99,42 +105,42 @@ class RegressionFill(FittedStage):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         scales = self.learned["scales"]
         predicted = _replay(_with_vectors(dataset, scales), self.learned["steps"])
-        filled = {
-            name: f"coalesce({quoted(name)}, _vector[{index}] * {double_sql(unit)} + {double_sql(mean)})"
-            for index, (name, (mean, unit)) in enumerate(scales.items(), 1)
-        }
+        filled = {}
+        for index, (name, (mean, unit)) in enumerate(scales.items(), 1):
+            prediction = f"_vector[{index}] * {double_sql(unit)} + {double_sql(mean)}"
+            filled[name] = f"coalesce({quoted(name)}, {prediction})"
         return with_sql(predicted, filled).drop("_gaps", "_vector")
 
 
 def _with_vectors(df: DataFrame, scales: dict[str, list[float]]) -> DataFrame:
-    """Add each row's ``_vector``, and its ``_gaps`` as text with a 1 for every missing entry."""
-    values = [
-        f"coalesce(({quoted(name)} - {double_sql(mean)}) / {double_sql(unit)}, 0)"
-        for name, (mean, unit) in scales.items()
-    ]
-    gaps = [f"IF({quoted(name)} IS NULL, '1', '0')" for name in scales]
-    vector = ", ".join([double_sql(1), *values])
-    return with_sql(df, {"_vector": f"array({vector})", "_gaps": " || ".join(["'0'", *gaps])})
+    """Add each row's ``_vector``, and ``_gaps`` to tell which of its entries were missing."""
+    values, gaps = [double_sql(1)], ["false"]
+    for name, (mean, unit) in scales.items():
+        values.append(f"coalesce(({quoted(name)} - {double_sql(mean)}) / {double_sql(unit)}, 0)")
+        gaps.append(f"{quoted(name)} IS NULL")
+    return with_sql(
+        df, {"_vector": f"array({', '.join(values)})", "_gaps": f"array({', '.join(gaps)})"}
+    )
 
 
-def _is_gap(index: Column) -> Column:
-    return F.substring("_gaps", index + 1, 1) == "1"
+def _replay(vectors: DataFrame, steps: Sequence[Step]) -> DataFrame:
+    """Apply the steps in turn to each row's gaps.
+
+    Every step feeds the next. Spelled out as expressions, the chain is too long for Spark to
+    compile, and an array loop in SQL is far slower than one matrix product per step and batch.
+    The function refers to nothing in this package, so executors need not have it.
+    """
 
+    @F.arrow_udf("array<double>")
+    def refilled(vector: pa.Array, gaps: pa.Array) -> pa.Array:
+        matrix = np.array(vector.flatten()).reshape(len(vector), -1)
+        missing = np.array(gaps.flatten()).reshape(matrix.shape)
+        for target, weights in steps:
+            rows = missing[:, target]
+            matrix[rows, target] = matrix[rows] @ weights
+        return pa.ListArray.from_arrays(range(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
 
-def _replay(vectors: DataFrame, steps: Sequence[Step]) -> DataFrame:
-    """Apply the steps in turn. One loop keeps the plan small, and only gaps cost arithmetic."""
-
-    def apply(vector: Column, step: Column) -> Column:
-        terms = F.zip_with(vector, step["weights"], lambda value, weight: value * weight)
-        prediction = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-        refilled = F.transform(
-            vector, lambda value, index: F.when(index == step["target"], prediction).otherwise(value)
-        )
-        return F.when(_is_gap(step["target"]), refilled).otherwise(vector)
-
-    records = [{"target": target, "weights": weights} for target, weights in steps]
-    plan = constant(records, "array<struct<target int, weights array<double>>>")
-    return vectors.withColumn("_vector", F.aggregate(plan, F.col("_vector"), apply))
+    return vectors.withColumn("_vector", refilled("_vector", "_gaps")) if steps else vectors
 
 
 def _sums_of_products(vectors: DataFrame, width: int, by: Sequence[str] = ()) -> DataFrame:

@@ -1,13 +1,15 @@
 """Headered CSV files that survive being written and read back."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
 
 from riskframe.functions.csv_fields import ends_within_quotes
 from riskframe.functions.literals import quoted
-from riskframe.functions.missing import CSV_NULL_WORDS
-from riskframe.operators.columns import to_cells
+from riskframe.functions.missing import CSV_NULL_WORDS, null_if_any
+from riskframe.operators.columns import columns_by_type, convert_columns, to_cells
 from riskframe.sources.csv_lines import infer_types
 
 # Quotes are escaped by doubling them, and spaces around a value belong to it.
@@ -53,8 +55,10 @@ def check_header(spark: SparkSession, path: str, schema: StructType) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read with a declared schema. A wrong header, shape or number in any file fails the read."""
     has_text = any(isinstance(field.dataType, StringType) for field in schema)
-    texts = _read_texts(spark, path, schema.names, has_text and _read_files_whole(spark, path))
-    return texts.selectExpr(*(f"{_typed(field)} AS {quoted(field.name)}" for field in schema))
+    rows = _read_texts(spark, path, schema.names, has_text and _read_files_whole(spark, path))
+    for kind, names in columns_by_type(schema).items():
+        rows = convert_columns(rows, names, _parser(kind))
+    return rows
 
 
 def infer_csv_schema(spark: SparkSession, path: str) -> StructType:
@@ -64,7 +68,8 @@ def infer_csv_schema(spark: SparkSession, path: str) -> StructType:
     """
     names = header_of(spark, path)
     texts = _read_texts(spark, path, names, _read_files_whole(spark, path))
-    inferred = infer_types(to_cells(texts, names, "string"), ["column"])
+    known = null_if_any(F.col("value"), CSV_NULL_WORDS)
+    inferred = infer_types(to_cells(texts, names, "string").withColumn("value", known), ["column"])
     types = dict(inferred.select("column", "inferred_type").collect())
     fields = (f"{quoted(name)} {types.get(index, 'double')}" for index, name in enumerate(names))
     return StructType.fromDDL(", ".join(fields))
@@ -84,24 +89,24 @@ def _read_files_whole(spark: SparkSession, path: str) -> bool:
 
 def _read_texts(spark: SparkSession, path: str, names: list[str], whole_files: bool) -> DataFrame:
     """All fields as text, because Spark's reader knows only one word for null."""
-    texts = spark.read.options(**DIALECT).csv(
+    return spark.read.options(**DIALECT).csv(
         path,
         schema=StructType([StructField(name, StringType()) for name in names]),
         multiLine=whole_files,
         enforceSchema=False,
         mode="FAILFAST",
     )
-    known = "IF(array_contains(array{1}, {0}), NULL, {0}) AS {0}"
-    return texts.selectExpr(*(known.format(quoted(name), CSV_NULL_WORDS) for name in names))
-
-
-def _typed(field: StructField) -> str:
-    text, kind = quoted(field.name), field.dataType.simpleString()
-    if isinstance(field.dataType, StringType):
-        return text
-    attempts = [f"try_cast({text} AS {kind})"]
-    if isinstance(field.dataType, IntegralType):
-        # Many tools write a whole number as 5.0 once its column has a gap.
-        attempts.append(f"try_cast(regexp_replace({text}, '[.]0*$', '') AS {kind})")
-    failure = f"raise_error('The CSV field \"' || {text} || '\" is not a valid {kind}.')"
-    return f"IF({text} IS NULL, NULL, coalesce({', '.join(attempts)}, {failure}))"
+
+
+def _parser(kind: DataType) -> Callable[[Column], Column]:
+    """Reads a field as ``kind``: null for any word for null, and an error for other nonsense."""
+
+    def parse(text: Column) -> Column:
+        attempts = [text.try_cast(kind)]
+        if isinstance(kind, IntegralType):
+            # Many tools write a whole number as 5.0 once its column has a gap.
+            attempts.append(F.regexp_replace(text, r"\.0*$", "").try_cast(kind))
+        complaint = F.format_string(f"The field '%s' is not a valid {kind.simpleString()}.", text)
+        return F.when(~text.isin(*CSV_NULL_WORDS), F.coalesce(*attempts, F.raise_error(complaint)))
+
+    return parse

@@ -3,15 +3,17 @@
 A table of lines has the columns ``line_id``, ``file_name`` and ``line_text``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructType
 
 from riskframe.functions.csv_fields import as_decimal, as_integer, field_text, split_fields
 from riskframe.functions.literals import quoted
+from riskframe.functions.rowwise import row_count_known
+from riskframe.operators.columns import columns_by_type, convert_columns, with_sql
 
 OUTCOME = "outcome"
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
@@ -25,10 +27,10 @@ class LineFormat:
     keys: Sequence[str]
 
     def with_fields(self, lines: DataFrame) -> DataFrame:
-        """Add ``is_record`` (neither empty nor a header) and a well-formed record's ``fields``."""
+        """Add ``is_record`` (neither empty nor a header) and, if well-formed, its ``fields``."""
         line, title = F.col("line_text"), self.schema.names[0].upper()
         is_record = (line != "") & ~F.substring_index(line, ",", 1).isin(title, f'"{title}"')
-        fields = F.when(is_record, split_fields(line, len(self.schema)))
+        fields = F.when(is_record, F.transform(split_fields(line, len(self.schema)), field_text))
         return lines.withColumns({"is_record": is_record, "fields": fields})
 
     def validate(self, lines: DataFrame) -> DataFrame:
@@ -37,41 +39,44 @@ class LineFormat:
         The verdicts are ``bad_shape``, ``bad_key``, ``bad_number`` and ``ok``. An accepted line
         carries its typed values and a rejected one its text. It works on a stream as well.
         """
-        texts, values, unreadable = {}, {}, ["false"]
-        for index, field in enumerate(self.schema):
-            texts[f"_text_{index}"] = field_text(F.get("fields", index))
-            values[field.name] = F.expr(f"_text_{index}")
-            if isinstance(field.dataType, NumericType):
-                parse = as_integer if isinstance(field.dataType, IntegralType) else as_decimal
-                values[field.name] = parse(values[field.name]).try_cast(field.dataType)
-                unreadable.append(f"_text_{index} IS NOT NULL AND {quoted(field.name)} IS NULL")
-        keyless = ["false", *(f"{quoted(key)} IS NULL" for key in self.keys)]
+        parsed = with_sql(
+            self.with_fields(lines),
+            {name: f"fields[{index}]" for index, name in enumerate(self.schema.names)},
+        )
+        for kind, names in columns_by_type(self.schema).items():
+            if isinstance(kind, NumericType):
+                parsed = convert_columns(parsed, names, _number_reader(kind))
+        keyless = " OR ".join(["false", *(f"{quoted(key)} IS NULL" for key in self.keys)])
+        # A field that held something but gave no value was not a number.
+        unreadable = F.size(F.array_compact("fields")) > row_count_known(self.schema.names)
         verdict = (
             F.when(F.isnull("fields"), "bad_shape")
-            .when(F.expr(" OR ".join(keyless)), "bad_key")
-            .when(F.expr(" OR ".join(unreadable)), "bad_number")
+            .when(F.expr(keyless), "bad_key")
+            .when(unreadable, "bad_number")
             .otherwise("ok")
         )
-        parsed = self.with_fields(lines).withColumns(texts).withColumns(values)
-        ok = F.col("verdict") == "ok"
-        return parsed.withColumn("verdict", F.when(F.col("is_record"), verdict)).select(
+        return parsed.withColumn("verdict", F.when(F.col("is_record"), verdict)).selectExpr(
             "line_id",
             "file_name",
-            F.when(~ok, F.col("line_text")).alias("line_text"),
+            "IF(verdict != 'ok', line_text, NULL) AS line_text",
             "verdict",
-            *(F.when(ok, F.col(quoted(name))).alias(name) for name in self.schema.names),
-            F.when(ok, ACCEPTED).when(~ok, REJECTED).otherwise(SKIPPED).alias(OUTCOME),
+            *(f"IF(verdict = 'ok', {name}, NULL) AS {name}" for name in map(quoted, self.schema.names)),
+            f"decode(verdict, 'ok', '{ACCEPTED}', NULL, '{SKIPPED}', '{REJECTED}') AS {OUTCOME}",
         )
 
     def infer_file_types(self, lines: DataFrame) -> DataFrame:
         """Per ``file_name`` and ``position`` from 1, the type that all well-formed records fit."""
-        fields = self.with_fields(lines).select("file_name", F.posexplode("fields"))
-        cells = fields.select(
-            "file_name", (F.col("pos") + 1).alias("position"), field_text(F.col("col")).alias("value")
-        )
+        # The plain explode would split each line twice more, to filter out those without fields.
+        fields = self.with_fields(lines).select("file_name", F.posexplode_outer("fields"))
+        cells = fields.dropna(subset="pos").selectExpr("file_name", "pos + 1 position", "col value")
         return infer_types(cells, ["file_name", "position"])
 
 
+def _number_reader(kind: NumericType) -> Callable[[Column], Column]:
+    read = as_integer if isinstance(kind, IntegralType) else as_decimal
+    return lambda text: read(text).try_cast(kind)
+
+
 def infer_types(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group of text ``value``s: ``inferred_type``, ``n_values`` and ``n_missing``.
 

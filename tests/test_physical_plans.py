@@ -29,7 +29,6 @@ def test_a_roll_up_is_one_scan_and_one_shuffle_of_partial_aggregates(spark, smal
     "job",
     [
         preparation.impute_median,
-        preparation.impute_regression,
         preparation.label_codes,
         balancing.holdout_split,
         balancing.oversample_minority,
@@ -40,6 +39,11 @@ def test_applying_what_was_fitted_needs_no_shuffle_and_no_python(spark, small_di
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_regression_fills_are_replayed_in_arrow_batches_without_a_shuffle(spark, small_dir, capsys):
+    plan = physical_plan(preparation.impute_regression(spark, small_dir), capsys)
+    assert "Exchange" not in plan and plan.count("Python") == plan.count("ArrowEvalPython") == 1
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, small_dir, capsys):
     plan = physical_plan(bureau.bureau_loan_mix(spark, small_dir), capsys)
     assert "ReadSchema: struct<sk_id_curr:bigint,credit_type:string>" in plan
