@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.arithmetic import flag, ratio
 from riskframe.operators.cleaning import clear_day_placeholders, clear_text_placeholders
+from riskframe.operators.columns import numeric_columns
 from riskframe.operators.joins import attach
 from riskframe.operators.ordered import latest_per_key
 from riskframe.operators.rollup import (
@@ -20,6 +21,7 @@ from riskframe.operators.rollup import (
     Statistic,
     means_of,
     measures,
+    measures_by_rule,
     most_frequent,
     roll_up,
     row_count,
@@ -54,48 +56,58 @@ UNSECURED_TYPES = (
     "Unknown type of loan",
 )
 
-YEARS_SINCE_FIRST = Statistic("years_since_first", lambda days: F.abs(F.min(days) / 365))
+# Every number of a credit is averaged over the applicant's credits, but for these.
+NOT_AVERAGED = {"days_credit": [MIN], "amt_credit_sum_debt": [SUM], "amt_credit_sum_overdue": [SUM]}
+
+# The columns that are also summarised for active and for closed credits apart.
+BY_STATE_COLUMNS = [
+    "amt_credit_sum",
+    "amt_credit_max_overdue",
+    "amt_credit_sum_limit",
+    "days_credit",
+    "days_credit_enddate",
+]
 
+YEARS_SINCE_FIRST = Statistic("years_since_first", lambda days: F.abs(F.min(days) / 365))
 MONTHS_PER_CREDIT = measures(["months_balance"], [MIN, MAX, SUM])
-LOAN_MIX = [Feature("sec_loan_count", "secured", SUM), Feature("unsec_loan_count", "unsecured", SUM)]
+LOAN_MIX = [
+    Feature("sec_loan_count", "secured", SUM),
+    Feature("unsec_loan_count", "unsecured", SUM),
+]
 
 
 def with_credit_measures(credits: DataFrame) -> DataFrame:
-    """Add each credit's debt and annuity against its size, and whether it is secured."""
+    """Clear unknown days, and add each credit's debt and annuity against its size."""
     return clear_day_placeholders(credits).withColumns(
         {
             "ex_pay": F.col("amt_annuity") - F.col("amt_credit_sum"),
             "debt": ratio("amt_credit_sum_debt", "amt_credit_sum"),
             "annu_per_cred": ratio("amt_annuity", "amt_credit_sum"),
-            "secured": flag(F.col("credit_type").isin(*SECURED_TYPES)),
-            "unsecured": flag(F.col("credit_type").isin(*UNSECURED_TYPES)),
         }
     )
 
 
-def _debt_features() -> list[Feature]:
+def with_security(credits: DataFrame) -> DataFrame:
+    """Flag the secured and the unsecured credits; a type on neither list gets no flag."""
+    kind = F.col("credit_type")
+    return credits.withColumns(
+        {"secured": flag(kind.isin(*SECURED_TYPES)), "unsecured": flag(kind.isin(*UNSECURED_TYPES))}
+    )
+
+
+def _debt_features(credits: DataFrame) -> list[Feature]:
+    """The features of the numbers in ``credits``, and of the `MONTHS_PER_CREDIT` to come."""
+    columns = numeric_columns(credits, exclude=[APPLICANT, CREDIT])
+    columns += [feature.name for feature in MONTHS_PER_CREDIT]
     active = segment("active_", "credit_active", "Active")
     closed = segment("closed_", "credit_active", "Closed")
-    by_state = [
-        "amt_credit_sum",
-        "amt_credit_max_overdue",
-        "amt_credit_sum_limit",
-        "days_credit",
-        "days_credit_enddate",
-    ]
     return [
-        *measures(["days_credit"], [MIN]),
-        *measures(["amt_credit_sum_debt", "amt_credit_sum_overdue"], [SUM]),
-        *measures(["credit_day_overdue", "days_credit_enddate", "days_enddate_fact"], [MEAN]),
-        *measures(["amt_credit_max_overdue", "cnt_credit_prolong", "amt_credit_sum"], [MEAN]),
-        *measures(["amt_credit_sum_limit", "days_credit_update", "amt_annuity"], [MEAN]),
-        *measures(["ex_pay", "debt", "annu_per_cred"], [MEAN]),
-        *measures([feature.name for feature in MONTHS_PER_CREDIT], [MEAN]),
+        *measures_by_rule(columns, [MEAN], NOT_AVERAGED),
         Feature("abs_cre_max", "days_credit", YEARS_SINCE_FIRST),
         *measures(["amt_credit_max_overdue"], [MAX]),
         row_count("cnt"),
-        *measures([*by_state, "amt_credit_sum_debt"], [MEAN, MAX], active),
-        *measures(by_state, [MEAN, MAX], closed),
+        *measures([*BY_STATE_COLUMNS, "amt_credit_sum_debt"], [MEAN, MAX], active),
+        *measures(BY_STATE_COLUMNS, [MEAN, MAX], closed),
     ]
 
 
@@ -112,13 +124,12 @@ def summarize_bureau(
 ) -> DataFrame:
     """Debt features, loan mix, status shares and category shares, from one pass over each table."""
     months = statuses.transform(tables["bureau_balance"])
-    credits = attach(
-        categories.transform(with_credit_measures(tables["bureau"])),
-        CREDIT,
-        roll_up(months, CREDIT, MONTHS_PER_CREDIT + shares_of(statuses.categories)),
-    )
+    per_credit = roll_up(months, CREDIT, MONTHS_PER_CREDIT + shares_of(statuses.categories))
+    credits = with_credit_measures(tables["bureau"])
+    # The flags are added after the join, so that its shuffle carries three texts in their place.
+    flagged = categories.transform(with_security(attach(credits, CREDIT, per_credit)))
     shares = means_of(statuses.categories) + shares_of(categories.categories)
-    return roll_up(credits, APPLICANT, _debt_features() + LOAN_MIX + shares)
+    return roll_up(flagged, APPLICANT, _debt_features(credits) + LOAN_MIX + shares)
 
 
 def latest_credits(credits: DataFrame) -> DataFrame:
@@ -131,13 +142,13 @@ def bureau_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """43 debt, overdue and timing features per applicant, overall and by the credits' state."""
     tables = TableFolder(spark, data_dir)
     months = roll_up(tables["bureau_balance"], CREDIT, MONTHS_PER_CREDIT)
-    credits = with_credit_measures(attach(tables["bureau"], CREDIT, months))
-    return roll_up(credits, APPLICANT, _debt_features())
+    credits = with_credit_measures(tables["bureau"])
+    return roll_up(attach(credits, CREDIT, months), APPLICANT, _debt_features(credits))
 
 
 def bureau_loan_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's numbers of secured and of unsecured credits."""
-    return roll_up(with_credit_measures(read_table(spark, data_dir, "bureau")), APPLICANT, LOAN_MIX)
+    return roll_up(with_security(read_table(spark, data_dir, "bureau")), APPLICANT, LOAN_MIX)
 
 
 def bureau_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:

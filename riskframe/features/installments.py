@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.arithmetic import flag, positive_part, ratio
 from riskframe.operators.cleaning import clear_day_placeholders
+from riskframe.operators.columns import numeric_columns
 from riskframe.operators.rollup import (
     MAX,
     MEAN,
@@ -15,33 +16,28 @@ from riskframe.operators.rollup import (
     Subset,
     lookback,
     measures,
+    measures_by_rule,
     roll_up,
     row_count,
 )
-from riskframe.sources.schemas import APPLICANT
+from riskframe.sources.schemas import APPLICANT, LOAN
 from riskframe.sources.tables import TableFolder, Tables
 
 SCHEDULE_VERSION = "num_instalment_version"
 
+# Every column of a payment is averaged. These also get their sum and extremes.
+CLOSELY_WATCHED = [SCHEDULE_VERSION, "num_instalment_number", "late_pay", "less_pay"]
+
 # For each lookback, in days before the application, the statistics taken of each column.
+_MID_TERM = {"late_pay": [MEAN, MAX], "ltp_flag": [SUM], "less_pay": [MEAN, MIN, MAX]}
 LOOKBACKS = {
     1095: {"late_pay": [MEAN, MIN, MAX], "ltp_flag": [SUM]},
-    730: {"late_pay": [MEAN, MAX], "ltp_flag": [SUM], "less_pay": [MEAN, MIN, MAX], "lsp_flag": [SUM]},
-    365: {"late_pay": [MEAN, MAX], "ltp_flag": [SUM], "less_pay": [MEAN, MIN, MAX], "lsp_flag": [SUM]},
-    180: {"late_pay": [MEAN, MAX], "ltp_flag": [SUM], "less_pay": [MEAN, MIN, MAX]},
+    730: {**_MID_TERM, "lsp_flag": [SUM]},
+    365: {**_MID_TERM, "lsp_flag": [SUM]},
+    180: _MID_TERM,
     90: {"late_pay": [MEAN, MIN, MAX], "less_pay": [MEAN, MIN, MAX]},
 }
 
-_ALL_PAYMENTS = Subset("inst_")
-TIMING_FEATURES = [
-    *measures([SCHEDULE_VERSION, "num_instalment_number"], [MEAN, SUM, MAX, MIN], _ALL_PAYMENTS),
-    *measures(["late_pay", "less_pay"], [MEAN, SUM, MAX, MIN], _ALL_PAYMENTS),
-    *measures(["days_instalment", "days_entry_payment"], [MEAN], _ALL_PAYMENTS),
-    *measures(["amt_instalment", "amt_payment"], [MEAN], _ALL_PAYMENTS),
-    *measures(["late_lp", "ltp_flag", "lsp_flag"], [MEAN], _ALL_PAYMENTS),
-    row_count("cnt_inst"),
-]
-
 ALL_INSTALMENTS = Subset("instal_")
 DELINQUENCY_FEATURES = [
     *measures([SCHEDULE_VERSION], [NUNIQUE], ALL_INSTALMENTS),
@@ -86,13 +82,17 @@ def with_delinquency(payments: DataFrame) -> DataFrame:
 
 
 def summarize_payments(tables: Tables) -> DataFrame:
-    """The `TIMING_FEATURES` and `LOOKBACKS` of every applicant with payments."""
-    features = list(TIMING_FEATURES)
+    """Timing and shortfall of every applicant's payments, overall and in the `LOOKBACKS`."""
+    payments = with_timing(tables["installments_payments"])
+    columns = numeric_columns(payments, exclude=[APPLICANT, LOAN])
+    in_depth = dict.fromkeys(CLOSELY_WATCHED, [MEAN, SUM, MAX, MIN])
+    features = measures_by_rule(columns, [MEAN], in_depth, Subset("inst_"))
+    features.append(row_count("cnt_inst"))
     for days, statistics_by_column in LOOKBACKS.items():
         recent = lookback(f"d{days}_", "days_entry_payment", days)
         for column, statistics in statistics_by_column.items():
             features += measures([column], statistics, recent)
-    return roll_up(with_timing(tables["installments_payments"]), APPLICANT, features)
+    return roll_up(payments, APPLICANT, features)
 
 
 def summarize_delinquency(tables: Tables) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.operators.columns import numeric_columns
 from riskframe.operators.rollup import (
     MAX,
     MEAN,
@@ -10,6 +11,7 @@ from riskframe.operators.rollup import (
     Subset,
     lookback,
     measures,
+    measures_by_rule,
     roll_up,
     row_count,
     segment,
@@ -17,7 +19,7 @@ from riskframe.operators.rollup import (
 )
 from riskframe.operators.shares import shares_as_rows
 from riskframe.preprocessing.encode import OneHotColumns, OneHotEncoder
-from riskframe.sources.schemas import APPLICANT
+from riskframe.sources.schemas import APPLICANT, LOAN
 from riskframe.sources.tables import TableFolder, Tables
 
 STATUS = "name_contract_status"
@@ -35,17 +37,16 @@ def fit_pos_statuses(tables: Tables) -> OneHotColumns:
 
 def summarize_pos_loans(tables: Tables, statuses: OneHotColumns | None = None) -> DataFrame:
     """28 features per applicant, and with ``statuses`` the share of snapshots in each of them."""
-    overall = Subset("pos_")
+    snapshots = usable_snapshots(tables)
+    columns = numeric_columns(snapshots, exclude=[APPLICANT, LOAN])
     recent = [lookback(f"m{months}_", "months_balance", months) for months in (24, 12)]
     by_status = [segment("active_", STATUS, "Active"), segment("completed_", STATUS, "Completed")]
     features = [
-        *measures(["months_balance"], [SUM, MEAN, MAX], overall),
-        *measures(TERMS_AND_ARREARS, [MEAN], overall),
+        *measures_by_rule(columns, [MEAN], {"months_balance": [SUM, MEAN, MAX]}, Subset("pos_")),
         row_count("pos_cnt"),
         *measures(["cnt_instalment_future"], [MEAN, MAX], *recent),
         *measures(TERMS_AND_ARREARS, [MEAN, MAX], *by_status),
     ]
-    snapshots = usable_snapshots(tables)
     if statuses:
         snapshots = statuses.transform(snapshots)
         features += shares_of(statuses.categories)

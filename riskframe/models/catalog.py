@@ -45,9 +45,6 @@ class Source:
     preparation: type[ColumnEstimator]
     learner: Learner
 
-    def fit_encoders(self, tables: Tables) -> list[Transformer]:
-        return [fit(tables) for fit in self.encoders]
-
 
 def _from_history(summarize: Callable[..., DataFrame]) -> Recipe:
     """Roll up first and join after; an applicant without history has only null features."""

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
 from riskframe.functions.arithmetic import flag
+from riskframe.models.scorer import SCORE
 from riskframe.operators.joins import merge_by_key, replace_columns
 from riskframe.operators.profiling import missing_counts
+from riskframe.session import map_concurrently
 from riskframe.sources.csv_files import read_csv, write_csv
 from riskframe.sources.saved_tables import SnapshotTable
 from riskframe.sources.schemas import APPLICANT, LABEL
@@ -42,6 +44,17 @@ def merge_submissions(spark: SparkSession, paths: Mapping[str, str]) -> DataFram
     return merge_by_key(submissions, APPLICANT)
 
 
+def submit_and_merge(
+    spark: SparkSession, scores: Mapping[str, DataFrame], folder: str
+) -> DataFrame:
+    """Write each source's ``score`` as ``submissions/<name>``, and merge the files as read back."""
+
+    def submit(name: str) -> tuple[str, str]:
+        return name, write_submission(scores[name], SCORE, folder, f"submissions/{name}")
+
+    return merge_submissions(spark, dict(map_concurrently(spark, submit, scores)))
+
+
 def require_complete(scores: DataFrame) -> dict[str, int]:
     """Each column's null count; raises `MissingScores` unless all of them are 0."""
     nulls = dict(missing_counts(scores).select("column_name", "n_null").collect())

@@ -12,6 +12,7 @@ from riskframe.models.scorer import SCORE, Scorer, score_out_of_fold
 from riskframe.operators.columns import union_all
 from riskframe.preprocessing.base import ColumnEstimator, FittedStage
 from riskframe.preprocessing.encode import OneHotColumns
+from riskframe.session import map_concurrently
 from riskframe.sources.schemas import APPLICANT, LABEL
 from riskframe.sources.tables import Tables, all_applications, split_by_label
 from riskframe.sources.workspace import materialize
@@ -76,7 +77,8 @@ class SourceFeatures:
     ) -> "SourceFeatures":
         """The features of ``applications``, by default of all training and test applications."""
         applications = all_applications(tables) if applications is None else applications
-        encoders = source.fit_encoders(tables)
+        spark = applications.sparkSession
+        encoders = list(map_concurrently(spark, lambda fit: fit(tables), source.encoders))
         return cls(source, encoders, materialize(source.recipe(tables, applications, *encoders)))
 
     @property

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.literals import constant_table
 from riskframe.operators.columns import column_indexes, column_name, per_column, union_all
 from riskframe.operators.quantiles import approximate_quantiles, exact_quantiles, finite_cells
+from riskframe.sources.workspace import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
 FENCE_FACTOR = 1.5
@@ -44,7 +45,7 @@ def histograms(df: DataFrame, columns: Sequence[str], n_bins: int = 50) -> DataF
         (F.max("value") - F.min("value")).alias("span"),
         F.count("value").alias("n_values"),
     )
-    extents = extents.where(F.col("span") > 0)
+    extents = materialize(extents.where(F.col("span") > 0))
     position = F.floor(n_bins * (F.col("value") - F.col("low")) / F.col("span"))
     # Both broadcasts are bounded by the schema: a row per column, and one per column and bin.
     counts = (

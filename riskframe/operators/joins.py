@@ -47,7 +47,8 @@ def hot_keys(df: DataFrame, key: str) -> list:
 def look_up(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join many rows per key to a ``lookup`` with one, spreading hot keys over many tasks.
 
-    Rows of a hot key are salted by their content, and only that key's lookup row is copied to
+    Rows of a hot key are salted by their content and their input partition, which spreads even
+    identical rows and is the same in a retried task. Only that key's lookup row is copied to
     every salt. ``how`` is ``inner``, ``left`` or ``left_semi``.
     """
     hot = hot_keys(rows, key)
@@ -55,7 +56,8 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") ->
         return rows.join(lookup, key, how)
     n_salts = 4 * rows.sparkSession.sparkContext.defaultParallelism
     salts = F.when(F.col(quoted(key)).isin(hot), n_salts).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*map(quoted, rows.columns)), salts))
+    fingerprint = F.hash(F.spark_partition_id(), *map(quoted, rows.columns))
+    salted = rows.withColumn("_salt", F.pmod(fingerprint, salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 

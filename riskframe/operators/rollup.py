@@ -9,7 +9,7 @@ task, like any other.
     roll_up(payments, "customer", [row_count("n"), *measures(["amount"], [MEAN, MAX], recent)])
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -104,6 +104,17 @@ def measures(
     ]
 
 
+def measures_by_rule(
+    columns: Iterable[str],
+    default: Sequence[Statistic],
+    overrides: Mapping[str, Sequence[Statistic]],
+    subset: Subset = ALL_ROWS,
+) -> list[Feature]:
+    """The statistics in ``overrides`` for their columns, then the ``default`` for all others."""
+    rule = {**overrides, **{column: default for column in columns if column not in overrides}}
+    return [feature for column in rule for feature in measures([column], rule[column], subset)]
+
+
 def row_count(name: str, subset: Subset = ALL_ROWS) -> Feature:
     """The number of rows, nulls and repeats included."""
     return Feature(name, None, SIZE, subset)

@@ -45,7 +45,7 @@ def submit_source(
     train, test = split_by_label(score_source(spark, data_dir, source, learner))
     training_auc = auc_of_columns(train, [SCORE], LABEL)[SCORE]
     write_report(spark, folder, source.name, {"training_auc": training_auc})
-    path = write_submission(test, SCORE, folder, f"{source.name}_submission")
+    path = write_submission(test, SCORE, folder, f"submissions/{source.score_column}")
     return union_all([train, read_submission(spark, path, SCORE)])
 
 

@@ -15,6 +15,11 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream's state has a row per applicant or credit, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The JVM only interprets a method of over 8,000 bytes, which a wide projection exceeds.
     # With this limit, Spark splits such a stage into methods that get compiled.
     "spark.sql.codegen.hugeMethodLimit": "8000",

@@ -52,7 +52,7 @@ def test_the_ensemble_ranks_unseen_applicants_and_leaves_all_its_outputs(spark,
         auc = pairwise_auc(table["target"], table[source.score_column])
         assert auc == pytest.approx(report["training_auc"][source.score_column])
         assert auc >= {"card": 0.54, "application": 0.75}.get(source.name, 0.62)
-        assert read_csv_output(tmp_path / f"{source.name}_submission").index.equals(test.index)
+        assert read_csv_output(tmp_path / "submissions" / source.score_column).index.equals(test.index)
 
 
 def test_the_backtest_scores_unseen_applicants_below_training_ones(spark, medium_dir):
@@ -68,7 +68,7 @@ def test_a_source_job_reports_its_auc_and_submits_its_test_scores(spark, odd_dir
     assert without_history(scores, odd_dir, "pos_cash_balance")["score"].nunique() == 1
     reported = read_report(spark, str(tmp_path), "pos")["training_auc"]
     assert reported == pytest.approx(pairwise_auc(scores["target"], scores["score"]))
-    submitted = read_csv_output(tmp_path / "pos_submission")["target"]
+    submitted = read_csv_output(tmp_path / "submissions/pos")["target"]
     assert submitted.equals(scores["score"][scores["target"].isna()])
 
 
