@@ -101,7 +101,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in find_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.split("\n")[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         _add_options(command, job)
     return parser
@@ -117,7 +118,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     job = options["job"]
     spark = get_session(options["master"], dict(each.split("=", 1) for each in options["conf"]))
-    arguments = {name: options[name] for name in inspect.signature(job).parameters if name in options}
+    parameters = inspect.signature(job).parameters
+    arguments = {name: value for name, value in options.items() if name in parameters}
     result = job(spark, **arguments)
     if result is None:
         return

@@ -12,8 +12,9 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     Keeping the infinity lets it void the maximum and mean of its group, where dropping it would
     report a reassuring finite figure. Use ``try_divide`` where x/0 should simply be null.
     """
-    beyond_all = F.when(F.equal_null(denominator, F.lit(0)), F.try_multiply(numerator, F.lit(math.inf)))
-    return nan_to_null(beyond_all.otherwise(F.try_divide(numerator, denominator)))
+    signed_infinity = F.try_multiply(numerator, F.lit(math.inf))
+    over_zero = F.when(F.equal_null(denominator, F.lit(0)), signed_infinity)
+    return nan_to_null(over_zero.otherwise(F.try_divide(numerator, denominator)))
 
 
 def nan_to_null(value: Column) -> Column:

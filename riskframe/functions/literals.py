@@ -29,7 +29,14 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def constant_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
+def single_row(spark: SparkSession) -> DataFrame:
+    """A table of one row, from which to select constants."""
+    return spark.range(0, 1, numPartitions=1)
+
+
+def constant_table(
+    spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str
+) -> DataFrame:
     """A few rows of fitted values or metrics as a table, without starting Python workers."""
     records = constant(list(rows), f"array<struct<{schema}>>")
-    return spark.range(0, 1, numPartitions=1).select(F.inline(records))
+    return single_row(spark).select(F.inline(records))

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -81,7 +82,7 @@ class Scorer:
             return [learners[name].fit(training), KeepProbability(name=name)]
 
         heads = map_concurrently(train.sparkSession, fit_head, learners)
-        return cls(PipelineModel(stages), PipelineModel([stage for head in heads for stage in head]))
+        return cls(PipelineModel(stages), PipelineModel(list(chain.from_iterable(heads))))
 
     @property
     def features(self) -> list[str]:

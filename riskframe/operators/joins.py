@@ -38,7 +38,7 @@ def hot_keys(df: DataFrame, key: str) -> list:
     """The keys that hold more than `HOT_SHARE` of a sample: at most 1 / `HOT_SHARE` of them."""
     keys = df.select(quoted(key))
     n_rows = keys.count()
-    sample = keys.sample(min(1.0, KEY_SAMPLE_ROWS / max(n_rows, 1)), seed=0).dropna()
+    sample = keys.sample(min(1.0, KEY_SAMPLE_ROWS / max(n_rows, 1)), seed=0)
     sizes = sample.groupBy(quoted(key)).agg(F.count(F.lit(1)).alias("_size"))
     hot = sizes.where(F.col("_size") > max(HOT_SHARE * min(n_rows, KEY_SAMPLE_ROWS), 1))
     return [row[0] for row in hot.collect()]
@@ -51,11 +51,13 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") ->
     identical rows and is the same in a retried task. Only that key's lookup row is copied to
     every salt. ``how`` is ``inner``, ``left`` or ``left_semi``.
     """
-    hot = hot_keys(rows, key)
+    hot = [] if rows.isStreaming else hot_keys(rows, key)
     if not hot:
         return rows.join(lookup, key, how)
     n_salts = 4 * rows.sparkSession.sparkContext.defaultParallelism
-    salts = F.when(F.col(quoted(key)).isin(hot), n_salts).otherwise(1)
+    # Null keys match nothing, but a left join still has to carry them, all to the same task.
+    is_hot = F.isnull(quoted(key)) | F.col(quoted(key)).isin(hot)
+    salts = F.when(is_hot, n_salts).otherwise(1)
     fingerprint = F.hash(F.spark_partition_id(), *map(quoted, rows.columns))
     salted = rows.withColumn("_salt", F.pmod(fingerprint, salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -64,7 +64,8 @@ def _values_before_range(
     groups, names = [quoted(column) for column in by], [quoted(column) for column in columns]
     last_known = "max_by({0}, _order) FILTER (WHERE {0} IS NOT NULL) AS {0}"
     gaps = F.expr(" || ".join(f"IF({name} IS NULL, '1', '0')" for name in names))
-    rows = df.select(*groups, RANGE, *names, sort_key(order_by).alias("_order"), gaps.alias("_gaps"))
+    order = sort_key(order_by).alias("_order")
+    rows = df.select(*groups, RANGE, *names, order, gaps.alias("_gaps"))
     # Of the rows with gaps in the same columns only the last matters, and that takes one
     # comparison per row to find, not one per cell.
     candidates = latest_per_key(rows, ["_gaps", *by, RANGE], ["_order"])

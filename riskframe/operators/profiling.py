@@ -41,7 +41,8 @@ def missing_counts(df: DataFrame) -> DataFrame:
         }
         for name, condition in is_placeholder.items()
     }
-    return summarize_columns(df, summaries).withColumn("null_share", F.try_divide("n_null", "n_rows"))
+    counts = summarize_columns(df, summaries)
+    return counts.withColumn("null_share", F.try_divide("n_null", "n_rows"))
 
 
 def content_totals(df: DataFrame) -> DataFrame:
@@ -75,7 +76,8 @@ def approximate_distinct_counts(df: DataFrame) -> DataFrame:
         }
         for name in df.columns
     }
-    hashes = {name: "IF({0} IS NULL, NULL, xxhash64({0}))".format(quoted(name)) for name in summaries}
+    hashed = "IF({0} IS NULL, NULL, xxhash64({0}))"
+    hashes = {name: hashed.format(quoted(name)) for name in df.columns}
     return summarize_columns(with_sql(df, hashes), summaries)
 
 
@@ -116,7 +118,8 @@ def roles_and_fills(
     filled with their mode. Any other number is continuous and is filled with its mean.
     """
     discrete = F.col("n_distinct_with_null") <= max_discrete
-    role = F.when(F.col("is_text"), "categorical").when(discrete, "discrete").otherwise("continuous")
+    numeric_role = F.when(discrete, "discrete").otherwise("continuous")
+    role = F.when(F.col("is_text"), "categorical").otherwise(numeric_role)
     return value_summaries(df, columns).select(
         "column_name",
         role.alias("role"),

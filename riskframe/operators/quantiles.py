@@ -55,7 +55,8 @@ def exact_quantiles(
 ) -> dict[str, Distribution]:
     """The distribution of each column that has values.
 
-    The p-quantile of n sorted values lies at position p * (n - 1), interpolated linearly.
+    The p-quantile of n sorted values lies at position p * (n - 1), interpolated linearly. ``df``
+    is read several times, so `materialize` it first if it is costly or may come out differently.
     """
     cells = finite_cells(df, columns)
     extents = sorted(

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.literals import quoted
+from riskframe.functions.literals import quoted, single_row
 
 RANGE = "_range"
 
@@ -86,7 +86,7 @@ class Ranges:
         """The rows of those groups that a cut falls into; ``by`` must lead the order."""
         if not by:
             return df
-        cuts = df.sparkSession.range(0, 1, numPartitions=1).select(F.explode(self.cuts).alias("_cut"))
+        cuts = single_row(df.sparkSession).select(F.explode(self.cuts).alias("_cut"))
         same_group = " AND ".join(
             f"{quoted(column)} <=> _cut.value_{number}" for number, column in enumerate(by)
         )
@@ -98,5 +98,6 @@ def _sampled_cuts(keys: DataFrame, n_rows: int, count: int) -> str:
     """Evenly spaced keys of a sorted sample, as a JSON array."""
     sample = keys.sample(min(1.0, SAMPLE_PER_RANGE * count / max(n_rows, 1)), seed=0)
     in_order = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-    spaced = f"transform(sequence(1, {count - 1}), cut -> get(keys, int(cut / {count} * size(keys))))"
+    key_at_cut = f"cut -> get(keys, int(cut / {count} * size(keys)))"
+    spaced = f"transform(sequence(1, {count - 1}), {key_at_cut})"
     return in_order.selectExpr(f"to_json({spaced})").collect()[0][0]

@@ -21,7 +21,10 @@ MODEL_SET = {"logistic": Logistic(), "tree": Tree(), "boosted": Boosted()}
 
 
 def _fit_and_score(
-    spark: SparkSession, data_dir: str, preparation: ColumnEstimator, learners: Mapping[str, Learner]
+    spark: SparkSession,
+    data_dir: str,
+    preparation: ColumnEstimator,
+    learners: Mapping[str, Learner],
 ) -> DataFrame:
     scorer = Scorer.fit(training_forms(spark, data_dir), preparation, learners)
     return scorer.score(all_forms(spark, data_dir))
@@ -32,7 +35,9 @@ def decision_tree_scores(spark: SparkSession, data_dir: str, tree: Tree = Tree()
     return _fit_and_score(spark, data_dir, MedianImputer(NUMBERS), {SCORE: tree})
 
 
-def random_forest_scores(spark: SparkSession, data_dir: str, forest: Forest = Forest()) -> DataFrame:
+def random_forest_scores(
+    spark: SparkSession, data_dir: str, forest: Forest = Forest()
+) -> DataFrame:
     """Every applicant's default probability from a class-weighted random forest."""
     return _fit_and_score(spark, data_dir, MedianImputer(NUMBERS), {SCORE: forest})
 

@@ -75,7 +75,9 @@ def compare_csv_types(
     return constant_table(spark, rows, columns)
 
 
-def bureau_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bureau_csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store raw bureau lines as a typed table and a quarantine; return every record's verdict."""
     ingested = IngestedLines(spark, output_folder(spark, output_dir), BUREAU_LINES)
     ingested.replace(read_table(spark, data_dir, "bureau_csv_lines"))
@@ -94,4 +96,5 @@ def sorted_bureau_export(
     order = [APPLICANT, "days_credit", CREDIT]
     credits = with_position(read_table(spark, data_dir, "bureau"), order)
     path = write_csv(credits, output_folder(spark, output_dir), "bureau_export")
-    return read_csv(spark, path, credits.schema).select("position", APPLICANT, CREDIT, "days_credit")
+    exported = read_csv(spark, path, credits.schema)
+    return exported.select("position", APPLICANT, CREDIT, "days_credit")

@@ -42,7 +42,10 @@ def _fit_and_replay(spark: SparkSession, data_dir: str, step: ColumnEstimator) -
 
 
 def drop_sparse_columns(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: NullLimit = SHARE_LIMIT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    limit: NullLimit = SHARE_LIMIT,
 ) -> DataFrame:
     """Write both application tables without their sparse columns; return each column's nulls.
 
@@ -52,7 +55,8 @@ def drop_sparse_columns(
     nulls = materialize(missing_counts(tables["application_train"].select(FORM_COLUMNS)))
     drop = DropColumns.over_limit(nulls, limit)
     for name in ("application_train", "application_test"):
-        drop.transform(tables[name]).write.parquet(f"{folder}/dense/{name}.parquet", mode="overwrite")
+        dense = drop.transform(tables[name])
+        dense.write.parquet(f"{folder}/dense/{name}.parquet", mode="overwrite")
     rules = {rule.measure: rule for rule in (SHARE_LIMIT, COUNT_LIMIT, limit)}
     return nulls.select(
         "column_name",

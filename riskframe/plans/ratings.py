@@ -27,7 +27,9 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnRenamed("column_name", "score_name")
 
 
-def roc_auc_by_segment(spark: SparkSession, data_dir: str, rating: str = "ext_source_2") -> DataFrame:
+def roc_auc_by_segment(
+    spark: SparkSession, data_dir: str, rating: str = "ext_source_2"
+) -> DataFrame:
     """A rating's exact AUC within every category of applicants; nulls form a category too."""
     cells = to_cells(_ratings_as_risks(spark, data_dir), CATEGORIES, "string", keep=[rating, LABEL])
     found = auc_by_group(cells, ["column", "value"], rating, LABEL)

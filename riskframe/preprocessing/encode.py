@@ -53,7 +53,8 @@ def _list_categories(
 
 def _place_in(categories: Sequence[str], column: str) -> Column:
     """The value's place in the list from 1; 0 if it is not listed, and null for null."""
-    return F.array_position(constant(categories, "array<string>"), F.expr(f"string({quoted(column)})"))
+    text = F.col(quoted(column)).cast("string")
+    return F.array_position(constant(categories, "array<string>"), text)
 
 
 class CategoryEncoder(ColumnEstimator):

@@ -55,12 +55,13 @@ class LineFormat:
             .when(unreadable, "bad_number")
             .otherwise("ok")
         )
+        if_ok = "IF(verdict = 'ok', {0}, NULL) AS {0}"
         return parsed.withColumn("verdict", F.when(F.col("is_record"), verdict)).selectExpr(
             "line_id",
             "file_name",
             "IF(verdict != 'ok', line_text, NULL) AS line_text",
             "verdict",
-            *(f"IF(verdict = 'ok', {name}, NULL) AS {name}" for name in map(quoted, self.schema.names)),
+            *(if_ok.format(quoted(name)) for name in self.schema.names),
             f"decode(verdict, 'ok', '{ACCEPTED}', NULL, '{SKIPPED}', '{REJECTED}') AS {OUTCOME}",
         )
 

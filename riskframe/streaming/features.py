@@ -99,7 +99,8 @@ def _maintain_in_two_levels(
     gives ``features_of`` all stored parts of the changed applicants.
     """
     spark = aggregates.sparkSession
-    parts, features = UpsertTable(spark, f"{output_dir}/parts", key), feature_table(spark, output_dir)
+    parts = UpsertTable(spark, f"{output_dir}/parts", key)
+    features = feature_table(spark, output_dir)
 
     def update_applicants(delivery: str) -> None:
         changed = parts.changed_by(delivery).select(APPLICANT).distinct()

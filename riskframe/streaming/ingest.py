@@ -8,7 +8,9 @@ from riskframe.sources.csv_lines import OUTCOME, IngestedLines
 from riskframe.streaming.sinks import start_appending
 
 
-def ingest_bureau_lines(lines: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+def ingest_bureau_lines(
+    lines: DataFrame, output_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Append each arriving line, exactly once, to the typed table or to the quarantine."""
     path = ingested_bureau_lines(lines.sparkSession, output_dir).path
     return start_appending(BUREAU_LINES.validate(lines), path, every, partition_by=[OUTCOME])

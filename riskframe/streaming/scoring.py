@@ -41,7 +41,8 @@ def score_arriving_applications(
     applications: DataFrame, model_dir: str, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each arriving application's score, exactly once, to the stored scores."""
-    return start_appending(score_applications(applications, model_dir), f"{output_dir}/scores", every)
+    scores = score_applications(applications, model_dir)
+    return start_appending(scores, f"{output_dir}/scores", every)
 
 
 def stored_scores(spark: SparkSession, output_dir: str) -> DataFrame:

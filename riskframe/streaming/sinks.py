@@ -41,4 +41,5 @@ def start_upserting(
         if after_upsert:
             after_upsert(delivery)
 
-    return _start(aggregates.writeStream.outputMode("update").foreachBatch(store), table.path, every)
+    writer = aggregates.writeStream.outputMode("update").foreachBatch(store)
+    return _start(writer, table.path, every)

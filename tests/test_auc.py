@@ -45,7 +45,8 @@ def test_approximate_auc_is_close_however_scores_are_bunched(spark, scored):
 
 
 def test_ties_count_half_and_a_group_needs_both_classes(spark):
-    rows = [(None, 0, 0.1), (None, 0, 0.5), (None, 1, 0.5), (None, 1, 0.9), ("a", 1, 0.3), ("b", 0, None)]
+    rows = [(None, 0, 0.1), (None, 0, 0.5), (None, 1, 0.5), (None, 1, 0.9)]
+    rows += [("a", 1, 0.3), ("b", 0, None)]
     table = frame(spark, "kind string, label int, score double", *rows)
     expected = [(None, 2, 2, 0.875), ("a", 1, 0, None)]
     assert tuples(auc_by_group(table, ["kind"], "score", "label")) == expected

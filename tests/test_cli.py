@@ -5,7 +5,8 @@ from riskframe.cli import find_jobs, main
 
 def test_jobs_are_found_but_their_helpers_are_not():
     jobs = find_jobs()
-    assert {"ensemble_submission", "refresh_scores", "load_csv_folder", "follow_payments"} <= set(jobs)
+    assert {"ensemble_submission", "refresh_scores", "load_csv_folder"} <= set(jobs)
+    assert {"follow_payments", "refresh_card_features"} <= set(jobs)
     assert not {"summarize_cards", "score_source", "read_table"} & set(jobs)
 
 

@@ -21,7 +21,8 @@ def schema(spark):
 
 
 def test_any_text_and_number_survives_being_written_and_read(spark, tmp_path, schema):
-    texts = ["a,b", 'say "hi"', " padded ", "two\nlines", "cr\r\nlf", "back\\", "#1", "XNA", "😀", None]
+    texts = ["a,b", 'say "hi"', " padded ", "two\nlines", "cr\r\nlf", "back\\"]
+    texts += ["#1", "XNA", "😀", None]
     rows = [(2**63 - 1 - index, text, 0.1 * index * 1e-7) for index, text in enumerate(texts)]
     table = frame(spark, COLUMNS, *rows)
     path = write_csv(table, str(tmp_path), "table", single_file=True)
@@ -65,7 +66,8 @@ def test_a_wrong_header_stops_the_load_before_anything_is_written(spark, tmp_pat
     (tmp_path / "good.csv").write_text("id,text,amount\n1,a,2\n")
     (tmp_path / "bad.csv").write_text(f"{header}\n")
     with pytest.raises(HeaderMismatch, match="bad.csv"):
-        load_csv_folder(spark, str(tmp_path), str(tmp_path / "out"), {"good": schema, "bad": schema})
+        schemas = {"good": schema, "bad": schema}
+        load_csv_folder(spark, str(tmp_path), str(tmp_path / "out"), schemas)
     assert not (tmp_path / "out").exists()
 
 

@@ -77,7 +77,9 @@ def test_bureau_status_shares_are_a_mean_of_means(spark):
 
 def test_order_features_take_other_lookbacks_and_a_callers_statistic(spark, small_dir):
     double_max = Statistic("double_max", lambda price: 2 * F.max(price))
-    features = orders.order_feature_list(lookback_days=[9999], per_lookback=[double_max], statuses={})
+    features = orders.order_feature_list(
+        lookback_days=[9999], per_lookback=[double_max], statuses={}
+    )
     result = orders.customer_order_features(spark, small_dir, features)
     assert "open_max" not in result.columns
     assert result.where("NOT d9999_double_max <=> 2 * all_max").isEmpty()

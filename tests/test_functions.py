@@ -56,7 +56,8 @@ def test_constants_reach_spark_unchanged(spark, value):
 
 
 def test_lines_split_only_when_well_formed(spark):
-    lines = ["a,b,c", ',"x,""y""",', "a,b", "a,b,c,d", 'a,"b,c', 'a,"b"x,c', 'a,b"x,NA', "x," * 50_000]
+    lines = ["a,b,c", ',"x,""y""",', "a,b", "a,b,c,d", 'a,"b,c', 'a,"b"x,c', 'a,b"x,NA']
+    lines.append("x," * 50_000)
     table = frame(spark, "line string", *((line,) for line in lines))
     fields = column(table, F.transform(split_fields(F.col("line"), 3), field_text))
     expected = [["a", "b", "c"], [None, 'x,"y"', None], None, None, None, None, ["a", 'b"x', None]]

@@ -1,6 +1,5 @@
 """Streams and monthly refreshes end where one batch over all rows would, stops included."""
 
-import dataclasses
 import shutil
 from pathlib import Path
 
@@ -9,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskframe.features import bureau, card, installments
-from riskframe.models.catalog import STAGE_LEARNER
+from riskframe.models.learners import Boosted
 from riskframe.plans.card_refresh import merge_card_delivery
 from riskframe.plans.ingest import bureau_csv_ingest
 from riskframe.sources.saved_tables import UpsertTable
@@ -90,19 +89,21 @@ def test_lines_are_stored_once_even_if_their_batch_is_replayed(spark, odd_dir, t
     tally = jobs.follow_bureau_lines(spark, **inbox.arguments)
 
     n_lines = read_table(spark, odd_dir, "bureau_csv_lines").groupBy("file_name").count()
-    assert tuples(tally.selectExpr("file_name", "n_skipped + n_accepted + n_rejected")) == tuples(n_lines)
+    n_tallied = tally.selectExpr("file_name", "n_skipped + n_accepted + n_rejected")
+    assert tuples(n_tallied) == tuples(n_lines)
     stored = ingested_bureau_lines(spark, inbox.arguments["output_dir"])
     assert_agrees(stored.records(), bureau_csv_ingest(spark, odd_dir))
 
 
 def test_arriving_applications_get_their_batch_score_exactly_once(spark, odd_dir, tmp_path):
     tables, model_dir = TableFolder(spark, odd_dir), str(tmp_path / "model")
-    scoring.publish_application_model(tables, model_dir, dataclasses.replace(STAGE_LEARNER, trees=2))
+    scoring.publish_application_model(tables, model_dir, Boosted(trees=2))
     inbox = Inbox(odd_dir, "application_test", tmp_path, n_parts=2)
     while inbox.parts:
         inbox.deliver()
         scores = jobs.follow_applications(spark, model_dir=model_dir, **inbox.arguments)
-    assert tuples(scores) == tuples(scoring.score_applications(tables["application_test"], model_dir))
+    in_batch = scoring.score_applications(tables["application_test"], model_dir)
+    assert tuples(scores) == tuples(in_batch)
 
 
 def test_card_deliveries_merge_to_a_full_rebuild_and_only_once(spark, odd_dir, tmp_path):

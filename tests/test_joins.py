@@ -15,7 +15,8 @@ from tests.helpers import frame, tuples
 @pytest.fixture
 def skewed(spark):
     """Key 0 owns half of the rows; the lookup knows only the even keys."""
-    rows = spark.range(8_000).selectExpr("id", "IF(id % 2 = 0, 0, id DIV 8) AS key")
+    ids = spark.range(0, 8_000, numPartitions=32)
+    rows = ids.selectExpr("id", "IF(id % 2 = 0, 0, id DIV 8) AS key")
     return rows, spark.range(0, 1_000, 2).selectExpr("id AS key", "id * 10 AS found")
 
 
@@ -36,11 +37,15 @@ def test_look_up_gives_the_rows_of_a_plain_join(skewed, how):
     assert tuples(look_up(rows, lookup, "key", how)) == tuples(rows.join(lookup, "key", how))
 
 
-def test_look_up_spreads_a_hot_key_over_tasks(skewed, shuffled_joins):
+@pytest.mark.parametrize("hot", [0, None])
+@pytest.mark.parametrize("columns", [["id", "key"], ["key"]], ids=["distinct", "identical"])
+def test_look_up_spreads_the_rows_of_a_hot_key_over_tasks(skewed, shuffled_joins, hot, columns):
     rows, lookup = skewed
-    assert hot_keys(rows, "key") == [0]
-    sizes = look_up(rows, lookup, "key", "left").groupBy(F.spark_partition_id()).count()
-    assert max(n for _, n in sizes.collect()) < 8_000 / 3
+    rows = rows.replace({0: hot}, subset="key").select(columns)
+    assert hot_keys(rows, "key") == [hot]
+    per_task = look_up(rows, lookup, "key", "left").groupBy(F.spark_partition_id()).count()
+    sizes = [n for _, n in per_task.collect()]
+    assert sum(sizes) == 8_000 and max(sizes) < 8_000 / 3
 
 
 def test_history_for_spine_drops_orphans_and_pads_childless_keys(spark):
@@ -51,7 +56,8 @@ def test_history_for_spine_drops_orphans_and_pads_childless_keys(spark):
 
 
 def test_attach_leaves_even_counts_null_without_history(spark):
-    attached = attach(frame(spark, "key int", (1,), (2,)), "key", frame(spark, "key int, n int", (1, 3)))
+    spine = frame(spark, "key int", (1,), (2,))
+    attached = attach(spine, "key", frame(spark, "key int, n int", (1, 3)))
     assert tuples(attached) == [(1, 3), (2, None)]
 
 

@@ -34,7 +34,8 @@ def planted(spark):
 
 
 def flipped(df, condition):
-    return df.withColumn("target", F.when(condition, 1 - F.col("target")).otherwise(F.col("target")))
+    target = F.col("target")
+    return df.withColumn("target", F.when(condition, 1 - target).otherwise(target))
 
 
 def test_every_learner_finds_the_signal_on_unseen_rows_and_survives_saving(planted, tmp_path):
@@ -55,7 +56,8 @@ def test_every_learner_finds_the_signal_on_unseen_rows_and_survives_saving(plant
 
     scorer.save(str(tmp_path / "scorer"))
     reordered = unseen.select(unseen.columns[::-1])
-    assert tuples(Scorer.load(str(tmp_path / "scorer")).score(reordered)) == tuples(scorer.score(unseen))
+    loaded = Scorer.load(str(tmp_path / "scorer"))
+    assert tuples(loaded.score(reordered)) == tuples(scorer.score(unseen))
 
 
 def test_split_counts_cover_every_inner_node_and_name_its_feature(planted):
@@ -68,7 +70,8 @@ def test_split_counts_cover_every_inner_node_and_name_its_feature(planted):
 
 def test_out_of_fold_scores_find_nothing_in_noise_and_ignore_their_own_labels(planted):
     def scores(rows):
-        return to_pandas(score_out_of_fold(rows, MedianImputer(["noise"]), FEW_TREES, 3), "sk_id_curr")
+        scored = score_out_of_fold(rows, MedianImputer(["noise"]), FEW_TREES, n_folds=3)
+        return to_pandas(scored, "sk_id_curr")
 
     first, second = scores(planted), scores(flipped(planted, fold_of("sk_id_curr", 3) == 1))
     assert len(first) == 3_000
@@ -105,7 +108,8 @@ def test_logistic_coefficients_reach_the_minimum_that_newtons_method_finds(spark
     forms = read_forms(odd_dir)
     numbers = forms[NUMBERS].dropna(axis="columns", how="all")
     filled = numbers.fillna(numbers.median())
-    x = ((filled - filled.min()) / (filled.max() - filled.min()).replace(0, 1)).assign(intercept=1.0)
+    scaled = (filled - filled.min()) / (filled.max() - filled.min()).replace(0, 1)
+    x = scaled.assign(intercept=1.0)
     y = forms["target"].to_numpy()
     weights, penalized = len(y) / (2 * np.bincount(y))[y], x.columns != "intercept"
 
@@ -132,7 +136,8 @@ def test_a_trees_score_is_the_weighted_default_share_of_its_leaf(spark, odd_dir)
     train = scores.dropna()
     assert set(scores["score"]) == set(train["score"]) and train["score"].nunique() <= 64
     weight = 1 / train.groupby("target")["target"].transform("size")
-    shares = (weight * train["target"]).groupby(train["score"]).sum() / weight.groupby(train["score"]).sum()
+    leaves = train.assign(weight=weight, defaults=weight * train["target"]).groupby("score").sum()
+    shares = leaves["defaults"] / leaves["weight"]
     assert np.allclose(shares, shares.index, atol=1e-9)
 
 

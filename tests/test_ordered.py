@@ -70,7 +70,8 @@ def test_ordered_operators_take_an_empty_table(spark):
 
 
 def test_latest_row_keeps_its_own_nulls_and_null_days_lose(spark):
-    rows = [(1, -5, 1, "a"), (1, -5, 2, None), (1, None, 3, "c"), (2, None, 4, "d"), (2, None, 5, "e")]
+    rows = [(1, -5, 1, "a"), (1, -5, 2, None), (1, None, 3, "c")]
+    rows += [(2, None, 4, "d"), (2, None, 5, "e")]
     table = frame(spark, "key int, day int, id int, text string", *rows)
     latest = latest_per_key(table, ["key"], ["day", "id"])
     assert tuples(latest) == [(1, -5, 2, None), (2, None, 5, "e")]

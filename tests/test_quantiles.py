@@ -35,7 +35,8 @@ def assert_exact(spark, table: pd.DataFrame) -> None:
         values = table[name].dropna()
         assert distribution.n == len(values)
         assert (distribution.minimum, distribution.maximum) == (values.min(), values.max())
-        assert distribution.quantiles == pytest.approx(np.quantile(values, PROBABILITIES), rel=1e-12)
+        expected = np.quantile(values, PROBABILITIES)
+        assert distribution.quantiles == pytest.approx(expected, rel=1e-12)
 
 
 @pytest.mark.parametrize("n_rows", [3_000, quantiles.MAX_SORTED_VALUES + 10_000])

@@ -22,7 +22,8 @@ def impute_in_memory(table: pd.DataFrame, sweeps: int = 3) -> pd.DataFrame:
         others = current.drop(columns=name)
         x, y = others[~gaps[name]], current[name][~gaps[name]]
         centred = (x - x.mean()).to_numpy()
-        slopes = np.linalg.solve(centred.T @ centred + np.eye(x.shape[1]), centred.T @ (y - y.mean()))
+        penalized = centred.T @ centred + np.eye(x.shape[1])
+        slopes = np.linalg.solve(penalized, centred.T @ (y - y.mean()))
         current.loc[gaps[name], name] = y.mean() + (others[gaps[name]] - x.mean()) @ slopes
     return table.fillna(current * units + known.mean())
 
@@ -38,7 +39,8 @@ def test_imputation_job_matches_regressions_on_the_rows(spark, request, folder):
 
 def test_a_pass_per_regression_gives_the_same_fills(spark):
     chance = np.random.default_rng(4)
-    table = pd.DataFrame(chance.normal(size=(200, 1)) + chance.normal(size=(200, 3)), columns=[*"abc"])
+    correlated = chance.normal(size=(200, 1)) + chance.normal(size=(200, 3))
+    table = pd.DataFrame(correlated, columns=["a", "b", "c"])
     table = table.assign(constant=0.1).mask(chance.random((200, 4)) < 0.2).assign(empty=np.nan)
     rows = from_pandas(spark, table.reset_index())
     imputer = RegressionImputer(list(table), sweeps=2, max_fetched_sums=0)

@@ -54,7 +54,10 @@ histories = st.lists(
 @settings(max_examples=8, deadline=None, derandomize=True)
 @given(histories)
 def test_every_statistic_matches_plain_python_overall_and_in_a_lookback(spark, rows):
-    subsets = {Subset(): lambda day: True, lookback("d30_", "day", 30): lambda day: (day or -99) >= -30}
+    subsets = {
+        Subset(): lambda day: True,
+        lookback("d30_", "day", 30): lambda day: day is not None and day >= -30,
+    }
     features = measures(["x"], [SIZE, *PLAIN_VERSIONS], *subsets)
     result = tuples(roll_up(frame(spark, "key int, day double, x double", *rows), "key", features))
 
@@ -112,7 +115,8 @@ def merged_from_parts(rows):
 def test_merged_states_give_the_same_features_as_one_roll_up(spark, rows):
     rows = [*rows, (4, 1.0, math.inf), (4, 2.0, 1.0), (4, 2.0, 3.0)]
     table = frame(spark, "key int, part double, x double", *rows).dropna(subset="key")
-    assert_same_table(merged_from_parts(table).toArrow(), roll_up(table, "key", MERGEABLE).toArrow())
+    at_once = roll_up(table, "key", MERGEABLE)
+    assert_same_table(merged_from_parts(table).toArrow(), at_once.toArrow())
 
 
 def test_merged_variance_keeps_its_precision_far_from_zero(spark):

@@ -40,7 +40,8 @@ def test_balancing_is_exact_whichever_class_is_rare_and_ignores_row_order(spark,
 def test_undersampling_draws_from_all_ids_and_follows_its_seed(spark):
     table = labelled(spark, 2_000, 400)
     first, second = (
-        to_pandas(undersample(table, "id", "label", seed)).query("label == 0")["id"] for seed in (0, 1)
+        to_pandas(undersample(table, "id", "label", seed)).query("label == 0")["id"]
+        for seed in (0, 1)
     )
     assert first.mean() == pytest.approx(1_000, abs=100)
     assert len(set(first) & set(second)) == pytest.approx(80, abs=30)

@@ -72,8 +72,9 @@ def test_a_score_table_keeps_its_first_keys_and_its_other_columns(spark, tmp_pat
 
 def test_submissions_merge_by_key_for_the_applicants_of_the_first(spark, tmp_path):
     offered = {"first": [(2**60 + 1, 1 / 3), (2, 1e-9)], "second": [(3, 0.5), (2, 0.25)]}
+    schema = "sk_id_curr bigint, p double"
     paths = {
-        name: write_submission(frame(spark, "sk_id_curr bigint, p double", *rows), "p", str(tmp_path), name)
+        name: write_submission(frame(spark, schema, *rows), "p", str(tmp_path), name)
         for name, rows in offered.items()
     }
     merged = merge_submissions(spark, paths)

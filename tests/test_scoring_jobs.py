@@ -32,14 +32,17 @@ def read_csv_output(path: Path) -> pd.DataFrame:
 
 
 def without_history(scores: pd.DataFrame, data_dir: str, table: str) -> pd.DataFrame:
-    return scores.drop(pd.read_parquet(f"{data_dir}/{table}.parquet")["sk_id_curr"], errors="ignore")
+    with_history = pd.read_parquet(f"{data_dir}/{table}.parquet")["sk_id_curr"]
+    return scores.drop(with_history, errors="ignore")
 
 
-def test_the_ensemble_ranks_unseen_applicants_and_leaves_all_its_outputs(spark, large_dir, tmp_path):
-    submission = to_pandas(ensemble.ensemble_submission(spark, large_dir, str(tmp_path)), "sk_id_curr")
+def test_the_ensemble_ranks_unseen_applicants_and_leaves_its_outputs(spark, large_dir, tmp_path):
+    job = ensemble.ensemble_submission(spark, large_dir, str(tmp_path))
+    submission = to_pandas(job, "sk_id_curr")
     test = read_forms(large_dir, "application_test")
     assert submission.index.equals(test.index) and submission["target"].between(0, 1).all()
-    assert submission["target"].rank().corr(test.filter(like="ext_source").mean(axis=1).rank()) < -0.1
+    mean_rating = test.filter(like="ext_source").mean(axis=1)
+    assert submission["target"].rank().corr(mean_rating.rank()) < -0.1
     assert read_csv_output(tmp_path / "submission").equals(submission)
     assert read_report(spark, str(tmp_path), "level1")["auc"]["holdout"] >= 0.75
 
@@ -52,7 +55,8 @@ def test_the_ensemble_ranks_unseen_applicants_and_leaves_all_its_outputs(spark,
         auc = pairwise_auc(table["target"], table[source.score_column])
         assert auc == pytest.approx(report["training_auc"][source.score_column])
         assert auc >= {"card": 0.54, "application": 0.75}.get(source.name, 0.62)
-        assert read_csv_output(tmp_path / "submissions" / source.score_column).index.equals(test.index)
+        submitted = read_csv_output(tmp_path / "submissions" / source.score_column)
+        assert submitted.index.equals(test.index)
 
 
 def test_the_backtest_scores_unseen_applicants_below_training_ones(spark, medium_dir):
@@ -100,7 +104,8 @@ def test_a_saved_model_scores_without_the_training_table(spark, odd_dir, tmp_pat
 
     model_dir = read_report(spark, str(tmp_path), "saved_model")["model_dir"]
     later_dir = copy_tables(odd_dir, tmp_path / "later", "application_test", "credit_card_balance")
-    later = to_pandas(source_scores.score_with_saved_model(spark, later_dir, model_dir), "sk_id_curr")
+    later_job = source_scores.score_with_saved_model(spark, later_dir, model_dir)
+    later = to_pandas(later_job, "sk_id_curr")
     assert later.equals(scores[["score", "decision"]])
 
 
