@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.models.learners import FEATURES, Learner, TrainingSet
+from riskframe.models.persistence import load_parts, save_parts
 from riskframe.operators.columns import union_all
 from riskframe.operators.sampling import class_counts, fold_of
 from riskframe.preprocessing.base import ColumnEstimator, FittedStage
@@ -105,16 +106,13 @@ class Scorer:
         splits = Counter(re.findall(r"If \(feature (\d+) ", self.models[name].toDebugString))
         return {feature: splits[str(index)] for index, feature in enumerate(self.features)}
 
-    def as_pipeline(self) -> PipelineModel:
-        return PipelineModel([self.preparation, self.heads])
-
     def save(self, path: str) -> None:
         """Save to a folder that does not exist yet."""
-        self.as_pipeline().save(path)
+        save_parts(vars(self), path)
 
     @classmethod
     def load(cls, path: str) -> "Scorer":
-        return cls(*PipelineModel.load(path).stages)
+        return cls(**load_parts(path))
 
 
 def score_out_of_fold(

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 
 from riskframe.models.catalog import SOURCES, Source
 from riskframe.models.learners import Learner
+from riskframe.models.persistence import load_parts, save_parts
 from riskframe.models.scorer import SCORE, Scorer, score_out_of_fold
 from riskframe.operators.columns import union_all
-from riskframe.preprocessing.base import ColumnEstimator, FittedStage
+from riskframe.preprocessing.base import ColumnEstimator
 from riskframe.preprocessing.encode import OneHotColumns
 from riskframe.session import map_concurrently
 from riskframe.sources.schemas import APPLICANT, LABEL
@@ -18,13 +19,6 @@ from riskframe.sources.tables import Tables, all_applications, split_by_label
 from riskframe.sources.workspace import materialize
 
 
-class SourceName(FittedStage):
-    """Records in a saved pipeline which source's recipe the model expects."""
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset
-
-
 @dataclass(frozen=True)
 class SourceModel:
     """A source with everything that was fitted for it."""
@@ -54,13 +48,14 @@ class SourceModel:
 
     def save(self, path: str) -> None:
         """Save to a folder that does not exist yet."""
-        name = SourceName(name=self.source.name)
-        PipelineModel([name, self.scorer.preparation, self.scorer.heads, *self.encoders]).save(path)
+        encoders = PipelineModel(list(self.encoders))
+        save_parts({"source": self.source.name, "encoders": encoders, **vars(self.scorer)}, path)
 
     @classmethod
     def load(cls, path: str) -> "SourceModel":
-        name, preparation, heads, *encoders = PipelineModel.load(path).stages
-        return cls(SOURCES[name.learned["name"]], encoders, Scorer(preparation, heads))
+        parts = load_parts(path)
+        scorer = Scorer(parts["preparation"], parts["heads"])
+        return cls(SOURCES[parts["source"]], parts["encoders"].stages, scorer)
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """What all preparation steps share."""
 
 from collections.abc import Sequence
-from typing import Any
+from typing import Any, ClassVar
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params
@@ -21,6 +21,13 @@ class FittedStage(Model, DefaultParamsReadable, DefaultParamsWritable):
 
     state = Param(Params._dummy(), "state", "what the stage learned from the training rows")
 
+    # Every kind of stage by its class name, under which a saved model refers to it.
+    kinds: ClassVar[dict[str, type["FittedStage"]]] = {}
+
+    def __init_subclass__(cls):
+        super().__init_subclass__()
+        cls.kinds[cls.__name__] = cls
+
     def __init__(self, **learned: Any):
         super().__init__()
         self._set(state=learned)
@@ -28,3 +35,8 @@ class FittedStage(Model, DefaultParamsReadable, DefaultParamsWritable):
     @property
     def learned(self) -> dict[str, Any]:
         return self.getOrDefault(self.state)
+
+    @property
+    def keeps_table(self) -> bool:
+        """Whether part of what it has learned lies in a table, which must be saved with it."""
+        return False

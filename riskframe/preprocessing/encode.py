@@ -110,6 +110,10 @@ class CategoryCodes(FittedStage):
         """Each column's number of known values, which is also its code for everything else."""
         return self.learned["sizes"]
 
+    @property
+    def keeps_table(self) -> bool:
+        return self.learned["table"] is not None
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         coded, codes = dataset, {}
         for number, (column, size) in enumerate(self.sizes.items()):
@@ -148,7 +152,7 @@ class _CodesWriter(DefaultParamsWriter):
 class _CodesReader(DefaultParamsReader):
     def load(self, path: str) -> CategoryCodes:
         stage = super().load(path)
-        if stage.learned["table"]:
+        if stage.keeps_table:
             stage.learned["table"] = f"{path}/codes"
         return stage
 

@@ -3,9 +3,9 @@ import math
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
+from riskframe.models.persistence import load_parts, save_parts
 from riskframe.preprocessing.drop import NullLimit, SparseColumnDropper
 from riskframe.preprocessing.encode import (
-    CategoryCodes,
     CategoryEncoder,
     OneHotEncoder,
     TooManyCategories,
@@ -42,8 +42,8 @@ def test_ignored_values_share_the_code_of_null(spark):
 
 def test_saved_codes_bring_their_table_along(categories, tmp_path):
     codes = CategoryEncoder(["text"], max_listed=1).fit(categories)
-    codes.save(str(tmp_path / "stage"))
-    loaded = CategoryCodes.load(str(tmp_path / "stage"))
+    save_parts({"codes": codes}, str(tmp_path / "model"))
+    loaded = load_parts(str(tmp_path / "model"))["codes"]
     assert loaded.learned["table"].startswith(str(tmp_path))
     assert tuples(loaded.transform(categories)) == tuples(codes.transform(categories))
 
