@@ -47,10 +47,8 @@ class TrainingSet:
         if n_rows == 0:
             raise ValueError("There are no labelled rows to train on.")
         cores = assembled.sparkSession.sparkContext.defaultParallelism
-        n_partitions = max(
-            min(cores, math.ceil(n_rows / MIN_ROWS_PER_PARTITION)),
-            math.ceil(n_rows * n_features / MAX_CELLS_PER_PARTITION),
-        )
+        busy = min(cores, n_rows // MIN_ROWS_PER_PARTITION)
+        n_partitions = max(busy, math.ceil(n_rows * n_features / MAX_CELLS_PER_PARTITION), 2)
         rows = assembled.select(APPLICANT, LABEL, FEATURES)
         placed = rows.repartition(n_partitions, APPLICANT).sortWithinPartitions(APPLICANT)
         return cls(materialize(placed), counts, n_features)

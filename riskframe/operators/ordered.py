@@ -70,6 +70,7 @@ def _values_before_range(
     # comparison per row to find, not one per cell.
     candidates = latest_per_key(rows, ["_gaps", *by, RANGE], ["_order"])
     tails = candidates.groupBy(*groups, RANGE).agg(*(F.expr(last_known.format(n)) for n in names))
+    # This window sees one row per range of a group, never the rows themselves.
     earlier = Window.partitionBy(*groups).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     before = tails.withColumns(
         {column: F.last(quoted(column), ignorenulls=True).over(earlier) for column in columns}
