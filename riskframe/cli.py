@@ -19,6 +19,7 @@ from riskframe.features import (
     previous,
     previous_profile,
 )
+from riskframe.models.catalog import SOURCES, Source
 from riskframe.models.learners import Boosted
 from riskframe.plans import (
     balancing,
@@ -39,12 +40,38 @@ from riskframe.session import get_session
 from riskframe.streaming import jobs as streaming_jobs
 
 _JOB_MODULES = (
-    *(ensemble, staged, source_scores, model_selection, form_models, ratings),
-    *(ingest, data_quality, exploration, preparation, balancing, feature_table),
-    *(application, bureau, bureau_profile, card, installments, pos, previous, previous_profile),
-    *(orders, card_refresh, streaming_jobs),
+    ensemble,
+    staged,
+    source_scores,
+    model_selection,
+    form_models,
+    ratings,
+    ingest,
+    data_quality,
+    exploration,
+    preparation,
+    balancing,
+    feature_table,
+    application,
+    bureau,
+    bureau_profile,
+    card,
+    installments,
+    pos,
+    previous,
+    previous_profile,
+    orders,
+    card_refresh,
+    streaming_jobs,
 )
 
+
+def source_named(name: str) -> Source:
+    if name not in SOURCES:
+        raise argparse.ArgumentTypeError(f"choose from {', '.join(SOURCES)}")
+    return SOURCES[name]
+
+
 # How a parameter of each type is read from the command line.
 _OPTION_TYPES = {
     str: {},
@@ -53,12 +80,14 @@ _OPTION_TYPES = {
     float: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
     Sequence[str]: {"nargs": "+"},
+    Source: {"type": source_named},
+    Sequence[Source]: {"type": source_named, "nargs": "+"},
 }
 _BOOSTING_OPTIONS = {"trees": int, "rate": float, "max_leaves": int}
 
 
 def _is_job(function: Callable) -> bool:
-    """Whether it takes a session and a folder to read, and needs only what options can give."""
+    """Whether it takes a session, and beyond that needs only what options can give."""
     session, *others = inspect.signature(function).parameters.values()
     return session.annotation is SparkSession and all(
         each.annotation in _OPTION_TYPES or each.default is not each.empty for each in others

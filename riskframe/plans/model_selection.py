@@ -34,11 +34,11 @@ def _rank_learners(
 
     def scores_of(source: Source) -> tuple[str, DataFrame]:
         features = SourceFeatures.build(source, tables, tables["application_train"])
-        learned = judged = features.rows
+        learned = measured = features.rows
         if holdout_share:
             rows = with_holdout(features.rows, APPLICANT, holdout_share)
-            learned, judged = rows.where(~F.col("is_holdout")), rows.where("is_holdout")
-        scores = materialize(Scorer.fit(learned, features.preparation, learners).score(judged))
+            learned, measured = rows.where(~F.col("is_holdout")), rows.where("is_holdout")
+        scores = materialize(Scorer.fit(learned, features.preparation, learners).score(measured))
         return source.name, scores.unpivot(LABEL, list(learners), "learner", SCORE)
 
     scores = stack_named(dict(map_concurrently(spark, scores_of, sources)), "source")

@@ -37,7 +37,7 @@ def submit_source(
     output_dir: str | None = None,
     learner: Learner | None = None,
 ) -> DataFrame:
-    """`score_source`, then report the training AUC and write the test scores as a submission.
+    """Score from one source, report the training AUC and write the test scores as a submission.
 
     The test scores are returned as read back from that submission.
     """
@@ -144,6 +144,11 @@ def previous_profile_scores(
     return score_source(spark, data_dir, catalog.PREVIOUS_PROFILE, learner)
 
 
+def save_source_model(spark: SparkSession, data_dir: str, source: Source, model_dir: str) -> None:
+    """Fit a source's model on the training applicants, and save it to a new folder."""
+    SourceModel.fit(source, TableFolder(spark, data_dir)).save(model_dir)
+
+
 def score_with_saved_model(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """Score and decide the test applications with a saved model; no training table is needed."""
     tables = TableFolder(spark, data_dir)

@@ -7,7 +7,7 @@ def test_jobs_are_found_but_their_helpers_are_not():
     jobs = find_jobs()
     assert {"ensemble_submission", "refresh_scores", "load_csv_folder"} <= set(jobs)
     assert {"follow_payments", "refresh_card_features"} <= set(jobs)
-    assert not {"summarize_cards", "score_source", "read_table"} & set(jobs)
+    assert not {"summarize_cards", "read_table"} & set(jobs)
 
 
 def test_options_reach_the_job_and_the_result_is_saved(spark, small_dir, tmp_path):
@@ -23,6 +23,14 @@ def test_boosting_options_size_the_model(spark, medium_dir, tmp_path):
     assert spark.read.parquet(result).select("score").distinct().count() == 2
 
 
+def test_a_model_is_saved_by_one_command_and_used_by_another(spark, small_dir, tmp_path):
+    folders = ["--data-dir", small_dir, "--model-dir", str(tmp_path / "model")]
+    main(["save_source_model", *folders, "--source", "pos"])
+    main(["score_with_saved_model", *folders, "--save-to", str(tmp_path / "result")])
+    result = spark.read.parquet(str(tmp_path / "result"))
+    assert result.columns == ["sk_id_curr", "score", "decision"] and result.count() == 20
+
+
 def test_a_missing_option_is_named(capsys):
     with pytest.raises(SystemExit):
         main(["refresh_scores", "--data-dir", "tables", "--sources", "main"])
