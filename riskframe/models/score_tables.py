@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, LongType, StructType
 
 from riskframe.functions.arithmetic import flag
 from riskframe.models.scorer import SCORE
-from riskframe.operators.joins import merge_by_key, replace_columns
+from riskframe.operators.joins import attach, replace_columns
 from riskframe.operators.profiling import missing_counts
 from riskframe.session import map_concurrently
 from riskframe.sources.csv_files import read_csv, write_csv
@@ -40,8 +40,8 @@ def read_submission(spark: SparkSession, path: str, score: str = LABEL) -> DataF
 
 def merge_submissions(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """A column per named submission, for the applicants of the first; null where one lacks any."""
-    submissions = (read_submission(spark, path, name) for name, path in paths.items())
-    return merge_by_key(submissions, APPLICANT)
+    first, *others = (read_submission(spark, path, name) for name, path in paths.items())
+    return attach(first, APPLICANT, *others)
 
 
 def submit_and_merge(

@@ -1,6 +1,5 @@
 """Joins between a table with one row per key and the tables that hang off it."""
 
-from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -28,12 +27,6 @@ def replace_columns(table: DataFrame, update: DataFrame, key: str) -> DataFrame:
     return attach(kept, key, update).select(*map(quoted, order))
 
 
-def merge_by_key(tables: Iterable[DataFrame], key: str) -> DataFrame:
-    """One-row-per-key tables side by side, for the keys of the first."""
-    first, *others = tables
-    return attach(first, key, *others)
-
-
 def hot_keys(df: DataFrame, key: str) -> list:
     """The keys that hold more than `HOT_SHARE` of a sample: at most 1 / `HOT_SHARE` of them."""
     keys = df.select(quoted(key))

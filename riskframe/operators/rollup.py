@@ -9,6 +9,7 @@ task, like any other.
     roll_up(payments, "customer", [row_count("n"), *measures(["amount"], [MEAN, MAX], recent)])
 """
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -36,9 +37,10 @@ VAR = Statistic("var", F.var_samp)
 COUNT = Statistic("count", F.count)
 SIZE = Statistic("size", F.count)
 NUNIQUE = Statistic("nunique", F.count_distinct)
+# `roll_up` gets the same result in two steps; see `_modes`.
 MODE = Statistic("mode", lambda value: F.mode(value, deterministic=True))
-SHARE = Statistic("share", lambda flag: F.try_divide(F.sum(flag), F.count(F.lit(1))))
 
+_SHARE = Statistic("share", lambda flag: F.try_divide(F.sum(flag), F.count(F.lit(1))))
 _NULL_WITHOUT_ROWS = (MIN, MAX, MEAN, VAR, MODE)
 MAX_COUNTED_CODES = 32
 
@@ -127,7 +129,7 @@ def means_of(columns: Iterable[str]) -> list[Feature]:
 
 def shares_of(flags: Iterable[str]) -> list[Feature]:
     """The share of all rows in which each 0/1 column is set; they all use one row counter."""
-    return [Feature(flag, flag, SHARE) for flag in flags]
+    return [Feature(flag, flag, _SHARE) for flag in flags]
 
 
 def roll_up(history: DataFrame, key: str, features: Sequence[Feature]) -> DataFrame:
@@ -136,6 +138,8 @@ def roll_up(history: DataFrame, key: str, features: Sequence[Feature]) -> DataFr
     Statistics skip nulls. All features of a subset are null for a key with no rows in it, sums
     and counts included. Infinite inputs enter the statistics; a non-finite result becomes null.
     """
+    if repeated := [name for name, n in Counter(f.name for f in features).items() if n > 1]:
+        raise ValueError(f"More than one feature is named {repeated}.")
     subsets = dict.fromkeys(f.subset for f in features if f.subset.condition is not None)
     markers = {subset: f"_in_subset_{number}" for number, subset in enumerate(subsets)}
     rows = history.where(F.isnotnull(quoted(key))).withColumns(

@@ -8,7 +8,7 @@ from riskframe.operators.joins import attach
 from riskframe.session import map_concurrently
 from riskframe.sources.schemas import APPLICANT
 from riskframe.sources.tables import TableFolder, all_applications
-from riskframe.sources.workspace import output_folder
+from riskframe.sources.workspace import output_folder, replace_table
 
 # For each column prefix: the history's recipe, and the vocabularies of its category shares.
 HISTORIES = {
@@ -43,9 +43,7 @@ def applicant_feature_table(
     forms = application.with_form_features(all_applications(tables))
     flagged = application.fit_form_categories(tables).transform(forms)
     table = attach(application.published_form(flagged), APPLICANT, *summaries)
-    path = f"{output_folder(spark, output_dir)}/applicant_features.parquet"
-    table.write.parquet(path, mode="overwrite")
+    stored = replace_table(table, output_folder(spark, output_dir), "applicant_features")
 
     lists = {f"{prefix}features": names for prefix, names in zip(HISTORIES, fixed_columns)}
-    stored = pack_columns(spark.read.schema(table.schema).parquet(path), lists)
-    return stored.select(*application.published_form(forms).columns, *lists)
+    return pack_columns(stored, lists).select(*application.published_form(forms).columns, *lists)

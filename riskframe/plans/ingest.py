@@ -15,7 +15,7 @@ from riskframe.sources.csv_files import check_header, infer_csv_schema, read_csv
 from riskframe.sources.csv_lines import IngestedLines, LineFormat
 from riskframe.sources.schemas import APPLICANT, CREDIT, CREDIT_TABLES
 from riskframe.sources.tables import read_table
-from riskframe.sources.workspace import output_folder
+from riskframe.sources.workspace import output_folder, replace_table
 
 BUREAU_LINES = LineFormat(CREDIT_TABLES["bureau"], keys=[CREDIT, APPLICANT])
 
@@ -37,10 +37,8 @@ def load_csv_folder(
         check_header(spark, f"{csv_dir}/{name}.csv", schemas[name])
 
     def load(name: str) -> tuple[str, DataFrame]:
-        path = f"{folder}/{name}.parquet"
         rows = read_csv(spark, f"{csv_dir}/{name}.csv", schemas[name])
-        rows.write.parquet(path, mode="overwrite")
-        return name, content_totals(spark.read.schema(schemas[name]).parquet(path))
+        return name, content_totals(replace_table(rows, folder, name))
 
     list(map_concurrently(spark, check, schemas))
     return stack_named(dict(map_concurrently(spark, load, schemas)), "table_name")

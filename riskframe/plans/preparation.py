@@ -29,7 +29,7 @@ from riskframe.preprocessing.ridge import RegressionImputer
 from riskframe.preprocessing.scale import MinMaxScaler, Standardizer
 from riskframe.sources.schemas import APPLICANT, LABEL
 from riskframe.sources.tables import TableFolder, read_table
-from riskframe.sources.workspace import materialize, output_folder
+from riskframe.sources.workspace import materialize, output_folder, replace_table
 
 
 def _as_doubles(columns: Sequence[str]) -> dict[str, str]:
@@ -55,8 +55,7 @@ def drop_sparse_columns(
     nulls = materialize(missing_counts(tables["application_train"].select(FORM_COLUMNS)))
     drop = DropColumns.over_limit(nulls, limit)
     for name in ("application_train", "application_test"):
-        dense = drop.transform(tables[name])
-        dense.write.parquet(f"{folder}/dense/{name}.parquet", mode="overwrite")
+        replace_table(drop.transform(tables[name]), folder, f"dense/{name}")
     rules = {rule.measure: rule for rule in (SHARE_LIMIT, COUNT_LIMIT, limit)}
     return nulls.select(
         "column_name",

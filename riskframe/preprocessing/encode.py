@@ -86,20 +86,20 @@ class CategoryEncoder(ColumnEstimator):
     def _fit_with_table(self, categories: DataFrame) -> "CategoryCodes":
         counts = dict(categories.groupBy("column").count().collect())
         sizes = {column: counts.get(index, 0) for index, column in enumerate(self.columns)}
-        is_short = [size <= self.max_listed for size in sizes.values()]
-        short = categories.where(per_column(is_short, "boolean"))
-        listed = _list_categories(short, self.columns, self.max_listed * len(self.columns))
-
-        first = per_column(list(accumulate(sizes.values(), initial=1)), "bigint")
-        code = (F.col("position") - first).cast("int").alias("code")
-        table = output_folder(categories.sparkSession)
-        numbered = with_position(categories, _CATEGORY_ORDER)
-        numbered.select(column_name(self.columns), "value", code).write.parquet(table)
-        return CategoryCodes(
-            sizes=sizes,
-            listed={column: listed[column] for column, short in zip(sizes, is_short) if short},
-            table=table,
+        stored_sizes = [size if size > self.max_listed else 0 for size in sizes.values()]
+        is_stored = per_column(stored_sizes, "bigint") > 0
+        found = _list_categories(
+            categories.where(~is_stored), self.columns, self.max_listed * len(self.columns)
         )
+        listed = {column: found[column] for column in sizes if sizes[column] <= self.max_listed}
+
+        table = output_folder(categories.sparkSession) if any(stored_sizes) else None
+        if table:
+            numbered = with_position(categories.where(is_stored), _CATEGORY_ORDER)
+            first = per_column(list(accumulate(stored_sizes, initial=1)), "bigint")
+            code = (F.col("position") - first).cast("int").alias("code")
+            numbered.select(column_name(self.columns), "value", code).write.parquet(table)
+        return CategoryCodes(sizes=sizes, listed=listed, table=table)
 
 
 class CategoryCodes(FittedStage):

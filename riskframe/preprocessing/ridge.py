@@ -3,24 +3,25 @@
 Each regression needs only the sums of products of the columns' current values. Within rows that
 have their gaps in the same columns, every filled value is one and the same linear function of
 the observed ones. One pass that takes those sums per pattern of gaps therefore serves all the
-regressions. Only a table with too many patterns to hold takes a pass per regression.
+regressions. If there are too many patterns to hold, the rows of the rarest ones, and only those,
+are passed over for each regression.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.literals import double_sql, quoted
+from riskframe.functions.literals import constant_table, double_sql, quoted
 from riskframe.operators.columns import with_sql
 from riskframe.operators.distributions import moments
 from riskframe.preprocessing.base import ColumnEstimator, FittedStage
 from riskframe.sources.workspace import materialize
 
-# The sums of products of all patterns are fetched only if they are at most this many (32 MB).
+# How many sums of products may be fetched from the cluster (32 MB).
 MAX_FETCHED_SUMS = 4_000_000
 
 # A row is handled as a vector: a leading 1 for the intercept, then its standardised values.
@@ -54,42 +55,29 @@ class RegressionImputer(ColumnEstimator):
         n_rows = dataset.count()
         visits = [index for index, row in enumerate(observed, 1) if row.n < n_rows] * self.sweeps
 
-        width = len(scales) + 1
         vectors = _with_vectors(dataset, scales).select("_gaps", "_vector")
-        limit = self.max_fetched_sums // width
-        sums = _sums_of_products(vectors, width, by=["_gaps"]).limit(limit + 1).collect()
-        if len(sums) <= limit:
-            steps = self._steps_from_patterns(sums, width, visits)
-        else:
-            steps = self._steps_from_passes(vectors, width, visits)
-        return RegressionFill(scales=scales, steps=list(steps))
-
-    def _steps_from_patterns(self, sums: list, width: int, visits: list[int]) -> Iterator[Step]:
-        by_pattern = defaultdict(lambda: np.zeros((width, width)))
-        for gaps, index, row in sorted(sums):
-            by_pattern[tuple(gaps)][index] = row
-        patterns, products = np.array(list(by_pattern)), np.array(list(by_pattern.values()))
+        parts, steps = self._split_by_pattern(vectors, width=len(scales) + 1), []
         for target in visits:
-            lacking = patterns[:, target]
-            weights = self._solve(products[~lacking].sum(axis=0), target)
-            refill = np.eye(width)
-            refill[target] = weights
-            products[lacking] = refill @ products[lacking] @ refill.T
-            yield target, weights
-
-    def _steps_from_passes(
-        self, vectors: DataFrame, width: int, visits: list[int]
-    ) -> Iterator[Step]:
-        """The rows are saved once per sweep, and that sweep's steps so far replayed on them."""
-        unsaved = []
-        for target in visits:
-            if target == visits[0]:
-                vectors, unsaved = materialize(_replay(vectors, unsaved)), []
-            known = _replay(vectors.where(~F.get("_gaps", target)), unsaved)
-            sums = sorted(_sums_of_products(known, width).collect())
-            step = (target, self._solve(np.array([row for _, row in sums]), target))
-            unsaved = [*unsaved, step]
-            yield step
+            weights = self._solve(sum(part.sums_where_known(target) for part in parts), target)
+            steps.append((target, weights))
+            for part in parts:
+                part.refill(target, weights)
+        return RegressionFill(scales=scales, steps=steps)
+
+    def _split_by_pattern(
+        self, vectors: DataFrame, width: int
+    ) -> list["_PatternSums | _SavedRows"]:
+        """Sum up the commonest patterns, as many as may be fetched; keep any other rows as rows."""
+        limit = self.max_fetched_sums // width**2
+        by_frequency = vectors.groupBy("_gaps").count().orderBy(F.desc("count"), "_gaps")
+        patterns = [{"_gaps": gaps} for gaps, _ in by_frequency.limit(limit + 1).collect()]
+        if len(patterns) <= limit:
+            return [_PatternSums(vectors, width)]
+        common = constant_table(vectors.sparkSession, patterns[:limit], "_gaps array<boolean>")
+        return [
+            _PatternSums(vectors.join(F.broadcast(common), "_gaps", "left_semi"), width),
+            _SavedRows(vectors.join(F.broadcast(common), "_gaps", "left_anti"), width),
+        ]
 
     def _solve(self, products: np.ndarray, target: int) -> list[float]:
         inputs = np.flatnonzero(np.arange(len(products)) != target)
@@ -112,6 +100,48 @@ class RegressionFill(FittedStage):
         return with_sql(predicted, filled).drop("_gaps", "_vector")
 
 
+class _PatternSums:
+    """Rows that are represented by one matrix of sums of products per pattern of gaps."""
+
+    def __init__(self, vectors: DataFrame, width: int):
+        by_pattern = defaultdict(list)
+        for gaps, _, row in sorted(_sums_of_products(vectors, width, by=["_gaps"]).collect()):
+            by_pattern[tuple(gaps)].append(row)
+        self.gaps = np.array(list(by_pattern), dtype=bool).reshape(-1, width)
+        self.sums = np.array(list(by_pattern.values())).reshape(-1, width, width)
+
+    def sums_where_known(self, target: int) -> np.ndarray:
+        return self.sums[~self.gaps[:, target]].sum(axis=0)
+
+    def refill(self, target: int, weights: list[float]) -> None:
+        """A linear map of the rows is the same map on both sides of their sums of products."""
+        mapping, lacking = np.eye(len(weights)), self.gaps[:, target]
+        mapping[target] = weights
+        self.sums[lacking] = mapping @ self.sums[lacking] @ mapping.T
+
+
+class _SavedRows:
+    """Rows that stay on the cluster, and are passed over for every regression."""
+
+    def __init__(self, vectors: DataFrame, width: int):
+        self.vectors = materialize(vectors)
+        self.width = width
+        self.unsaved: list[Step] = []
+
+    def sums_where_known(self, target: int) -> np.ndarray:
+        known = _replay(self.vectors.where(~F.get("_gaps", target)), self.unsaved)
+        sums = np.zeros((self.width, self.width))
+        for index, row in _sums_of_products(known, self.width).collect():
+            sums[index] = row
+        return sums
+
+    def refill(self, target: int, weights: list[float]) -> None:
+        """The rows are saved again about once per sweep, which keeps the replays short."""
+        self.unsaved = [*self.unsaved, (target, weights)]
+        if len(self.unsaved) == self.width:
+            self.vectors, self.unsaved = materialize(_replay(self.vectors, self.unsaved)), []
+
+
 def _with_vectors(df: DataFrame, scales: dict[str, list[float]]) -> DataFrame:
     """Add each row's ``_vector``, and ``_gaps`` to tell which of its entries were missing."""
     values, gaps = [double_sql(1)], ["false"]
@@ -145,6 +175,6 @@ def _replay(vectors: DataFrame, steps: Sequence[Step]) -> DataFrame:
 
 def _sums_of_products(vectors: DataFrame, width: int, by: Sequence[str] = ()) -> DataFrame:
     """Per group, the rows of the matrix that sums each vector's outer product with itself."""
-    entries = vectors.select(*by, "_vector", F.posexplode("_vector").alias("index", "entry"))
+    entries = vectors.select(*by, "_vector", F.posexplode_outer("_vector").alias("index", "entry"))
     sums = ", ".join(f"sum(entry * _vector[{other}])" for other in range(width))
     return entries.groupBy(*by, "index").agg(F.expr(f"array({sums})"))

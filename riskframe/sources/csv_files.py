@@ -11,6 +11,7 @@ from riskframe.functions.literals import quoted
 from riskframe.functions.missing import CSV_NULL_WORDS, null_if_any
 from riskframe.operators.columns import columns_by_type, convert_columns, to_cells
 from riskframe.sources.csv_lines import infer_types
+from riskframe.sources.workspace import output_path
 
 # Quotes are escaped by doubling them, and spaces around a value belong to it.
 DIALECT = {
@@ -32,7 +33,7 @@ def write_csv(df: DataFrame, folder: str, name: str, single_file: bool = False)
     Every task writes a file of its own. ``single_file`` sends all rows through one task instead,
     which suits only a small table.
     """
-    path = f"{folder}/{name}"
+    path = output_path(folder, name)
     (df.repartition(1) if single_file else df).write.options(**DIALECT).csv(path, mode="overwrite")
     return path
 

@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from riskframe.functions.literals import constant_table
+from riskframe.sources.workspace import output_path
 
 logger = logging.getLogger(__name__)
 
@@ -17,7 +18,7 @@ def write_report(spark: SparkSession, folder: str, name: str, figures: Mapping[s
     text = json.dumps(figures)
     logger.info("%s: %s", name, text)
     report = constant_table(spark, [{"value": text}], "value string")
-    report.write.mode("overwrite").text(f"{folder}/reports/{name}")
+    report.write.mode("overwrite").text(output_path(folder, f"reports/{name}"))
 
 
 def read_report(spark: SparkSession, folder: str, name: str) -> dict[str, Any]:

@@ -1,4 +1,4 @@
-"""The shared folder in which intermediate results outlive the executors that made them."""
+"""Where jobs write: their outputs, and intermediate results that must outlive an executor."""
 
 import tempfile
 import uuid
@@ -30,6 +30,20 @@ def output_folder(spark: SparkSession, requested: str | None = None) -> str:
     return requested or f"{shared_folder(spark).rstrip('/')}/riskframe-{uuid.uuid4().hex}"
 
 
+def output_path(folder: str, name: str) -> str:
+    """The path of a job's output, which a rerun replaces. It lies strictly inside ``folder``."""
+    if not all(part.strip(".") for part in name.split("/")):
+        raise ValueError(f"{name!r} does not name an output inside {folder}.")
+    return f"{folder}/{name}"
+
+
+def replace_table(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Store ``df`` as the Parquet table ``name``, in place of an older one, and read it back."""
+    path = output_path(folder, f"{name}.parquet")
+    df.write.parquet(path, mode="overwrite")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, for steps that pass over it repeatedly."""
     shared_folder(df.sparkSession)

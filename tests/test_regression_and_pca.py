@@ -37,13 +37,14 @@ def test_imputation_job_matches_regressions_on_the_rows(spark, request, folder):
     pd.testing.assert_frame_equal(found.where(measures.notna()), measures, check_exact=True)
 
 
-def test_a_pass_per_regression_gives_the_same_fills(spark):
+@pytest.mark.parametrize("n_patterns_held", [0, 3, 14])
+def test_rows_with_patterns_beyond_the_limit_count_all_the_same(spark, n_patterns_held):
     chance = np.random.default_rng(4)
     correlated = chance.normal(size=(200, 1)) + chance.normal(size=(200, 3))
     table = pd.DataFrame(correlated, columns=["a", "b", "c"])
     table = table.assign(constant=0.1).mask(chance.random((200, 4)) < 0.2).assign(empty=np.nan)
     rows = from_pandas(spark, table.reset_index())
-    imputer = RegressionImputer(list(table), sweeps=2, max_fetched_sums=0)
+    imputer = RegressionImputer(list(table), sweeps=2, max_fetched_sums=n_patterns_held * 5 * 5)
     found = to_pandas(imputer.fit(rows).transform(rows), "index")
     assert np.allclose(found, impute_in_memory(table, sweeps=2), equal_nan=True)
 

@@ -87,6 +87,12 @@ def test_a_callers_own_statistic_works_within_a_segment(spark):
     assert tuples(result) == [(1, 7), (2, None), (3, 0)]
 
 
+def test_two_features_cannot_share_a_name(spark):
+    features = [row_count("n"), row_count("n", lookback("d1_", "id", 1))]
+    with pytest.raises(ValueError, match="More than one"):
+        roll_up(spark.range(1), "id", features)
+
+
 @pytest.mark.parametrize("n_codes", [4, 1000])
 def test_mode_of_codes_prefers_the_smallest_on_ties(spark, n_codes):
     rows = [*((1, code) for code in (3, 1, 3, 1, 2)), (2, None), (3, None), (3, None), (3, 2)]

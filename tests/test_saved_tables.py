@@ -10,8 +10,11 @@ from riskframe.models.score_tables import (
     require_complete,
     write_submission,
 )
+from riskframe.plans.preparation import drop_sparse_columns
+from riskframe.preprocessing import NullLimit
 from riskframe.sources.saved_tables import SnapshotTable, UpsertTable
-from riskframe.sources.workspace import shared_folder
+from riskframe.sources.tables import read_table
+from riskframe.sources.workspace import output_path, shared_folder
 from tests.helpers import frame, tuples
 
 
@@ -84,6 +87,22 @@ def test_submissions_merge_by_key_for_the_applicants_of_the_first(spark, tmp_pat
         require_complete(merged)
 
 
+@pytest.mark.parametrize("name", ["", ".", "..", "a/../..", "/a"])
+def test_an_output_is_never_the_given_folder_or_outside_it(name):
+    with pytest.raises(ValueError, match="inside"):
+        output_path("out", name)
+
+
+def test_both_application_tables_are_delivered_without_sparse_columns(spark, medium_dir, tmp_path):
+    limit = NullLimit("n_null", 600)
+    report = drop_sparse_columns(spark, medium_dir, str(tmp_path), limit)
+    dropped = [row.column_name for row in report.where("drop_by_count").collect()]
+    assert sorted(dropped) == ["car_age", "dwelling_area", "referral_channel"]
+    for name in ("application_train", "application_test"):
+        delivered = spark.read.parquet(str(tmp_path / f"dense/{name}.parquet"))
+        assert tuples(delivered) == tuples(read_table(spark, medium_dir, name).drop(*dropped))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
