@@ -38,7 +38,11 @@ def numeric_columns(df: DataFrame, exclude: Collection[str] = ()) -> list[str]:
 
 def with_sql(df: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
     """Add or replace columns from SQL text, all in one projection."""
-    return df.withColumns({name: F.expr(text) for name, text in formulas.items()})
+    if not formulas:
+        return df
+    unchanged = {name: quoted(name) for name in df.columns}
+    derived = {name: f"{text} AS {quoted(name)}" for name, text in formulas.items()}
+    return df.selectExpr(*(unchanged | derived).values())
 
 
 def convert_columns(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.literals import double_sql, quoted
 from riskframe.functions.missing import finite_sql
-from riskframe.operators.columns import column_name, numeric_columns
+from riskframe.operators.columns import column_name, numeric_columns, with_sql
 from riskframe.operators.distributions import moments
 from riskframe.operators.profiling import (
     MAX_DISCRETE_VALUES,
@@ -37,15 +37,15 @@ class FillGaps(FittedStage):
         return [column for column, fill in self.learned["fills"].items() if fill is not None]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        filled, dropped = {}, []
+        dropped, texts, numbers = [], {}, {}
         for column, fill in self.learned["fills"].items():
             if fill is None:
                 dropped.append(column)
             elif isinstance(fill, str):
-                filled[column] = F.nvl(quoted(column), F.lit(fill))
+                texts[column] = F.nvl(quoted(column), F.lit(fill))
             else:
-                filled[column] = F.expr(finite_sql(quoted(column), otherwise=double_sql(fill)))
-        return dataset.drop(*dropped).withColumns(filled)
+                numbers[column] = finite_sql(quoted(column), otherwise=double_sql(fill))
+        return with_sql(dataset.drop(*dropped).withColumns(texts), numbers)
 
 
 class GapMarker(ColumnEstimator):

@@ -18,7 +18,7 @@ class Rescale(FittedStage):
 
     @classmethod
     def of(cls, columns: Sequence[str], scales: Mapping[str, tuple[float, float]]) -> "Rescale":
-        """A unit of zero, as a constant column has, becomes 1. A column without one is dropped."""
+        """A constant column's unit of zero becomes 1. A column not in ``scales`` is dropped."""
         return cls(
             scales={column: [origin, unit or 1.0] for column, (origin, unit) in scales.items()},
             dropped=[column for column in columns if column not in scales],

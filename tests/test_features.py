@@ -75,6 +75,17 @@ def test_bureau_status_shares_are_a_mean_of_means(spark):
     assert [row[name] for name in statuses.categories] == [0.375, 0.625]
 
 
+def test_recipes_pick_up_columns_beyond_the_declared_ones(spark):
+    payments = declared(spark, "installments_payments", {"sk_id_curr": 1})
+    tables = {"installments_payments": payments.withColumn("amt_fee", F.lit(3.0))}
+    assert installments.summarize_payments(tables).first().inst_amt_fee_mean == 3
+
+    forms = declared(spark, "application_train", {"sk_id_curr": 1, "target": 0})
+    forms = forms.withColumn("pet_kind", F.lit("cat"))
+    cleaned = application.fit_form_cleaning({"application_train": forms}).transform(forms)
+    assert cleaned.first().asDict() == {"sk_id_curr": 1, "target": 0, "pet_kind": 0}
+
+
 def test_order_features_take_other_lookbacks_and_a_callers_statistic(spark, small_dir):
     double_max = Statistic("double_max", lambda price: 2 * F.max(price))
     features = orders.order_feature_list(

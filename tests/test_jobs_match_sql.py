@@ -1,13 +1,21 @@
 """Every job with an exact result gives what its SQL gives in DuckDB."""
 
+from pathlib import Path
+
 import pytest
 
+import riskframe
 from riskframe.cli import find_jobs
 from tests.comparison import assert_same_table, run_sql, sql_path
 
 EXACT_JOBS = {name: job for name, job in find_jobs().items() if sql_path(job).exists()}
 
 
+def test_every_sql_file_belongs_to_a_job():
+    files = set(Path(riskframe.__file__).parent.rglob("*.sql"))
+    assert files == {sql_path(job) for job in EXACT_JOBS.values()}
+
+
 @pytest.mark.parametrize("name", EXACT_JOBS)
 def test_on_the_sample_tables(spark, small_dir, name):
     job = EXACT_JOBS[name]
