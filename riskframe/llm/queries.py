@@ -1,15 +1,26 @@
 """The corpus operators, each applied to its whole table in a folder with production settings."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import bpe, packing, repeats, token_counts
+from riskframe.llm import bpe, neighbours, packing, pii, quality, repeats, simhash, token_counts
 from riskframe.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from riskframe.sources.tables import read_table
 
 BPE_TOKENIZER = "word_bpe_49k.json"
 WORD_PIECES = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
+CONVERSATION_LIMITS = packing.Limits(tokens=8192, segments=16, loss_tokens=6144)
+QUERY_EVERY = 20
+
+# Spark hides the value of a setting with "secret" in its name. The stand-in key makes trial runs
+# repeatable; as it is public, anyone can test guesses against the surrogates drawn under it.
+SURROGATE_KEY_SETTING = "spark.riskframe.surrogates.secret"
+STAND_IN_KEY = "public key for trial runs"
+
+log = logging.getLogger(__name__)
 
 SITE_RULES = (
     Rule(ALLOW, "org/"),
@@ -49,6 +60,13 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(read_table(spark, data_dir, "documents"))
 
 
+def packed_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each whole conversation's place in sequences that also limit examples and answer tokens."""
+    turns = read_table(spark, data_dir, "conversations")
+    examples = packing.conversation_examples(turns, bpe.tokenizer_file(BPE_TOKENIZER))
+    return packing.pack(examples, ["conv_id"], CONVERSATION_LIMITS)
+
+
 def bpe_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
     texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -79,8 +97,44 @@ def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.count_tokens(texts, pieces)
 
 
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and the smallest id reached in steps of at most 2 bits."""
+    classes = simhash.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page may be used: by `SITE_RULES`, and where none fits by `UNWANTED_URLS`."""
     urls = read_table(spark, data_dir, "pages").select("page_id", "url")
     judged = judge_urls(urls, SITE_RULES, UNWANTED_URLS)
     return judged.select("page_id", "host", "path", "rule", "verdict", "fallback_rule")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others found with the largest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    asked = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.nearest_neighbours(vectors, asked).withColumnRenamed("neighbour_id", "vec_id")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and perplexity, under models of all documents, and whether it stays."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    judged = quality.judge_quality(docs)
+    details = ["lang", "perplexity", "min_perplexity", "max_perplexity"]
+    return judged.select(*judged.drop(*details).columns, *details)
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates, or else the public stand-in, with a warning."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if not key:
+        log.warning("%s is not set, so surrogates use a public key.", SURROGATE_KEY_SETTING)
+    return key or STAND_IN_KEY
+
+
+def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with surrogates in place of its personal data, and what kinds those were."""
+    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    replaced = pii.replace_personal_data(texts, surrogate_key(spark))
+    return replaced.withColumn("n_replaced", F.size("pii_kinds").cast("long"))
