@@ -200,9 +200,10 @@ KINDS = (
     Kind("ipv4", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)", _ipv4),
     Kind("ipv6", r"(?:\p{XDigit}{1,4}:){7}\p{XDigit}{1,4}", _hex_address, Spelling.ANY_CASE),
     Kind("mac_address", r"(?:\p{XDigit}{2}:){5}\p{XDigit}{2}", _hex_address, Spelling.ANY_CASE),
+    # Neither the network nor the Luhn sum is checked: a mistyped number still gives much away.
     Kind(
         "card",
-        r"[2-6]\d{3}(?:\d{11,12}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})",
+        r"\d{4}(?:\d{11,12}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})",
         _card,
         Spelling.ANY_SEPARATORS,
     ),
