@@ -40,10 +40,14 @@ DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``shards`` has the columns lang, shard, hashes and values, and can be stored like any table."""
+    """One model per `subcorpus`.
+
+    ``shards`` has the columns subcorpus, shard, hashes and values, and is stored like any table.
+    """
 
     shards: DataFrame
     order: int
+    n_folds: int
 
 
 @dataclass(frozen=True)
@@ -96,6 +100,15 @@ def language(lang_col: str) -> Column:
     return F.coalesce(F.col(quoted(lang_col)).cast("string"), F.lit(""))
 
 
+def subcorpus(text_col: str, lang_col: str, n_folds: int, shift: int = 0) -> Column:
+    """A digit for the document's fold, or for one ``shift`` further on, and then its language.
+
+    The fold follows a hash of the text, so that copies share it.
+    """
+    fold = (F.pmod(F.xxhash64(utf8(text_col)), n_folds) + shift) % n_folds
+    return F.concat(fold.cast("string"), language(lang_col)).alias("subcorpus")
+
+
 def shard_numbers(grams: np.ndarray, n_shards: int) -> np.ndarray:
     return (grams >> 8 & 0xFFFF) % n_shards
 
@@ -113,11 +126,11 @@ def byte_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return grams, offsets
 
 
-def by_language(batches: Batches) -> Iterator[tuple[str, pa.RecordBatch]]:
-    """Slices of rows with ``lang`` and ``text``, each in one language."""
+def by_subcorpus(batches: Batches) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Slices of rows with ``subcorpus`` and ``text``, each from one subcorpus."""
     for part in slices(batches, "text", GRAM_SLICE_BYTES):
-        for lang in part["lang"].unique():
-            yield lang.as_py(), part.filter(pc.equal(part["lang"], lang))
+        for name in part["subcorpus"].unique():
+            yield name.as_py(), part.filter(pc.equal(part["subcorpus"], name))
 
 
 def _count_grams(batches: Batches, order: int) -> Iterator[Sequence]:
@@ -134,13 +147,13 @@ def _count_grams(batches: Batches, order: int) -> Iterator[Sequence]:
 
     def flush() -> Iterator[Sequence]:
         while held:
-            lang, (table,) = held.popitem()
+            name, (table,) = held.popitem()
             for batch in table.to_batches():
-                yield [pa.repeat(lang, len(batch)), batch["values"], batch["counts"]]
+                yield [pa.repeat(name, len(batch)), batch["values"], batch["counts"]]
 
-    for lang, part in by_language(batches):
+    for name, part in by_subcorpus(batches):
         grams, _ = byte_grams(part["text"], order)
-        held[lang].append(pa.Table.from_struct_array(pc.value_counts(grams.view(np.int64))))
+        held[name].append(pa.Table.from_struct_array(pc.value_counts(grams.view(np.int64))))
         if n_held() > COUNTS_IN_MEMORY:
             combine()
             if n_held() > COUNTS_IN_MEMORY // 2:
@@ -153,12 +166,12 @@ def _with_continuation_counts(counts: DataFrame, order: int) -> DataFrame:
     """Add the shorter n-grams, each counting the different bytes that were seen before it."""
     ending = "gram & (shiftleft(1L, 8 * {}) - 1) AS gram"
     longer = (
-        counts.selectExpr("lang", "gram", f"explode(sequence(1, {order - 1})) AS length")
-        .selectExpr("lang", "length", ending.format("(length + 1)"))
+        counts.selectExpr("subcorpus", "gram", f"explode(sequence(1, {order - 1})) AS length")
+        .selectExpr("subcorpus", "length", ending.format("(length + 1)"))
         .distinct()
     )
-    shorter = longer.selectExpr("lang", "length", ending.format("length"))
-    continued = shorter.groupBy("lang", "length", "gram").agg(F.count("*").alias("n"))
+    shorter = longer.selectExpr("subcorpus", "length", ending.format("length"))
+    continued = shorter.groupBy("subcorpus", "length", "gram").agg(F.count("*").alias("n"))
     return continued.unionByName(counts.withColumn("length", F.lit(order)))
 
 
@@ -186,7 +199,7 @@ def _pack_shard(key: tuple, rows: pa.Table) -> pa.Table:
         values += [shorter.values, backoff]
     arrays = HashArrays.of(np.concatenate(hashes), np.log(np.concatenate(values)).astype("<f4"))
     stored = {"hashes": [arrays.hashes.tobytes()], "values": [arrays.values.tobytes()]}
-    return pa.table({"lang": [key[0]], "shard": [key[1]], **stored})
+    return pa.table({"subcorpus": [key[0]], "shard": [key[1]], **stored})
 
 
 def train(
@@ -194,29 +207,33 @@ def train(
     order: int = ORDER,
     text_col: str = "text",
     lang_col: str = "lang",
+    n_folds: int = 1,
     grams_per_shard: int = GRAMS_PER_SHARD,
 ) -> LanguageModel:
     """Count all of ``docs``, repeated rows each time, and estimate a model for each language.
 
+    To score the very same documents, take two folds. Each then has models of its own and is scored
+    by the other's, so that no text is predicted from its own n-grams.
+
     A null text is empty. An empty table gives a model without languages.
     """
-    if not 2 <= order <= 7:
-        raise ValueError("The order must be from 2 to 7.")
-    texts = docs.select(language(lang_col).alias("lang"), utf8(text_col).alias("text"))
-    by_task = map_batches(texts, partial(_count_grams, order=order), "lang string, gram long, n long")
-    longest = materialize(by_task.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-
-    languages = SaltedGroups(_with_continuation_counts(longest, order), ["lang"], ["gram"])
-    summaries = languages.summarize(
+    if not (2 <= order <= 7 and 1 <= n_folds <= 10):
+        raise ValueError("The order must be from 2 to 7, and the folds from 1 to 10.")
+    texts = docs.select(subcorpus(text_col, lang_col, n_folds), utf8(text_col).alias("text"))
+    by_task = map_batches(texts, partial(_count_grams, order=order), "subcorpus string, gram long, n long")
+    longest = materialize(by_task.groupBy("subcorpus", "gram").agg(F.sum("n").alias("n")))
+
+    subcorpora = SaltedGroups(_with_continuation_counts(longest, order), ["subcorpus"], ["gram"])
+    summaries = subcorpora.summarize(
         {
             "discounts": F.array(*(_discounts(length) for length in range(1, order + 1))),
             "n_shards": F.least(F.ceil(F.count("*") / grams_per_shard), F.lit(0xFFFF)),
         }
     )
-    discounted = languages.join(summaries).selectExpr(
-        "lang", "length", "gram", "n", "n_shards", "discounts[length - 1][least(n, 3) - 1] AS discount"
+    discounted = subcorpora.join(summaries).selectExpr(
+        "subcorpus", "length", "gram", "n", "n_shards", "discounts[length - 1][least(n, 3) - 1] AS discount"
     )
-    context = Window.partitionBy("lang", "length", F.shiftright("gram", 8))
+    context = Window.partitionBy("subcorpus", "length", F.shiftright("gram", 8))
     total = F.sum("n").over(context)
     shards = "if(length <= 2, sequence(0L, n_shards - 1), array((shiftright(gram, 8) & 65535) % n_shards))"
     weights = {
@@ -224,8 +241,8 @@ def train(
         "backoff": F.sum("discount").over(context) / total,
     }
     entries = discounted.withColumns(weights).selectExpr(
-        "lang", f"explode({shards}) AS shard", "length", "gram", *weights
+        "subcorpus", f"explode({shards}) AS shard", "length", "gram", *weights
     )
-    schema = "lang string, shard long, hashes binary, values binary"
-    packed = entries.groupBy("lang", "shard").applyInArrow(_pack_shard, schema)
-    return LanguageModel(materialize(packed), order)
+    schema = "subcorpus string, shard long, hashes binary, values binary"
+    packed = entries.groupBy("subcorpus", "shard").applyInArrow(_pack_shard, schema)
+    return LanguageModel(materialize(packed), order, n_folds)

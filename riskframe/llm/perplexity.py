@@ -14,10 +14,10 @@ from riskframe.llm.keyed import ROW_KEY, ROW_KEY_SCHEMA, SaltedGroups, row_key
 from riskframe.llm.kneser_ney import (
     HashArrays,
     LanguageModel,
-    by_language,
+    by_subcorpus,
     byte_grams,
-    language,
     shard_numbers,
+    subcorpus,
 )
 from riskframe.llm.words import sums_between
 from riskframe.sources.workspace import materialize
@@ -44,14 +44,16 @@ def perplexities(
     n-grams go to its shards, with the same result. A language that the model lacks gets no rows.
     """
     key = row_key(id_col, text_col, lang_col)
-    texts = docs.select(*key, language(lang_col).alias("lang"), utf8(text_col).alias("text"))
+    scored_by = subcorpus(text_col, lang_col, model.n_folds, shift=1)
+    texts = docs.select(*key, scored_by, utf8(text_col).alias("text"))
     model_bytes = model.shards.selectExpr("sum(length(hashes) + length(values))").first()[0] or 0
     score = _score_in_place if model_bytes <= max_broadcast_bytes else _score_at_shards
     mean_loss = -F.sum("log_probability") / F.sum("n_grams")
-    return score(texts, model).groupBy(*ROW_KEY, "lang").agg(F.exp(mean_loss).alias("perplexity"))
+    lang = F.expr("substring(subcorpus, 2) AS lang")
+    return score(texts, model).groupBy(*ROW_KEY, lang).agg(F.exp(mean_loss).alias("perplexity"))
 
 
-_SCORE_SCHEMA = f"{ROW_KEY_SCHEMA}, lang string, log_probability double, n_grams long"
+_SCORE_SCHEMA = f"{ROW_KEY_SCHEMA}, subcorpus string, log_probability double, n_grams long"
 
 
 def _sum_logs(arrays: HashArrays, grams: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
@@ -62,17 +64,17 @@ def _sum_logs(arrays: HashArrays, grams: np.ndarray, offsets: np.ndarray, order:
 
 def _score_in_place(texts: DataFrame, model: LanguageModel) -> DataFrame:
     shards, order = model.shards.toArrow(), model.order
-    by_lang = {
-        lang.as_py(): HashArrays.from_shards(shards.filter(pc.equal(shards["lang"], lang)))
-        for lang in shards["lang"].unique()
+    by_name = {
+        name.as_py(): HashArrays.from_shards(shards.filter(pc.equal(shards["subcorpus"], name)))
+        for name in shards["subcorpus"].unique()
     }
-    arrays = texts.sparkSession.sparkContext.broadcast(by_lang)
+    arrays = texts.sparkSession.sparkContext.broadcast(by_name)
 
     def score(batches: Batches) -> Iterator[Sequence]:
-        for lang, part in by_language(batches):
-            if lang in arrays.value:
+        for name, part in by_subcorpus(batches):
+            if name in arrays.value:
                 grams, offsets = byte_grams(part["text"], order)
-                sums = _sum_logs(arrays.value[lang], grams, offsets, order)
+                sums = _sum_logs(arrays.value[name], grams, offsets, order)
                 yield [*part.drop_columns("text").columns, sums, np.diff(offsets)]
 
     return map_batches(texts, score, _SCORE_SCHEMA)
@@ -81,13 +83,13 @@ def _score_in_place(texts: DataFrame, model: LanguageModel) -> DataFrame:
 def _score_at_shards(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """Each shard is copied as often as it takes to keep the lookups at one copy few."""
     order = model.order
-    # One row per language with more than one shard, and so per some 100,000 n-grams.
-    n_shards = dict(model.shards.groupBy("lang").count().where("count > 1").collect())
+    # One row per subcorpus with more than one shard, and so per some 100,000 n-grams.
+    n_shards = dict(model.shards.groupBy("subcorpus").count().where("count > 1").collect())
 
     def ask(batches: Batches) -> Iterator[Sequence]:
-        for lang, part in by_language(batches):
+        for name, part in by_subcorpus(batches):
             grams, offsets = byte_grams(part["text"], order)
-            shards = shard_numbers(grams, n_shards.get(lang, 1)).astype(np.uint16)
+            shards = shard_numbers(grams, n_shards.get(name, 1)).astype(np.uint16)
             by_shard = np.argsort(shards, kind="stable")
             rows = np.repeat(np.arange(len(part)), np.diff(offsets))[by_shard]
             first = run_starts(shards[by_shard], rows)
@@ -102,19 +104,19 @@ def _score_at_shards(texts: DataFrame, model: LanguageModel) -> DataFrame:
         lengths = pc.list_value_length(lists).to_numpy().astype(np.int64)
         grams = lists.flatten().to_numpy().view(np.uint64)
         sums = _sum_logs(HashArrays.from_shards(shard), grams, offsets_of(lengths), order)
-        answers = asked.select([*ROW_KEY, "lang"]).append_column("log_probability", pa.array(sums))
+        answers = asked.select([*ROW_KEY, "subcorpus"]).append_column("log_probability", pa.array(sums))
         return answers.append_column("n_grams", pa.array(lengths))
 
-    questions = map_batches(texts, ask, f"{ROW_KEY_SCHEMA}, lang string, shard long, grams array<long>")
-    demand = SaltedGroups(questions, ["lang", "shard"], spread_by=ROW_KEY)
+    questions = map_batches(texts, ask, f"{ROW_KEY_SCHEMA}, subcorpus string, shard long, grams array<long>")
+    demand = SaltedGroups(questions, ["subcorpus", "shard"], spread_by=ROW_KEY)
     copies = materialize(
         demand.summarize({"n_copies": F.ceil(F.sum(F.size("grams")) / LOOKUPS_PER_GROUP)})
     )
     dealt = demand.join(copies).withColumn("copy", F.pmod(F.xxhash64(*ROW_KEY), F.col("n_copies")))
-    copied = model.shards.join(copies, ["lang", "shard"]).selectExpr(
-        "lang", "shard", "explode(sequence(0L, n_copies - 1)) AS copy", "hashes", "values"
+    copied = model.shards.join(copies, ["subcorpus", "shard"]).selectExpr(
+        "subcorpus", "shard", "explode(sequence(0L, n_copies - 1)) AS copy", "hashes", "values"
     )
-    group = "lang", "shard", "copy"
+    group = "subcorpus", "shard", "copy"
     return dealt.groupBy(*group).cogroup(copied.groupBy(*group)).applyInArrow(answer, _SCORE_SCHEMA)
 
 

@@ -2,6 +2,8 @@
 
 Perplexity under the language's n-gram model has two limits. Above the band lie gibberish and
 mislabelled languages; below it lie boilerplate and padding, which are too easy to predict.
+A model of the corpus itself also learns whatever junk is common there. To reject that too, pass
+one that was trained on trusted text.
 """
 
 from collections.abc import Mapping, Sequence
@@ -73,7 +75,7 @@ def _verdicts(
 ) -> tuple[DataFrame, str]:
     """The result of `judge_quality`, and the name of a further column with each row's key."""
     _, text_col, lang_col = columns
-    model = model or kneser_ney.train(docs, text_col=text_col, lang_col=lang_col)
+    model = model or kneser_ney.train(docs, text_col=text_col, lang_col=lang_col, n_folds=2)
     scores = materialize(perplexity.perplexities(docs, model, *columns))
     fixed = F.try_element_at(constant(dict(rules.bands), "map<string, array<double>>"), "lang")
     limits = enumerate(("min_perplexity", "max_perplexity"))
@@ -106,7 +108,8 @@ def judge_quality(
     words), ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier one) and
     ``n_repeat_words`` (words in a window of three that occurs twice). A document has
     ``base_failed`` if it is too short or repetitive, and is ``kept`` if it has not and its
-    perplexity is in the band, ends included. Without a ``model``, one is trained on all of ``docs``.
+    perplexity is in the band, ends included. Without a ``model``, all of ``docs`` are counted in
+    two halves, and each is scored by the models of the other.
 
     A null text is empty, and so too short. Null is a language of its own. Where the model lacks the
     language, the perplexity is null and only the counts decide. Repeated rows get one verdict and

@@ -11,6 +11,7 @@ import pytest
 from riskframe.llm import kneser_ney, quality, queries
 from riskframe.llm.keyed import attach_results, row_key
 from riskframe.llm.perplexity import perplexities
+from riskframe.sources.tables import read_table
 from tests.helpers import to_pandas
 from tests.llm import corpora
 
@@ -77,10 +78,10 @@ def test_both_ways_of_scoring_equal_the_textbook_on_seen_and_unseen_text(spark,
     for broadcast_bytes in (0, 1 << 26):
         scores = perplexities(asked, model, max_broadcast_bytes=broadcast_bytes).drop("lang")
         found = attach_results(asked, row_key("doc_id", "text", "lang"), scores).collect()
-        expected = [textbook[r.lang].perplexity(r.text) if r.lang != "new" else None for r in found]
-        assert [row.perplexity for row in found] == pytest.approx(expected, rel=1e-5)
+        expected = [textbook[r.lang].perplexity(r.text) if r.lang != "new" else 0 for r in found]
+        assert [row.perplexity or 0 for row in found] == pytest.approx(expected, rel=1e-5)
 
-    arrays = kneser_ney.HashArrays.from_shards(model.shards.where("lang = 'xx'").toArrow())
+    arrays = kneser_ney.HashArrays.from_shards(model.shards.where("subcorpus = '0xx'").toArrow())
     for context in (b"kalo", b"zzka", b"????"):
         grams = np.arange(256, dtype=np.uint64) | int.from_bytes(context) << 8
         assert np.exp(arrays.log_probabilities(grams, order)).sum() == pytest.approx(1, abs=1e-5)
@@ -93,7 +94,7 @@ def test_odd_rows_and_both_ends_of_the_band(spark):
     clean = [(100 + n, corpora.prose(100 + n, 300), "xx") for n in range(60)]
     rows = [*corpora.odd_rows(), *clean, (50, foreign, "xx"), (51, padding, "xx")]
     docs = corpora.with_clashing_columns(corpora.documents(spark, rows))
-    model = kneser_ney.train(docs)
+    model = kneser_ney.train(docs, n_folds=2)
     judged = quality.judge_quality(docs, model=model).collect()
     assert Counter((row.doc_id, *(row[name] for name in COUNTS)) for row in judged) == Counter(
         (row[0], *plain_counts(row[1])) for row in rows
@@ -114,10 +115,22 @@ def test_an_empty_table(spark):
     assert not quality.judge_quality(corpora.documents(spark, [])).collect()
 
 
-def test_the_sample_documents_against_their_labels(spark, medium_dir):
-    found = to_pandas(queries.quality_verdicts(spark, medium_dir), "doc_id")
-    docs = pd.read_parquet(f"{medium_dir}/documents.parquet").sort_values("doc_id")
+def kept_share_by_label(verdicts: pd.DataFrame, data_dir: str) -> pd.Series:
+    labels = pd.read_parquet(f"{data_dir}/labels.parquet").set_index("doc_id")["quality"]
+    return verdicts.loc[~verdicts["base_failed"], "kept"].groupby(labels).mean()
+
+
+def test_the_sample_documents_under_their_own_models(spark, large_dir):
+    found = to_pandas(queries.quality_verdicts(spark, large_dir), "doc_id")
+    docs = pd.read_parquet(f"{large_dir}/documents.parquet").sort_values("doc_id")
     assert list(found[COUNTS].itertuples(index=False, name=None)) == list(map(plain_counts, docs.text))
-    labels = pd.read_parquet(f"{medium_dir}/labels.parquet").set_index("doc_id")["quality"]
-    kept_share = found.loc[~found["base_failed"], "kept"].groupby(labels).mean()
+    rejected = 1 - kept_share_by_label(found, large_dir)
+    assert rejected[1] <= 0.03 and rejected[0] >= 5 * rejected[1]
+
+
+def test_a_model_of_trusted_text_rejects_most_held_out_junk(spark, large_dir):
+    docs, labels = (read_table(spark, large_dir, name) for name in ("documents", "labels"))
+    trusted = docs.join(labels.where("quality = 1 AND doc_id % 2 = 0"), "doc_id")
+    judged = quality.judge_quality(docs.where("doc_id % 2 = 1"), model=kneser_ney.train(trusted))
+    kept_share = kept_share_by_label(to_pandas(judged, "doc_id"), large_dir)
     assert kept_share[1] >= 0.97 and kept_share[0] <= 0.5
