@@ -30,13 +30,11 @@ def attach_results(
     The narrow results are hashed within each partition, so that the texts need no sorting.
     """
     added = [name for name in results.columns if name not in ROW_KEY]
-    holder = unused_name(docs, "result")
-    packed = results.select(F.struct(*results.columns).alias(holder)).hint("shuffle_hash")
-    same_row = [value == F.col(holder)[name] for value, name in zip(key, ROW_KEY)]
-    return docs.join(packed, same_row, how).select(
-        *map(quoted, docs.drop(*added).columns),
-        *(F.col(holder)[name].alias(name) for name in added),
-    )
+    apart = {name: unused_name(docs, f"result_{number}") for number, name in enumerate(results.columns)}
+    same_row = [value == F.col(apart[name]) for value, name in zip(key, ROW_KEY)]
+    joined = docs.join(results.toDF(*apart.values()).hint("shuffle_hash"), same_row, how)
+    own_columns = map(quoted, docs.drop(*added).columns)
+    return joined.select(*own_columns, *(F.col(apart[name]).alias(name) for name in added))
 
 
 def unused_name(df: DataFrame, name: str) -> str:

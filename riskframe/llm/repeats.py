@@ -165,17 +165,19 @@ def _contested_segments(shared: DataFrame) -> DataFrame:
 
 
 def _fetch(segments: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Add each segment's ``text``. Rows that share a key each supply it."""
+    """Add each segment's ``text``. Rows that share a key each supply it.
+
+    The documents enter the join as they are, so that Spark can reuse one shuffle of them for all.
+    """
+    wanted_col, key = unused_name(docs, "wanted"), row_key(id_col, text_col)
     wanted = segments.groupBy(*ROW_KEY).agg(
-        F.collect_list(F.struct("start", "length", "anchor")).alias("wanted")
+        F.collect_list(F.struct("start", "length", "anchor")).alias(wanted_col)
     )
-    texts = docs.select(F.col(quoted(id_col)).alias("id"), F.col(quoted(text_col)).alias("text"))
-    key = row_key("id", "text")
-    cut = "transform(wanted, s -> struct(s AS place, substring(text, s.start + 1, s.length) AS text))"
+    cut = "own -> struct(own AS place, substring(text, own.start + 1, own.length) AS text)"
     return (
-        attach_results(texts, key, wanted, "inner")
-        .select(*key, "wanted", utf8("text").alias("text"))
-        .select(*ROW_KEY, F.inline(F.expr(cut)))
+        attach_results(docs, key, wanted, "inner")
+        .select(*key, F.col(wanted_col).alias("wanted"), utf8(text_col).alias("text"))
+        .selectExpr(*ROW_KEY, f"inline(transform(wanted, {cut}))")
         .select(*ROW_KEY, "place.*", "text")
     )
 
