@@ -1,10 +1,11 @@
 """Run a job from the command line. A job's plain parameters are its options."""
 
 import argparse
-import dataclasses
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -20,7 +21,7 @@ from riskframe.features import (
     previous_profile,
 )
 from riskframe.models.catalog import SOURCES, Source
-from riskframe.models.learners import Boosted
+from riskframe.models.learners import Boosted, Learner, configured
 from riskframe.plans import (
     balancing,
     card_refresh,
@@ -29,14 +30,18 @@ from riskframe.plans import (
     exploration,
     feature_table,
     form_models,
+    grading,
     ingest,
     model_selection,
     preparation,
     ratings,
     source_scores,
     staged,
+    tuning,
 )
+from riskframe.preprocessing.drop import NullLimit
 from riskframe.session import get_session
+from riskframe.sources.tables import SCHEMA_SETTING
 from riskframe.streaming import jobs as streaming_jobs
 
 _JOB_MODULES = (
@@ -44,6 +49,8 @@ _JOB_MODULES = (
     staged,
     source_scores,
     model_selection,
+    tuning,
+    grading,
     form_models,
     ratings,
     ingest,
@@ -72,6 +79,18 @@ def source_named(name: str) -> Source:
     return SOURCES[name]
 
 
+def null_limit(text: str) -> NullLimit:
+    """A share such as ``70%``, or a count."""
+    if text.endswith("%"):
+        return NullLimit("null_share", float(text[:-1]) / 100)
+    return NullLimit("n_null", int(text))
+
+
+def json_object(text: str) -> dict:
+    """A JSON object, or the name of a file that holds one."""
+    return json.loads(text if text.startswith("{") else Path(text).read_text(encoding="utf-8"))
+
+
 # How a parameter of each type is read from the command line.
 _OPTION_TYPES = {
     str: {},
@@ -80,10 +99,20 @@ _OPTION_TYPES = {
     float: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
     Sequence[str]: {"nargs": "+"},
+    Sequence[int]: {"type": int, "nargs": "+"},
+    NullLimit: {"type": null_limit, "help": "a count, or a share such as 70%%"},
     Source: {"type": source_named},
     Sequence[Source]: {"type": source_named, "nargs": "+"},
 }
-_BOOSTING_OPTIONS = {"trees": int, "rate": float, "max_leaves": int}
+_BOOSTING_OPTIONS = {
+    "trees": int,
+    "rate": float,
+    "max_depth": int,
+    "max_leaves": int,
+    "row_share": float,
+    "feature_share": float,
+}
+_JSON_OPTION = {"type": json_object, "default": {}, "metavar": "JSON"}
 
 
 def _is_job(function: Callable) -> bool:
@@ -115,11 +144,15 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             default = None if required else parameter.default
             reading = _OPTION_TYPES[parameter.annotation]
             parser.add_argument(_option(name), required=required, default=default, **reading)
-        elif name == "learner" and isinstance(parameter.default, Boosted):
-            parser.set_defaults(learner=parameter.default)
+        elif isinstance(parameter.default, Learner):
+            example = 'settings such as {"kind": "boosted", "trees": 50}'
+            parser.add_argument(_option(name), help=example, **_JSON_OPTION)
+        elif name == "by_source":
+            parser.add_argument(_option(name), help="--learner's settings by source", **_JSON_OPTION)
+        if name == "learner" and isinstance(parameter.default, Boosted):
             for field, kind in _BOOSTING_OPTIONS.items():
-                default = getattr(parameter.default, field)
-                parser.add_argument(_option(field), type=kind, default=default)
+                parser.add_argument(_option(field), type=kind, default=argparse.SUPPRESS)
+    parser.add_argument("--schemas", dest="declared", help="DDL by table name", **_JSON_OPTION)
     parser.add_argument("--save-to", help="new folder for the result; without it, rows are shown")
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
@@ -137,19 +170,28 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def job_arguments(options: dict) -> dict:
+    """The chosen job's arguments, in which settings have become learners."""
+    parameters = inspect.signature(options["job"]).parameters
+    arguments = {name: value for name, value in options.items() if name in parameters}
+    boosting = {field: options[field] for field in _BOOSTING_OPTIONS if field in options}
+    for name, parameter in parameters.items():
+        if isinstance(parameter.default, Learner):
+            settings = arguments[name] | (boosting if name == "learner" else {})
+            arguments[name] = configured(parameter.default, settings)
+    if "by_source" in arguments:
+        own = arguments["by_source"].items()
+        arguments["by_source"] = {name: configured(arguments["learner"], each) for name, each in own}
+    return arguments
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("riskframe").setLevel(logging.INFO)
-    if "learner" in options:
-        boosting = {field: options[field] for field in _BOOSTING_OPTIONS}
-        options["learner"] = dataclasses.replace(options["learner"], **boosting)
-
-    job = options["job"]
-    spark = get_session(options["master"], dict(each.split("=", 1) for each in options["conf"]))
-    parameters = inspect.signature(job).parameters
-    arguments = {name: value for name, value in options.items() if name in parameters}
-    result = job(spark, **arguments)
+    settings = dict(each.split("=", 1) for each in options["conf"])
+    settings |= {SCHEMA_SETTING.format(table=name): ddl for name, ddl in options["declared"].items()}
+    result = options["job"](get_session(options["master"], settings), **job_arguments(options))
     if result is None:
         return
     if options["save_to"]:

@@ -16,8 +16,8 @@ from riskframe.preprocessing.drop import (
 )
 from riskframe.preprocessing.encode import (
     CategoryEncoder,
-    OneHotColumns,
     OneHotEncoder,
+    OneHotFlags,
     one_hot_entries,
 )
 from riskframe.preprocessing.impute import RoleImputer
@@ -85,10 +85,10 @@ def published_form(features: DataFrame) -> DataFrame:
     return pack_columns(features.drop(*text_columns(features)), {"document_flags": DOCUMENT_FLAGS})
 
 
-def fit_form_categories(tables: Tables) -> OneHotColumns:
-    """One vocabulary for training and test rows, so that both get the same 0/1 columns."""
+def fit_form_categories(tables: Tables) -> OneHotFlags:
+    """One vocabulary for training and test rows, so that both get the same flags."""
     applications = all_applications(tables)
-    return OneHotEncoder(text_columns(applications)).fit(applications)
+    return OneHotEncoder(text_columns(applications), "categories").fit(applications)
 
 
 def fit_form_cleaning(tables: Tables, null_limit: NullLimit = COUNT_LIMIT) -> PipelineModel:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.arithmetic import flag, ratio
 from riskframe.operators.cleaning import clear_day_placeholders, clear_text_placeholders
-from riskframe.operators.columns import numeric_columns
+from riskframe.operators.columns import numeric_columns, text_columns
 from riskframe.operators.joins import attach
 from riskframe.operators.ordered import latest_per_key
 from riskframe.operators.rollup import (
@@ -19,17 +19,15 @@ from riskframe.operators.rollup import (
     SUM,
     Feature,
     Statistic,
-    means_of,
     measures,
     measures_by_rule,
     most_frequent,
     roll_up,
     row_count,
     segment,
-    shares_of,
 )
-from riskframe.operators.shares import category_shares, shares_as_rows
-from riskframe.preprocessing.encode import OneHotColumns, OneHotEncoder
+from riskframe.operators.shares import category_shares, sparse_means
+from riskframe.preprocessing.encode import OneHotEncoder, OneHotFlags
 from riskframe.sources.schemas import APPLICANT, CREDIT
 from riskframe.sources.tables import TableFolder, Tables, read_table
 
@@ -111,25 +109,27 @@ def _debt_features(credits: DataFrame) -> list[Feature]:
     ]
 
 
-def fit_monthly_statuses(tables: Tables) -> OneHotColumns:
-    return OneHotEncoder(["status"]).fit(tables["bureau_balance"])
+def fit_monthly_statuses(tables: Tables) -> OneHotFlags:
+    return OneHotEncoder(["status"], "statuses").fit(tables["bureau_balance"])
 
 
-def fit_credit_categories(tables: Tables) -> OneHotColumns:
-    return OneHotEncoder(CATEGORIES).fit(tables["bureau"])
+def fit_credit_categories(tables: Tables) -> OneHotFlags:
+    return OneHotEncoder(text_columns(tables["bureau"]), "categories").fit(tables["bureau"])
 
 
-def summarize_bureau(
-    tables: Tables, statuses: OneHotColumns, categories: OneHotColumns
-) -> DataFrame:
-    """Debt features, loan mix, status shares and category shares, from one pass over each table."""
-    months = statuses.transform(tables["bureau_balance"])
-    per_credit = roll_up(months, CREDIT, MONTHS_PER_CREDIT + shares_of(statuses.categories))
+def _mean_status_shares(tables: Tables, statuses: OneHotFlags) -> DataFrame:
+    per_credit = statuses.shares(tables["bureau_balance"], CREDIT)
+    return sparse_means(with_applicant(per_credit, tables["bureau"]), APPLICANT, statuses.name)
+
+
+def summarize_bureau(tables: Tables, statuses: OneHotFlags, categories: OneHotFlags) -> DataFrame:
+    """Debt features and loan mix, with the shares of statuses and categories as sparse columns."""
+    months = roll_up(tables["bureau_balance"], CREDIT, MONTHS_PER_CREDIT)
     credits = with_credit_measures(tables["bureau"])
-    # The flags are added after the join, so that its shuffle carries three texts in their place.
-    flagged = categories.transform(with_security(attach(credits, CREDIT, per_credit)))
-    shares = means_of(statuses.categories) + shares_of(categories.categories)
-    return roll_up(flagged, APPLICANT, _debt_features(credits) + LOAN_MIX + shares)
+    features = _debt_features(credits) + LOAN_MIX
+    summary = roll_up(with_security(attach(credits, CREDIT, months)), APPLICANT, features)
+    shares = _mean_status_shares(tables, statuses), categories.shares(credits, APPLICANT)
+    return attach(summary, APPLICANT, *shares)
 
 
 def latest_credits(credits: DataFrame) -> DataFrame:
@@ -155,11 +155,7 @@ def bureau_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each credit's share of months in every status, averaged over the applicant's credits."""
     tables = TableFolder(spark, data_dir)
     statuses = fit_monthly_statuses(tables)
-    months = statuses.transform(tables["bureau_balance"])
-    per_credit = roll_up(months, CREDIT, shares_of(statuses.categories))
-    credits = with_applicant(per_credit, tables["bureau"])
-    per_applicant = roll_up(credits, APPLICANT, means_of(statuses.categories))
-    return shares_as_rows(per_applicant, APPLICANT, statuses.categories, "status")
+    return statuses.as_rows(_mean_status_shares(tables, statuses), APPLICANT, "status")
 
 
 def bureau_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:

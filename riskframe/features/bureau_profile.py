@@ -1,22 +1,19 @@
 """A profile of an applicant's bureau credits, in which gaps are filled from earlier credits."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.features.bureau import CATEGORIES, with_applicant
 from riskframe.features.codes import fit_training_codes
 from riskframe.operators.cleaning import clear_text_placeholders
-from riskframe.operators.columns import numeric_columns
+from riskframe.operators.columns import add_prefix, numeric_columns
 from riskframe.operators.joins import attach
-from riskframe.operators.ordered import forward_fill
+from riskframe.operators.ordered import forward_fill, latest_per_key
 from riskframe.operators.ranges import sort_key
 from riskframe.operators.rollup import (
     MAX,
     MEAN,
     MIN,
     VAR,
-    Feature,
-    Statistic,
     measures,
     mode_of_codes,
     roll_up,
@@ -25,6 +22,7 @@ from riskframe.operators.rollup import (
 from riskframe.preprocessing.encode import CategoryCodes
 from riskframe.sources.schemas import APPLICANT, CREDIT
 from riskframe.sources.tables import TableFolder, Tables, read_table
+from riskframe.sources.workspace import materialize
 
 OPENING_ORDER = ["days_credit", CREDIT]
 
@@ -46,13 +44,6 @@ SPREAD_COLUMNS = [
 ]
 
 
-def _of_latest_credit(code: Column) -> Column:
-    return F.max_by(code, "opening_order")
-
-
-LATEST = Statistic("latest", _of_latest_credit)
-
-
 def fit_status_codes(tables: Tables) -> CategoryCodes:
     statuses = tables["bureau_balance"].select(CREDIT, "status").distinct()
     return fit_training_codes(tables, with_applicant(statuses, tables["bureau"]), ["status"])
@@ -72,10 +63,8 @@ def profile_bureau(
         CREDIT,
         [*measures(["months_balance"], [MIN, MAX]), *measures(["status"], [MIN, MAX, mode])],
     )
-    credits = attach(credit_codes.transform(tables["bureau"]), CREDIT, months)
+    credits = materialize(attach(credit_codes.transform(tables["bureau"]), CREDIT, months))
     numbers = numeric_columns(credits, exclude=[APPLICANT, CREDIT, *CATEGORIES])
-    # The order is fixed before filling, which also gives undated credits an opening day.
-    ordered = credits.withColumn("opening_order", sort_key(OPENING_ORDER))
     features = [
         *measures(["months_balance_min", "months_balance_max"], [MIN, MAX]),
         *measures(["status_min"], [MIN, mode]),
@@ -84,10 +73,12 @@ def profile_bureau(
         row_count("count_bureau_credits"),
         *measures(RANGE_COLUMNS, [MIN, MAX, MEAN]),
         *measures(SPREAD_COLUMNS, [MIN, MAX, MEAN, VAR]),
-        *(Feature(f"latest_{name}", name, LATEST) for name in CATEGORIES),
     ]
-    filled = forward_fill(ordered, numbers, OPENING_ORDER, [APPLICANT], tables["bureau"])
-    return roll_up(filled, APPLICANT, features)
+    filled = forward_fill(credits.drop(*CATEGORIES), numbers, OPENING_ORDER, [APPLICANT])
+    # Finding the latest credit takes a sort, which the other features are spared by coming apart.
+    ordered = credits.select(APPLICANT, *CATEGORIES, sort_key(OPENING_ORDER).alias("opened"))
+    latest = add_prefix(latest_per_key(ordered, [APPLICANT], ["opened"]).drop("opened"), "latest_", APPLICANT)
+    return attach(roll_up(filled, APPLICANT, features), APPLICANT, latest)
 
 
 def bureau_profile_features(spark: SparkSession, data_dir: str) -> DataFrame:

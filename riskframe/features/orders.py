@@ -1,4 +1,4 @@
-"""The lookback and segment roll-up on dated data: a customer's orders."""
+"""The roll-ups on a history of another kind: a customer's dated orders, and their lines."""
 
 import datetime
 from collections.abc import Mapping, Sequence
@@ -10,6 +10,7 @@ from riskframe.operators.joins import attach
 from riskframe.operators.rollup import (
     MAX,
     MEAN,
+    MIN,
     MODE,
     SUM,
     VAR,
@@ -21,6 +22,7 @@ from riskframe.operators.rollup import (
     row_count,
     segment,
 )
+from riskframe.operators.rule_rollup import Level, roll_up_by_rule
 from riskframe.sources.tables import read_table
 
 AS_OF = datetime.date(2001, 8, 1)
@@ -61,3 +63,13 @@ def customer_order_features(
     )
     summary = roll_up(orders, "c_custkey", features or order_feature_list())
     return attach(read_table(spark, data_dir, "customer").select("c_custkey"), "c_custkey", summary)
+
+
+def rollup_any_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's mean of every number and share of every category, over lines and orders."""
+    lines, orders = (read_table(spark, data_dir, name) for name in ("lineitem", "orders"))
+    keys = [name for name in lines.columns + orders.columns if name.endswith("key")]
+    return roll_up_by_rule(
+        Level(lines, "l_orderkey", ignore=keys, overrides={"l_quantity": [MIN, MAX, SUM]}),
+        Level(orders, "o_custkey", "o_orderkey", keys, overrides={"o_totalprice": [SUM]}),
+    )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.columns import numeric_columns
+from riskframe.operators.joins import attach
 from riskframe.operators.rollup import (
     MAX,
     MEAN,
@@ -15,10 +16,8 @@ from riskframe.operators.rollup import (
     roll_up,
     row_count,
     segment,
-    shares_of,
 )
-from riskframe.operators.shares import shares_as_rows
-from riskframe.preprocessing.encode import OneHotColumns, OneHotEncoder
+from riskframe.preprocessing.encode import OneHotEncoder, OneHotFlags
 from riskframe.sources.schemas import APPLICANT, LOAN
 from riskframe.sources.tables import TableFolder, Tables
 
@@ -31,11 +30,11 @@ def usable_snapshots(tables: Tables) -> DataFrame:
     return tables["pos_cash_balance"].where(~F.col(STATUS).eqNullSafe("XNA"))
 
 
-def fit_pos_statuses(tables: Tables) -> OneHotColumns:
-    return OneHotEncoder([STATUS]).fit(usable_snapshots(tables))
+def fit_pos_statuses(tables: Tables) -> OneHotFlags:
+    return OneHotEncoder([STATUS], "statuses").fit(usable_snapshots(tables))
 
 
-def summarize_pos_loans(tables: Tables, statuses: OneHotColumns | None = None) -> DataFrame:
+def summarize_pos_loans(tables: Tables, statuses: OneHotFlags | None = None) -> DataFrame:
     """28 features per applicant, and with ``statuses`` the share of snapshots in each of them."""
     snapshots = usable_snapshots(tables)
     columns = numeric_columns(snapshots, exclude=[APPLICANT, LOAN])
@@ -47,10 +46,8 @@ def summarize_pos_loans(tables: Tables, statuses: OneHotColumns | None = None) -
         *measures(["cnt_instalment_future"], [MEAN, MAX], *recent),
         *measures(TERMS_AND_ARREARS, [MEAN, MAX], *by_status),
     ]
-    if statuses:
-        snapshots = statuses.transform(snapshots)
-        features += shares_of(statuses.categories)
-    return roll_up(snapshots, APPLICANT, features)
+    summary = roll_up(snapshots, APPLICANT, features)
+    return attach(summary, APPLICANT, statuses.shares(snapshots, APPLICANT)) if statuses else summary
 
 
 def pos_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +59,5 @@ def pos_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's share of loan snapshots in every status, zero shares included."""
     tables = TableFolder(spark, data_dir)
     statuses = fit_pos_statuses(tables)
-    flagged = statuses.transform(usable_snapshots(tables))
-    shares = roll_up(flagged, APPLICANT, shares_of(statuses.categories))
-    return shares_as_rows(shares, APPLICANT, statuses.categories, "status")
+    shares = statuses.shares(usable_snapshots(tables), APPLICANT)
+    return statuses.as_rows(shares, APPLICANT, "status")

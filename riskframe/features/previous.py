@@ -10,10 +10,10 @@ from riskframe.operators.cleaning import (
     clear_text_placeholders,
 )
 from riskframe.operators.columns import numeric_columns, text_columns
-from riskframe.operators.joins import history_for_spine
-from riskframe.operators.rollup import MAX, MEAN, Subset, measures, roll_up, segment, shares_of
+from riskframe.operators.joins import attach, history_for_spine
+from riskframe.operators.rollup import MAX, MEAN, Subset, measures, roll_up, segment
 from riskframe.operators.shares import category_shares
-from riskframe.preprocessing.encode import OneHotColumns, OneHotEncoder
+from riskframe.preprocessing.encode import OneHotEncoder, OneHotFlags
 from riskframe.sources.schemas import APPLICANT, LABEL, LOAN
 from riskframe.sources.tables import TableFolder, Tables, read_table
 
@@ -55,12 +55,12 @@ def with_loan_costs(applications: DataFrame) -> DataFrame:
     )
 
 
-def fit_previous_categories(tables: Tables) -> OneHotColumns:
+def fit_previous_categories(tables: Tables) -> OneHotFlags:
     applications = tables["previous_application"]
-    return OneHotEncoder(text_columns(applications)).fit(applications)
+    return OneHotEncoder(text_columns(applications), "categories").fit(applications)
 
 
-def summarize_previous(tables: Tables, categories: OneHotColumns | None = None) -> DataFrame:
+def summarize_previous(tables: Tables, categories: OneHotFlags | None = None) -> DataFrame:
     """53 features per applicant, and with ``categories`` the share of applications in each."""
     applications = with_loan_costs(clear_day_placeholders(tables["previous_application"]))
     overall = Subset("prev_")
@@ -71,10 +71,8 @@ def summarize_previous(tables: Tables, categories: OneHotColumns | None = None)
         *measures(MAXIMUM_COLUMNS, [MAX], overall),
         *measures(BY_OUTCOME_COLUMNS, [MEAN, MAX], not_granted, granted),
     ]
-    if categories:
-        applications = categories.transform(applications)
-        features += shares_of(categories.categories)
-    return roll_up(applications, APPLICANT, features)
+    shares = [categories.shares(applications, APPLICANT)] if categories else []
+    return attach(roll_up(applications, APPLICANT, features), APPLICANT, *shares)
 
 
 def previous_features(spark: SparkSession, data_dir: str) -> DataFrame:

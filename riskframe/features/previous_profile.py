@@ -7,11 +7,13 @@ from riskframe.features.codes import fit_training_codes
 from riskframe.functions.arithmetic import ratio
 from riskframe.operators.cleaning import clear_day_placeholders, day_columns
 from riskframe.operators.columns import pack_columns
+from riskframe.operators.joins import attach
 from riskframe.operators.ordered import forward_fill
-from riskframe.operators.rollup import MAX, MEAN, MIN, VAR, measures, mode_of_codes, roll_up
+from riskframe.operators.rollup import MAX, MEAN, MIN, MODE, VAR, measures, mode_of_codes, roll_up
 from riskframe.preprocessing.encode import CategoryCodes
 from riskframe.sources.schemas import APPLICANT, LOAN, columns_of
 from riskframe.sources.tables import TableFolder, Tables, read_table
+from riskframe.sources.workspace import materialize
 
 DECISION_ORDER = ["days_decision", LOAN]
 MOMENTS = [MIN, MAX, MEAN, VAR]
@@ -55,11 +57,18 @@ def profile_previous(tables: Tables, codes: CategoryCodes) -> DataFrame:
         {name: ratio(left, right) for name, (left, right) in RATIOS.items()}
         | {name: F.col(left) - F.col(right) for name, (left, right) in DIFFERENCES.items()}
     )
-    filled = forward_fill(codes.transform(compared), NUMBERS, DECISION_ORDER, by=[APPLICANT])
-    features = measures(NUMBERS, MOMENTS)
-    for name in CATEGORIES:
-        features += measures([name], [mode_of_codes(codes.sizes[name] + 1)])
-    return roll_up(filled, APPLICANT, features)
+    coded = codes.transform(compared)
+    if codes.keeps_table:
+        coded = materialize(coded)
+    moments = measures(NUMBERS, MOMENTS)
+    modes = [measures([name], [mode_of_codes(codes.sizes[name] + 1)])[0] for name in CATEGORIES]
+    # Codes have no gaps, so the modes that need a pass of their own are taken before the fill.
+    apart = [feature for feature in modes if feature.statistic is MODE]
+    filled = forward_fill(coded, NUMBERS, DECISION_ORDER, by=[APPLICANT])
+    profile = roll_up(filled, APPLICANT, moments + [each for each in modes if each not in apart])
+    if apart:
+        profile = attach(profile, APPLICANT, roll_up(coded, APPLICANT, apart))
+    return profile.selectExpr(APPLICANT, *(feature.name for feature in moments + modes))
 
 
 def previous_profile_features(spark: SparkSession, data_dir: str) -> DataFrame:

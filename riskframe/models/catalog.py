@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
@@ -18,10 +19,10 @@ from riskframe.features import (
 )
 from riskframe.models.learners import Boosted, Learner
 from riskframe.models.scorer import identifying_columns
-from riskframe.operators.columns import text_columns
 from riskframe.operators.joins import attach
 from riskframe.operators.sampling import balanced_weights, positive_weights
 from riskframe.preprocessing.base import ColumnEstimator
+from riskframe.preprocessing.drop import COUNT_LIMIT, NullLimit
 from riskframe.preprocessing.impute import GapMarker
 from riskframe.preprocessing.scale import MatrixPreparer
 from riskframe.sources.schemas import APPLICANT
@@ -57,8 +58,7 @@ def _from_history(summarize: Callable[..., DataFrame]) -> Recipe:
 
 
 def _derived_form(_: Tables, applications: DataFrame, categories: Transformer) -> DataFrame:
-    features = categories.transform(application.with_form_features(applications))
-    return features.drop(*text_columns(applications))
+    return categories.transform(application.with_form_features(applications))
 
 
 def _cleaned_form(_: Tables, applications: DataFrame, cleaning: Transformer) -> DataFrame:
@@ -73,6 +73,12 @@ def _of_staged_job(name: str, score_column: str, recipe: Recipe, *encoders: Call
     return Source(name, score_column, recipe, encoders, GapMarker, STAGE_LEARNER)
 
 
+def cleaned_application(null_limit: NullLimit = COUNT_LIMIT) -> Source:
+    """The form with whatever columns it has, but for those with more nulls than ``null_limit``."""
+    cleaning = partial(application.fit_form_cleaning, null_limit=null_limit)
+    return _of_staged_job("cleaned_application", "main", _cleaned_form, cleaning)
+
+
 CARD = _of_ensemble("card", "bal", _from_history(card.summarize_cards))
 INSTALLMENT = _of_ensemble("installment", "inst", _from_history(installments.summarize_payments))
 POS = _of_ensemble("pos", "pos", _from_history(pos.summarize_pos_loans), pos.fit_pos_statuses)
@@ -101,9 +107,7 @@ BUREAU_PROFILE = _of_staged_job(
 DELINQUENCY = _of_staged_job(
     "delinquency", "installments", _from_history(installments.summarize_delinquency)
 )
-CLEANED_APPLICATION = _of_staged_job(
-    "cleaned_application", "main", _cleaned_form, application.fit_form_cleaning
-)
+CLEANED_APPLICATION = cleaned_application()
 CARD_EXTENDED = _of_staged_job(
     "card_extended",
     "card",

@@ -2,8 +2,9 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
@@ -30,6 +31,7 @@ WEIGHT = "weight"
 # for, and small enough to be cached.
 MIN_ROWS_PER_PARTITION = 10_000
 MAX_CELLS_PER_PARTITION = 16_000_000
+MAX_SMALL_PARTITIONS = 256
 
 
 @dataclass(frozen=True)
@@ -42,12 +44,14 @@ class TrainingSet:
 
     @classmethod
     def of(cls, assembled: DataFrame, counts: ClassCounts, n_features: int) -> "TrainingSet":
-        """Rows are placed by key, so a model does not depend on how its input was stored."""
+        """MLlib samples per partition, so the layout follows from the rows alone.
+
+        A model then depends neither on how its input was stored nor on the size of the cluster.
+        """
         n_rows = sum(counts.values())
         if n_rows == 0:
             raise ValueError("There are no labelled rows to train on.")
-        cores = assembled.sparkSession.sparkContext.defaultParallelism
-        busy = min(cores, n_rows // MIN_ROWS_PER_PARTITION)
+        busy = min(MAX_SMALL_PARTITIONS, n_rows // MIN_ROWS_PER_PARTITION)
         n_partitions = max(busy, math.ceil(n_rows * n_features / MAX_CELLS_PER_PARTITION), 2)
         rows = assembled.select(APPLICANT, LABEL, FEATURES)
         placed = rows.repartition(n_partitions, APPLICANT).sortWithinPartitions(APPLICANT)
@@ -134,13 +138,14 @@ class Boosted(WeightedLearner):
     """Gradient-boosted trees.
 
     Every level of every tree is a pass over the rows, so the defaults take few, large steps.
-    Trees grow level by level, to the greatest depth that ``max_leaves`` and ``max_depth`` allow.
+    Trees grow level by level down to ``max_depth``. ``max_leaves`` is another way to give the
+    size, and replaces it by the least depth with room for so many leaves: 5 for 30 or 31.
     """
 
     trees: int = 12
     rate: float = 0.2
-    max_leaves: int = 8
-    max_depth: int = 6
+    max_depth: int = 3
+    max_leaves: int | None = None
     min_leaf_rows: int = 20
     row_share: float = 1.0
     feature_share: float = 1.0
@@ -151,7 +156,7 @@ class Boosted(WeightedLearner):
         return GBTClassifier(
             maxIter=self.trees,
             stepSize=self.rate,
-            maxDepth=min(self.max_depth, int(math.log2(self.max_leaves))),
+            maxDepth=math.ceil(math.log2(self.max_leaves)) if self.max_leaves else self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
@@ -179,3 +184,12 @@ class Network(Learner):
             seed=self.seed,
         )
         return network.fit(oversample(training.rows, APPLICANT, LABEL, self.seed))
+
+
+LEARNER_KINDS = {kind.__name__.lower(): kind for kind in (Logistic, Tree, Forest, Boosted, Network)}
+
+
+def configured(learner: Learner, settings: Mapping[str, Any]) -> Learner:
+    """``learner`` with other settings. One named ``kind`` starts from that kind's defaults instead."""
+    others = {name: value for name, value in settings.items() if name != "kind"}
+    return replace(LEARNER_KINDS[settings["kind"]]() if "kind" in settings else learner, **others)

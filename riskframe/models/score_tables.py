@@ -1,6 +1,7 @@
 """Submissions and score tables: a probability per applicant, in one column per source."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,10 +39,13 @@ def read_submission(spark: SparkSession, path: str, score: str = LABEL) -> DataF
     return read_csv(spark, path, SUBMISSION_SCHEMA).toDF(APPLICANT, score)
 
 
-def merge_submissions(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """A column per named submission, for the applicants of the first; null where one lacks any."""
-    first, *others = (read_submission(spark, path, name) for name, path in paths.items())
-    return attach(first, APPLICANT, *others)
+def merge_submissions(spark: SparkSession, paths: Mapping[str, str], how: str = "left") -> DataFrame:
+    """A column per named submission, null where it lacks an applicant.
+
+    The applicants are those of the first, or with ``how="full"`` those of any.
+    """
+    submissions = (read_submission(spark, path, name) for name, path in paths.items())
+    return reduce(lambda merged, other: merged.join(other, APPLICANT, how), submissions)
 
 
 def submit_and_merge(

@@ -9,16 +9,21 @@ from itertools import chain
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from riskframe.functions.literals import quoted
 from riskframe.models.learners import FEATURES, Learner, TrainingSet
 from riskframe.models.persistence import load_parts, save_parts
 from riskframe.operators.columns import union_all
 from riskframe.operators.sampling import class_counts, fold_of
+from riskframe.operators.shares import sparse_widths
 from riskframe.preprocessing.base import ColumnEstimator, FittedStage
 from riskframe.session import map_concurrently
 from riskframe.sources.schemas import APPLICANT, LABEL
+from riskframe.sources.workspace import materialize
 
 SCORE = "score"
 _BLANK = "_blank"
@@ -36,6 +41,23 @@ class BlankFeature(FittedStage):
         return dataset.withColumn(_BLANK, F.lit(0.0))
 
 
+class SparseVectors(FittedStage):
+    """Turns sparse columns of the given ``widths`` into MLlib's sparse vectors.
+
+    Spark has no function that builds one, but it reads one from JSON, and does so within the JVM.
+    """
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        for name, width in self.learned["widths"].items():
+            own = quoted(name)
+            parts = f"0 AS type, {width} AS size, {own}.position AS indices, {own}.value AS values"
+            text = F.expr(f"to_json(struct(struct({parts}) AS vector))")
+            vector = F.from_json(text, StructType().add("vector", VectorUDT()), {"mode": "FAILFAST"})
+            sized = vector["vector"].alias(f"_{name}", metadata={"ml_attr": {"num_attrs": width}})
+            dataset = dataset.select("*", sized)
+        return dataset
+
+
 class KeepProbability(FittedStage):
     """Follows a model: keeps its probability of label 1 and clears the way for the next one."""
 
@@ -70,14 +92,18 @@ class Scorer:
         """Fit ``preparation``, whose columns are the features, then every learner on its output."""
         stages = [preparation.fit(train)]
         prepared = stages[0].transform(train)
-        remaining = set(prepared.columns)
-        features = [name for name in preparation.columns if name in remaining]
-        if not features:
+        sparse = sparse_widths(prepared)
+        remaining = set(prepared.columns) - set(sparse)
+        plain = [name for name in preparation.columns if name in remaining]
+        widths = {name: sparse[name] for name in preparation.columns if sparse.get(name)}
+        if not plain:
             stages.append(BlankFeature())
-            prepared, features = stages[-1].transform(prepared), [_BLANK]
-        stages.append(VectorAssembler(inputCols=features, outputCol=FEATURES))
-        assembled = stages[-1].transform(prepared)
-        training = TrainingSet.of(assembled, class_counts(train, LABEL), len(features))
+            plain = [_BLANK]
+        inputs = [*plain, *(f"_{name}" for name in widths)]
+        stages += [SparseVectors(widths=widths), VectorAssembler(inputCols=inputs, outputCol=FEATURES)]
+        assembled = PipelineModel(stages[1:]).transform(prepared)
+        n_features = len(plain) + sum(widths.values())
+        training = TrainingSet.of(assembled, class_counts(train, LABEL), n_features)
 
         def fit_head(name: str) -> list[Model]:
             return [learners[name].fit(training), KeepProbability(name=name)]
@@ -87,8 +113,14 @@ class Scorer:
 
     @property
     def features(self) -> list[str]:
-        """The features in the order that the models see them."""
-        return [name for name in self.preparation.stages[-1].getInputCols() if name != _BLANK]
+        """The features in the order that the models see them; a sparse one as ``name[position]``."""
+        return [name for name in self._slots() if name != _BLANK]
+
+    def _slots(self) -> list[str]:
+        *_, vectors, assembler = self.preparation.stages
+        widths, inputs = vectors.learned["widths"], assembler.getInputCols()
+        sparse = (f"{name}[{position}]" for name, n in widths.items() for position in range(n))
+        return [*inputs[: len(inputs) - len(widths)], *sparse]
 
     @property
     def models(self) -> dict[str, Model]:
@@ -104,7 +136,13 @@ class Scorer:
     def split_counts(self, name: str = SCORE) -> dict[str, int]:
         """How often the trees of one model split on each feature."""
         splits = Counter(re.findall(r"If \(feature (\d+) ", self.models[name].toDebugString))
-        return {feature: splits[str(index)] for index, feature in enumerate(self.features)}
+        slots = enumerate(self._slots())
+        return {feature: splits[str(index)] for index, feature in slots if feature != _BLANK}
+
+    def tree_sizes(self, name: str = SCORE) -> list[tuple[int, int]]:
+        """The depth and the number of splits of each tree, if the model is a set of trees."""
+        trees = getattr(self.models[name], "trees", [])
+        return [(tree.depth, tree.numNodes // 2) for tree in trees]
 
     def save(self, path: str) -> None:
         """Save to a folder that does not exist yet."""
@@ -116,14 +154,23 @@ class Scorer:
 
 
 def score_out_of_fold(
-    train: DataFrame, preparation: ColumnEstimator, learner: Learner, n_folds: int = 5
+    rows: DataFrame, preparation: ColumnEstimator, learner: Learner, n_folds: int = 5
 ) -> DataFrame:
-    """Each row's ``fold``, and its ``score`` from a preparation and model fitted on the others."""
-    folded = train.withColumn("fold", fold_of(APPLICANT, n_folds))
+    """Each row's ``fold``, and its ``score`` from a preparation and model fitted on the others.
 
-    def score_fold(fold: int) -> DataFrame:
-        held_out = F.col("fold") == fold
-        scorer = Scorer.fit(folded.where(~held_out), preparation, {SCORE: learner})
-        return scorer.score(folded.where(held_out), keep=["fold"])
+    A row without a label has no fold, and gets the mean score of all the models.
+    """
+    if n_folds < 2:
+        raise ValueError("Scoring out of fold takes at least two folds.")
+    own_fold = F.col("fold")
+    folded = rows.withColumn("fold", F.when(F.isnotnull(LABEL), fold_of(APPLICANT, n_folds)))
 
-    return union_all(map_concurrently(train.sparkSession, score_fold, range(n_folds)))
+    def score_fold(fold: int) -> DataFrame:
+        scorer = Scorer.fit(folded.where(own_fold != fold), preparation, {SCORE: learner})
+        unseen = folded.where(own_fold.isNull() | (own_fold == fold))
+        return materialize(scorer.score(unseen, keep=["fold"]))
+
+    scores = union_all(map_concurrently(rows.sparkSession, score_fold, range(n_folds)))
+    # Adding in sorted order gives equal rows exactly equal means.
+    mean = F.expr(f"aggregate(sort_array(collect_list({SCORE})), 0D, (a, b) -> a + b) / count(*)")
+    return scores.groupBy(APPLICANT, LABEL, "fold").agg(mean.alias(SCORE))

@@ -1,23 +1,26 @@
 """The model of one source: from its raw tables to a default probability per applicant."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.models.catalog import SOURCES, Source
 from riskframe.models.learners import Learner
 from riskframe.models.persistence import load_parts, save_parts
 from riskframe.models.scorer import SCORE, Scorer, score_out_of_fold
-from riskframe.operators.columns import union_all
 from riskframe.preprocessing.base import ColumnEstimator
-from riskframe.preprocessing.encode import OneHotColumns
+from riskframe.preprocessing.drop import DropColumns
+from riskframe.preprocessing.encode import OneHotFlags
 from riskframe.session import map_concurrently
 from riskframe.sources.schemas import APPLICANT, LABEL
 from riskframe.sources.tables import Tables, all_applications, split_by_label
 from riskframe.sources.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class SourceModel:
@@ -39,10 +42,10 @@ class SourceModel:
     def split_counts(self) -> dict[str, int]:
         """How often the trees split on each feature; a category is named by column and value."""
         titles = {
-            name: f"{column}_{value}"
+            f"{encoder.name}[{position}]": f"{column}_{value}"
             for encoder in self.encoders
-            if isinstance(encoder, OneHotColumns)
-            for name, (column, value) in encoder.categories.items()
+            if isinstance(encoder, OneHotFlags)
+            for position, column, value in encoder.categories(SparkSession.active()).collect()
         }
         return {titles.get(name, name): n for name, n in self.scorer.split_counts().items()}
 
@@ -80,6 +83,12 @@ class SourceFeatures:
     def labelled(self) -> DataFrame:
         return split_by_label(self.rows)[0]
 
+    @property
+    def dropped(self) -> list[str]:
+        """The input columns that were left out for having too many nulls, in code-point order."""
+        stages = (stage for encoder in self.encoders for stage in getattr(encoder, "stages", []))
+        return sorted(name for each in stages if isinstance(each, DropColumns) for name in each.dropped)
+
     @property
     def preparation(self) -> ColumnEstimator:
         features = [name for name in self.rows.columns if name not in (APPLICANT, LABEL)]
@@ -89,17 +98,19 @@ class SourceFeatures:
         """Fit the preparation and the model on the labelled rows alone."""
         learners = {SCORE: learner or self.source.learner}
         scorer = Scorer.fit(self.labelled, self.preparation, learners)
+        if logger.isEnabledFor(logging.INFO) and (sizes := scorer.tree_sizes()):
+            depths, splits = zip(*sizes)
+            size = f"{len(sizes)} trees of depth up to {max(depths)}, {sum(splits)} splits"
+            logger.info("%s: %s on %d features", self.source.name, size, len(scorer.features))
         return SourceModel(self.source, self.encoders, scorer)
 
     def fit_and_score(self, learner: Learner | None = None, n_folds: int = 1) -> DataFrame:
         """The key, label and ``score`` of every row.
 
         With one fold, labelled rows are scored by the model that has learned them. With more,
-        each is scored by a model that has not, which is what new applicants will meet.
+        each has a ``fold`` and is scored by a model that has not, as new applicants will be.
         """
         learner = learner or self.source.learner
-        scores = self.fit(learner).scorer.score(self.rows)
         if n_folds > 1:
-            held_out = score_out_of_fold(self.labelled, self.preparation, learner, n_folds)
-            scores = union_all([held_out.drop("fold"), split_by_label(scores)[1]])
-        return materialize(scores)
+            return materialize(score_out_of_fold(self.rows, self.preparation, learner, n_folds))
+        return materialize(self.fit(learner).scorer.score(self.rows))

@@ -1,5 +1,6 @@
 """Joins between a table with one row per key and the tables that hang off it."""
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -7,8 +8,10 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.literals import quoted
 
+# A key is hot with more than this share of the rows, or more rows than one task should take.
 HOT_SHARE = 0.005
-KEY_SAMPLE_ROWS = 100_000
+ROWS_PER_TASK = 10_000_000
+SAMPLED_PER_HOT_KEY = 500
 
 
 def attach(spine: DataFrame, key: str, *tables: DataFrame) -> DataFrame:
@@ -27,14 +30,14 @@ def replace_columns(table: DataFrame, update: DataFrame, key: str) -> DataFrame:
     return attach(kept, key, update).select(*map(quoted, order))
 
 
-def hot_keys(df: DataFrame, key: str) -> list:
-    """The keys that hold more than `HOT_SHARE` of a sample: at most 1 / `HOT_SHARE` of them."""
+def hot_keys(df: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> dict:
+    """The hot keys with their estimated rows: at most 1 / `HOT_SHARE`, or one per task's rows."""
     keys = df.select(quoted(key))
-    n_rows = keys.count()
-    sample = keys.sample(min(1.0, KEY_SAMPLE_ROWS / max(n_rows, 1)), seed=0)
-    sizes = sample.groupBy(quoted(key)).agg(F.count(F.lit(1)).alias("_size"))
-    hot = sizes.where(F.col("_size") > max(HOT_SHARE * min(n_rows, KEY_SAMPLE_ROWS), 1))
-    return [row[0] for row in hot.collect()]
+    threshold = max(min(HOT_SHARE * keys.count(), rows_per_task), 1)
+    share = min(1.0, SAMPLED_PER_HOT_KEY / threshold)
+    size = (F.count(F.lit(1)) / share).alias("_size")
+    sizes = keys.sample(share, seed=0).groupBy(quoted(key)).agg(size)
+    return dict(sizes.where(F.col("_size") > threshold).collect())
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -44,12 +47,13 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") ->
     identical rows and is the same in a retried task. Only that key's lookup row is copied to
     every salt. ``how`` is ``inner``, ``left`` or ``left_semi``.
     """
-    hot = [] if rows.isStreaming else hot_keys(rows, key)
+    hot = {} if rows.isStreaming else hot_keys(rows, key)
     if not hot:
         return rows.join(lookup, key, how)
-    n_salts = 4 * rows.sparkSession.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_salts = max(4 * cores, math.ceil(max(hot.values()) / ROWS_PER_TASK))
     # Null keys match nothing, but a left join still has to carry them, all to the same task.
-    is_hot = F.isnull(quoted(key)) | F.col(quoted(key)).isin(hot)
+    is_hot = F.isnull(quoted(key)) | F.col(quoted(key)).isin(*hot)
     salts = F.when(is_hot, n_salts).otherwise(1)
     fingerprint = F.hash(F.spark_partition_id(), *map(quoted, rows.columns))
     salted = rows.withColumn("_salt", F.pmod(fingerprint, salts))

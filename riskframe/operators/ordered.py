@@ -27,19 +27,15 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order_by: Sequence[str]) -
 
 
 def forward_fill(
-    df: DataFrame,
-    columns: Sequence[str],
-    order_by: Sequence[str],
-    by: Sequence[str] = (),
-    sample_from: DataFrame | None = None,
+    df: DataFrame, columns: Sequence[str], order_by: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Replace each null in ``columns`` by the nearest earlier value of its group, if any.
 
     The order is ascending with nulls last. Without ``by``, the whole table is one group. Rows are
     shuffled once, into ranges; a group that spans several is handed its last values across.
-    Where ``df`` is costly to compute, ``sample_from`` names a cheaper table with the same keys.
+    ``df`` is read several times, so `materialize` it first if it is costly.
     """
-    ranges = Ranges.of(df if sample_from is None else sample_from, [*by, *order_by])
+    ranges = Ranges.of(df, [*by, *order_by])
     so_far = (
         Window.partitionBy(*map(quoted, by), RANGE)
         .orderBy(*ascending(order_by))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.literals import quoted
 from riskframe.operators.cleaning import clear_non_finite
+from riskframe.operators.columns import columns_by_type, to_cells
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,6 @@ NUNIQUE = Statistic("nunique", F.count_distinct)
 # `roll_up` gets the same result in two steps; see `_modes`.
 MODE = Statistic("mode", lambda value: F.mode(value, deterministic=True))
 
-_SHARE = Statistic("share", lambda flag: F.try_divide(F.sum(flag), F.count(F.lit(1))))
 _NULL_WITHOUT_ROWS = (MIN, MAX, MEAN, VAR, MODE)
 MAX_COUNTED_CODES = 32
 
@@ -122,16 +122,6 @@ def row_count(name: str, subset: Subset = ALL_ROWS) -> Feature:
     return Feature(name, None, SIZE, subset)
 
 
-def means_of(columns: Iterable[str]) -> list[Feature]:
-    """The mean of each column, under the column's own name."""
-    return [Feature(column, column, MEAN) for column in columns]
-
-
-def shares_of(flags: Iterable[str]) -> list[Feature]:
-    """The share of all rows in which each 0/1 column is set; they all use one row counter."""
-    return [Feature(flag, flag, _SHARE) for flag in flags]
-
-
 def roll_up(history: DataFrame, key: str, features: Sequence[Feature]) -> DataFrame:
     """One row per non-null key, with the features in the given order.
 
@@ -167,10 +157,10 @@ def roll_up(history: DataFrame, key: str, features: Sequence[Feature]) -> DataFr
     }
     totals = rows.groupBy(quoted(key)).agg(F.count(F.lit(1)), *aggregates.values())
     totals = totals.toDF(key, "_n_rows", *aggregates)
-    for feature in features:
-        if feature.statistic is MODE:
-            values = rows.select(quoted(key), values_for(feature).alias("_value"))
-            totals = totals.join(_modes(values, key).toDF(key, feature.name), key, "left")
+    modal = (values_for(f).alias(f.name) for f in features if f.statistic is MODE)
+    values = rows.select(quoted(key), *modal)
+    for kind, names in columns_by_type(values.drop(key).schema).items():
+        totals = totals.join(_modes(values, key, names, kind.simpleString()), key, "left")
     return clear_non_finite(totals.selectExpr(quoted(key), *map(result_of, features)))
 
 
@@ -179,7 +169,14 @@ def most_frequent(value: str, frequency: str) -> Column:
     return F.min_by(value, F.when(F.isnotnull(value), F.struct(F.negative(frequency), value)))
 
 
-def _modes(values: DataFrame, key: str) -> DataFrame:
-    """Count, then choose: Spark's ``mode`` would hold all of a key's values in one buffer."""
-    counts = values.groupBy(quoted(key), "_value").agg(F.count(F.lit(1)).alias("_frequency"))
-    return counts.groupBy(quoted(key)).agg(most_frequent("_value", "_frequency"))
+def _modes(values: DataFrame, key: str, columns: Sequence[str], kind: str) -> DataFrame:
+    """Count, then choose: Spark's ``mode`` would hold all of a key's values in one buffer.
+
+    All ``columns``, which have one type, are counted in the same pass.
+    """
+    cells = to_cells(values, columns, kind, keep=[key])
+    counts = cells.groupBy(quoted(key), "column", "value").agg(F.count(F.lit(1)).alias("_n"))
+    best = counts.groupBy(quoted(key), "column").agg(most_frequent("value", "_n").alias("value"))
+    own = "max(IF(column = {}, value, NULL)) AS {}"
+    modes = (F.expr(own.format(index, quoted(name))) for index, name in enumerate(columns))
+    return best.groupBy(quoted(key)).agg(*modes)

@@ -1,12 +1,19 @@
-"""The share of a key's rows that falls in each category."""
+"""The share of a key's rows that falls in each category, for any number of categories.
+
+A *sparse column* stands for many numeric columns, most of whose values are 0. It lists a row's
+other values with their positions, in ascending order. Null stands for null in all of them.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.literals import quoted
-from riskframe.operators.columns import column_name, per_column, to_cells
+from riskframe.operators.columns import column_name, to_cells, with_sql
+
+WIDTH = "width"
+ROW_COUNTER = -1
 
 
 def category_shares(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -26,14 +33,48 @@ def category_shares(df: DataFrame, key: str, columns: Sequence[str]) -> DataFram
     return counts.join(totals, key).select(quoted(key), column_name(columns), "value", share)
 
 
-def shares_as_rows(
-    shares: DataFrame, key: str, categories: Mapping[str, tuple[str, str]], name: str
-) -> DataFrame:
-    """One row per key and category, zeros included, from a table with a column per category.
+def sparse_column(entries: Column, name: str, width: int) -> Column:
+    """Name an array of (``position``, ``value``), and note how many columns it stands for."""
+    return entries.alias(name, metadata={WIDTH: width})
+
+
+def sparse_widths(df: DataFrame) -> dict[str, int]:
+    """The sparse columns of a table, each with its width."""
+    return {field.name: field.metadata[WIDTH] for field in df.schema if WIDTH in field.metadata}
+
+
+def counted_entries(df: DataFrame, name: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per entry of a sparse column, and a 1 at `ROW_COUNTER` for each non-null row."""
+    counter = f"array(struct({ROW_COUNTER} AS position, 1D AS value))"
+    return df.selectExpr(*map(quoted, keep), f"inline(concat({counter}, {quoted(name)}))")
+
 
-    ``categories`` maps each of those columns to the column and value that it stands for. The
-    value is returned as ``name``.
+def sparse_means(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Per key, the mean of a sparse column over the rows in which it is not null.
+
+    The work follows the number of entries, not the width.
     """
-    category = per_column([value for _, value in categories.values()], "string").alias(name)
-    cells = to_cells(shares, list(categories), keep=[key])
-    return cells.select(quoted(key), category, F.col("value").alias("share"))
+    rows = counted_entries(df.where(F.isnotnull(quoted(key))), name, keep=[key])
+    totals = rows.groupBy(quoted(key), "position").agg(F.sum("value").alias("value"))
+    listed = totals.groupBy(quoted(key)).agg(
+        F.sort_array(F.collect_list(F.struct("position", "value"))).alias("_totals")
+    )
+    mean = "total -> struct(total.position AS position, total.value / _totals[0].value AS value)"
+    means = F.expr(f"transform(slice(_totals, 2, size(_totals)), {mean})")
+    return listed.select(quoted(key), sparse_column(means, name, sparse_widths(df)[name]))
+
+
+def dense_array(name: str, width: int) -> Column:
+    """All the values of a sparse column, zeros included, as an array."""
+    entries = quoted(name)
+    n_zeros = f"own.position - coalesce(get({entries}, index - 1).position, -1) - 1"
+    runs = f"transform({entries}, (own, index) -> concat(array_repeat(0D, {n_zeros}), array(own.value)))"
+    return F.expr(f"slice(concat(flatten({runs}), array_repeat(0D, {width})), 1, {width})")
+
+
+def with_positions(df: DataFrame, name: str, columns: Mapping[int, str]) -> DataFrame:
+    """Add a few values of a sparse column as plain ``columns``, which are given by position."""
+    value = "IF(_by_position IS NULL, NULL, coalesce(_by_position[{}], 0D))"
+    mapped = df.withColumn("_by_position", F.map_from_entries(quoted(name)))
+    formulas = {column: value.format(position) for position, column in columns.items()}
+    return with_sql(mapped, formulas).drop("_by_position")

@@ -10,6 +10,7 @@ from riskframe.operators.rollup import MAX, MEAN, MIN, SUM, VAR, measures, row_c
 from riskframe.sources.saved_tables import UpsertTable
 from riskframe.sources.schemas import APPLICANT
 from riskframe.sources.tables import read_table
+from riskframe.sources.workspace import materialize
 
 BALANCE_FEATURES = MergeableRollup(
     [
@@ -23,16 +24,22 @@ BALANCE_FEATURES = MergeableRollup(
 
 
 def merge_card_delivery(
-    snapshots: DataFrame, delivery: str, state_dir: str, rollup: MergeableRollup = BALANCE_FEATURES
+    snapshots: DataFrame,
+    delivery: str,
+    state: str | UpsertTable,
+    rollup: MergeableRollup = BALANCE_FEATURES,
 ) -> DataFrame:
     """Merge one named delivery into the saved state, and return every applicant's features.
 
     Only the applicants in the delivery are written again, and a delivery whose name is already
     in the state changes nothing. ``merge_action`` tells whether this delivery ``inserted`` or
     ``updated`` an applicant, or ``kept`` it as it was.
+
+    ``state`` is a folder, or a table that is kept over many calls and prunes what it has written.
     """
-    table = UpsertTable(snapshots.sparkSession, state_dir, [APPLICANT])
-    arrived = with_card_ratios(snapshots).groupBy(APPLICANT).agg(*rollup.from_rows())
+    spark = snapshots.sparkSession
+    table = UpsertTable(spark, state, [APPLICANT]) if isinstance(state, str) else state
+    arrived = materialize(with_card_ratios(snapshots).groupBy(APPLICANT).agg(*rollup.from_rows()))
     saved = table.read(matching=arrived.select(APPLICANT))
     states = arrived if saved is None else union_all([arrived, saved])
     merged = states.groupBy(APPLICANT).agg(

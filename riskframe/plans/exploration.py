@@ -16,6 +16,8 @@ from riskframe.features.application import (
     training_forms,
 )
 from riskframe.functions.literals import constant_table
+from riskframe.operators.columns import numeric_columns
+from riskframe.operators.correlations import correlations
 from riskframe.operators.distributions import box_plot, histograms, moments, normal_plot
 from riskframe.operators.profiling import values_by_class
 from riskframe.operators.sampling import class_counts, undersample
@@ -37,6 +39,12 @@ def skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return moments(training_forms(spark, data_dir), NUMBERS)
 
 
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every two numeric columns of the form, the label among them, move together."""
+    forms = training_forms(spark, data_dir)
+    return correlations(forms, numeric_columns(forms, exclude=[APPLICANT]))
+
+
 def density_table(spark: SparkSession, data_dir: str, n_bins: int = 50) -> DataFrame:
     """The bins behind each measure's density plot."""
     return histograms(training_forms(spark, data_dir), MEASURES, n_bins)

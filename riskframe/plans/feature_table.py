@@ -1,14 +1,17 @@
 """One stored table with every source's features for every applicant."""
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.features import application, bureau, card, installments, pos, previous
-from riskframe.operators.columns import add_prefix, pack_columns
+from riskframe.operators.columns import add_prefix, numeric_columns, pack_columns
 from riskframe.operators.joins import attach
+from riskframe.preprocessing.encode import OneHotFlags, spread_categories
 from riskframe.session import map_concurrently
 from riskframe.sources.schemas import APPLICANT
 from riskframe.sources.tables import TableFolder, all_applications
-from riskframe.sources.workspace import output_folder, replace_table
+from riskframe.sources.workspace import materialize, output_folder, output_path, replacing
 
 # For each column prefix: the history's recipe, and the vocabularies of its category shares.
 HISTORIES = {
@@ -31,19 +34,23 @@ def applicant_feature_table(
     """
     tables = TableFolder(spark, data_dir)
 
-    def summary_of(prefix: str) -> tuple[DataFrame, list[str]]:
+    def summary_of(prefix: str) -> tuple[DataFrame, dict[str, OneHotFlags]]:
         summarize, vocabularies = HISTORIES[prefix]
         encoders = [fit(tables) for fit in vocabularies]
-        summary = summarize(tables, *encoders)
-        shares = [name for encoder in encoders for name in encoder.categories]
-        fixed = sorted(set(summary.columns) - {APPLICANT, *shares})
-        return add_prefix(summary, prefix, APPLICANT), [prefix + name for name in fixed]
-
-    summaries, fixed_columns = zip(*map_concurrently(spark, summary_of, HISTORIES))
-    forms = application.with_form_features(all_applications(tables))
-    flagged = application.fit_form_categories(tables).transform(forms)
-    table = attach(application.published_form(flagged), APPLICANT, *summaries)
-    stored = replace_table(table, output_folder(spark, output_dir), "applicant_features")
-
-    lists = {f"{prefix}features": names for prefix, names in zip(HISTORIES, fixed_columns)}
-    return pack_columns(stored, lists).select(*application.published_form(forms).columns, *lists)
+        summary = add_prefix(summarize(tables, *encoders), prefix, APPLICANT)
+        return summary, {prefix + encoder.name: encoder for encoder in encoders}
+
+    summaries, encoders = zip(*map_concurrently(spark, summary_of, HISTORIES))
+    flags = application.fit_form_categories(tables)
+    forms = flags.transform(application.with_form_features(all_applications(tables)))
+    # The categories stay sparse through the joins, and become columns only to be written.
+    table = materialize(attach(application.published_form(forms), APPLICANT, *summaries))
+    sparse = ChainMap(*reversed(encoders), {flags.name: flags})
+    path = output_path(output_folder(spark, output_dir), "applicant_features.parquet")
+    replacing(spread_categories(table, sparse), path, computed=True).save(format="parquet")
+
+    lists = {
+        f"{prefix}features": sorted(numeric_columns(summary, exclude=[APPLICANT]))
+        for prefix, summary in zip(HISTORIES, summaries)
+    }
+    return pack_columns(spark.read.schema(table.drop(*sparse).schema).parquet(path), lists)

@@ -1,10 +1,8 @@
 """Getting CSV deliveries into typed tables, and tables out as CSV."""
 
-from collections.abc import Mapping
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from riskframe.functions.literals import constant_table
 from riskframe.operators.columns import stack_named
@@ -14,49 +12,60 @@ from riskframe.session import map_concurrently
 from riskframe.sources.csv_files import check_header, infer_csv_schema, read_csv, write_csv
 from riskframe.sources.csv_lines import IngestedLines, LineFormat
 from riskframe.sources.schemas import APPLICANT, CREDIT, CREDIT_TABLES
-from riskframe.sources.tables import read_table
-from riskframe.sources.workspace import output_folder, replace_table
+from riskframe.sources.tables import Schemas, declared_schema, read_table
+from riskframe.sources.workspace import materialize, output_folder, replace_table
 
 BUREAU_LINES = LineFormat(CREDIT_TABLES["bureau"], keys=[CREDIT, APPLICANT])
 
 
+def _credit_tables(spark: SparkSession) -> Schemas:
+    return {name: declared_schema(spark, name) for name in CREDIT_TABLES}
+
+
 def load_csv_folder(
     spark: SparkSession,
     csv_dir: str,
     output_dir: str | None = None,
-    schemas: Mapping[str, StructType] = CREDIT_TABLES,
+    schemas: Schemas | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Load each ``<table>.csv`` into a typed table, and report on every stored column.
 
-    The output folder can then serve as the ``data_dir`` of all other jobs. Every header is
-    checked before any table is replaced.
+    The output folder can then serve as the ``data_dir`` of all other jobs. Every header and record
+    of every file is checked before any table is replaced. See `read_csv` for ``line_breaks``.
     """
-    folder = output_folder(spark, output_dir)
+    folder, schemas = output_folder(spark, output_dir), schemas or _credit_tables(spark)
 
     def check(name: str) -> None:
         check_header(spark, f"{csv_dir}/{name}.csv", schemas[name])
 
-    def load(name: str) -> tuple[str, DataFrame]:
-        rows = read_csv(spark, f"{csv_dir}/{name}.csv", schemas[name])
-        return name, content_totals(replace_table(rows, folder, name))
+    def parse(name: str) -> tuple[str, DataFrame]:
+        return name, materialize(read_csv(spark, f"{csv_dir}/{name}.csv", schemas[name], line_breaks))
 
     list(map_concurrently(spark, check, schemas))
-    return stack_named(dict(map_concurrently(spark, load, schemas)), "table_name")
+    parsed = dict(map_concurrently(spark, parse, schemas))
+
+    def store(name: str) -> tuple[str, DataFrame]:
+        return name, content_totals(replace_table(parsed[name], folder, name, computed=True))
+
+    return stack_named(dict(map_concurrently(spark, store, schemas)), "table_name")
 
 
 def compare_csv_types(
-    spark: SparkSession, csv_dir: str, schemas: Mapping[str, StructType] = CREDIT_TABLES
+    spark: SparkSession, csv_dir: str, schemas: Schemas | None = None, line_breaks: bool = True
 ) -> DataFrame:
     """Set the types inferred from all records of each ``<table>.csv`` beside the declared ones.
 
     Run it before a load: a column that either side lacks has null there, and text in a numeric
     column shows as an inferred string.
     """
+    schemas = schemas or _credit_tables(spark)
 
     def compare(table: str) -> list[dict]:
+        found = infer_csv_schema(spark, f"{csv_dir}/{table}.csv", line_breaks)
         declared, inferred = (
             {field.name: field.dataType.simpleString() for field in schema}
-            for schema in (schemas[table], infer_csv_schema(spark, f"{csv_dir}/{table}.csv"))
+            for schema in (schemas[table], found)
         )
         return [
             {

@@ -1,13 +1,15 @@
 """One job per source: from its raw tables to a default probability for every applicant.
 
 Each returns the key, the label (null for test applicants) and ``score``. For larger models pass a
-``learner`` such as ``dataclasses.replace(ENSEMBLE_LEARNER, trees=200, rate=0.05, max_leaves=32)``.
+``learner`` such as ``dataclasses.replace(ENSEMBLE_LEARNER, trees=200, rate=0.05, max_depth=6)``.
 """
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskframe.functions.literals import constant
 from riskframe.models import catalog
 from riskframe.models.catalog import ENSEMBLE_LEARNER, STAGE_LEARNER, Source
 from riskframe.models.learners import Learner
@@ -17,9 +19,10 @@ from riskframe.models.source_model import SourceFeatures, SourceModel
 from riskframe.operators.auc import auc_of_columns
 from riskframe.operators.columns import union_all
 from riskframe.operators.joins import attach
+from riskframe.preprocessing.drop import COUNT_LIMIT, SHARE_LIMIT, NullLimit
 from riskframe.sources.reports import write_report
 from riskframe.sources.schemas import APPLICANT, LABEL
-from riskframe.sources.tables import TableFolder, split_by_label
+from riskframe.sources.tables import Schemas, TableFolder, Tables, split_by_label
 from riskframe.sources.workspace import output_folder
 
 
@@ -123,11 +126,50 @@ def delinquency_scores(
     return score_source(spark, data_dir, catalog.DELINQUENCY, learner)
 
 
+def cleaned_form_features(tables: Tables, null_limit: NullLimit, folder: str) -> SourceFeatures:
+    """The filled and coded forms. The report ``form_columns`` lists what is used and dropped."""
+    features = SourceFeatures.build(catalog.cleaned_application(null_limit), tables)
+    figures = {"features": features.preparation.columns, "dropped": features.dropped}
+    write_report(features.rows.sparkSession, folder, "form_columns", figures | vars(null_limit))
+    return features
+
+
 def cleaned_application_scores(
-    spark: SparkSession, data_dir: str, learner: Learner = STAGE_LEARNER
+    spark: SparkSession,
+    data_dir: str,
+    learner: Learner = STAGE_LEARNER,
+    null_limit: NullLimit = COUNT_LIMIT,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Default probabilities from the filled and coded application form.
+
+    A count as ``null_limit`` drops more columns the larger the table is; a share does not.
+    """
+    tables, folder = TableFolder(spark, data_dir), output_folder(spark, output_dir)
+    return cleaned_form_features(tables, null_limit, folder).fit_and_score(learner)
+
+
+def score_own_forms(
+    spark: SparkSession,
+    data_dir: str,
+    schemas: Schemas | None = None,
+    learner: Learner = STAGE_LEARNER,
+    null_limit: NullLimit = SHARE_LIMIT,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Default probabilities from the filled and coded application form."""
-    return score_source(spark, data_dir, catalog.CLEANED_APPLICATION, learner)
+    """Default probabilities from a form with any columns, which ``schemas`` declares.
+
+    Every column of the two application tables but key and label is a feature, unless it is over
+    the ``null_limit``. Each row also tells how many those are and which were ``dropped``.
+    """
+    tables, folder = TableFolder(spark, data_dir, schemas), output_folder(spark, output_dir)
+    features = cleaned_form_features(tables, null_limit, folder)
+    return features.fit_and_score(learner).withColumns(
+        {
+            "n_features": F.lit(len(features.preparation.columns)),
+            "dropped": constant(features.dropped, "array<string>"),
+        }
+    )
 
 
 def card_extended_scores(

@@ -7,14 +7,15 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.models.catalog import STAGE_LEARNER, STAGED_SOURCES
+from riskframe.models.catalog import CLEANED_APPLICATION, STAGE_LEARNER, STAGED_SOURCES
 from riskframe.models.learners import Boosted, Learner
 from riskframe.models.score_tables import ScoreTable, decision, write_submission
 from riskframe.models.scorer import SCORE
 from riskframe.models.source_model import SourceFeatures
 from riskframe.models.stacking import BALANCED_STACKER, fit_boosted_stacker
 from riskframe.operators.joins import attach
-from riskframe.session import map_concurrently
+from riskframe.plans.source_scores import cleaned_form_features
+from riskframe.preprocessing.drop import COUNT_LIMIT, NullLimit
 from riskframe.sources.schemas import APPLICANT, LABEL
 from riskframe.sources.tables import TableFolder, Tables, split_by_label
 from riskframe.sources.workspace import output_folder
@@ -24,18 +25,18 @@ STAGES = {source.score_column: source for source in STAGED_SOURCES}
 
 
 def _run_stages(
-    spark: SparkSession, tables: Tables, names: Sequence[str], learner: Learner
+    tables: Tables, names: Sequence[str], learner: Learner, null_limit: NullLimit, folder: str
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Yield each named stage's training and test scores in turn; later stages train meanwhile."""
+    """Yield each named stage's training and test scores; the next starts only when asked for."""
     if unknown := [name for name in names if name not in STAGES]:
         raise ValueError(f"There are no sources named {unknown}; choose from {list(STAGES)}.")
-
-    def run(name: str) -> tuple[DataFrame, DataFrame]:
-        scores = SourceFeatures.build(STAGES[name], tables).fit_and_score(learner)
-        train, test = split_by_label(scores.withColumnRenamed(SCORE, name))
-        return train.drop(LABEL), test.drop(LABEL)
-
-    return map_concurrently(spark, run, names)
+    for name in names:
+        if STAGES[name] is CLEANED_APPLICATION:
+            features = cleaned_form_features(tables, null_limit, folder)
+        else:
+            features = SourceFeatures.build(STAGES[name], tables)
+        train, test = split_by_label(features.fit_and_score(learner).withColumnRenamed(SCORE, name))
+        yield train.drop(LABEL), test.drop(LABEL)
 
 
 def staged_submission(
@@ -45,20 +46,23 @@ def staged_submission(
     learner: Learner = STAGE_LEARNER,
     stacker: Boosted = BALANCED_STACKER,
     retrain: Sequence[str] = (),
+    null_limit: NullLimit = COUNT_LIMIT,
+    retention: int = 2,
 ) -> DataFrame:
     """Run the unfinished stages, stack all five, and write a 0/1 decision per test applicant.
 
     To resume after a stop, run it again with the same ``output_dir``. The stages named in
-    ``retrain`` are run even if they are finished.
+    ``retrain`` are run even if they are finished. The form's columns with more nulls than
+    ``null_limit`` are left out and reported. Of this run's saves, the last ``retention`` stay.
     """
     tables, folder = TableFolder(spark, data_dir), output_folder(spark, output_dir)
     train, test = tables["application_train"], tables["application_test"]
-    train_table = ScoreTable(spark, f"{folder}/stage_scores_train")
-    test_table = ScoreTable(spark, f"{folder}/stage_scores_test")
+    train_table = ScoreTable(spark, f"{folder}/stage_scores_train", retention)
+    test_table = ScoreTable(spark, f"{folder}/stage_scores_test", retention)
 
     unfinished = [name for name in STAGES if not (train_table.has(name) and test_table.has(name))]
     due = list(dict.fromkeys([*unfinished, *retrain]))
-    for train_scores, test_scores in _run_stages(spark, tables, due, learner):
+    for train_scores, test_scores in _run_stages(tables, due, learner, null_limit, folder):
         train_table.upsert(train_scores, train)
         test_table.upsert(test_scores, test)
 
@@ -75,6 +79,8 @@ def refresh_scores(
     table_dir: str,
     sources: Sequence[str],
     learner: Learner = STAGE_LEARNER,
+    null_limit: NullLimit = COUNT_LIMIT,
+    retention: int = 2,
 ) -> DataFrame:
     """Retrain ``sources`` and upsert their columns into the test applicants' saved score table.
 
@@ -82,8 +88,8 @@ def refresh_scores(
     """
     if not sources:
         raise ValueError(f"Name at least one source to retrain, out of {list(STAGES)}.")
-    tables, table = TableFolder(spark, data_dir), ScoreTable(spark, table_dir)
-    for _, test_scores in _run_stages(spark, tables, sources, learner):
+    tables, table = TableFolder(spark, data_dir), ScoreTable(spark, table_dir, retention)
+    for _, test_scores in _run_stages(tables, sources, learner, null_limit, table_dir):
         table.upsert(test_scores, tables["application_test"])
     return table.read()
 
@@ -94,13 +100,14 @@ def refresh_source_scores(
     output_dir: str | None = None,
     first: Sequence[str] = ("installments", "main"),
     second: Sequence[str] = ("main", "previous"),
+    null_limit: NullLimit = COUNT_LIMIT,
 ) -> DataFrame:
     """Refresh a score table twice, and show that the second run leaves other sources alone.
 
     Each source of only the ``first`` run also appears as that run saved it, as ``<name>_before``.
     """
     table_dir = f"{output_folder(spark, output_dir)}/scores"
-    before = refresh_scores(spark, data_dir, table_dir, first)
-    after = refresh_scores(spark, data_dir, table_dir, second)
+    before = refresh_scores(spark, data_dir, table_dir, first, null_limit=null_limit)
+    after = refresh_scores(spark, data_dir, table_dir, second, null_limit=null_limit)
     untouched = (before[name].alias(f"{name}_before") for name in first if name not in second)
     return attach(after, APPLICANT, before.select(APPLICANT, *untouched))

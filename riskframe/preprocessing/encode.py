@@ -1,34 +1,31 @@
-"""Turning categories into integer codes or into 0/1 columns.
+"""Turning categories into integer codes or into 0/1 flags, however many there are.
 
 Values are compared exactly, and ordered by code point; those of a numeric column by number.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.literals import constant, quoted
+from riskframe.functions.literals import constant, constant_table, quoted
 from riskframe.operators.columns import column_name, numeric_columns, per_column, to_cells
 from riskframe.operators.joins import look_up
 from riskframe.operators.ordered import with_position
+from riskframe.operators.shares import dense_array, sparse_column, sparse_means
 from riskframe.preprocessing.base import ColumnEstimator, FittedStage
 from riskframe.sources.workspace import materialize, output_folder
 
-# How many categories may be written into a plan, as a lookup list or as 0/1 columns.
-MAX_LISTED_CATEGORIES = 2_000
+# A column with more categories than this is joined to its codes rather than searched in a list.
+MAX_LISTED_CATEGORIES = 256
 MAX_SLUG_LENGTH = 32
 
 _CATEGORY_ORDER = ["column", "number", "value"]
 
 
-class TooManyCategories(ValueError):
-    """The columns have too many distinct values to give each a column of its own."""
-
-
 def _distinct_categories(df: DataFrame, columns: Sequence[str], ignore: Sequence[str]) -> DataFrame:
     """The non-null values of each column as text, and as a ``number`` where they are numeric."""
     numeric = numeric_columns(df)
@@ -77,8 +74,8 @@ class CategoryEncoder(ColumnEstimator):
 
     def _fit(self, dataset: DataFrame) -> "CategoryCodes":
         categories = _distinct_categories(dataset, self.columns, self.ignore)
-        listed = _list_categories(categories, self.columns, self.max_listed)
-        if listed is None:
+        listed = _list_categories(categories, self.columns, self.max_listed * len(self.columns))
+        if listed is None or any(len(values) > self.max_listed for values in listed.values()):
             return self._fit_with_table(materialize(categories))
         sizes = {column: len(values) for column, values in listed.items()}
         return CategoryCodes(sizes=sizes, listed=listed, table=None)
@@ -157,53 +154,95 @@ class _CodesReader(DefaultParamsReader):
         return stage
 
 
-class OneHotEncoder(ColumnEstimator):
-    """Gives every value of every column a 0/1 column; no level is dropped.
+class OneHotEncoder(CategoryEncoder):
+    """Gives every value of every column a 0/1 flag; no level is dropped.
 
-    MLlib's encoder makes vectors, whereas roll-ups and importances need named columns. A table
-    cannot have any number of those, so fitting fails beyond ``max_columns``;
-    `one_hot_entries` has no such limit.
+    The flags form one sparse column called ``name``, so a row costs the same whatever their number.
     """
 
-    def __init__(self, columns: Sequence[str], max_columns: int = MAX_LISTED_CATEGORIES):
-        super().__init__(columns)
-        self.max_columns = max_columns
+    def __init__(
+        self, columns: Sequence[str], name: str = "flags", max_listed: int = MAX_LISTED_CATEGORIES
+    ):
+        super().__init__(columns, max_listed=max_listed)
+        self.name = name
+
+    def _fit(self, dataset: DataFrame) -> "OneHotFlags":
+        return OneHotFlags(**super()._fit(dataset).learned, name=self.name)
 
-    def _fit(self, dataset: DataFrame) -> "OneHotColumns":
-        categories = _distinct_categories(dataset, self.columns, ignore=())
-        listed = _list_categories(categories, self.columns, self.max_columns)
-        if listed is None:
-            raise TooManyCategories(f"{self.columns} have over {self.max_columns} distinct values.")
-        return OneHotColumns(listed=listed)
 
+class OneHotFlags(CategoryCodes):
+    """Replaces the fitted columns by their flags. Null and unseen values give all zeros."""
+
+    @property
+    def name(self) -> str:
+        return self.learned["name"]
 
-class OneHotColumns(FittedStage):
-    """Adds the 0/1 columns. Null and unseen values give all zeros."""
+    @property
+    def width(self) -> int:
+        return sum(self.sizes.values())
 
     @property
-    def categories(self) -> dict[str, tuple[str, str]]:
-        """For each added column, the input column and the value that it stands for."""
-        return {
-            _flag_name(column, code, value): (column, value)
+    def _first_positions(self) -> dict[str, int]:
+        return dict(zip(self.sizes, accumulate(self.sizes.values(), initial=0)))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        own = "IF({0} < {1}, array(struct({0} + {2} AS position, 1D AS value)), array())"
+        entries = [
+            own.format(quoted(column), self.sizes[column], first)
+            for column, first in self._first_positions.items()
+        ]
+        flags = F.expr(f"concat({', '.join(entries or ['array()'])})")
+        typed = flags.cast("array<struct<position: int, value: double>>")
+        others = map(quoted, dataset.drop(*self.sizes).columns)
+        return super()._transform(dataset).select(*others, sparse_column(typed, self.name, self.width))
+
+    def shares(self, df: DataFrame, key: str) -> DataFrame:
+        """Per key, the share of its rows in each category, as a sparse column."""
+        return sparse_means(self.transform(df.select(key, *map(quoted, self.sizes))), key, self.name)
+
+    def categories(self, spark: SparkSession) -> DataFrame:
+        """The ``column_name`` and ``value`` that each ``position`` stands for."""
+        listed = (
+            {"column_name": column, "value": value, "code": code}
             for column, values in self.learned["listed"].items()
             for code, value in enumerate(values)
-        }
+        )
+        codes = constant_table(spark, listed, "column_name string, value string, code int")
+        if self.keeps_table:
+            codes = codes.unionByName(spark.read.parquet(self.learned["table"]))
+        first = constant(self._first_positions, "map<string, int>")[F.col("column_name")]
+        return codes.select((first + F.col("code")).alias("position"), "column_name", "value")
+
+    def as_rows(self, shares: DataFrame, key: str, value_name: str) -> DataFrame:
+        """One row per key and category, with its value as ``value_name`` and its ``share``, even 0."""
+        cells = shares.select(key, F.posexplode(dense_array(self.name, self.width)).alias("position", "share"))
+        categories = self.categories(shares.sparkSession)
+        # Without a table, there are at most `MAX_LISTED_CATEGORIES` for each column.
+        named = cells.join(categories if self.keeps_table else F.broadcast(categories), "position")
+        return named.select(key, F.col("value").alias(value_name), "share")
+
+
+def spread_categories(df: DataFrame, encoders: Mapping[str, OneHotFlags]) -> DataFrame:
+    """Replace the named sparse flags or shares by one column per category of their encoders.
+
+    What stands before an encoder's own name also stands before its categories' columns. It is one
+    projection, since every step over thousands of columns is slow to plan.
+    """
+    columns = [quoted(name) for name in df.columns if name not in encoders]
+    for name, encoder in encoders.items():
+        prefix = name.removesuffix(encoder.name)
+        columns += (
+            f"{quoted(name)}[{position}] AS {quoted(prefix + _flag_name(column, position, value))}"
+            for position, column, value in sorted(encoder.categories(df.sparkSession).collect())
+        )
+    arrays = {name: dense_array(name, encoder.width) for name, encoder in encoders.items()}
+    return df.withColumns(arrays).selectExpr(*columns)
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        places, flags = {}, []
-        for number, (column, values) in enumerate(self.learned["listed"].items()):
-            places[f"_place_{number}"] = _place_in(values, column)
-            flags += [
-                f"int(_place_{number} <=> {code + 1}) AS {quoted(_flag_name(column, code, value))}"
-                for code, value in enumerate(values)
-            ]
-        return dataset.withColumns(places).selectExpr(*map(quoted, dataset.columns), *flags)
-
-
-def _flag_name(column: str, code: int, value: str) -> str:
-    """A name that every tool accepts. The code keeps look-alike values apart."""
+
+def _flag_name(column: str, position: int, value: str) -> str:
+    """A name that every tool accepts. The position keeps look-alike values apart."""
     slug = re.sub("[^a-z0-9]+", "_", value.lower())[:MAX_SLUG_LENGTH]
-    return f"{column}__{code}_{slug}"
+    return f"{column}__{position}_{slug}"
 
 
 def one_hot_entries(df: DataFrame, key: str, codes: CategoryCodes) -> DataFrame:

@@ -4,11 +4,19 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskframe.functions.literals import double_sql, quoted
+from riskframe.functions.literals import constant, double_sql, quoted
 from riskframe.operators.columns import with_sql
 from riskframe.operators.distributions import moments
 from riskframe.operators.quantiles import exact_quantiles
+from riskframe.operators.shares import (
+    ROW_COUNTER,
+    counted_entries,
+    sparse_column,
+    sparse_widths,
+    with_positions,
+)
 from riskframe.preprocessing.base import ColumnEstimator, FittedStage
 from riskframe.preprocessing.impute import FillGaps
 
@@ -55,15 +63,64 @@ class Standardizer(ColumnEstimator):
         return Rescale.of(self.columns, scales)
 
 
+class RescaleSparse(FittedStage):
+    """Does for the sparse column ``name`` what `FillGaps` and `Rescale` do for plain ones."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        name = self.learned["name"]
+        fills = constant(self.learned["fills"], "array<struct<position: int, value: double>>")
+        origins, units = (constant(self.learned[part], "array<double>") for part in ("origins", "units"))
+        entries = F.coalesce(quoted(name), fills)
+        # Where no training row had a 0, scaling moves a 0 too, so it needs an entry.
+        if moved := [position for position, origin in enumerate(self.learned["origins"]) if origin]:
+            absent = F.array_except(F.lit(moved), entries.position)
+            zeros = F.transform(absent, lambda own: F.struct(own.alias("position"), F.lit(0.0).alias("value")))
+            entries = F.sort_array(F.concat(entries, zeros))
+        scaled = F.transform(
+            entries,
+            lambda own: own.withField("value", (own.value - origins[own.position]) / units[own.position]),
+        )
+        column = sparse_column(scaled, name, len(self.learned["units"]))
+        return dataset.select(*(column if each == name else quoted(each) for each in dataset.columns))
+
+
 class MatrixPreparer(ColumnEstimator):
     """Fills with the exact median, then maps the training range to [0, 1].
 
     A median lies within the range, so filling does not change it and one fit yields both steps.
+    In a sparse column of shares, a position that is 0 in over half of the rows has 0 for both its
+    median and its minimum. Only the few others have their median searched for.
     """
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
-        found = exact_quantiles(dataset, self.columns, [0.5])
+        widths = {name: n for name, n in sparse_widths(dataset).items() if name in self.columns}
+        plain = [name for name in self.columns if name not in widths]
+        units, common = {}, {}
+        for name, width in widths.items():
+            units[name], positions = _survey_sparse(dataset, name, width)
+            common[name] = {position: f"{name}[{position}]" for position in positions}
+            dataset = with_positions(dataset, name, common[name])
+        searched = [column for columns in common.values() for column in columns.values()]
+        found = exact_quantiles(dataset, plain + searched, [0.5])
         medians = {column: each.quantiles[0] for column, each in found.items()}
         ranges = {name: (each.minimum, each.maximum - each.minimum) for name, each in found.items()}
-        fill = FillGaps.of(self.columns, medians)
-        return PipelineModel([fill, Rescale.of(fill.kept, ranges)])
+
+        fill = FillGaps.of(plain, medians)
+        stages = [fill, Rescale.of(fill.kept, {name: ranges[name] for name in fill.kept})]
+        for name, width in widths.items():
+            fills, origins = [], [0.0] * width
+            for position, column in common[name].items():
+                fills.append({"position": position, "value": medians[column]})
+                origins[position], units[name][position] = ranges[column]
+            nonzero = [unit or 1.0 for unit in units[name]]
+            stages.append(RescaleSparse(name=name, fills=fills, origins=origins, units=nonzero))
+        return PipelineModel(stages)
+
+
+def _survey_sparse(df: DataFrame, name: str, width: int) -> tuple[list[float], list[int]]:
+    """Each position's maximum, and the positions that at least half of the non-null rows list."""
+    totals = counted_entries(df, name).groupBy("position").agg(F.count("value"), F.max("value"))
+    found = {position: (n, highest) for position, n, highest in totals.collect()}
+    n_rows, _ = found.pop(ROW_COUNTER, (0, None))
+    maxima = [found[position][1] if position in found else 0.0 for position in range(width)]
+    return maxima, sorted(position for position, (n, _) in found.items() if 2 * n >= n_rows)

@@ -1,17 +1,28 @@
-"""Headered CSV files that survive being written and read back."""
+"""Headered CSV files that survive being written and read back.
+
+The grammar is the same at every size: a record ends at LF or CR LF outside quotes, and a line with
+nothing but spaces is skipped. A file of any size is split among tasks.
+"""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
-
-from riskframe.functions.csv_fields import ends_within_quotes
+from pyspark.sql.types import (
+    DataType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from riskframe.functions.csv_fields import as_decimal, as_integer, ends_within_quotes
 from riskframe.functions.literals import quoted
 from riskframe.functions.missing import CSV_NULL_WORDS, null_if_any
-from riskframe.operators.columns import columns_by_type, convert_columns, to_cells
+from riskframe.operators.columns import columns_by_type, convert_columns, to_cells, union_all
 from riskframe.sources.csv_lines import infer_types
-from riskframe.sources.workspace import output_path
+from riskframe.sources.workspace import materialize, output_path, replacing
 
 # Quotes are escaped by doubling them, and spaces around a value belong to it.
 DIALECT = {
@@ -20,7 +31,7 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-LARGE_FILE_BYTES = 256 * 2**20
+ROWS_PER_FILE = 2_000_000
 
 
 class HeaderMismatch(ValueError):
@@ -34,7 +45,8 @@ def write_csv(df: DataFrame, folder: str, name: str, single_file: bool = False)
     which suits only a small table.
     """
     path = output_path(folder, name)
-    (df.repartition(1) if single_file else df).write.options(**DIALECT).csv(path, mode="overwrite")
+    writer = replacing(df.repartition(1) if single_file else df, path)
+    writer.save(format="csv", maxRecordsPerFile=0 if single_file else ROWS_PER_FILE, **DIALECT)
     return path
 
 
@@ -44,7 +56,7 @@ def header_of(spark: SparkSession, path: str) -> list[str]:
 
 
 def check_header(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Raise `HeaderMismatch` now, rather than in the middle of a load. Case does not matter."""
+    """Raise `HeaderMismatch` for the first file now; reading checks all. Case does not matter."""
     found, declared = header_of(spark, path), [name.lower() for name in schema.names]
     if found != declared:
         missing = [name for name in declared if name not in found]
@@ -53,22 +65,27 @@ def check_header(spark: SparkSession, path: str, schema: StructType) -> None:
         raise HeaderMismatch(f"The header of {path} {problem}; expected {declared}.")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read with a declared schema. A wrong header, shape or number in any file fails the read."""
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, line_breaks: bool = True
+) -> DataFrame:
+    """Read with a declared schema. A wrong header, shape or number in any file fails the read.
+
+    Where no text holds ``line_breaks``, saying so saves the pass that looks for them.
+    """
     has_text = any(isinstance(field.dataType, StringType) for field in schema)
-    rows = _read_texts(spark, path, schema.names, has_text and _read_files_whole(spark, path))
+    rows = _read_texts(spark, path, schema.names, line_breaks and has_text)
     for kind, names in columns_by_type(schema).items():
         rows = convert_columns(rows, names, _parser(kind))
     return rows
 
 
-def infer_csv_schema(spark: SparkSession, path: str) -> StructType:
+def infer_csv_schema(spark: SparkSession, path: str, line_breaks: bool = True) -> StructType:
     """The schema that all records under ``path`` fit, for files that have no declared one.
 
     Spark's own inference would take a column of numbers with an ``NA`` in it for text.
     """
     names = header_of(spark, path)
-    texts = _read_texts(spark, path, names, _read_files_whole(spark, path))
+    texts = _read_texts(spark, path, names, line_breaks)
     known = null_if_any(F.col("value"), CSV_NULL_WORDS)
     inferred = infer_types(to_cells(texts, names, "string").withColumn("value", known), ["column"])
     types = dict(inferred.select("column", "inferred_type").collect())
@@ -76,38 +93,71 @@ def infer_csv_schema(spark: SparkSession, path: str) -> StructType:
     return StructType.fromDDL(", ".join(fields))
 
 
-def _read_files_whole(spark: SparkSession, path: str) -> bool:
-    """Whether to give each file to one task, which is the only way to read quoted line breaks.
+def _read_texts(spark: SparkSession, path: str, names: list[str], line_breaks: bool) -> DataFrame:
+    """All fields as text, because Spark's reader knows only one word for null."""
+    schema = StructType([StructField(name, StringType()) for name in names])
+    if not line_breaks or not spark.read.text(path).where(ends_within_quotes(F.col("value"))).count():
+        return spark.read.options(**DIALECT).csv(path, schema, enforceSchema=False, mode="FAILFAST")
 
-    Small files lose nothing by it. Large ones are searched for such breaks first, in parallel,
-    and split among tasks unless there is one.
-    """
-    files = spark.read.format("binaryFile").load(path)
-    if files.where(F.col("length") > LARGE_FILE_BYTES).isEmpty():
-        return True
-    return not spark.read.text(path).where(ends_within_quotes(F.col("value"))).isEmpty()
+    options = {name: str(value) for name, value in DIALECT.items()} | {"mode": "FAILFAST"}
+    fields = F.from_csv("record", schema.toDDL(), options)
+    header = F.lower(F.regexp_replace("record", '["\ufeff]', ""))
+    wrong_header = F.col("is_header") & (header != ",".join(names).lower())
+    complaint = F.format_string("The CSV header does not conform to the schema in %s.", "file")
+    is_data = F.when(wrong_header, F.raise_error(complaint)).otherwise(~F.col("is_header"))
+    return _records(spark, path).where(is_data).select(F.inline(F.array(fields)))
 
 
-def _read_texts(spark: SparkSession, path: str, names: list[str], whole_files: bool) -> DataFrame:
-    """All fields as text, because Spark's reader knows only one word for null."""
-    return spark.read.options(**DIALECT).csv(
-        path,
-        schema=StructType([StructField(name, StringType()) for name in names]),
-        multiLine=whole_files,
-        enforceSchema=False,
-        mode="FAILFAST",
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """The ``record``s of files with quoted line breaks, which Spark would give to one task each.
+
+    A line ends within quotes if the file has had an odd number of them so far. Each block of a
+    file counts its own, and learns from one summary row per block how many came before it.
+    """
+    lines = materialize(
+        spark.read.text(path, lineSep="\n").select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line"),
+            (F.regexp_count("value", F.lit('"')) % 2).alias("turns"),
+            "value",
+        )
+    )
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file", "block").agg(
+        F.coalesce(F.sum(F.sum("turns")).over(earlier), F.lit(0)).alias("before")
+    )
+    so_far = Window.partitionBy("file", "block").orderBy("line")
+    is_blank = F.col("value").rlike(r"\A[\x00- ]*\z")
+    counted = lines.join(blocks, ["file", "block"]).withColumns(
+        {
+            "total": F.col("before") + F.sum("turns").over(so_far),
+            "is_header": (F.col("block") == 0) & (F.count_if(~is_blank).over(so_far) == 1),
+        }
+    )
+    is_whole = F.expr("turns = 0 AND total % 2 = 0")
+    parts = F.sort_array(F.collect_list(F.struct("block", "line", "value")))
+    joined = (
+        counted.where(~is_whole)
+        .groupBy("file", F.ceil(F.col("total") / 2))
+        .agg(F.bool_or("is_header").alias("is_header"), F.array_join(parts.value, "\n").alias("value"))
     )
+    record = F.regexp_replace("value", r"\r\z", "").alias("record")
+    return union_all([counted.where(is_whole & ~is_blank), joined]).select("file", "is_header", record)
 
 
 def _parser(kind: DataType) -> Callable[[Column], Column]:
     """Reads a field as ``kind``: null for any word for null, and an error for other nonsense."""
 
     def parse(text: Column) -> Column:
-        attempts = [text.try_cast(kind)]
+        checked = text
         if isinstance(kind, IntegralType):
             # Many tools write a whole number as 5.0 once its column has a gap.
-            attempts.append(F.regexp_replace(text, r"\.0*$", "").try_cast(kind))
+            checked = F.coalesce(as_integer(text), as_integer(F.regexp_replace(F.trim(text), r"\.0*\z", "")))
+        elif isinstance(kind, NumericType):
+            checked = F.when(F.isnotnull(as_decimal(F.trim(text))), text)
         complaint = F.format_string(f"The field '%s' is not a valid {kind.simpleString()}.", text)
-        return F.when(~text.isin(*CSV_NULL_WORDS), F.coalesce(*attempts, F.raise_error(complaint)))
+        value = F.coalesce(checked.try_cast(kind), F.raise_error(complaint))
+        return F.when(~text.isin(*CSV_NULL_WORDS), value)
 
     return parse

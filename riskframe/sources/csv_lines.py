@@ -14,6 +14,7 @@ from riskframe.functions.csv_fields import as_decimal, as_integer, field_text, s
 from riskframe.functions.literals import quoted
 from riskframe.functions.rowwise import row_count_known
 from riskframe.operators.columns import columns_by_type, convert_columns, with_sql
+from riskframe.sources.workspace import replacing
 
 OUTCOME = "outcome"
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
@@ -114,8 +115,8 @@ class IngestedLines:
 
     def replace(self, lines: DataFrame) -> None:
         """Validate ``lines`` and store them in place of all earlier ones."""
-        writer = self.line_format.validate(lines).write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, mode="overwrite", partitionBy=OUTCOME)
+        writer = replacing(self.line_format.validate(lines), self.path)
+        writer.save(format="parquet", partitionBy=OUTCOME, partitionOverwriteMode="static")
 
     def records(self) -> DataFrame:
         """The verdict on every record, with the typed values of those that are ok."""

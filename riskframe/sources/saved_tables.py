@@ -2,8 +2,8 @@
 
 Spark cannot overwrite what it is reading, and a stop in the middle of an overwrite would lose the
 table. Every change therefore goes to a new numbered folder, which counts only once Spark has
-marked it complete. One job at a time may write to a table. Versions that an earlier run wrote are
-never removed.
+marked it complete. One job at a time may write to a table. A writer removes only versions that it
+wrote itself; `superseded` lists those of earlier runs that are no longer needed.
 """
 
 import re
@@ -12,14 +12,17 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.literals import constant_table
 from riskframe.operators.ordered import latest_per_key
+from riskframe.sources.clustered import clustered_writer, rows_for_keys
 
 _DELIVERY = r"[\w.-]+"
 _FOLDER_NAME = re.compile(rf"(\d+)-(full|changes)-({_DELIVERY})-[0-9a-f]+", re.ASCII)
 _VERSION = "_version"
+_EARLIER_DELIVERIES = "_earlier_deliveries"
 
 
 class Version(NamedTuple):
@@ -31,14 +34,32 @@ class Version(NamedTuple):
     path: str
 
 
-class _VersionedTable:
-    def __init__(self, spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path, which serve every kind of storage that Spark reads."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+class VersionedTable:
+    """``retention`` is how many full versions stay readable, with all changes since; None is all."""
+
+    def __init__(self, spark: SparkSession, path: str, retention: int | None = 2):
+        if retention is not None and retention < 1:
+            raise ValueError("At least the newest version must be retained.")
         self.spark = spark
         self.path = path
+        self.retention = retention
+        self._own_versions: set[Version] = set()
+        self._earlier_deliveries: dict[Version, set[str]] = {}
 
     def versions(self) -> list[Version]:
         """The complete versions, oldest first."""
-        file_system, pattern = self._locate(f"{self.path}/*/_SUCCESS")
+        file_system, pattern = _locate(self.spark, f"{self.path}/*/_SUCCESS")
         markers = file_system.globStatus(pattern) or []
         names = (marker.getPath().getParent().getName() for marker in markers)
         return sorted(
@@ -47,96 +68,136 @@ class _VersionedTable:
             if match
         )
 
-    def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
-        """Hadoop's file system and path, which serve every kind of storage that Spark reads."""
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
+    def deliveries(self) -> set[str]:
+        """The names of all deliveries that are in, even if their versions have been removed."""
+        versions = self.versions()
+        names = {version.delivery for version in versions}
+        for base in _layers(versions)[:1]:
+            if base not in self._earlier_deliveries:
+                ledger = f"{base.path}{_EARLIER_DELIVERIES}"
+                rows = self.spark.read.text(ledger).collect() if path_exists(self.spark, ledger) else []
+                self._earlier_deliveries = {base: {row.value for row in rows}}
+            names |= self._earlier_deliveries[base]
+        return names
+
+    def superseded(self) -> list[Version]:
+        """The versions that are older than the retention asks for."""
+        versions = self.versions()
+        full = [index for index, version in enumerate(versions) if version.full]
+        return versions[: full[-self.retention :][0]] if full and self.retention else []
+
+    def _rows_of(self, versions: Sequence[Version]) -> DataFrame:
+        return self.spark.read.parquet(*(version.path for version in versions))
 
-    def _write(self, rows: DataFrame, number: int, full: bool, delivery: str) -> Version:
+    def _new_version(self, number: int, full: bool, delivery: str) -> Version:
         if not re.fullmatch(_DELIVERY, delivery, re.ASCII):
             raise ValueError(f"A delivery's name must match {_DELIVERY}, unlike {delivery!r}.")
         name = f"{number:08d}-{'full' if full else 'changes'}-{delivery}-{uuid.uuid4().hex[:8]}"
-        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        version = Version(number, full, delivery, f"{self.path}/{name}")
-        marked.parquet(version.path)
-        return version
+        return Version(number, full, delivery, f"{self.path}/{name}")
+
+    def _write(self, writer: DataFrameWriter, version: Version) -> None:
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(version.path)
+        self._own_versions.add(version)
+        for old in self._own_versions.intersection(self.superseded() if version.full else ()):
+            self._own_versions.remove(old)
+            for path in (old.path, f"{old.path}{_EARLIER_DELIVERIES}"):
+                file_system, folder = _locate(self.spark, path)
+                file_system.delete(folder, True)
+
+
+def _layers(versions: Sequence[Version]) -> Sequence[Version]:
+    """The last full version and the changes since."""
+    base = max((index for index, version in enumerate(versions) if version.full), default=0)
+    return versions[base:]
 
 
 def _next_number(versions: Sequence[Version]) -> int:
     return versions[-1].number + 1 if versions else 1
 
 
-class SnapshotTable(_VersionedTable):
+class SnapshotTable(VersionedTable):
     """A table that is saved whole each time."""
 
     def read(self) -> DataFrame | None:
         """The last complete save, or None if there has not been one."""
         versions = self.versions()
-        return self.spark.read.parquet(versions[-1].path) if versions else None
+        return self._rows_of(versions[-1:]) if versions else None
+
+    def save(self, df: DataFrame, cluster_by: str | None = None) -> None:
+        """With ``cluster_by``, the table is laid out for `rows_for_keys` on that column."""
+        writer = clustered_writer(df, cluster_by) if cluster_by else df.write
+        self._write(writer, self._new_version(_next_number(self.versions()), True, "save"))
 
-    def save(self, df: DataFrame) -> None:
-        self._write(df, _next_number(self.versions()), full=True, delivery="save")
 
+class AppendTable(VersionedTable):
+    """A table to which each delivery adds its rows once."""
 
-class UpsertTable(_VersionedTable):
+    def append(self, rows: DataFrame, delivery: str) -> bool:
+        """Add ``rows``; False, and no change, if this delivery is already in."""
+        if delivery in self.deliveries():
+            return False
+        self._write(rows.write, self._new_version(_next_number(self.versions()), False, delivery))
+        return True
+
+    def read(self) -> DataFrame | None:
+        """All rows, or None before the first delivery."""
+        versions = self.versions()
+        return self._rows_of(versions) if versions else None
+
+
+class UpsertTable(VersionedTable):
     """A table with one row per ``key``, to which each delivery writes only its changed rows.
 
     Reading takes the newest row of each key. Once ``max_layers`` versions have to be read, the
-    next upsert writes the whole table again. A writer that lives as long as a stream does then
-    removes its own older versions, but for those that a reader may still be using.
+    next upsert writes the whole table again, with the names of all deliveries in it. The rows are
+    clustered by the key's first column, an integer.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_layers: int = 16):
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        max_layers: int = 16,
+        retention: int | None = 2,
+    ):
+        super().__init__(spark, path, retention)
         self.key = list(key)
         self.max_layers = max_layers
-        self._own_versions: list[Version] = []
 
     def upsert(self, rows: DataFrame, delivery: str) -> bool:
         """Insert or replace ``rows``; False, and no change, if this delivery is already in."""
-        versions = self.versions()
-        if any(version.delivery == delivery for version in versions):
+        versions, deliveries = self.versions(), self.deliveries()
+        if delivery in deliveries:
             return False
-        number, layers = _next_number(versions), self._layers(versions)
-        rows = rows.withColumn(_VERSION, F.lit(number))
+        layers = _layers(versions)
         compact = len(layers) >= self.max_layers
+        version = self._new_version(_next_number(versions), compact or not versions, delivery)
+        rows = rows.withColumn(_VERSION, F.lit(version.number))
         if compact:
             rows = self._newest(self._rows_of(layers).unionByName(rows))
-        self._own_versions.append(self._write(rows, number, compact or not versions, delivery))
-        if compact:
-            self._remove_own_versions(before=layers[0].number)
+            names = constant_table(self.spark, ({"value": name} for name in deliveries), "value string")
+            names.write.text(f"{version.path}{_EARLIER_DELIVERIES}")
+        self._write(clustered_writer(rows, self.key[0]), version)
         return True
 
     def read(self, matching: DataFrame | None = None) -> DataFrame | None:
         """The current rows, or None before the first upsert.
 
-        ``matching`` holds some of the key columns, and keeps only the rows that agree with it.
+        With ``matching``, only the rows whose first key column occurs there are read.
         """
-        layers = self._layers(self.versions())
+        layers = _layers(self.versions())
         if not layers:
             return None
         rows = self._rows_of(layers)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+            rows = rows_for_keys(rows, matching, self.key[0])
         return (self._newest(rows) if len(layers) > 1 else rows).drop(_VERSION)
 
     def changed_by(self, delivery: str) -> DataFrame:
-        """The rows as one delivery upserted them."""
+        """The rows as one delivery upserted them, for as long as its version is retained."""
         version = {each.delivery: each for each in self.versions()}[delivery]
         return self._rows_of([version]).where(F.col(_VERSION) == version.number).drop(_VERSION)
 
-    def _rows_of(self, versions: Sequence[Version]) -> DataFrame:
-        return self.spark.read.parquet(*(version.path for version in versions))
-
-    def _remove_own_versions(self, before: int) -> None:
-        while self._own_versions[0].number < before:
-            file_system, folder = self._locate(self._own_versions.pop(0).path)
-            file_system.delete(folder, True)
-
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.key, [_VERSION])
-
-    @staticmethod
-    def _layers(versions: Sequence[Version]) -> Sequence[Version]:
-        base = max((index for index, version in enumerate(versions) if version.full), default=0)
-        return versions[base:]

@@ -4,40 +4,69 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskframe.operators.cleaning import clear_nans
 from riskframe.sources.schemas import LABEL, SCHEMAS
 
 # Jobs ask for tables by name, so a plain dict of DataFrames can stand in for a folder.
 Tables = Mapping[str, DataFrame]
+Schemas = Mapping[str, StructType]
 
+# A session setting of this name, in DDL, declares a table's columns for every job of the session.
+SCHEMA_SETTING = "spark.riskframe.schema.{table}"
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, with NaN as null.
 
-    A table that has no declared schema keeps the one it was stored with.
+class MissingColumns(ValueError):
+    """A stored table lacks columns that its schema declares."""
+
+
+def declared_schema(spark: SparkSession, name: str) -> StructType | None:
+    """The session's schema for a table, or else the library's own, if there is either."""
+    ddl = spark.conf.get(SCHEMA_SETTING.format(table=name), None)
+    return StructType.fromDDL(ddl) if ddl else SCHEMAS.get(name)
+
+
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None
+) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet`` with ``schema`` or the declared one, and NaN as null.
+
+    A table that has neither keeps the schema that it was stored with.
     """
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return clear_nans(reader.parquet(f"{data_dir}/{name}.parquet"))
+    path, schema = f"{data_dir}/{name}.parquet", schema or declared_schema(spark, name)
+    stored = spark.read.parquet(path)
+    if schema is None:
+        return clear_nans(stored)
+    # Spark would read an absent column as all null.
+    present = {column.lower() for column in stored.columns}
+    if absent := [column for column in schema.names if column.lower() not in present]:
+        raise MissingColumns(f"{path} lacks the declared columns {absent}.")
+    return clear_nans(spark.read.schema(schema).parquet(path))
 
 
 class TableFolder(Tables):
-    """The declared tables of one folder. A table is opened only when it is asked for."""
+    """The declared tables of one folder. A table is opened once, when it is first asked for.
+
+    ``schemas`` declares further tables, or other columns for the known ones.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, schemas: Schemas | None = None):
         self._spark = spark
         self._data_dir = data_dir
+        self._schemas = dict.fromkeys(SCHEMAS) | dict(schemas or {})
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in SCHEMAS:
-            raise KeyError(name)
-        return read_table(self._spark, self._data_dir, name)
+        if name not in self._opened:
+            self._opened[name] = read_table(self._spark, self._data_dir, name, self._schemas[name])
+        return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
-        return iter(SCHEMAS)
+        return iter(self._schemas)
 
     def __len__(self) -> int:
-        return len(SCHEMAS)
+        return len(self._schemas)
 
 
 def all_applications(tables: Tables) -> DataFrame:

@@ -1,25 +1,30 @@
 """Where jobs write: their outputs, and intermediate results that must outlive an executor."""
 
-import tempfile
+import logging
+import os
+import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "RISKFRAME_LOCAL_WORK_DIR"
+
+logger = logging.getLogger(__name__)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
-    Only a local session may do without one, and then gets a temporary folder. On a cluster that
-    folder would be a different one on every machine.
+    A session that runs in a single process may name one in `LOCAL_FOLDER_VARIABLE` instead. On a
+    cluster that is ignored, as it would be a different folder on every machine.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder and re.fullmatch(r"local(\[.*\])?", context.master):
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE)
     if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="riskframe-")
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -37,10 +42,21 @@ def output_path(folder: str, name: str) -> str:
     return f"{folder}/{name}"
 
 
-def replace_table(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store ``df`` as the Parquet table ``name``, in place of an older one, and read it back."""
+def replacing(df: DataFrame, path: str, computed: bool = False) -> DataFrameWriter:
+    """A writer that replaces what is at ``path``, but only with rows that have all been computed.
+
+    Spark clears the path before it reads anything, so a bad input would cost the older output.
+    ``computed`` says that ``df`` merely rearranges a result of `materialize`.
+    """
+    rows = df if computed else materialize(df)
+    logger.info("Writing %s", path)
+    return rows.write.mode("overwrite").option("path", path)
+
+
+def replace_table(df: DataFrame, folder: str, name: str, computed: bool = False) -> DataFrame:
+    """Store ``df`` as the Parquet table ``name``, `replacing` an older one, and read it back."""
     path = output_path(folder, f"{name}.parquet")
-    df.write.parquet(path, mode="overwrite")
+    replacing(df, path, computed).save(format="parquet")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

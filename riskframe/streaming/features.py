@@ -1,7 +1,8 @@
 """Applicant features that stay current as history arrives.
 
 Spark combines a batch's rows before shuffling them and keeps one fixed-size state row per group,
-so neither a hot applicant nor a long history makes any state row grow.
+so neither a hot applicant nor a long history makes any state row grow. What a batch looks up is
+stored by key, and it reads only the pages that hold its own keys.
 """
 
 from collections.abc import Callable
@@ -15,9 +16,10 @@ from riskframe.features.installments import ALL_INSTALMENTS, SCHEDULE_VERSION, w
 from riskframe.functions.arithmetic import flag
 from riskframe.operators.mergeable import MergeableRollup
 from riskframe.operators.rollup import MAX, MEAN, SUM, VAR, Feature, measures, roll_up, row_count
-from riskframe.sources.saved_tables import UpsertTable
+from riskframe.sources.clustered import rows_for_keys
+from riskframe.sources.saved_tables import SnapshotTable, UpsertTable
 from riskframe.sources.schemas import APPLICANT, CREDIT
-from riskframe.streaming.sinks import start_upserting
+from riskframe.streaming.sinks import start_delivering, start_upserting
 
 LATENESS = MergeableRollup(
     [
@@ -75,15 +77,25 @@ def maintain_delinquency_features(
 def maintain_bureau_rollup(
     balances: DataFrame, credits: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the month-to-credit-to-applicant roll-up current; ``credits`` is the static bureau."""
+    """Keep the month-to-credit-to-applicant roll-up current.
+
+    ``credits`` is the static bureau. Its owners are stored by credit when the stream first starts.
+    """
+    owners = SnapshotTable(credits.sparkSession, f"{output_dir}/credit_owners")
+    if not owners.versions():
+        owners.save(credits.select(CREDIT, APPLICANT), cluster_by=CREDIT)
+    stored_owners = owners.read()
+
+    def with_owner(changed: DataFrame) -> DataFrame:
+        return with_applicant(changed, rows_for_keys(stored_owners, changed, CREDIT))
 
     def features_of(summaries: DataFrame) -> DataFrame:
         return roll_up(summaries, APPLICANT, MEANS_OVER_CREDITS)
 
     months = balances.withColumn("closed", flag(F.col("status") == "C"))
     states = months.groupBy(CREDIT).agg(*CREDIT_HISTORY.from_rows())
-    per_credit = with_applicant(CREDIT_HISTORY.finish(states, keep=[CREDIT]), credits)
-    return _maintain_in_two_levels(per_credit, [APPLICANT, CREDIT], features_of, output_dir, every)
+    per_credit, key = CREDIT_HISTORY.finish(states, keep=[CREDIT]), [APPLICANT, CREDIT]
+    return _maintain_in_two_levels(per_credit, key, features_of, output_dir, every, with_owner)
 
 
 def _maintain_in_two_levels(
@@ -92,6 +104,7 @@ def _maintain_in_two_levels(
     features_of: Callable[[DataFrame], DataFrame],
     output_dir: str,
     every: str | None,
+    complete_key: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Store a streaming aggregation below the applicant, and roll up the applicants it changes.
 
@@ -102,8 +115,9 @@ def _maintain_in_two_levels(
     parts = UpsertTable(spark, f"{output_dir}/parts", key)
     features = feature_table(spark, output_dir)
 
-    def update_applicants(delivery: str) -> None:
-        changed = parts.changed_by(delivery).select(APPLICANT).distinct()
-        features.upsert(features_of(parts.read(matching=changed)), delivery)
+    def store(changed: DataFrame, delivery: str) -> None:
+        parts.upsert(complete_key(changed) if complete_key else changed, delivery)
+        if delivery not in features.deliveries():
+            features.upsert(features_of(parts.read(matching=parts.changed_by(delivery))), delivery)
 
-    return start_upserting(aggregates, parts, every, update_applicants)
+    return start_delivering(aggregates, parts, every, store)

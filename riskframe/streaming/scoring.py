@@ -5,35 +5,40 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.features.application import NUMBERS, clear_unemployed
 from riskframe.features.installments import DELINQUENCY_FEATURES, summarize_delinquency
+from riskframe.functions.literals import constant_table
 from riskframe.models.learners import Boosted, Learner
 from riskframe.models.scorer import SCORE, Scorer
 from riskframe.operators.joins import attach
 from riskframe.preprocessing.impute import MedianImputer
+from riskframe.sources.clustered import clustered_writer, rows_for_keys
+from riskframe.sources.saved_tables import AppendTable
 from riskframe.sources.schemas import APPLICANT
 from riskframe.sources.tables import Tables
 from riskframe.sources.workspace import materialize
-from riskframe.streaming.sinks import start_appending
+from riskframe.streaming.sinks import start_delivering
 
 FEATURES = [*NUMBERS, *(feature.name for feature in DELINQUENCY_FEATURES)]
 
 
 def _with_payment_features(applications: DataFrame, model_dir: str) -> DataFrame:
     stored = applications.sparkSession.read.parquet(f"{model_dir}/payment_features")
-    return attach(clear_unemployed(applications), APPLICANT, stored)
+    own = rows_for_keys(stored, applications, APPLICANT)
+    return attach(clear_unemployed(applications), APPLICANT, own)
 
 
 def publish_application_model(tables: Tables, model_dir: str, learner: Learner = Boosted()) -> None:
     """Save to a new folder all that scoring needs: the rolled-up payments and the fitted model.
 
-    The payments are rolled up here, once, so that a batch of arrivals only has to look them up.
+    The payments are rolled up here, once, and stored by applicant for each batch to look up.
     """
-    summarize_delinquency(tables).write.parquet(f"{model_dir}/payment_features")
+    payments = summarize_delinquency(tables)
+    clustered_writer(payments, APPLICANT).parquet(f"{model_dir}/payment_features")
     train = materialize(_with_payment_features(tables["application_train"], model_dir))
     Scorer.fit(train, MedianImputer(FEATURES), {SCORE: learner}).save(f"{model_dir}/scorer")
 
 
 def score_applications(applications: DataFrame, model_dir: str) -> DataFrame:
-    """The published model's ``score`` for a table, or a stream, of applications."""
+    """The published model's ``score`` for a table of applications."""
     return Scorer.load(f"{model_dir}/scorer").score(_with_payment_features(applications, model_dir))
 
 
@@ -41,10 +46,16 @@ def score_arriving_applications(
     applications: DataFrame, model_dir: str, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each arriving application's score, exactly once, to the stored scores."""
-    scores = score_applications(applications, model_dir)
-    return start_appending(scores, f"{output_dir}/scores", every)
+    scorer = Scorer.load(f"{model_dir}/scorer")
+    table = AppendTable(applications.sparkSession, f"{output_dir}/scores")
+
+    def store(batch: DataFrame, delivery: str) -> None:
+        table.append(scorer.score(_with_payment_features(batch, model_dir)), delivery)
+
+    return start_delivering(applications, table, every, store)
 
 
 def stored_scores(spark: SparkSession, output_dir: str) -> DataFrame:
     """The scores that `score_arriving_applications` has committed so far."""
-    return spark.read.schema(f"{APPLICANT} bigint, {SCORE} double").parquet(f"{output_dir}/scores")
+    scores = AppendTable(spark, f"{output_dir}/scores").read()
+    return constant_table(spark, [], f"{APPLICANT} bigint, {SCORE} double") if scores is None else scores

@@ -1,11 +1,30 @@
-"""The two kinds of table that the streaming jobs write to: appended, and upserted."""
+"""The tables that the streaming jobs write to, each batch exactly once.
+
+A table belongs with the folder ``<table>_progress`` beside it, which says what has been read.
+Batch numbers start again from 0 without that folder, so a stream refuses a table that is not its.
+"""
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from riskframe.sources.saved_tables import UpsertTable
+from riskframe.sources.saved_tables import UpsertTable, VersionedTable, path_exists
+from riskframe.sources.workspace import materialize
+
+
+class ForeignTable(RuntimeError):
+    """A stream's table was not written under the progress folder that lies beside it."""
+
+    def __init__(self, path: str):
+        super().__init__(f"{path} does not belong with {path}_progress. Restore both or neither.")
+
+
+def _query_id(spark: SparkSession, target: str) -> str | None:
+    """The id that Spark gave the stream when it first started, if it ever has."""
+    path = f"{target}_progress/metadata"
+    return spark.read.json(path, "id string").first().id if path_exists(spark, path) else None
 
 
 def _start(writer: DataStreamWriter, target: str, every: str | None) -> StreamingQuery:
@@ -18,28 +37,36 @@ def start_appending(
     rows: DataFrame, path: str, every: str | None, partition_by: Sequence[str] = ()
 ) -> StreamingQuery:
     """Append each row to a Parquet table exactly once, by way of Spark's own commit log."""
+    spark = rows.sparkSession
+    if path_exists(spark, f"{path}/_spark_metadata") and not _query_id(spark, path):
+        raise ForeignTable(path)
     writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
     return _start(writer, path, every)
 
 
-def start_upserting(
-    aggregates: DataFrame,
-    table: UpsertTable,
+def start_delivering(
+    rows: DataFrame,
+    table: VersionedTable,
     every: str | None,
-    after_upsert: Callable[[str], None] | None = None,
+    store: Callable[[DataFrame, str], object],
 ) -> StreamingQuery:
-    """Upsert the groups that each batch changes, then call ``after_upsert`` with its delivery.
+    """Call ``store`` with each batch's new or changed rows and the name of their delivery.
 
-    A batch that is replayed after a stop has the same delivery name, and so is stored only once.
+    The name holds the stream's id and the batch's number, so it is the same in a replay.
     """
+    spark = rows.sparkSession
+    prefix = f"{_query_id(spark, table.path)}."
+    if not all(delivery.startswith(prefix) for delivery in table.deliveries()):
+        raise ForeignTable(table.path)
+    own_id = cache(lambda: _query_id(spark, table.path))
+
+    def deliver(batch: DataFrame, number: int) -> None:
+        # This also has Spark save the batch's state when the table already holds its rows.
+        store(materialize(batch), f"{own_id()}.{number}")
+
+    return _start(rows.writeStream.outputMode("update").foreachBatch(deliver), table.path, every)
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        delivery = f"batch{batch_id}"
-        if not table.upsert(changed, delivery):
-            # Spark saves the aggregation's state only if the batch is computed.
-            changed.write.format("noop").mode("append").save()
-        if after_upsert:
-            after_upsert(delivery)
 
-    writer = aggregates.writeStream.outputMode("update").foreachBatch(store)
-    return _start(writer, table.path, every)
+def start_upserting(aggregates: DataFrame, table: UpsertTable, every: str | None) -> StreamingQuery:
+    """Upsert the groups that each batch changes."""
+    return start_delivering(aggregates, table, every, table.upsert)

@@ -60,3 +60,10 @@ def pairwise_auc(labels, scores) -> float:
 def physical_plan(df: DataFrame, capsys) -> str:
     df.explain()
     return capsys.readouterr().out
+
+
+def scanned_rows(df: DataFrame) -> int:
+    """How many rows the first scan of the plan takes from its files, once its filters are pushed."""
+    scan = df._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    scan.executeColumnar().count()
+    return scan.metrics().apply("numOutputRows").value()

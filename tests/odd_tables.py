@@ -36,7 +36,7 @@ LINE_DAMAGE = [
 def write_odd_tables(source_dir: str, folder: Path, nan_for_null: bool) -> str:
     """Write the odd copy. Apart from ``nan_for_null``, it is the same on every call."""
     hot_applicant = pq.read_table(f"{source_dir}/application_train.parquet")[0][7].as_py()
-    for name in [*SCHEMAS, "customer", "orders"]:
+    for name in [*SCHEMAS, "customer", "orders", "lineitem"]:
         table = pq.read_table(f"{source_dir}/{name}.parquet")
         rows, chance = table.to_pylist(), random.Random(name)
         for number, row in enumerate(rows):

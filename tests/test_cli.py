@@ -1,6 +1,11 @@
+import json
+
 import pytest
 
-from riskframe.cli import find_jobs, main
+from riskframe.cli import build_parser, find_jobs, job_arguments, main
+from riskframe.models.learners import Boosted, Logistic
+from riskframe.sources.tables import SCHEMA_SETTING, MissingColumns
+from tests.helpers import pairwise_auc, to_pandas
 
 
 def test_jobs_are_found_but_their_helpers_are_not():
@@ -35,3 +40,34 @@ def test_a_missing_option_is_named(capsys):
     with pytest.raises(SystemExit):
         main(["refresh_scores", "--data-dir", "tables", "--sources", "main"])
     assert "--table-dir" in capsys.readouterr().err
+
+
+def test_each_source_and_the_stacker_can_have_their_own_learner():
+    by_source = json.dumps({"application": {"kind": "logistic"}, "pos": {"trees": 7}})
+    options = ["--max-depth", "5", "--by-source", by_source, "--stacker", '{"kind": "boosted"}']
+    parsed = build_parser().parse_args(["ensemble_submission", "--data-dir", "tables", *options])
+    arguments = job_arguments(vars(parsed))
+    assert arguments["stacker"] == Boosted() and arguments["by_source"]["application"] == Logistic()
+    assert (arguments["by_source"]["pos"].trees, arguments["by_source"]["pos"].max_depth) == (7, 5)
+
+
+def test_a_declared_column_reaches_the_model_and_an_absent_one_is_named(spark, tmp_path, request):
+    forms = spark.range(400).selectExpr(
+        "id AS sk_id_curr", "int(id % 2) AS target", "string(id % 2) AS hint", "double(NULL) AS gap"
+    )
+    for name in ("application_train", "application_test"):
+        forms.write.parquet(str(tmp_path / f"{name}.parquet"))
+        request.addfinalizer(lambda name=name: spark.conf.unset(SCHEMA_SETTING.format(table=name)))
+
+    def run(columns: str) -> None:
+        ddl = f"sk_id_curr bigint, {columns}"
+        schemas = json.dumps({"application_train": f"{ddl}, target int", "application_test": ddl})
+        options = ["--schemas", schemas, "--null-limit", "50%", "--save-to", str(tmp_path / "out")]
+        main(["score_own_forms", "--data-dir", str(tmp_path), "--trees", "1", *options])
+
+    run("hint string, gap double")
+    scores = to_pandas(spark.read.parquet(str(tmp_path / "out")))
+    assert pairwise_auc(scores["target"], scores["score"]) == 1
+    assert (scores["n_features"][0], list(scores["dropped"][0])) == (1, ["gap"])
+    with pytest.raises(MissingColumns, match="shoe_size"):
+        run("hint string, shoe_size double")

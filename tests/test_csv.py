@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql.types import StructType
 
 from riskframe.plans.ingest import compare_csv_types, load_csv_folder, sorted_bureau_export
-from riskframe.sources import csv_files
 from riskframe.sources.csv_files import HeaderMismatch, infer_csv_schema, read_csv, write_csv
 from riskframe.sources.csv_lines import IngestedLines, LineFormat
 from riskframe.sources.schemas import SCHEMAS
@@ -29,17 +28,45 @@ def test_any_text_and_number_survives_being_written_and_read(spark, tmp_path, sc
     assert tuples(read_csv(spark, path, schema)) == tuples(table)
 
 
-@pytest.mark.parametrize("text, is_split", [('a,"b"', True), ("a\nb", False)])
-def test_a_large_file_is_split_among_tasks_unless_it_holds_line_breaks(
-    spark, tmp_path, schema, monkeypatch, text, is_split
-):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1_000)
+@pytest.fixture
+def small_splits(spark):
+    """A session in which a file of a few kilobytes is a large one."""
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 1_000)
-    table = frame(spark, COLUMNS, *((index, text, 1) for index in range(500)))
-    read_back = read_csv(session, write_csv(table, str(tmp_path), "t", single_file=True), schema)
-    assert tuples(read_back) == tuples(table)
-    assert (read_back.rdd.getNumPartitions() > 1) == is_split
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
+
+
+@pytest.mark.parametrize("text", ['a,"b"', "a\nb", '\n\n"\r\n \n' * 9])
+def test_a_large_file_is_split_among_tasks_even_with_line_breaks(small_splits, tmp_path, schema, text):
+    table = frame(small_splits, COLUMNS, *((index, text, 1) for index in range(200)))
+    path = write_csv(table, str(tmp_path), "t", single_file=True)
+    read_back = read_csv(small_splits, path, schema)
+    assert tuples(read_back) == tuples(table) and read_back.rdd.getNumPartitions() > 1
+
+
+@pytest.mark.parametrize("last_text", ["d", "d\r\ne"])
+@pytest.mark.parametrize("copies", [1, 60])
+def test_line_endings_and_blank_lines_count_alike_everywhere(
+    small_splits, tmp_path, schema, last_text, copies
+):
+    records = f'1,a,1\n2,b,\r\n  \n\r\n3,"c",3\r\n4,"{last_text}",4\n'
+    (tmp_path / "t.csv").write_bytes(f"\nid,text,amount\r\n{records * copies}".encode())
+    expected = [(1, "a", 1), (2, "b", None), (3, "c", 3), (4, last_text, 4)] * copies
+    assert tuples(read_csv(small_splits, str(tmp_path / "t.csv"), schema)) == sorted(expected)
+
+
+@pytest.mark.parametrize(
+    "later_file", ["id,text,amount\n2,b,lots\n", "id,amount,text\n2,3,4\n", 'id,x,amount\n2,"\n",4\n']
+)
+def test_a_failed_reload_leaves_the_stored_table(spark, tmp_path, schema, later_file):
+    (tmp_path / "t.csv").mkdir()
+    (tmp_path / "t.csv/1.csv").write_text(f"id,text,amount\n1,{'a' * 40},2\n")
+    load_csv_folder(spark, str(tmp_path), str(tmp_path / "out"), {"t": schema})
+    (tmp_path / "t.csv/2.csv").write_text(later_file)
+    with pytest.raises(Exception, match="lots|header"):
+        load_csv_folder(spark, str(tmp_path), str(tmp_path / "out"), {"t": schema})
+    assert tuples(spark.read.parquet(str(tmp_path / "out/t.parquet"))) == [(1, "a" * 40, 2)]
 
 
 def test_writing_replaces_the_older_output_and_nothing_else(spark, tmp_path, schema):
@@ -76,7 +103,9 @@ def test_a_wrong_header_stops_the_load_before_anything_is_written(spark, tmp_pat
     [
         ("id,text,amount\n1,a,lots\n", "lots"),
         ("id,text,amount\n1.5,a,2\n", "not a valid bigint"),
+        *((f"id,text,amount\n1,a,{odd}\n", "valid double") for odd in ("1d", "0x1p3", "Infinity", "1e999")),
         ("id,text,amount\n1,a\n", "MALFORMED"),
+        ('id,text,amount\n1,"a\nb"\n', "MALFORMED"),
         ("id,amount,text\n1,2,3\n", "header does not conform"),
     ],
 )

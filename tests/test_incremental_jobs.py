@@ -1,6 +1,7 @@
 """Streams and monthly refreshes end where one batch over all rows would, stops included."""
 
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,12 +12,15 @@ from riskframe.features import bureau, card, installments
 from riskframe.models.learners import Boosted
 from riskframe.plans.card_refresh import merge_card_delivery
 from riskframe.plans.ingest import bureau_csv_ingest
+from riskframe.sources import saved_tables
+from riskframe.sources.clustered import rows_for_keys
 from riskframe.sources.saved_tables import UpsertTable
 from riskframe.sources.tables import TableFolder, read_table
-from riskframe.streaming import jobs, scoring
+from riskframe.streaming import features, jobs, scoring
 from riskframe.streaming.ingest import ingested_bureau_lines
+from riskframe.streaming.sinks import ForeignTable
 from tests.comparison import assert_same_table
-from tests.helpers import tuples
+from tests.helpers import read_forms, scanned_rows, to_pandas, tuples
 
 
 class Inbox:
@@ -29,10 +33,29 @@ class Inbox:
         rows = pq.read_table(f"{data_dir}/{table}.parquet")
         self.parts = [rows[start::n_parts] for start in range(n_parts)]
 
+    def hold_back_one_row(self) -> None:
+        rows = self.parts.pop()
+        self.parts += [rows[:1], rows[1:]]
+
     def deliver(self) -> None:
         pq.write_table(self.parts.pop(), self.path / f"{len(self.parts)}.parquet")
 
 
+@pytest.fixture
+def rows_scanned(monkeypatch) -> list[float]:
+    """For each lookup that a stream makes, the share of the stored rows that its scan reads."""
+    shares = []
+
+    def measured(table, batch, key):
+        rows = rows_for_keys(table, batch, key)
+        shares.append(scanned_rows(rows) / table.count())
+        return rows
+
+    for module in (features, saved_tables, scoring):
+        monkeypatch.setattr(module, "rows_for_keys", measured)
+    return shares
+
+
 def assert_agrees(incremental, batch) -> None:
     """The columns that both results have are the same."""
     shared = [name for name in incremental.columns if name in batch.columns]
@@ -58,17 +81,17 @@ def test_payments_are_counted_once_after_a_stop_within_a_batch(
         patch.setattr(UpsertTable, "upsert", upsert_and_stop)
         jobs.follow_payments(spark, **inbox.arguments)
     inbox.deliver()
-    features = jobs.follow_payments(spark, **inbox.arguments)
-    assert_agrees(features, installments.delinquency_features(spark, odd_dir))
+    stored = jobs.follow_payments(spark, **inbox.arguments)
+    assert_agrees(stored, installments.delinquency_features(spark, odd_dir))
 
 
 def test_the_bureau_roll_up_resumes_between_deliveries(spark, odd_dir, tmp_path):
     inbox = Inbox(odd_dir, "bureau_balance", tmp_path, n_parts=2)
     while inbox.parts:
         inbox.deliver()
-        features = jobs.follow_bureau_balances(spark, data_dir=odd_dir, **inbox.arguments)
+        stored = jobs.follow_bureau_balances(spark, data_dir=odd_dir, **inbox.arguments)
     with_months = bureau.bureau_features(spark, odd_dir).dropna(subset="months_balance_min_mean")
-    assert_agrees(features, with_months)
+    assert_agrees(stored, with_months)
 
 
 def test_an_older_credit_that_arrives_later_does_not_win(spark, odd_dir, tmp_path):
@@ -103,7 +126,59 @@ def test_arriving_applications_get_their_batch_score_exactly_once(spark, odd_dir
         inbox.deliver()
         scores = jobs.follow_applications(spark, model_dir=model_dir, **inbox.arguments)
     in_batch = scoring.score_applications(tables["application_test"], model_dir)
-    assert tuples(scores) == tuples(in_batch)
+    assert tuples(scores) == tuples(in_batch) and scores.select("score").distinct().count() > 4
+
+
+def test_streamed_scores_follow_the_ratings_and_one_arrival_reads_few_rows(
+    spark, large_dir, tmp_path, rows_scanned
+):
+    model_dir = str(tmp_path / "model")
+    jobs.publish_model(spark, large_dir, model_dir)
+    inbox = Inbox(large_dir, "application_test", tmp_path, n_parts=1)
+    inbox.hold_back_one_row()
+    while inbox.parts:
+        rows_scanned.clear()
+        inbox.deliver()
+        scores = jobs.follow_applications(spark, model_dir=model_dir, **inbox.arguments)
+    ratings = read_forms(large_dir, "application_test")["ext_source_2"]
+    streamed = to_pandas(scores, "sk_id_curr")["score"]
+    assert streamed.index.equals(ratings.index) and streamed.corr(ratings) < -0.1
+    assert len(rows_scanned) == 1 and 0 < rows_scanned[0] < 0.2
+
+
+@pytest.mark.parametrize("table, n_lookups", [("installments_payments", 1), ("bureau_balance", 2)])
+def test_a_batch_of_one_applicant_reads_a_small_part_of_what_is_stored(
+    spark, large_dir, tmp_path, rows_scanned, table, n_lookups
+):
+    follow = {
+        "installments_payments": jobs.follow_payments,
+        "bureau_balance": partial(jobs.follow_bureau_balances, data_dir=large_dir),
+    }[table]
+    inbox = Inbox(large_dir, table, tmp_path, n_parts=1)
+    inbox.hold_back_one_row()
+    while inbox.parts:
+        rows_scanned.clear()
+        inbox.deliver()
+        follow(spark, **inbox.arguments)
+    assert len(rows_scanned) == n_lookups and all(0 < share < 0.25 for share in rows_scanned)
+
+
+@pytest.mark.parametrize(
+    "follow, table, stored",
+    [
+        (jobs.follow_bureau_reports, "bureau", "features"),
+        (jobs.follow_bureau_lines, "bureau_csv_lines", "ingested_lines"),
+    ],
+)
+def test_a_table_restored_without_its_progress_is_refused(
+    spark, small_dir, tmp_path, follow, table, stored
+):
+    inbox = Inbox(small_dir, table, tmp_path, n_parts=1)
+    inbox.deliver()
+    follow(spark, **inbox.arguments)
+    shutil.copytree(tmp_path / "out" / stored, tmp_path / "restored" / stored)
+    with pytest.raises(ForeignTable, match=f"{stored}_progress"):
+        follow(spark, str(inbox.path), str(tmp_path / "restored"))
 
 
 def test_card_deliveries_merge_to_a_full_rebuild_and_only_once(spark, odd_dir, tmp_path):

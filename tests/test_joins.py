@@ -42,12 +42,17 @@ def test_look_up_gives_the_rows_of_a_plain_join(skewed, how):
 def test_look_up_spreads_the_rows_of_a_hot_key_over_tasks(skewed, shuffled_joins, hot, columns):
     rows, lookup = skewed
     rows = rows.replace({0: hot}, subset="key").select(columns)
-    assert hot_keys(rows, "key") == [hot]
+    assert list(hot_keys(rows, "key")) == [hot]
     per_task = look_up(rows, lookup, "key", "left").groupBy(F.spark_partition_id()).count()
     sizes = [n for _, n in per_task.collect()]
     assert sum(sizes) == 8_000 and max(sizes) < 8_000 / 3
 
 
+def test_a_key_with_a_small_share_is_hot_once_it_fills_a_task(spark):
+    rows = spark.range(10_000).selectExpr("IF(id < 40, 0, id) AS key")
+    assert hot_keys(rows, "key") == {} and hot_keys(rows, "key", rows_per_task=30) == {0: 40}
+
+
 def test_history_for_spine_drops_orphans_and_pads_childless_keys(spark):
     history = frame(spark, "id int, key int", (10, 1), (11, 1), (11, 1), (12, 9))
     spine = frame(spark, "key int, label int", (1, 0), (2, 1))

@@ -68,6 +68,25 @@ def test_split_counts_cover_every_inner_node_and_name_its_feature(planted):
     assert sum(scorer.split_counts("trees").values()) == n_inner_nodes
 
 
+@pytest.mark.parametrize("size, depth", [({"max_depth": 6}, 6), ({"max_leaves": 31}, 5)])
+def test_the_requested_size_is_the_size_used(planted, size, depth):
+    scorer = Scorer.fit(planted, GapMarker(["noise", "signal"]), {"score": Boosted(trees=2, **size)})
+    assert [own_depth for own_depth, _ in scorer.tree_sizes()] == [depth, depth]
+
+
+def test_scores_do_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    rows = spark.range(60_000).selectExpr(
+        "id AS sk_id_curr", "double(hash(id)) AS x", "int(x + hash(-id) > 1e9) AS target"
+    )
+
+    def scores(cores: int):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        scorer = Scorer.fit(rows.repartition(cores), GapMarker(["x"]), {"score": FEW_TREES})
+        return to_pandas(scorer.score(rows), "sk_id_curr")
+
+    assert scores(2).equals(scores(4))
+
+
 def test_out_of_fold_scores_find_nothing_in_noise_and_ignore_their_own_labels(planted):
     def scores(rows):
         scored = score_out_of_fold(rows, MedianImputer(["noise"]), FEW_TREES, n_folds=3)

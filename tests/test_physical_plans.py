@@ -1,9 +1,19 @@
 """The plans keep the shape that lets them grow with the data."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from riskframe.features import bureau, card, installments, pos, previous
+from riskframe.features import (
+    bureau,
+    bureau_profile,
+    card,
+    installments,
+    pos,
+    previous,
+    previous_profile,
+)
 from riskframe.plans import balancing, data_quality, preparation
+from riskframe.sources.tables import TableFolder
 from tests.helpers import physical_plan
 
 
@@ -13,7 +23,6 @@ from tests.helpers import physical_plan
         card.card_features,
         installments.installment_features,
         pos.pos_features,
-        pos.pos_status_shares,
         previous.previous_features,
         bureau.latest_bureau_credit,
     ],
@@ -53,3 +62,32 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dir, capsys):
 
 def test_links_are_checked_without_joins(spark, small_dir, capsys):
     assert "Join" not in physical_plan(data_quality.key_integrity_report(spark, small_dir), capsys)
+
+
+def test_shares_are_one_scan_whose_counts_are_combined_before_a_shuffle(spark, small_dir, capsys):
+    plan = physical_plan(pos.pos_status_shares(spark, small_dir), capsys)
+    _, *shuffled = plan.split("Exchange hashpartitioning")
+    assert plan.count("FileScan") == 1 and len(shuffled) == 2 and "Python" not in plan
+    assert all("partial_" in below.splitlines()[1] for below in shuffled)
+
+
+def test_the_moments_of_the_bureau_profile_are_hash_aggregated(spark, small_dir, capsys):
+    plan = physical_plan(bureau_profile.bureau_profile_features(spark, small_dir), capsys)
+    main = [line for line in plan.splitlines() if "min(months_balance_min" in line]
+    assert main and all("HashAggregate" in line for line in main) and "FileScan" not in plan
+
+
+def test_more_wide_mode_columns_add_no_scan_and_no_shuffle(spark, small_dir, capsys):
+    folder = TableFolder(spark, small_dir)
+
+    def shape(n_wide: int) -> tuple[int, int]:
+        wide = dict.fromkeys(previous_profile.CATEGORIES[:n_wide], F.expr("string(sk_id_prev % 61)"))
+        tables = {
+            "application_train": folder["application_train"],
+            "previous_application": folder["previous_application"].withColumns(wide),
+        }
+        codes = previous_profile.fit_previous_codes(tables)
+        plan = physical_plan(previous_profile.profile_previous(tables, codes), capsys)
+        return plan.count("FileScan"), plan.count("Exchange")
+
+    assert shape(0) < shape(1) == shape(6)

@@ -4,12 +4,13 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
 from riskframe.models.persistence import load_parts, save_parts
+from riskframe.operators.joins import attach
 from riskframe.preprocessing.drop import NullLimit, SparseColumnDropper
 from riskframe.preprocessing.encode import (
     CategoryEncoder,
     OneHotEncoder,
-    TooManyCategories,
     one_hot_entries,
+    spread_categories,
 )
 from riskframe.preprocessing.impute import MeanImputer, MedianImputer, ModeImputer, RoleImputer
 from riskframe.preprocessing.scale import MatrixPreparer, MinMaxScaler, Standardizer
@@ -48,18 +49,30 @@ def test_saved_codes_bring_their_table_along(categories, tmp_path):
     assert tuples(loaded.transform(categories)) == tuples(codes.transform(categories))
 
 
-def test_one_hot_gives_look_alikes_columns_of_their_own(spark, categories):
-    encoder = OneHotEncoder(["text"]).fit(categories)
-    assert list(encoder.categories.values()) == [("text", text) for text in LOOK_ALIKES]
-    assert len({name.lower() for name in encoder.categories}) == len(LOOK_ALIKES)
+@pytest.mark.parametrize("max_listed", [100, 1], ids=["listed", "joined"])
+def test_one_hot_gives_look_alikes_columns_of_their_own(spark, categories, max_listed):
+    encoder = OneHotEncoder(["text"], max_listed=max_listed).fit(categories)
+    assert tuples(encoder.categories(spark)) == [(n, "text", own) for n, own in enumerate(LOOK_ALIKES)]
     table = frame(spark, "id int, text string", (1, "cafe"), (2, "new"), (3, None))
-    flags = [row[1:] for row in tuples(encoder.transform(table).drop("text"))]
-    assert flags == [(0, 0, 1, 0, 0, 0, 0, 0), (0,) * 8, (0,) * 8]
+    flags = spread_categories(encoder.transform(table), {"flags": encoder})
+    assert len({name.lower() for name in flags.columns}) == 1 + len(LOOK_ALIKES)
+    assert [row[1:] for row in tuples(flags)] == [(0, 0, 1, 0, 0, 0, 0, 0), (0,) * 8, (0,) * 8]
+
+
+def test_sparse_shares_are_filled_and_scaled_just_as_their_columns_would_be(spark):
+    history = [(key, text) for key, texts in enumerate(["aab", "ab", "ac", "aaad", "eb"]) for text in texts]
+    table = frame(spark, "key int, text string", *history, (1, None))
+    encoder = OneHotEncoder(["text"]).fit(table)
+    shares = attach(spark.range(-1, 5).toDF("key"), "key", encoder.shares(table, "key"))
+    columns = spread_categories(shares, {"flags": encoder})
+    sparse, dense = (
+        MatrixPreparer(own.columns[1:]).fit(own.where("key < 4")).transform(own)
+        for own in (shares, columns)
+    )
+    assert tuples(spread_categories(sparse, {"flags": encoder})) == tuples(dense)
 
 
-def test_only_the_sparse_one_hot_form_takes_any_number_of_categories(categories):
-    with pytest.raises(TooManyCategories):
-        OneHotEncoder(["text"], max_columns=7).fit(categories)
+def test_one_hot_entries_number_the_categories_of_all_columns(categories):
     codes = CategoryEncoder(["number", "text"], max_listed=7).fit(categories)
     entries = tuples(one_hot_entries(categories, "id", codes).where("id = 1"))
     assert entries == [(1, "number", "number_9", 1, 11), (1, "text", "text_Cafe", 4, 11)]

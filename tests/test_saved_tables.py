@@ -12,9 +12,11 @@ from riskframe.models.score_tables import (
 )
 from riskframe.plans.preparation import drop_sparse_columns
 from riskframe.preprocessing import NullLimit
+from riskframe.sources import clustered
+from riskframe.sources.clustered import covering_ranges, rows_for_keys
 from riskframe.sources.saved_tables import SnapshotTable, UpsertTable
-from riskframe.sources.tables import read_table
-from riskframe.sources.workspace import output_path, shared_folder
+from riskframe.sources.tables import MissingColumns, read_table
+from riskframe.sources.workspace import LOCAL_FOLDER_VARIABLE, output_path, shared_folder
 from tests.helpers import frame, tuples
 
 
@@ -55,6 +57,49 @@ def test_a_writer_removes_only_its_own_superseded_versions(spark, tmp_path):
     assert table.read().count() == 7
 
 
+def test_a_replay_after_compaction_changes_nothing(spark, tmp_path):
+    def rows(number):
+        return frame(spark, "key int, value int", (1, number))
+
+    table = UpsertTable(spark, str(tmp_path), ["key"], max_layers=2, retention=1)
+    for number in range(6):
+        table.upsert(rows(number), f"day-{number}")
+    assert [version.delivery for version in table.versions()] == ["day-4", "day-5"]
+    later_run = UpsertTable(spark, str(tmp_path), ["key"])
+    assert not later_run.upsert(rows(0), "day-0") and tuples(later_run.read()) == [(1, 5)]
+
+
+@pytest.mark.parametrize("retention, kept", [(None, [1, 2, 3, 4]), (2, [1, 3, 4]), (1, [1, 4])])
+def test_retention_limits_the_saves_that_a_run_leaves(spark, tmp_path, retention, kept):
+    SnapshotTable(spark, str(tmp_path)).save(spark.range(1))
+    table = SnapshotTable(spark, str(tmp_path), retention)
+    for _ in range(3):
+        table.save(table.read())
+    assert [version.number for version in table.versions()] == kept
+    assert [version.number for version in table.superseded()] == ([1] if retention else [])
+
+
+def test_key_ranges_cover_every_key_and_leave_out_the_widest_gaps():
+    assert covering_ranges([1, 2, 5_000, 90_000, 90_001], most=2) == [(1, 5_000), (90_000, 90_001)]
+    assert covering_ranges([]) == []
+
+
+@pytest.mark.parametrize("most_listed", [10, 1_000])
+def test_few_and_many_keys_find_the_same_rows(spark, tmp_path, monkeypatch, most_listed):
+    monkeypatch.setattr(clustered, "MAX_LISTED_KEYS", most_listed)
+    table = SnapshotTable(spark, str(tmp_path))
+    table.save(spark.range(-500_000, 500_000, 100), cluster_by="id")
+    wanted = spark.range(-500_000, 500_000, 2_500)
+    assert tuples(rows_for_keys(table.read(), wanted, "id")) == tuples(wanted)
+
+
+def test_an_absent_column_fails_by_name(spark, small_dir, tmp_path):
+    cards = read_table(spark, small_dir, "credit_card_balance").drop("amt_balance")
+    cards.write.parquet(str(tmp_path / "credit_card_balance.parquet"))
+    with pytest.raises(MissingColumns, match="amt_balance"):
+        read_table(spark, str(tmp_path), "credit_card_balance")
+
+
 def test_a_delivery_name_cannot_lead_out_of_the_table(spark, tmp_path):
     with pytest.raises(ValueError, match="delivery"):
         UpsertTable(spark, str(tmp_path), ["id"]).upsert(spark.range(1), "../other")
@@ -103,7 +148,9 @@ def test_both_application_tables_are_delivered_without_sparse_columns(spark, med
         assert tuples(delivered) == tuples(read_table(spark, medium_dir, name).drop(*dropped))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(monkeypatch, master):
+    monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, "on-one-machine")
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))

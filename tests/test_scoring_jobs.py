@@ -12,6 +12,7 @@ from riskframe.models import catalog
 from riskframe.models.score_tables import ScoreTable
 from riskframe.models.source_model import SourceFeatures, SourceModel
 from riskframe.plans import ensemble, model_selection, source_scores, staged
+from riskframe.preprocessing.drop import NullLimit
 from riskframe.sources.reports import read_report
 from riskframe.sources.tables import TableFolder
 from tests.helpers import pairwise_auc, read_forms, to_pandas, tuples
@@ -86,16 +87,69 @@ def test_fitting_and_scoring_apart_needs_no_test_rows_and_gives_the_same_scores(
     assert tuples(model.score(history, tables["application_test"])) == tuples(expected)
 
 
-def test_out_of_fold_source_scores_change_only_the_labelled_rows(spark, medium_dir):
+def test_out_of_fold_source_scores_rank_the_labelled_rows_less_well(spark, medium_dir):
     features = SourceFeatures.build(catalog.DELINQUENCY, TableFolder(spark, medium_dir))
     in_sample, held_out = (
         to_pandas(features.fit_and_score(FEW_TREES, n_folds), "sk_id_curr") for n_folds in (1, 3)
     )
-    unlabelled = in_sample["target"].isna()
-    assert held_out[unlabelled].equals(in_sample[unlabelled])
+    assert held_out["target"].equals(in_sample["target"])
+    assert held_out.pop("fold").isna().equals(in_sample["target"].isna())
     assert pairwise_auc(*held_out.T.values) < pairwise_auc(*in_sample.T.values)
 
 
+@pytest.mark.parametrize(
+    "name, history, bar",
+    [
+        ("card_scores", "credit_card_balance", 0.54),
+        ("installment_scores", "installments_payments", 0.62),
+        ("bureau_scores", "bureau", 0.62),
+        ("previous_scores", "previous_application", 0.62),
+        ("application_scores", None, 0.75),
+        ("card_extended_scores", "credit_card_balance", 0.54),
+        ("delinquency_scores", "installments_payments", 0.62),
+        ("bureau_profile_scores", "bureau", 0.62),
+        ("previous_profile_scores", "previous_application", 0.62),
+        ("cleaned_application_scores", None, 0.75),
+    ],
+)
+def test_every_source_scores_everyone_and_ranks_the_training_rows(spark, medium_dir, name, history, bar):
+    job = getattr(source_scores, name)(spark, medium_dir)
+    assert job.dtypes == [("sk_id_curr", "bigint"), ("target", "int"), ("score", "double")]
+    scores = to_pandas(job, "sk_id_curr")
+    assert scores.index.is_unique and len(scores) == 1_200 and scores["score"].between(0, 1).all()
+    assert pairwise_auc(scores["target"], scores["score"]) >= bar
+    assert not history or without_history(scores, medium_dir, history)["score"].nunique() == 1
+
+
+def test_the_score_table_has_a_ranking_column_per_source(spark, medium_dir):
+    table = to_pandas(ensemble.level0_score_table(spark, medium_dir), "sk_id_curr")
+    assert table.pop("target").equals(labels := read_forms(medium_dir)["target"])
+    assert list(table) == ["bal", "inst", "pos", "bureau", "prevapp", "train"]
+    for name, scores in table.items():
+        assert pairwise_auc(labels, scores) >= {"bal": 0.54, "train": 0.75}.get(name, 0.62)
+
+
+def test_the_null_limit_is_a_parameter_and_its_drops_are_reported(spark, medium_dir, tmp_path):
+    limit = NullLimit("n_null", 600)
+    staged.refresh_scores(spark, medium_dir, str(tmp_path), ["main"], FEW_TREES, limit)
+    report = read_report(spark, str(tmp_path), "form_columns")
+    assert report["dropped"] == ["car_age", "dwelling_area", "referral_channel"]
+    assert len(report["features"]) == 52 and "car_age" not in report["features"]
+
+
+def test_the_staged_job_refuses_those_with_lower_ratings(spark, large_dir):
+    decisions = to_pandas(staged.staged_submission(spark, large_dir), "sk_id_curr")["target"]
+    ratings = read_forms(large_dir, "application_test")["ext_source_2"].groupby(decisions).mean()
+    assert ratings[1] < ratings[0]
+
+
+def test_a_second_refresh_replaces_one_column_adds_one_and_keeps_one(spark, medium_dir):
+    scores = to_pandas(staged.refresh_source_scores(spark, medium_dir), "sk_id_curr")
+    assert list(scores) == ["installments", "main", "previous", "installments_before"]
+    assert scores["installments"].equals(scores["installments_before"])
+    assert scores["main"].corr(read_forms(medium_dir, "application_test")["ext_source_2"]) < 0
+
+
 def test_a_saved_model_scores_without_the_training_table(spark, odd_dir, tmp_path):
     job = source_scores.saved_model_scoring(spark, odd_dir, str(tmp_path), catalog.CARD_EXTENDED)
     scores = to_pandas(job, "sk_id_curr")
@@ -125,6 +179,7 @@ def test_the_staged_job_resumes_without_redoing_finished_stages(spark, odd_dir,
     assert table.read().columns == ["sk_id_curr", *staged.STAGES]
     assert tuples(table.read().select(finished.columns)) == tuples(finished)
     assert len(result) == 200 and (result["target"] == (result["score"] > 0.5)).all()
+    assert set(result["target"]) == {0, 1}
     assert (read_csv_output(tmp_path / "out/submission")["target"] == result["target"]).all()
 
 
@@ -140,15 +195,23 @@ def test_a_refresh_touches_only_the_selected_sources(spark, small_dir, tmp_path)
 
 
 @pytest.mark.parametrize(
-    "job, measure, n_rows",
+    "job, measure, n_rows, sources",
     [
-        (model_selection.compare_learners, "train_auc", 1_000),
-        (model_selection.compare_learners_on_holdout, "holdout_auc", 200),
+        (model_selection.compare_learners, "train_auc", 1_000, catalog.ENSEMBLE_SOURCES),
+        (
+            model_selection.compare_learners_on_holdout,
+            "holdout_auc",
+            200,
+            [catalog.POS, catalog.APPLICATION],
+        ),
     ],
 )
-def test_each_source_has_one_best_learner(spark, medium_dir, job, measure, n_rows):
-    ranking = to_pandas(job(spark, medium_dir, sources=[catalog.POS, catalog.APPLICATION]))
-    assert len(ranking) == 6 and set(ranking["n_rows"]) == {n_rows}
+def test_each_source_has_one_best_learner(spark, medium_dir, job, measure, n_rows, sources):
+    ranking = to_pandas(job(spark, medium_dir, sources=sources))
+    assert len(ranking) == 3 * len(sources) and set(ranking["n_rows"]) == {n_rows}
+    if measure == "train_auc":
+        worst = ranking.groupby("source")[measure].min()
+        assert worst.min() > 0.52 and worst["application"] >= 0.75
     best = ranking[ranking["is_best"]].set_index("source")[measure].sort_index()
     assert best.equals(ranking.groupby("source")[measure].max())
     assert best["application"] >= 0.7
