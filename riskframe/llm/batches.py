@@ -36,7 +36,7 @@ def utf8(text_col: str) -> Column:
 def map_batches(
     df: DataFrame, compute: Callable[[Batches], Iterable[Sequence]], schema: str | StructType
 ) -> DataFrame:
-    """`mapInArrow` for a function that yields its columns as Arrow arrays, NumPy arrays or lists."""
+    """`mapInArrow` for a function that yields columns as Arrow arrays, NumPy arrays or lists."""
     expose_package(df.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(struct)

@@ -145,10 +145,12 @@ class Encoder:
         return [token_id for word in words for token_id in self._encode_word(word)]
 
     def _lower_early(self, texts: pa.BinaryArray) -> pa.Array:
-        """Lower A-Z, which leaves fewer distinct chunks, unless an added token could be affected."""
+        """Lower A-Z, which leaves fewer distinct chunks, unless an added token is among them."""
         lowered = pc.ascii_lower(texts.view(pa.string()))
         tokens = pc.ascii_lower(pa.array(list(self._added), pa.string())).to_pylist()
-        affected = any(pc.match_substring_regex(lowered, re.escape(token)).true_count for token in tokens)
+        affected = any(
+            pc.match_substring_regex(lowered, re.escape(token)).true_count for token in tokens
+        )
         return texts if affected else lowered
 
     def encode(self, texts: pa.BinaryArray) -> pa.ListArray:
@@ -240,7 +242,7 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids_col: str = "ids") -> Dat
 
 
 def round_trip(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
-    """Replace each text by its ``ids`` and their ``decoded`` text: `encode` and `decode` at once."""
+    """Replace each text by its ``ids`` and their ``decoded`` text: `encode`, then `decode`."""
     definition = read_tokenizer(tokenizer_path)
 
     def compute(texts: pa.Array) -> Sequence:

@@ -25,10 +25,12 @@ PARENT = ["parent_file", "parent_position"]
 
 
 def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """The ``*.warc`` and ``*.warc.gz`` files in each named folder, as `audit_replicas` takes them."""
+    """The ``*.warc`` and ``*.warc.gz`` files in each named folder, for `audit_replicas`."""
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
     name = F.substring_index("path", "/", -1).alias("file")
-    files = {replica: reader.load(folder).select(name, "content") for replica, folder in folders.items()}
+    files = {
+        replica: reader.load(folder).select(name, "content") for replica, folder in folders.items()
+    }
     return stack_named(files, "replica")
 
 
@@ -62,14 +64,18 @@ def build_trees(
     for parent_name in parent_names:
         level = nodes.withColumns(dict(zip(PARENT, map(F.expr, parent_name))))
         levels.append(level)
-        nodes = materialize(level.groupBy("replica", *PARENT).agg(digest).toDF("replica", *NODE, "digest"))
+        nodes = materialize(
+            level.groupBy("replica", *PARENT).agg(digest).toDF("replica", *NODE, "digest")
+        )
     return [nodes, *reversed(levels)]
 
 
 def _disagreements(nodes: DataFrame, replicas: Sequence[str], detail: Column) -> DataFrame:
-    """The nodes that the replicas do not all hold alike, with the ``detail`` of their ``copies``."""
+    """The nodes on which the replicas disagree, with the ``detail`` of their ``copies``."""
     copies = nodes.groupBy(*NODE).agg(F.sort_array(F.collect_set(detail)).alias("copies"))
-    return copies.where(f"size(copies) != {len(replicas)} OR size(array_distinct(copies.digest)) > 1")
+    return copies.where(
+        f"size(copies) != {len(replicas)} OR size(array_distinct(copies.digest)) > 1"
+    )
 
 
 def suspect_records(levels: Sequence[DataFrame], replicas: Sequence[str]) -> DataFrame:
@@ -112,7 +118,9 @@ def audit_replicas(
         _disagreements(suspects, replicas, detail)
         .withColumn("agreed", F.expr(f"get(filter(copies, copy -> {votes} > {half}), 0)"))
         .withColumn("replica", F.explode(F.lit(list(replicas))))
-        .withColumn("own", F.explode_outer(F.expr("filter(copies, copy -> copy.replica = replica)")))
+        .withColumn(
+            "own", F.explode_outer(F.expr("filter(copies, copy -> copy.replica = replica)"))
+        )
     )
     status = f"""CASE
         WHEN agreed IS NULL AND size(copies) >= {half} THEN 'disputed'

@@ -30,7 +30,9 @@ def attach_results(
     The narrow results are hashed within each partition, so that the texts need no sorting.
     """
     added = [name for name in results.columns if name not in ROW_KEY]
-    apart = {name: unused_name(docs, f"result_{number}") for number, name in enumerate(results.columns)}
+    apart = {
+        name: unused_name(docs, f"result_{number}") for number, name in enumerate(results.columns)
+    }
     same_row = [value == F.col(apart[name]) for value, name in zip(key, ROW_KEY)]
     joined = docs.join(results.toDF(*apart.values()).hint("shuffle_hash"), same_row, how)
     own_columns = map(quoted, docs.drop(*added).columns)

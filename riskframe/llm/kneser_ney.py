@@ -74,7 +74,7 @@ class HashArrays:
         return found, np.where(found, self.values[slots], 0)
 
     def log_probabilities(self, grams: np.ndarray, order: int) -> np.ndarray:
-        """For each n-gram, the natural logarithm of its last byte's probability after the others."""
+        """For each n-gram, the logarithm of its last byte's probability after the others."""
         logs = np.zeros(len(grams))
         open_rows = np.arange(len(grams))
         for length in range(order, 0, -1):
@@ -143,7 +143,9 @@ def _count_grams(batches: Batches, order: int) -> Iterator[Sequence]:
     def combine() -> None:
         for tables in held.values():
             groups = pa.concat_tables(tables).group_by("values", use_threads=False)
-            tables[:] = [groups.aggregate([("counts", "sum")]).rename_columns({"counts_sum": "counts"})]
+            tables[:] = [
+                groups.aggregate([("counts", "sum")]).rename_columns({"counts_sum": "counts"})
+            ]
 
     def flush() -> Iterator[Sequence]:
         while held:
@@ -194,7 +196,9 @@ def _pack_shard(key: tuple, rows: pa.Table) -> pa.Table:
         own = rows.filter(pc.equal(rows["length"], length))
         grams, backoff = own["gram"].to_numpy().view(np.uint64), own["backoff"].to_numpy()
         lower = shorter.look_up(_gram_hashes(grams, length - 1))[1] if shorter else 1 / 256
-        shorter = HashArrays.of(_gram_hashes(grams, length), own["share"].to_numpy() + backoff * lower)
+        shorter = HashArrays.of(
+            _gram_hashes(grams, length), own["share"].to_numpy() + backoff * lower
+        )
         hashes += [shorter.hashes, _context_hashes(grams, length)]
         values += [shorter.values, backoff]
     arrays = HashArrays.of(np.concatenate(hashes), np.log(np.concatenate(values)).astype("<f4"))
@@ -220,7 +224,9 @@ def train(
     if not (2 <= order <= 7 and 1 <= n_folds <= 10):
         raise ValueError("The order must be from 2 to 7, and the folds from 1 to 10.")
     texts = docs.select(subcorpus(text_col, lang_col, n_folds), utf8(text_col).alias("text"))
-    by_task = map_batches(texts, partial(_count_grams, order=order), "subcorpus string, gram long, n long")
+    by_task = map_batches(
+        texts, partial(_count_grams, order=order), "subcorpus string, gram long, n long"
+    )
     longest = materialize(by_task.groupBy("subcorpus", "gram").agg(F.sum("n").alias("n")))
 
     subcorpora = SaltedGroups(_with_continuation_counts(longest, order), ["subcorpus"], ["gram"])
@@ -230,12 +236,12 @@ def train(
             "n_shards": F.least(F.ceil(F.count("*") / grams_per_shard), F.lit(0xFFFF)),
         }
     )
-    discounted = subcorpora.join(summaries).selectExpr(
-        "subcorpus", "length", "gram", "n", "n_shards", "discounts[length - 1][least(n, 3) - 1] AS discount"
-    )
+    discount = F.expr("discounts[length - 1][least(n, 3) - 1]")
+    discounted = subcorpora.join(summaries).withColumn("discount", discount)
     context = Window.partitionBy("subcorpus", "length", F.shiftright("gram", 8))
     total = F.sum("n").over(context)
-    shards = "if(length <= 2, sequence(0L, n_shards - 1), array((shiftright(gram, 8) & 65535) % n_shards))"
+    own_shard = "(shiftright(gram, 8) & 65535) % n_shards"
+    shards = f"if(length <= 2, sequence(0L, n_shards - 1), array({own_shard}))"
     weights = {
         "share": (F.col("n") - F.col("discount")) / total,
         "backoff": F.sum("discount").over(context) / total,

@@ -101,7 +101,9 @@ def pack(
     """
     added = StructType.fromDDL(PLACEMENT_SCHEMA)
     carried = examples.drop(*added.names).schema
-    tokens, loss = (F.greatest(quoted(name), F.lit(0)).cast("long") for name in (tokens_col, loss_col))
+    tokens, loss = (
+        F.greatest(quoted(name), F.lit(0)).cast("long") for name in (tokens_col, loss_col)
+    )
     sized = materialize(
         examples.select(
             F.xxhash64(*map(quoted, key_cols), tokens, loss).alias("ticket"),

@@ -93,7 +93,9 @@ def _score_at_shards(texts: DataFrame, model: LanguageModel) -> DataFrame:
             by_shard = np.argsort(shards, kind="stable")
             rows = np.repeat(np.arange(len(part)), np.diff(offsets))[by_shard]
             first = run_starts(shards[by_shard], rows)
-            asked = pa.ListArray.from_arrays(np.append(first, len(rows)), grams[by_shard].view(np.int64))
+            asked = pa.ListArray.from_arrays(
+                np.append(first, len(rows)), grams[by_shard].view(np.int64)
+            )
             askers = part.drop_columns("text").take(rows[first]).columns
             yield [*askers, shards[by_shard[first]].astype(np.int64), asked]
 
@@ -104,10 +106,14 @@ def _score_at_shards(texts: DataFrame, model: LanguageModel) -> DataFrame:
         lengths = pc.list_value_length(lists).to_numpy().astype(np.int64)
         grams = lists.flatten().to_numpy().view(np.uint64)
         sums = _sum_logs(HashArrays.from_shards(shard), grams, offsets_of(lengths), order)
-        answers = asked.select([*ROW_KEY, "subcorpus"]).append_column("log_probability", pa.array(sums))
+        answers = asked.select([*ROW_KEY, "subcorpus"]).append_column(
+            "log_probability", pa.array(sums)
+        )
         return answers.append_column("n_grams", pa.array(lengths))
 
-    questions = map_batches(texts, ask, f"{ROW_KEY_SCHEMA}, subcorpus string, shard long, grams array<long>")
+    questions = map_batches(
+        texts, ask, f"{ROW_KEY_SCHEMA}, subcorpus string, shard long, grams array<long>"
+    )
     demand = SaltedGroups(questions, ["subcorpus", "shard"], spread_by=ROW_KEY)
     copies = materialize(
         demand.summarize({"n_copies": F.ceil(F.sum(F.size("grams")) / LOOKUPS_PER_GROUP)})
@@ -127,15 +133,22 @@ def with_bands(scores: DataFrame, fence: float = FENCE, min_ratio: float = MIN_R
     and at least the factor ``min_ratio``. Unlike percentiles, they reject nothing in a clean
     corpus. The quartiles come from a fine histogram of all documents.
     """
-    histogram = scores.groupBy("lang", F.round(F.log("perplexity") * BINS_PER_NAT).alias("bin")).count()
+    histogram = scores.groupBy(
+        "lang", F.round(F.log("perplexity") * BINS_PER_NAT).alias("bin")
+    ).count()
     own_bins = Window.partitionBy("lang")
     reached = F.sum("count").over(own_bins.orderBy("bin")) / F.sum("count").over(own_bins)
-    low, high = (F.expr(f"min(if(reached >= {share}, bin, NULL))") / BINS_PER_NAT for share in (0.25, 0.75))
+    low, high = (
+        F.expr(f"min(if(reached >= {share}, bin, NULL))") / BINS_PER_NAT for share in (0.25, 0.75)
+    )
     margin = F.greatest(fence * (high - low), F.lit(math.log(min_ratio)))
     bands = (
         histogram.withColumn("reached", reached)
         .groupBy("lang")
-        .agg(F.exp(low - margin).alias("min_perplexity"), F.exp(high + margin).alias("max_perplexity"))
+        .agg(
+            F.exp(low - margin).alias("min_perplexity"),
+            F.exp(high + margin).alias("max_perplexity"),
+        )
     )
     languages = SaltedGroups(scores, ["lang"], spread_by=ROW_KEY)
     return languages.join(languages.summarize({}).join(bands, "lang"))

@@ -56,7 +56,7 @@ def _interleave(gaps: Column, fillings: Column) -> Column:
 
 
 def find_mentions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per mention: its document's `ROW_KEY`, its ``number`` there, and what it is made of."""
+    """One row per mention: its document's `ROW_KEY`, its ``number`` there, and its parts."""
     text, mention, value = F.col(quoted(text_col)), F.col("mention"), F.col("value")
     found = F.regexp_extract_all(text, _mention_pattern(text), 0).alias("found")
     kinds = (F.when(mention.rlike(f"^{kind.label}(?:{kind.value})$"), kind.name) for kind in KINDS)
@@ -96,7 +96,9 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         claims = union_all([drawn.select("surrogate", claimant.alias("claimant")), *taken])
         owners = claims.groupBy("surrogate").agg(F.expr("min(coalesce(claimant, '')) AS owner"))
         is_own = (F.col("owner") == claimant) | (F.col("kind") == GIVEN_NAME.name)
-        judged = materialize(drawn.join(owners, "surrogate").withColumn("won", is_own).drop("owner"))
+        judged = materialize(
+            drawn.join(owners, "surrogate").withColumn("won", is_own).drop("owner")
+        )
         assigned.append(judged.where("won").drop("won"))
         taken.append(assigned[-1].select("surrogate"))
         waiting = judged.where("NOT won").drop("won", "surrogate")
@@ -137,4 +139,5 @@ def replace_personal_data(
         text_col: F.when(own.isNull(), text).otherwise(rewritten),
         "pii_kinds": F.coalesce(own["kind"], F.array()),
     }
-    return attach_results(docs, row_key(id_col, text_col), edits).withColumns(results).drop(edits_col)
+    edited = attach_results(docs, row_key(id_col, text_col), edits)
+    return edited.withColumns(results).drop(edits_col)

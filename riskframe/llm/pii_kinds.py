@@ -24,7 +24,9 @@ _SURNAME = rf"{_NAME}(?:-{_NAME})?"
 _INTRODUCTION = rf"(?=\p{{Lu}})(?:(?:{'|'.join(TITLES)})\.?|{_GIVEN}) "
 
 # A surname, in group 1, after titles or given names and perhaps an initial.
-INTRODUCED_SURNAME = rf"(?=\p{{Lu}}){WORD_START}(?:{_INTRODUCTION}){{1,4}}+(?:\p{{Lu}}\. )?({_SURNAME}){WORD_END}"
+INTRODUCED_SURNAME = (
+    rf"(?=\p{{Lu}}){WORD_START}(?:{_INTRODUCTION}){{1,4}}+(?:\p{{Lu}}\. )?({_SURNAME}){WORD_END}"
+)
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,8 @@ def copy_case(text: Column, model: Column) -> Column:
     """``text`` with capitals where ``model`` has them."""
 
     def cased(letter: Column, index: Column) -> Column:
-        return F.when(F.substring(model, index + 1, 1).rlike(r"\p{Lu}"), F.upper(letter)).otherwise(letter)
+        is_capital = F.substring(model, index + 1, 1).rlike(r"\p{Lu}")
+        return F.when(is_capital, F.upper(letter)).otherwise(letter)
 
     return F.array_join(F.transform(characters(text), cased), "")
 
@@ -84,7 +87,9 @@ def _secret(value: Column, dice: Dice) -> Column:
 
 def _email(address: Column, dice: Dice) -> Column:
     """Addresses at one domain get one new domain, under the same top-level domain."""
-    user, domain, top = (F.regexp_extract(address, r"(.*)(@.*)(\.[^.]*)", part) for part in (1, 2, 3))
+    user, domain, top = (
+        F.regexp_extract(address, r"(.*)(@.*)(\.[^.]*)", part) for part in (1, 2, 3)
+    )
     domain_dice = Dice(dice.key, keyed_hash(dice.key, domain), extra=0)
     return F.concat(_same_shape(user, dice), _same_shape(domain, domain_dice), top)
 
@@ -104,13 +109,16 @@ def _card(digits: Column, dice: Dice) -> Column:
         doubled = F.translate(digit, "0123456789", "0246813579")
         return F.when(index % 2 == 0, doubled).otherwise(digit).cast("int")
 
-    total = F.aggregate(F.transform(characters(F.reverse(body)), weighted), F.lit(0), lambda a, b: a + b)
+    total = F.aggregate(
+        F.transform(characters(F.reverse(body)), weighted), F.lit(0), lambda a, b: a + b
+    )
     return F.concat(body, F.pmod(-total, 10).cast("string"))
 
 
 def _iban(account: Column, dice: Dice) -> Column:
     """The country stays, and the check digits are worked out anew, modulo 97."""
-    country, number = F.substring(account, 1, 2), F.upper(_same_shape(F.substr(account, F.lit(5)), dice))
+    country = F.substring(account, 1, 2)
+    number = F.upper(_same_shape(F.substr(account, F.lit(5)), dice))
 
     def append(rest: Column, character: Column) -> Column:
         return F.concat(rest.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
@@ -123,7 +131,9 @@ def _ipv4(address: Column, dice: Dice) -> Column:
     def octet(old: Column, index: Column) -> Column:
         if dice.extra:
             return dice.roll(index, 256)
-        lowest, count = (F.lit(values)[F.length(old) - 1] for values in ([1, 10, 100], [9, 90, 155]))
+        lowest, count = (
+            F.lit(values)[F.length(old) - 1] for values in ([1, 10, 100], [9, 90, 155])
+        )
         return lowest + dice.roll(index, count)
 
     return F.array_join(F.transform(F.split(address, r"\."), octet).cast("array<string>"), ".")
@@ -140,14 +150,18 @@ def _given_name(name: Column, dice: Dice) -> Column:
     """The next name of the same script and gender in a keyed cycle, so that no two names meet."""
     successors = {}
     for names in GIVEN_NAMES.values():
-        ordered = sorted(names, key=lambda own: hmac.digest(dice.key.encode(), own.encode(), "sha256"))
+        ordered = sorted(
+            names, key=lambda own: hmac.digest(dice.key.encode(), own.encode(), "sha256")
+        )
         successors |= dict(zip(ordered, [*ordered[1:], ordered[0]]))
     return F.try_element_at(constant(successors, "map<string, string>"), name)
 
 
 def _surname(name: Column, dice: Dice) -> Column:
     parts = f"^(.{{2,}}?)({'|'.join(GENDERED_ENDINGS)}|)$"
-    return F.concat(_same_shape(F.regexp_extract(name, parts, 1), dice), F.regexp_extract(name, parts, 2))
+    return F.concat(
+        _same_shape(F.regexp_extract(name, parts, 1), dice), F.regexp_extract(name, parts, 2)
+    )
 
 
 class Spelling(Enum):
@@ -193,7 +207,7 @@ KINDS = (
     Kind("access_token", "[0-9A-Za-z]{24,128}", _secret, label="(?:gh[oprsu]_|[rs]k_live_)"),
     Kind(
         "iban",
-        r"[A-Z]{2}\d{2}(?:[0-9A-Z]{4}\d{7}[0-9A-Z]{0,19}|(?: [0-9A-Z]{4})(?: \d{4}){2,6}(?: \d{1,3})?)",
+        r"[A-Z]{2}\d{2}(?:[0-9A-Z]{4}\d{7}[0-9A-Z]{0,19}| [0-9A-Z]{4}(?: \d{4}){2,6}(?: \d{1,3})?)",
         _iban,
         Spelling.ANY_SEPARATORS,
     ),

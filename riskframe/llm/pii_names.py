@@ -5,7 +5,8 @@ GIVEN_NAMES = {
     ("latin", "female"): """
         Alice Amelia Anna Barbara Camille Carmen Charlotte Claudia Elizabeth Emily Emma Fatima
         Hannah Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Margaret Maria María
-        Marie Mary Monika Nancy Nathalie Olivia Patricia Priya Sabine Sandra Sarah Sofia Sophie Susan
+        Marie Mary Monika Nancy Nathalie Olivia Patricia Priya Sabine Sandra Sarah Sofia Sophie
+        Susan
     """.split(),
     ("latin", "male"): """
         Ahmed Alejandro Andreas Andrew Antonio Brian Carlos Charles Christopher Daniel David Edward
@@ -13,8 +14,12 @@ GIVEN_NAMES = {
         Matthew Michael Miguel Mohammed Nicolas Oliver Paul Peter Pierre Richard Robert Stefan
         Thomas William
     """.split(),
-    ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
-    ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей".split(),
+    ("cyrillic", "female"): """
+        Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна
+    """.split(),
+    ("cyrillic", "male"): """
+        Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей
+    """.split(),
     ("greek", "female"): "Αικατερίνη Βασιλική Δήμητρα Ελένη Μαρία Σοφία".split(),
     ("greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος".split(),
 }

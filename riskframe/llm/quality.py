@@ -23,7 +23,8 @@ from riskframe.sources.workspace import materialize
 
 SYMBOLS = b"#*$%&|<>"
 CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
-COUNTS_SCHEMA = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+COUNTS_SCHEMA = ", ".join(f"{name} long" for name in COUNTS)
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,8 @@ def _repeated_words(words: pa.Array, offsets: np.ndarray) -> np.ndarray:
     n_windows = np.maximum(np.diff(offsets) - 2, 0)
     starts = index_ranges(offsets[:-1], n_windows)
     text, word = np.repeat(np.arange(len(n_windows)), n_windows), _codes(words)
-    head, tail = _codes(text << 32 | word[starts]), _codes(word[starts + 1] << 32 | word[starts + 2])
+    head = _codes(text << 32 | word[starts])
+    tail = _codes(word[starts + 1] << 32 | word[starts + 2])
     windows = _codes(head << 32 | tail)
     repeated = starts[np.bincount(windows)[windows] > 1]
     covered = np.zeros(len(words), bool)
@@ -90,7 +92,9 @@ def _verdicts(
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_percent * n_words
     base_failed = (n_words < rules.min_words) | is_repetitive
     in_band = F.expr("coalesce(perplexity BETWEEN min_perplexity AND max_perplexity, true)")
-    scored = attach_results(counted, [F.col(key_col)[name] for name in ROW_KEY], banded.drop("lang"))
+    scored = attach_results(
+        counted, [F.col(key_col)[name] for name in ROW_KEY], banded.drop("lang")
+    )
     return scored.withColumns({"base_failed": base_failed, "kept": ~base_failed & in_band}), key_col
 
 

@@ -118,7 +118,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts and perplexity, under models of all documents, and whether it stays."""
+    """Each document's counts, its perplexity under models of the corpus, and whether it stays."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     judged = quality.judge_quality(docs)
     details = ["lang", "perplexity", "min_perplexity", "max_perplexity"]

@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from riskframe.functions.literals import quoted
 from riskframe.llm.batches import (
     Batches,
     append_columns,

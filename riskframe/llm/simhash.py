@@ -55,7 +55,9 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """The bits set in over half of the shingles' hashes, as a signed number; 0 without words."""
     words = text.lower().split()
     shifted = (words[shift:] for shift in range(min(shingle_words, len(words))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(HASH_SEED)), "<u8")
+    hashes = np.fromiter(
+        map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(HASH_SEED)), "<u8"
+    )
     bins = hashes.view(np.uint8).reshape(-1, N_BYTES) + _FIRST_BIN
     votes = np.bincount(bins.ravel(), minlength=256 * N_BYTES).reshape(N_BYTES, 256) @ _BITS_OF_BYTE
     return int(np.packbits(2 * votes > len(hashes), bitorder="little").view("<i8")[0])
@@ -66,7 +68,7 @@ def _mask(positions: Sequence[int]) -> int:
 
 
 def _cells(fingerprints: DataFrame, max_distance: int, crowded_size: int) -> DataFrame:
-    """Each ``fingerprint`` in each of its cells, which a byte ``mask`` and the ``fixed`` bytes name."""
+    """Each ``fingerprint`` in its cells, which a byte ``mask`` and the ``fixed`` bytes name."""
     min_shared = N_BYTES - max_distance
     needed = math.ceil(math.log(fingerprints.count() / USUAL_CELL_SIZE + 2, 256))
     depth = min(needed, min_shared)
@@ -102,7 +104,9 @@ def close_pairs(
     for span in even_spans(np.bincount(rows, n_later).astype(np.int64), TALLIES_AT_ONCE):
         own = slice(*rows.searchsorted(span))
         partners = postings[index_ranges(next_slot[own], n_later[own])]
-        pairs, tally = np.unique(rows[own].repeat(n_later[own]) << 32 | partners, return_counts=True)
+        pairs, tally = np.unique(
+            rows[own].repeat(n_later[own]) << 32 | partners, return_counts=True
+        )
         left, right = np.divmod(pairs[tally + credit[pairs >> 32] >= min_shared], 1 << 32)
         differing = (fingerprints[left] ^ fingerprints[right]).view(np.uint64)
         close = np.bitwise_count(differing) <= max_distance
@@ -126,7 +130,7 @@ def _spanning_links(batches: Batches, max_distance: int) -> Iterator[Sequence]:
 def label_fingerprints(
     rows: DataFrame, max_distance: int = MAX_DISTANCE, crowded_size: int = CROWDED_CELL_SIZE
 ) -> DataFrame:
-    """Add to rows of ``id`` and ``fingerprint`` the smallest ones reached: ``component_id``, ``root``."""
+    """Add the smallest ``id`` and ``fingerprint`` reached, as ``component_id`` and ``root``."""
     if not 0 <= max_distance < N_BYTES:
         raise ValueError(f"max_distance must be from 0 to {N_BYTES - 1}.")
     copies = SaltedGroups(rows, ["fingerprint"], spread_by=["id"])
@@ -142,7 +146,9 @@ def label_fingerprints(
     )
     components = SaltedGroups(members, ["root"], spread_by=["fingerprint"])
     labelled = components.join(components.summarize({"component_id": F.min("first_id")}))
-    return copies.join(labelled.selectExpr("fingerprint", "copy_salts AS salts", "root", "component_id"))
+    return copies.join(
+        labelled.selectExpr("fingerprint", "copy_salts AS salts", "root", "component_id")
+    )
 
 
 def _labelled_documents(

@@ -12,7 +12,7 @@ step: each NumPy operation serves the current group of every text.
 
 import numpy as np
 
-from riskframe.llm.batches import index_ranges, offsets_of, run_lengths, run_starts
+from riskframe.llm.batches import index_ranges, run_lengths, run_starts
 
 
 def suffix_arrays(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

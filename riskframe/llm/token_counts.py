@@ -88,7 +88,9 @@ def _counter_for(pieces: tuple[str, ...]) -> WordMemo:
 
     def count(chunk: bytes) -> tuple[int, int, int]:
         text = chunk.decode(errors="replace")
-        counts = [automaton.count(word) for word in ([text] if text.isalnum() else WORD.findall(text))]
+        counts = [
+            automaton.count(word) for word in ([text] if text.isalnum() else WORD.findall(text))
+        ]
         return len(counts), sum([n_pieces or 1 for n_pieces in counts]), counts.count(None)
 
     return WordMemo(count, pa.list_(pa.int32(), 3))
@@ -109,7 +111,8 @@ def read_word_pieces(path: str) -> list[str]:
     for number in range(model.vocab_size()):
         piece = model.id_to_piece(number)
         bare = piece.removeprefix(SENTENCEPIECE_SPACE)
-        if not bare or model.is_control(number) or model.is_unknown(number) or model.is_byte(number):
+        is_special = model.is_control(number) or model.is_unknown(number) or model.is_byte(number)
+        if is_special or not bare:
             continue
         pieces.add(CONTINUATION + piece if piece == bare else bare)
         if len(bare) == 1:

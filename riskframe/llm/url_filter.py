@@ -142,4 +142,6 @@ def judge_urls(
     host, path = host_and_path(F.col(quoted(url_col)))
     canonical = F.concat(F.lit("."), "host", "path").cast("binary")
     schema = "rule string, fallback_rule string, verdict string"
-    return append_columns(pages.withColumns({"host": host, "path": path}), [canonical], compute, schema)
+    return append_columns(
+        pages.withColumns({"host": host, "path": path}), [canonical], compute, schema
+    )

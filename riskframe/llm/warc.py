@@ -31,7 +31,8 @@ def response_record(record_key: Column, url: Column, html: Column, date: str) ->
     digits = F.md5(F.coalesce(record_key.cast("string"), F.lit("")))
     uuid = F.regexp_replace(digits, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
     header = F.concat(
-        F.lit(f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Date: {date}\r\nWARC-Record-ID: <urn:uuid:"),
+        F.lit(f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Date: {date}"),
+        F.lit("\r\nWARC-Record-ID: <urn:uuid:"),
         uuid,
         F.lit(">\r\nWARC-Target-URI: "),
         F.regexp_replace(F.coalesce(url, F.lit("")), "\r\n?|\n", "%0A"),

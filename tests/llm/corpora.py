@@ -10,7 +10,9 @@ from tests.helpers import frame
 DOCUMENTS = "doc_id long, text string, lang string"
 
 # Names that the operators use inside, and names that need quoting.
-CLASHING = "c0 c1 id id_hash text_hash salt result ranges edits copy row_key pool rest a.b `x`".split()
+CLASHING = """
+    c0 c1 id id_hash text_hash salt result_0 wanted ranges edits copy row_key pool rest a.b `x`
+""".split()
 
 SYLLABLES = "ka lo mi ren tu sa vel or né pi".split()
 

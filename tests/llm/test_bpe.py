@@ -21,7 +21,9 @@ TOKENIZERS = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 
 def merge_in_order(word: str, merges: list[tuple[str, str]]) -> list[str]:
     tokens = list(word)
-    while found := [(merges.index(p), i) for i, p in enumerate(zip(tokens, tokens[1:])) if p in merges]:
+    while found := [
+        (merges.index(p), i) for i, p in enumerate(zip(tokens, tokens[1:])) if p in merges
+    ]:
         _, index = min(found)
         tokens[index : index + 2] = ["".join(tokens[index : index + 2])]
     return tokens
@@ -73,7 +75,9 @@ def test_decoding_skips_null_and_unknown_ids(spark):
 
 
 def test_an_empty_table(spark):
-    assert not bpe.round_trip(corpora.documents(spark, []), bpe.tokenizer_file(TOKENIZERS[0])).count()
+    assert not bpe.round_trip(
+        corpora.documents(spark, []), bpe.tokenizer_file(TOKENIZERS[0])
+    ).count()
 
 
 def test_a_tokenizer_that_cannot_be_followed_is_refused(tmp_path):

@@ -33,7 +33,9 @@ def test_planted_cases_among_odd_rows(spark):
     assert {row.doc_id for row in unique} == {row.doc_id for row in good} - {200, 201}
     assert len(unique) == len(good) - 3 == len(cut) == len(private)
     final = {row.doc_id: row.text for row in private}
-    assert {doc_id for doc_id in range(100, 140) if final[doc_id] != texts[doc_id]} == {102, 103, 104}
+    assert {
+        doc_id for doc_id in range(100, 140) if final[doc_id] != texts[doc_id]
+    } == {102, 103, 104}
     assert final[102] + passage == texts[102] and passage + final[103] == texts[103]
     assert "kalo@miren" not in final[104] and "@" in final[104]
     assert all((row.n_chars, row.kept) == (len(row.text), 7) for row in private)
@@ -45,7 +47,9 @@ def test_an_empty_corpus(spark):
     assert run_stages(spark, corpora.documents(spark, [])) == [[]] * 5
 
 
-@pytest.mark.parametrize("stage", [corpus_pipeline.cut_repeated_passages, corpus_pipeline.replace_personal_data])
+@pytest.mark.parametrize(
+    "stage", [corpus_pipeline.cut_repeated_passages, corpus_pipeline.replace_personal_data]
+)
 def test_rewriting_stages_leave_null_and_empty_texts(spark, stage):
     done = stage(spark, corpora.numbered(spark, [None, ""]), "")
     assert [row.text for row in done.orderBy("doc_id").collect()] == [None, ""]
@@ -53,5 +57,9 @@ def test_rewriting_stages_leave_null_and_empty_texts(spark, stage):
 
 def test_a_run_stores_what_passes_between_stages(spark, small_dir, tmp_path):
     packed = corpus_pipeline.run(spark, small_dir, str(tmp_path))
-    sizes = [spark.read.parquet(f"{tmp_path}/{name}.parquet").count() for name, _ in corpus_pipeline.STAGES[:-1]]
-    assert 200 > sizes[0] > sizes[1] >= sizes[2] == sizes[3] == packed.where("start = 0").count() > 100
+    sizes = [
+        spark.read.parquet(f"{tmp_path}/{name}.parquet").count()
+        for name, _ in corpus_pipeline.STAGES[:-1]
+    ]
+    assert 200 > sizes[0] > sizes[1] >= sizes[2] == sizes[3] > 100
+    assert packed.where("start = 0").count() == sizes[3]

@@ -44,7 +44,9 @@ def test_one_bad_byte_leaves_all_borders_in_place(place, zipped):
 
 def test_written_records_are_read_back(spark):
     nested = record(1).decode() + "é" * 500_000
-    pages = frame(spark, "id long, url string, html string", (1, "http://x/\r\ny", nested), (None,) * 3)
+    pages = frame(
+        spark, "id long, url string, html string", (1, "http://x/\r\ny", nested), (None,) * 3
+    )
     written = warc.response_record(F.col("id"), F.col("url"), F.col("html"), "2024-01-01T00:00:00Z")
     records = [bytes(row[0]) for row in pages.select(written).collect()]
     stretches = list(warc.split_archive(b"".join(records)))
@@ -74,7 +76,8 @@ def test_every_kind_of_damage_among_odd_rows(spark):
 
 
 def test_only_the_mismatching_leaf_is_opened(spark):
-    rows = ("a", "f", SOUND), ("b", "f", overwritten(SOUND, 3_000)), ("a", "g", SOUND), ("b", "g", SOUND)
+    damaged = overwritten(SOUND, 3_000)
+    rows = ("a", "f", SOUND), ("b", "f", damaged), ("a", "g", SOUND), ("b", "g", SOUND)
     levels = fixity.build_trees(warc.record_digests(frame(spark, ARCHIVES, *rows)), 256, 4)
     assert levels[0].count() == 2 and levels[-1].count() == 400
     assert 2 <= fixity.suspect_records(levels, ["a", "b"]).count() <= 2 * (256 // SIZE + 1)

@@ -18,7 +18,8 @@ def recall(found: pd.DataFrame, vectors: np.ndarray, k: int) -> float:
         scores = vectors @ vectors[query_id]
         scores[query_id] = -np.inf
         ids = own.iloc[:, 2].to_numpy()
-        assert own["rank"].tolist() == list(range(1, k + 1)) and own["score"].is_monotonic_decreasing
+        assert own["rank"].tolist() == list(range(1, k + 1))
+        assert own["score"].is_monotonic_decreasing
         np.testing.assert_allclose(own["score"], scores[ids], rtol=1e-12)
         hits.append(np.isin(np.argsort(-scores)[:k], ids).mean())
     return float(np.mean(hits))
@@ -34,7 +35,9 @@ def test_recall_over_several_blocks(spark, shape):
         vectors *= rng.lognormal(size=(3_000, 1))
     table = frame(spark, VECTORS, *enumerate(vectors.tolist()))
     asked = table.where("vec_id % 50 = 0")
-    found = to_pandas(nearest_neighbours(table, asked, 10, vectors_per_block=1_500, queries_per_block=25))
+    found = to_pandas(
+        nearest_neighbours(table, asked, 10, vectors_per_block=1_500, queries_per_block=25)
+    )
     assert len(found) == 600 and recall(found, vectors, 10) >= 0.9
 
 

@@ -29,7 +29,9 @@ def test_examples_with_opposite_demands_are_paired():
 def test_three_tight_limits_over_several_pools(spark):
     rng, limits = np.random.default_rng(0), Limits(tokens=512, segments=6, loss_tokens=256)
     lengths = rng.integers(1, 200, 4_000)
-    table = pd.DataFrame({"key": range(4_000), "length": lengths, "loss_tokens": rng.integers(0, lengths)})
+    table = pd.DataFrame(
+        {"key": range(4_000), "length": lengths, "loss_tokens": rng.integers(0, lengths)}
+    )
     examples = from_pandas(spark, table)
     placed = to_pandas(packing.pack(examples, ["key"], limits, pool_size=1_000), "key")
     assert placed.index.tolist() == list(range(4_000))
@@ -42,7 +44,9 @@ def test_three_tight_limits_over_several_pools(spark):
 def test_null_and_oversized_counts(spark):
     rows = (1, None, None), (2, 4_000, 0), (None, 5, 3_000), (3, 7, -1)
     placed = packing.pack(frame(spark, "key long, length long, loss_tokens long", *rows), ["key"])
-    assert tuples(placed.select("key", "sequence_tokens")) == [(None, None), (1, 7), (2, None), (3, 7)]
+    assert tuples(
+        placed.select("key", "sequence_tokens")
+    ) == [(None, None), (1, 7), (2, None), (3, 7)]
 
 
 def test_odd_documents_become_padded_sequences(spark):

@@ -123,7 +123,9 @@ def kept_share_by_label(verdicts: pd.DataFrame, data_dir: str) -> pd.Series:
 def test_the_sample_documents_under_their_own_models(spark, large_dir):
     found = to_pandas(queries.quality_verdicts(spark, large_dir), "doc_id")
     docs = pd.read_parquet(f"{large_dir}/documents.parquet").sort_values("doc_id")
-    assert list(found[COUNTS].itertuples(index=False, name=None)) == list(map(plain_counts, docs.text))
+    assert list(
+        found[COUNTS].itertuples(index=False, name=None)
+    ) == list(map(plain_counts, docs.text))
     rejected = 1 - kept_share_by_label(found, large_dir)
     assert rejected[1] <= 0.03 and rejected[0] >= 5 * rejected[1]
 

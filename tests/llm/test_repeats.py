@@ -63,14 +63,19 @@ def test_dense_random_repeats(spark, length, segments_per_array):
     rng = random.Random(length)
     letters = "abc" if length == 9 else "ab"
     rows = [(n, "".join(rng.choices(letters, k=rng.randrange(200))), "xx") for n in range(150)]
-    found = remove_repeats(corpora.documents(spark, rows), length, segments_per_array=segments_per_array)
+    found = remove_repeats(
+        corpora.documents(spark, rows), length, segments_per_array=segments_per_array
+    )
     assert_equals_brute_force(found.collect(), rows, length)
 
 
 def test_odd_rows_borders_and_a_passage_that_many_share(spark):
     common, exact, short, split = (corpora.prose(n, 99, "abcdefgh") for n in range(100, 104))
     texts = [
-        *(f"{corpora.prose(n, 30)} {common[n % 50 :]} {corpora.prose(-n, 9)}" for n in range(200, 400)),
+        *(
+            f"{corpora.prose(n, 30)} {common[n % 50 :]} {corpora.prose(-n, 9)}"
+            for n in range(200, 400)
+        ),
         *(f"{edge}{exact[:200]}{edge}" for edge in "12"),
         *(f"{edge}{short[:199]}{edge}" for edge in "34"),
         split[:300],

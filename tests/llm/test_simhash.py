@@ -36,7 +36,9 @@ def test_components_of_clustered_fingerprints(spark, distance, crowded_size):
     rng = random.Random(distance)
     values = [rng.getrandbits(64) for _ in range(12)]
     for _ in range(900):
-        values.append(rng.choice(values) ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(5))))
+        values.append(
+            rng.choice(values) ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(5)))
+        )
     signed = np.array(values, np.uint64).view(np.int64).tolist()
     rows = frame(spark, "id long, fingerprint long", *enumerate(reversed(signed)))
     labelled = simhash.label_fingerprints(rows, distance, crowded_size).orderBy("id")

@@ -48,7 +48,9 @@ def test_a_very_long_word_that_keeps_nearly_matching():
 def test_odd_rows(spark):
     pieces = read_word_pieces(bpe.tokenizer_file(queries.WORD_PIECES))
     rows = [row for row in corpora.odd_rows() if row[0] != 8]
-    docs = corpora.with_clashing_columns(corpora.documents(spark, [*rows, (20, "a\U00013000b c", "")]))
+    docs = corpora.with_clashing_columns(
+        corpora.documents(spark, [*rows, (20, "a\U00013000b c", "")])
+    )
     counted = count_tokens(docs, pieces).collect()
     expected = zip(rows, library_counts(pieces, [row[1] or "" for row in rows]))
     assert Counter((r.doc_id, r.n_words, r.n_tokens, r.n_unknown) for r in counted) == Counter(
@@ -61,6 +63,8 @@ def test_odd_rows(spark):
 
 def test_the_sample_documents(spark, medium_dir):
     docs = pd.read_parquet(f"{medium_dir}/documents.parquet")
-    counts = library_counts(read_word_pieces(bpe.tokenizer_file(queries.WORD_PIECES)), list(docs.text))
+    counts = library_counts(
+        read_word_pieces(bpe.tokenizer_file(queries.WORD_PIECES)), list(docs.text)
+    )
     found = {row[0]: row[1:] for row in queries.word_piece_counts(spark, medium_dir).collect()}
     assert found == dict(zip(docs.doc_id, counts))

@@ -40,7 +40,9 @@ def test_ties_extra_columns_and_no_rows(spark):
     urls = ("http://a.test/x",), ("http://a.test/x",), ("http://b.other/",)
     pages = corpora.with_clashing_columns(frame(spark, "url string", *urls))
     judged = judge_urls(pages, rules, default=BLOCK).collect()
-    assert [(row.rule, row.verdict) for row in judged] == [("*.test/x", BLOCK)] * 2 + [(None, BLOCK)]
+    assert [
+        (row.rule, row.verdict) for row in judged
+    ] == [("*.test/x", BLOCK)] * 2 + [(None, BLOCK)]
     corpora.assert_clashing_columns_survive(judged)
     assert not judge_urls(pages.limit(0), []).count()
     with pytest.raises(ValueError):
