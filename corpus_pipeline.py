@@ -24,7 +24,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out every string of 200 bytes that occurs twice. A document that was nothing else goes."""
+    """Cut out every string of 200 bytes that occurs twice, and drop the documents emptied."""
     cut = repeats.remove_repeats(_texts_beside_rest(docs), whole_characters=True)
     left = cut.where("length(kept) > 0 OR n_bytes = 0")
     return _with_new_text(left, F.when(F.col("has_text"), F.col("kept").cast("string")), docs)
@@ -74,4 +74,6 @@ def _texts_beside_rest(docs: DataFrame) -> DataFrame:
 
 def _with_new_text(rows: DataFrame, text: Column, like: DataFrame) -> DataFrame:
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    return rows.select(*(changed.get(name, F.col("rest")[name]).alias(name) for name in like.columns))
+    return rows.select(
+        *(changed.get(name, F.col("rest")[name]).alias(name) for name in like.columns)
+    )
