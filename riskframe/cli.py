@@ -148,7 +148,9 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             example = 'settings such as {"kind": "boosted", "trees": 50}'
             parser.add_argument(_option(name), help=example, **_JSON_OPTION)
         elif name == "by_source":
-            parser.add_argument(_option(name), help="--learner's settings by source", **_JSON_OPTION)
+            parser.add_argument(
+                _option(name), help="--learner's settings by source", **_JSON_OPTION
+            )
         if name == "learner" and isinstance(parameter.default, Boosted):
             for field, kind in _BOOSTING_OPTIONS.items():
                 parser.add_argument(_option(field), type=kind, default=argparse.SUPPRESS)
@@ -181,7 +183,9 @@ def job_arguments(options: dict) -> dict:
             arguments[name] = configured(parameter.default, settings)
     if "by_source" in arguments:
         own = arguments["by_source"].items()
-        arguments["by_source"] = {name: configured(arguments["learner"], each) for name, each in own}
+        arguments["by_source"] = {
+            name: configured(arguments["learner"], each) for name, each in own
+        }
     return arguments
 
 
@@ -190,7 +194,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("riskframe").setLevel(logging.INFO)
     settings = dict(each.split("=", 1) for each in options["conf"])
-    settings |= {SCHEMA_SETTING.format(table=name): ddl for name, ddl in options["declared"].items()}
+    settings |= {
+        SCHEMA_SETTING.format(table=name): ddl for name, ddl in options["declared"].items()
+    }
     result = options["job"](get_session(options["master"], settings), **job_arguments(options))
     if result is None:
         return

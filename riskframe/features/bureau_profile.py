@@ -77,7 +77,9 @@ def profile_bureau(
     filled = forward_fill(credits.drop(*CATEGORIES), numbers, OPENING_ORDER, [APPLICANT])
     # Finding the latest credit takes a sort, which the other features are spared by coming apart.
     ordered = credits.select(APPLICANT, *CATEGORIES, sort_key(OPENING_ORDER).alias("opened"))
-    latest = add_prefix(latest_per_key(ordered, [APPLICANT], ["opened"]).drop("opened"), "latest_", APPLICANT)
+    latest = add_prefix(
+        latest_per_key(ordered, [APPLICANT], ["opened"]).drop("opened"), "latest_", APPLICANT
+    )
     return attach(roll_up(filled, APPLICANT, features), APPLICANT, latest)
 
 

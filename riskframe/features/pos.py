@@ -46,8 +46,8 @@ def summarize_pos_loans(tables: Tables, statuses: OneHotFlags | None = None) ->
         *measures(["cnt_instalment_future"], [MEAN, MAX], *recent),
         *measures(TERMS_AND_ARREARS, [MEAN, MAX], *by_status),
     ]
-    summary = roll_up(snapshots, APPLICANT, features)
-    return attach(summary, APPLICANT, statuses.shares(snapshots, APPLICANT)) if statuses else summary
+    shares = [statuses.shares(snapshots, APPLICANT)] if statuses else []
+    return attach(roll_up(snapshots, APPLICANT, features), APPLICANT, *shares)
 
 
 def pos_features(spark: SparkSession, data_dir: str) -> DataFrame:

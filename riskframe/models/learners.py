@@ -190,6 +190,6 @@ LEARNER_KINDS = {kind.__name__.lower(): kind for kind in (Logistic, Tree, Forest
 
 
 def configured(learner: Learner, settings: Mapping[str, Any]) -> Learner:
-    """``learner`` with other settings. One named ``kind`` starts from that kind's defaults instead."""
+    """``learner`` with other settings. One named ``kind`` starts from that kind's defaults."""
     others = {name: value for name, value in settings.items() if name != "kind"}
     return replace(LEARNER_KINDS[settings["kind"]]() if "kind" in settings else learner, **others)

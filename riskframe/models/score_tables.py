@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, LongType, StructType
 
 from riskframe.functions.arithmetic import flag
 from riskframe.models.scorer import SCORE
-from riskframe.operators.joins import attach, replace_columns
+from riskframe.operators.joins import replace_columns
 from riskframe.operators.profiling import missing_counts
 from riskframe.session import map_concurrently
 from riskframe.sources.csv_files import read_csv, write_csv
@@ -39,7 +39,9 @@ def read_submission(spark: SparkSession, path: str, score: str = LABEL) -> DataF
     return read_csv(spark, path, SUBMISSION_SCHEMA).toDF(APPLICANT, score)
 
 
-def merge_submissions(spark: SparkSession, paths: Mapping[str, str], how: str = "left") -> DataFrame:
+def merge_submissions(
+    spark: SparkSession, paths: Mapping[str, str], how: str = "left"
+) -> DataFrame:
     """A column per named submission, null where it lacks an applicant.
 
     The applicants are those of the first, or with ``how="full"`` those of any.

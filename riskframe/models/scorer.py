@@ -52,7 +52,9 @@ class SparseVectors(FittedStage):
             own = quoted(name)
             parts = f"0 AS type, {width} AS size, {own}.position AS indices, {own}.value AS values"
             text = F.expr(f"to_json(struct(struct({parts}) AS vector))")
-            vector = F.from_json(text, StructType().add("vector", VectorUDT()), {"mode": "FAILFAST"})
+            vector = F.from_json(
+                text, StructType().add("vector", VectorUDT()), {"mode": "FAILFAST"}
+            )
             sized = vector["vector"].alias(f"_{name}", metadata={"ml_attr": {"num_attrs": width}})
             dataset = dataset.select("*", sized)
         return dataset
@@ -100,7 +102,9 @@ class Scorer:
             stages.append(BlankFeature())
             plain = [_BLANK]
         inputs = [*plain, *(f"_{name}" for name in widths)]
-        stages += [SparseVectors(widths=widths), VectorAssembler(inputCols=inputs, outputCol=FEATURES)]
+        stages += [
+            SparseVectors(widths=widths), VectorAssembler(inputCols=inputs, outputCol=FEATURES)
+        ]
         assembled = PipelineModel(stages[1:]).transform(prepared)
         n_features = len(plain) + sum(widths.values())
         training = TrainingSet.of(assembled, class_counts(train, LABEL), n_features)
@@ -113,7 +117,7 @@ class Scorer:
 
     @property
     def features(self) -> list[str]:
-        """The features in the order that the models see them; a sparse one as ``name[position]``."""
+        """The features in the models' order; one of a sparse column is ``name[position]``."""
         return [name for name in self._slots() if name != _BLANK]
 
     def _slots(self) -> list[str]:

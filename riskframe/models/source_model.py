@@ -87,7 +87,9 @@ class SourceFeatures:
     def dropped(self) -> list[str]:
         """The input columns that were left out for having too many nulls, in code-point order."""
         stages = (stage for encoder in self.encoders for stage in getattr(encoder, "stages", []))
-        return sorted(name for each in stages if isinstance(each, DropColumns) for name in each.dropped)
+        return sorted(
+            name for each in stages if isinstance(each, DropColumns) for name in each.dropped
+        )
 
     @property
     def preparation(self) -> ColumnEstimator:

@@ -13,7 +13,7 @@ NEGLIGIBLE = 1e-9
 
 
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per ``column_a`` before ``column_b``: ``n_rows`` with both, and their ``correlation``.
+    """One row per ``column_a`` before ``column_b``: ``n_rows`` with both, and ``correlation``.
 
     It is null where either column is constant on those rows. One pass keeps running co-moments per
     pair, which a large offset does not spoil, and shuffles one row per pair and task.
@@ -33,10 +33,12 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.expr("count(x, y) AS n_rows"), F.expr(f"IF({varies}, {coefficient}, NULL) AS r")
     )
     named = ({**pair, "column_a": names[pair["a"]], "column_b": names[pair["b"]]} for pair in pairs)
-    every_pair = constant_table(df.sparkSession, named, "a int, b int, column_a string, column_b string")
+    every_pair = constant_table(
+        df.sparkSession, named, "a int, b int, column_a string, column_b string"
+    )
     return every_pair.join(found, ["a", "b"], "left").selectExpr(
         "column_a",
         "column_b",
         "coalesce(n_rows, 0) AS n_rows",
-        f"CASE WHEN abs(r) < {NEGLIGIBLE} THEN 0D WHEN abs(r) > 1 THEN sign(r) ELSE r END AS correlation",
+        f"IF(abs(r) < {NEGLIGIBLE}, 0D, IF(abs(r) > 1, sign(r), r)) AS correlation",
     )

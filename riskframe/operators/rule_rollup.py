@@ -39,19 +39,17 @@ class Level:
 def _cells(level: Level, number: int, below: DataFrame | None) -> DataFrame:
     used = level.table.drop(*filter(None, [level.key, level.child_key, *level.ignore]))
     marker, one, nothing = F.lit(number), F.lit(1.0), F.lit(None)
-    own = [
-        (marker, nothing, one),
-        *((nothing, F.lit(name), F.col(quoted(name))) for name in numeric_columns(used)),
-        *(
-            (marker, F.concat_ws("_", F.lit(name), quoted(name)), F.when(F.isnotnull(quoted(name)), one))
-            for name in text_columns(used)
-        ),
-    ]
+    own = [(marker, nothing, one)]
+    own += [(nothing, F.lit(name), F.col(quoted(name))) for name in numeric_columns(used)]
+    for name in text_columns(used):
+        value = F.col(quoted(name))
+        own.append((marker, F.concat_ws("_", F.lit(name), value), F.when(value.isNotNull(), one)))
     rows, cells = level.table, F.array(*(F.struct(*cell).cast(_CELL) for cell in own))
     if below is not None:
         rows = rows.join(below.toDF(level.child_key, "_below"), level.child_key, "left")
         cells = F.concat(cells, F.coalesce("_below", F.array()))
-    exploded = rows.where(F.isnotnull(quoted(level.key))).select(F.col(quoted(level.key)).alias("key"), F.inline(cells))
+    key = F.col(quoted(level.key))
+    exploded = rows.where(key.isNotNull()).select(key.alias("key"), F.inline(cells))
     return exploded.withColumn("value", F.nanvl("value", nothing))
 
 
@@ -77,7 +75,9 @@ def _summarize(cells: DataFrame, overrides: Mapping[str, Sequence[Statistic]]) -
     )
     listed = named.dropna(subset="value").groupBy("key").agg(
         F.collect_list(F.struct("flags", "feature", "value")).alias("cells"),
-        F.expr("map_from_entries(collect_list(IF(feature IS NULL, (flags, value), NULL))) AS n_rows"),
+        F.expr(
+            "map_from_entries(collect_list(IF(feature IS NULL, (flags, value), NULL))) AS n_rows"
+        ),
     )
     share = "cell.value / coalesce(n_rows[cell.flags], 1)"
     divided = f"transform(cells, cell -> CAST((cell.flags, cell.feature, {share}) AS {_CELL}))"
@@ -94,4 +94,6 @@ def roll_up_by_rule(*levels: Level) -> DataFrame:
     for number, level in enumerate(levels):
         summary = _summarize(_cells(level, number, summary), level.overrides)
     cells = summary.selectExpr("key", "inline_outer(cells)")
-    return cells.selectExpr(f"key AS {quoted(levels[-1].key)}", "feature", f"{finite_sql('value')} AS value").dropna()
+    return cells.selectExpr(
+        f"key AS {quoted(levels[-1].key)}", "feature", f"{finite_sql('value')} AS value"
+    ).dropna()

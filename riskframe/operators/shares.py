@@ -68,7 +68,8 @@ def dense_array(name: str, width: int) -> Column:
     """All the values of a sparse column, zeros included, as an array."""
     entries = quoted(name)
     n_zeros = f"own.position - coalesce(get({entries}, index - 1).position, -1) - 1"
-    runs = f"transform({entries}, (own, index) -> concat(array_repeat(0D, {n_zeros}), array(own.value)))"
+    run = f"concat(array_repeat(0D, {n_zeros}), array(own.value))"
+    runs = f"transform({entries}, (own, index) -> {run})"
     return F.expr(f"slice(concat(flatten({runs}), array_repeat(0D, {width})), 1, {width})")
 
 

@@ -50,7 +50,9 @@ def grade(labels: DataFrame, paths: Mapping[str, str]) -> DataFrame:
         F.count_if(F.col("n") > 1).alias("n_repeated"),
         F.sum(F.col("n") - F.col("n_good")).alias("n_bad_score"),
     )
-    by_part = auc_by_group(matched.where(F.isnotnull(LABEL)), ["submission", "is_public"], SCORE, LABEL)
+    by_part = auc_by_group(
+        matched.where(F.isnotnull(LABEL)), ["submission", "is_public"], SCORE, LABEL
+    )
     auc = by_part.groupBy("submission").agg(
         F.expr("max(auc) FILTER (WHERE is_public) AS public_auc"),
         F.expr("max(auc) FILTER (WHERE NOT is_public) AS private_auc"),
@@ -70,6 +72,10 @@ def grade(labels: DataFrame, paths: Mapping[str, str]) -> DataFrame:
 def grade_files(
     spark: SparkSession, labels: str, submissions: Sequence[str], public_share: float = 0.2
 ) -> DataFrame:
-    """Grade submission files against a Parquet table of labels, whose last ids are the public ones."""
-    known = with_holdout(spark.read.parquet(labels).select(APPLICANT, LABEL), APPLICANT, public_share)
-    return grade(known.withColumnRenamed("is_holdout", "is_public"), dict(zip(submissions, submissions)))
+    """Grade submission files against a Parquet table of labels, whose last ids are public."""
+    known = with_holdout(
+        spark.read.parquet(labels).select(APPLICANT, LABEL), APPLICANT, public_share
+    )
+    return grade(
+        known.withColumnRenamed("is_holdout", "is_public"), dict(zip(submissions, submissions))
+    )

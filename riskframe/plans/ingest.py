@@ -40,7 +40,9 @@ def load_csv_folder(
         check_header(spark, f"{csv_dir}/{name}.csv", schemas[name])
 
     def parse(name: str) -> tuple[str, DataFrame]:
-        return name, materialize(read_csv(spark, f"{csv_dir}/{name}.csv", schemas[name], line_breaks))
+        return name, materialize(
+            read_csv(spark, f"{csv_dir}/{name}.csv", schemas[name], line_breaks)
+        )
 
     list(map_concurrently(spark, check, schemas))
     parsed = dict(map_concurrently(spark, parse, schemas))

@@ -194,11 +194,15 @@ class OneHotFlags(CategoryCodes):
         flags = F.expr(f"concat({', '.join(entries or ['array()'])})")
         typed = flags.cast("array<struct<position: int, value: double>>")
         others = map(quoted, dataset.drop(*self.sizes).columns)
-        return super()._transform(dataset).select(*others, sparse_column(typed, self.name, self.width))
+        return super()._transform(dataset).select(
+            *others, sparse_column(typed, self.name, self.width)
+        )
 
     def shares(self, df: DataFrame, key: str) -> DataFrame:
         """Per key, the share of its rows in each category, as a sparse column."""
-        return sparse_means(self.transform(df.select(key, *map(quoted, self.sizes))), key, self.name)
+        return sparse_means(
+            self.transform(df.select(key, *map(quoted, self.sizes))), key, self.name
+        )
 
     def categories(self, spark: SparkSession) -> DataFrame:
         """The ``column_name`` and ``value`` that each ``position`` stands for."""
@@ -214,8 +218,10 @@ class OneHotFlags(CategoryCodes):
         return codes.select((first + F.col("code")).alias("position"), "column_name", "value")
 
     def as_rows(self, shares: DataFrame, key: str, value_name: str) -> DataFrame:
-        """One row per key and category, with its value as ``value_name`` and its ``share``, even 0."""
-        cells = shares.select(key, F.posexplode(dense_array(self.name, self.width)).alias("position", "share"))
+        """One row per key and category, with its value as ``value_name``; zeros included."""
+        cells = shares.select(
+            key, F.posexplode(dense_array(self.name, self.width)).alias("position", "share")
+        )
         categories = self.categories(shares.sparkSession)
         # Without a table, there are at most `MAX_LISTED_CATEGORIES` for each column.
         named = cells.join(categories if self.keeps_table else F.broadcast(categories), "position")

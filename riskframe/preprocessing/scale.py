@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.literals import constant, double_sql, quoted
@@ -67,21 +67,25 @@ class RescaleSparse(FittedStage):
     """Does for the sparse column ``name`` what `FillGaps` and `Rescale` do for plain ones."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        name = self.learned["name"]
+        name, origins, units = (self.learned[part] for part in ("name", "origins", "units"))
         fills = constant(self.learned["fills"], "array<struct<position: int, value: double>>")
-        origins, units = (constant(self.learned[part], "array<double>") for part in ("origins", "units"))
+
+        def zero_at(position: Column) -> Column:
+            return F.struct(position.alias("position"), F.lit(0.0).alias("value"))
+
+        def rescale(entry: Column) -> Column:
+            origin, unit = (
+                constant(own, "array<double>")[entry.position] for own in (origins, units)
+            )
+            return entry.withField("value", (entry.value - origin) / unit)
+
         entries = F.coalesce(quoted(name), fills)
         # Where no training row had a 0, scaling moves a 0 too, so it needs an entry.
-        if moved := [position for position, origin in enumerate(self.learned["origins"]) if origin]:
+        if moved := [position for position, origin in enumerate(origins) if origin]:
             absent = F.array_except(F.lit(moved), entries.position)
-            zeros = F.transform(absent, lambda own: F.struct(own.alias("position"), F.lit(0.0).alias("value")))
-            entries = F.sort_array(F.concat(entries, zeros))
-        scaled = F.transform(
-            entries,
-            lambda own: own.withField("value", (own.value - origins[own.position]) / units[own.position]),
-        )
-        column = sparse_column(scaled, name, len(self.learned["units"]))
-        return dataset.select(*(column if each == name else quoted(each) for each in dataset.columns))
+            entries = F.sort_array(F.concat(entries, F.transform(absent, zero_at)))
+        scaled = sparse_column(F.transform(entries, rescale), name, len(units))
+        return dataset.select(*(scaled if own == name else quoted(own) for own in dataset.columns))
 
 
 class MatrixPreparer(ColumnEstimator):

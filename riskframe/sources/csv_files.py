@@ -96,7 +96,8 @@ def infer_csv_schema(spark: SparkSession, path: str, line_breaks: bool = True) -
 def _read_texts(spark: SparkSession, path: str, names: list[str], line_breaks: bool) -> DataFrame:
     """All fields as text, because Spark's reader knows only one word for null."""
     schema = StructType([StructField(name, StringType()) for name in names])
-    if not line_breaks or not spark.read.text(path).where(ends_within_quotes(F.col("value"))).count():
+    is_open = ends_within_quotes(F.col("value"))
+    if not (line_breaks and spark.read.text(path).where(is_open).count()):
         return spark.read.options(**DIALECT).csv(path, schema, enforceSchema=False, mode="FAILFAST")
 
     options = {name: str(value) for name, value in DIALECT.items()} | {"mode": "FAILFAST"}
@@ -140,10 +141,14 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     joined = (
         counted.where(~is_whole)
         .groupBy("file", F.ceil(F.col("total") / 2))
-        .agg(F.bool_or("is_header").alias("is_header"), F.array_join(parts.value, "\n").alias("value"))
+        .agg(
+            F.bool_or("is_header").alias("is_header"),
+            F.array_join(parts.value, "\n").alias("value"),
+        )
     )
     record = F.regexp_replace("value", r"\r\z", "").alias("record")
-    return union_all([counted.where(is_whole & ~is_blank), joined]).select("file", "is_header", record)
+    records = union_all([counted.where(is_whole & ~is_blank), joined])
+    return records.select("file", "is_header", record)
 
 
 def _parser(kind: DataType) -> Callable[[Column], Column]:
@@ -153,7 +158,9 @@ def _parser(kind: DataType) -> Callable[[Column], Column]:
         checked = text
         if isinstance(kind, IntegralType):
             # Many tools write a whole number as 5.0 once its column has a gap.
-            checked = F.coalesce(as_integer(text), as_integer(F.regexp_replace(F.trim(text), r"\.0*\z", "")))
+            checked = F.coalesce(
+                as_integer(text), as_integer(F.regexp_replace(F.trim(text), r"\.0*\z", ""))
+            )
         elif isinstance(kind, NumericType):
             checked = F.when(F.isnotnull(as_decimal(F.trim(text))), text)
         complaint = F.format_string(f"The field '%s' is not a valid {kind.simpleString()}.", text)

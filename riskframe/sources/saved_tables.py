@@ -46,7 +46,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class VersionedTable:
-    """``retention`` is how many full versions stay readable, with all changes since; None is all."""
+    """``retention`` is how many full versions stay, with the changes since; None keeps all."""
 
     def __init__(self, spark: SparkSession, path: str, retention: int | None = 2):
         if retention is not None and retention < 1:
@@ -96,7 +96,9 @@ class VersionedTable:
         return Version(number, full, delivery, f"{self.path}/{name}")
 
     def _write(self, writer: DataFrameWriter, version: Version) -> None:
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(version.path)
+        writer.option(
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs", True
+        ).parquet(version.path)
         self._own_versions.add(version)
         for old in self._own_versions.intersection(self.superseded() if version.full else ()):
             self._own_versions.remove(old)
@@ -176,7 +178,9 @@ class UpsertTable(VersionedTable):
         rows = rows.withColumn(_VERSION, F.lit(version.number))
         if compact:
             rows = self._newest(self._rows_of(layers).unionByName(rows))
-            names = constant_table(self.spark, ({"value": name} for name in deliveries), "value string")
+            names = constant_table(
+                self.spark, ({"value": name} for name in deliveries), "value string"
+            )
             names.write.text(f"{version.path}{_EARLIER_DELIVERIES}")
         self._write(clustered_writer(rows, self.key[0]), version)
         return True

@@ -58,4 +58,6 @@ def score_arriving_applications(
 def stored_scores(spark: SparkSession, output_dir: str) -> DataFrame:
     """The scores that `score_arriving_applications` has committed so far."""
     scores = AppendTable(spark, f"{output_dir}/scores").read()
-    return constant_table(spark, [], f"{APPLICANT} bigint, {SCORE} double") if scores is None else scores
+    if scores is None:
+        return constant_table(spark, [], f"{APPLICANT} bigint, {SCORE} double")
+    return scores

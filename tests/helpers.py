@@ -63,7 +63,7 @@ def physical_plan(df: DataFrame, capsys) -> str:
 
 
 def scanned_rows(df: DataFrame) -> int:
-    """How many rows the first scan of the plan takes from its files, once its filters are pushed."""
+    """How many rows the plan's first scan takes from its files, with its filters pushed down."""
     scan = df._jdf.queryExecution().sparkPlan().collectLeaves().head()
     scan.executeColumnar().count()
     return scan.metrics().apply("numOutputRows").value()

@@ -38,7 +38,9 @@ def small_splits(spark):
 
 
 @pytest.mark.parametrize("text", ['a,"b"', "a\nb", '\n\n"\r\n \n' * 9])
-def test_a_large_file_is_split_among_tasks_even_with_line_breaks(small_splits, tmp_path, schema, text):
+def test_a_large_file_is_split_among_tasks_even_with_line_breaks(
+    small_splits, tmp_path, schema, text
+):
     table = frame(small_splits, COLUMNS, *((index, text, 1) for index in range(200)))
     path = write_csv(table, str(tmp_path), "t", single_file=True)
     read_back = read_csv(small_splits, path, schema)
@@ -57,7 +59,9 @@ def test_line_endings_and_blank_lines_count_alike_everywhere(
 
 
 @pytest.mark.parametrize(
-    "later_file", ["id,text,amount\n2,b,lots\n", "id,amount,text\n2,3,4\n", 'id,x,amount\n2,"\n",4\n']
+    "later_file", [
+        "id,text,amount\n2,b,lots\n", "id,amount,text\n2,3,4\n", 'id,x,amount\n2,"\n",4\n'
+    ]
 )
 def test_a_failed_reload_leaves_the_stored_table(spark, tmp_path, schema, later_file):
     (tmp_path / "t.csv").mkdir()
@@ -103,7 +107,10 @@ def test_a_wrong_header_stops_the_load_before_anything_is_written(spark, tmp_pat
     [
         ("id,text,amount\n1,a,lots\n", "lots"),
         ("id,text,amount\n1.5,a,2\n", "not a valid bigint"),
-        *((f"id,text,amount\n1,a,{odd}\n", "valid double") for odd in ("1d", "0x1p3", "Infinity", "1e999")),
+        *(
+            (f"id,text,amount\n1,a,{odd}\n", "valid double")
+            for odd in ("1d", "0x1p3", "Infinity", "1e999")
+        ),
         ("id,text,amount\n1,a\n", "MALFORMED"),
         ('id,text,amount\n1,"a\nb"\n', "MALFORMED"),
         ("id,amount,text\n1,2,3\n", "header does not conform"),

@@ -22,8 +22,8 @@ def test_correlations_survive_large_offsets_constants_and_an_empty_table(spark):
 
 
 def test_a_normal_plot_sets_exact_percentiles_beside_normal_ones(spark, odd_dir):
-    found, forms = to_pandas(normal_quantiles(spark, odd_dir), "column_name", "percent"), read_forms(odd_dir)
-    shares = np.arange(1, 100) / 100
+    found = to_pandas(normal_quantiles(spark, odd_dir), "column_name", "percent")
+    forms, shares = read_forms(odd_dir), np.arange(1, 100) / 100
     assert len(found) == 21 * 99
     for name, own in found.groupby("column_name"):
         assert np.allclose(own["sample_quantile"], forms[name].quantile(shares))
@@ -34,12 +34,18 @@ def test_the_roll_up_by_rule_equals_dummies_and_two_group_bys(spark, odd_dir, od
     def by_rule(table: pd.DataFrame, key: str, overrides: dict) -> pd.DataFrame:
         used = table.filter(regex="(?<!key)$").select_dtypes(["number", "object"])
         numbers = pd.get_dummies(used, prefix_sep="_\0", dtype=float)
-        summary = numbers.groupby(table[key]).agg({name: overrides.get(name, ["mean"]) for name in numbers})
+        summary = numbers.groupby(table[key]).agg(
+            {name: overrides.get(name, ["mean"]) for name in numbers}
+        )
         return summary.set_axis(map("_".join, summary.columns), axis="columns")
 
-    lines, orders = (pd.read_parquet(f"{odd_dir}/{name}.parquet") for name in ("lineitem", "orders"))
+    lines, orders = (
+        pd.read_parquet(f"{odd_dir}/{name}.parquet") for name in ("lineitem", "orders")
+    )
     per_order = by_rule(lines, "l_orderkey", {"l_quantity": ["min", "max", "sum"]})
-    cells = by_rule(orders.join(per_order, "o_orderkey"), "o_custkey", {"o_totalprice": ["sum"]}).stack()
+    cells = by_rule(
+        orders.join(per_order, "o_orderkey"), "o_custkey", {"o_totalprice": ["sum"]}
+    ).stack()
     expected = {
         (key, name.replace("\0", "")): value
         for (key, name), value in cells.items()

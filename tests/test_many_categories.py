@@ -50,9 +50,13 @@ def assert_same_shares(job, expected: pd.DataFrame) -> None:
 
 
 def test_status_shares_equal_pandas(spark, wide_dir):
-    loans = pd.read_parquet(f"{wide_dir}/pos_cash_balance.parquet").query("name_contract_status != 'XNA'")
+    loans = pd.read_parquet(
+        f"{wide_dir}/pos_cash_balance.parquet"
+    ).query("name_contract_status != 'XNA'")
     flags = pd.get_dummies(loans["name_contract_status"])
-    assert_same_shares(pos.pos_status_shares(spark, wide_dir), flags.groupby(loans["sk_id_curr"]).mean())
+    assert_same_shares(
+        pos.pos_status_shares(spark, wide_dir), flags.groupby(loans["sk_id_curr"]).mean()
+    )
 
     months = pd.read_parquet(f"{wide_dir}/bureau_balance.parquet")
     owners = pd.read_parquet(f"{wide_dir}/bureau.parquet").set_index("sk_id_bureau")["sk_id_curr"]
@@ -79,7 +83,9 @@ def test_the_ensemble_runs(spark, wide_dir):
 
 def test_the_feature_table_stores_a_column_for_each(spark, small_dir, wide_dir, tmp_path):
     for name in CREDIT_TABLES:
-        shutil.copy(f"{wide_dir if name == 'previous_application' else small_dir}/{name}.parquet", tmp_path)
+        shutil.copy(
+            f"{wide_dir if name == 'previous_application' else small_dir}/{name}.parquet", tmp_path
+        )
     assert feature_table.applicant_feature_table(spark, str(tmp_path), str(tmp_path)).count() == 120
     stored = pq.ParquetDataset(tmp_path / "applicant_features.parquet")
     assert sum("_made_up_" in name for name in stored.schema.names) == N_CATEGORIES

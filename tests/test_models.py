@@ -70,7 +70,9 @@ def test_split_counts_cover_every_inner_node_and_name_its_feature(planted):
 
 @pytest.mark.parametrize("size, depth", [({"max_depth": 6}, 6), ({"max_leaves": 31}, 5)])
 def test_the_requested_size_is_the_size_used(planted, size, depth):
-    scorer = Scorer.fit(planted, GapMarker(["noise", "signal"]), {"score": Boosted(trees=2, **size)})
+    scorer = Scorer.fit(
+        planted, GapMarker(["noise", "signal"]), {"score": Boosted(trees=2, **size)}
+    )
     assert [own_depth for own_depth, _ in scorer.tree_sizes()] == [depth, depth]
 
 

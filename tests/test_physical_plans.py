@@ -81,7 +81,9 @@ def test_more_wide_mode_columns_add_no_scan_and_no_shuffle(spark, small_dir, cap
     folder = TableFolder(spark, small_dir)
 
     def shape(n_wide: int) -> tuple[int, int]:
-        wide = dict.fromkeys(previous_profile.CATEGORIES[:n_wide], F.expr("string(sk_id_prev % 61)"))
+        wide = dict.fromkeys(
+            previous_profile.CATEGORIES[:n_wide], F.expr("string(sk_id_prev % 61)")
+        )
         tables = {
             "application_train": folder["application_train"],
             "previous_application": folder["previous_application"].withColumns(wide),

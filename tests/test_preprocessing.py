@@ -52,7 +52,9 @@ def test_saved_codes_bring_their_table_along(categories, tmp_path):
 @pytest.mark.parametrize("max_listed", [100, 1], ids=["listed", "joined"])
 def test_one_hot_gives_look_alikes_columns_of_their_own(spark, categories, max_listed):
     encoder = OneHotEncoder(["text"], max_listed=max_listed).fit(categories)
-    assert tuples(encoder.categories(spark)) == [(n, "text", own) for n, own in enumerate(LOOK_ALIKES)]
+    assert tuples(encoder.categories(spark)) == [
+        (n, "text", own) for n, own in enumerate(LOOK_ALIKES)
+    ]
     table = frame(spark, "id int, text string", (1, "cafe"), (2, "new"), (3, None))
     flags = spread_categories(encoder.transform(table), {"flags": encoder})
     assert len({name.lower() for name in flags.columns}) == 1 + len(LOOK_ALIKES)
@@ -60,7 +62,9 @@ def test_one_hot_gives_look_alikes_columns_of_their_own(spark, categories, max_l
 
 
 def test_sparse_shares_are_filled_and_scaled_just_as_their_columns_would_be(spark):
-    history = [(key, text) for key, texts in enumerate(["aab", "ab", "ac", "aaad", "eb"]) for text in texts]
+    history = [
+        (key, text) for key, texts in enumerate(["aab", "ab", "ac", "aaad", "eb"]) for text in texts
+    ]
     table = frame(spark, "key int, text string", *history, (1, None))
     encoder = OneHotEncoder(["text"]).fit(table)
     shares = attach(spark.range(-1, 5).toDF("key"), "key", encoder.shares(table, "key"))

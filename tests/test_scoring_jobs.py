@@ -112,7 +112,9 @@ def test_out_of_fold_source_scores_rank_the_labelled_rows_less_well(spark, mediu
         ("cleaned_application_scores", None, 0.75),
     ],
 )
-def test_every_source_scores_everyone_and_ranks_the_training_rows(spark, medium_dir, name, history, bar):
+def test_every_source_scores_everyone_and_ranks_the_training_rows(
+    spark, medium_dir, name, history, bar
+):
     job = getattr(source_scores, name)(spark, medium_dir)
     assert job.dtypes == [("sk_id_curr", "bigint"), ("target", "int"), ("score", "double")]
     scores = to_pandas(job, "sk_id_curr")

@@ -21,7 +21,9 @@ def test_the_out_of_fold_stack_beats_every_source(spark, large_dir, tmp_path):
     validation = table.dropna()[8_000:]
     auc = validation[scores.columns].apply(lambda own: pairwise_auc(validation["target"], own))
     assert auc.idxmax() == "score" and auc["score"] >= 0.82
-    assert read_report(spark, str(tmp_path), "level1")["auc"]["holdout"] == pytest.approx(auc["score"])
+    assert read_report(
+        spark, str(tmp_path), "level1"
+    )["auc"]["holdout"] == pytest.approx(auc["score"])
     with_cards = pd.read_parquet(f"{large_dir}/credit_card_balance.parquet")["sk_id_curr"]
     cardless = table.drop(with_cards, errors="ignore").groupby("fold", dropna=False)["bal"]
     assert (cardless.nunique() == 1).all() and cardless.first().nunique() == 6
@@ -29,16 +31,22 @@ def test_the_out_of_fold_stack_beats_every_source(spark, large_dir, tmp_path):
 
 
 def test_saved_files_reproduce_the_ensemble_and_one_source_can_change(spark, medium_dir, tmp_path):
-    runs = to_pandas(ensemble.stack_score_files(spark, medium_dir, str(tmp_path)), "run", "sk_id_curr")
+    runs = to_pandas(
+        ensemble.stack_score_files(spark, medium_dir, str(tmp_path)), "run", "sk_id_curr"
+    )
     first, second = runs.loc[1], runs.loc[2]
     assert len(first) == 200 and (first["score"] - first["original"]).abs().max() < 1e-6
     changed = (first != second).mean()
-    assert set(changed[changed > 0].index) == set(changed[changed > 0.5].index) == {"train", "score"}
+    assert set(changed[changed > 0].index) == set(
+        changed[changed > 0.5].index
+    ) == {"train", "score"}
 
     (tmp_path / "short.csv").write_text(f"sk_id_curr,target\n{first.index[0]},0.5\n")
     files = [f"{tmp_path}/submissions/{name}" for name in ensemble.SCORE_COLUMNS[1:]]
     with pytest.raises(MissingScores, match="'bal': 199"):
-        ensemble.stack_saved_scores(spark, f"{tmp_path}/training_scores", [f"{tmp_path}/short.csv", *files])
+        ensemble.stack_saved_scores(
+            spark, f"{tmp_path}/training_scores", [f"{tmp_path}/short.csv", *files]
+        )
 
 
 def test_tuning_reports_what_its_best_settings_give(spark, large_dir, tmp_path):
@@ -52,7 +60,9 @@ def test_tuning_reports_what_its_best_settings_give(spark, large_dir, tmp_path):
     tables, last_trained = TableFolder(spark, large_dir), read_forms(large_dir).index[7_999]
     train = tables["application_train"]
     fitted_on = {**tables, "application_train": train.where(train.sk_id_curr <= last_trained)}
-    model = SourceModel.fit(catalog.INSTALLMENT, fitted_on, tuning.tuned_learners(str(tmp_path))["installment"])
+    model = SourceModel.fit(
+        catalog.INSTALLMENT, fitted_on, tuning.tuned_learners(str(tmp_path))["installment"]
+    )
     scores = to_pandas(model.score(tables, train.where(train.sk_id_curr > last_trained)))
     assert pairwise_auc(scores["target"], scores["score"]) == pytest.approx(best, abs=1e-6)
 
