@@ -15,7 +15,10 @@ from tests.helpers import frame
 from tests.llm import corpora
 
 PATTERNS = st.builds(
-    "{}/{}{}".format, st.text("ab.*", max_size=4), st.text("aé/*", max_size=5), st.sampled_from(["", "$"])
+    "{}/{}{}".format,
+    st.text("ab.*", max_size=4),
+    st.text("aé/*", max_size=5),
+    st.sampled_from(["", "$"]),
 )
 URLS = st.builds(".{}/{}".format, st.text("ab.", max_size=6), st.text("aé/.", max_size=7))
 
