@@ -73,11 +73,11 @@ class VersionedTable:
         versions = self.versions()
         names = {version.delivery for version in versions}
         for base in _layers(versions)[:1]:
-            if base not in self._earlier_deliveries:
-                ledger = f"{base.path}{_EARLIER_DELIVERIES}"
-                rows = self.spark.read.text(ledger).collect() if path_exists(self.spark, ledger) else []
+            ledger = f"{base.path}{_EARLIER_DELIVERIES}"
+            if base not in self._earlier_deliveries and path_exists(self.spark, ledger):
+                rows = self.spark.read.text(ledger).collect()
                 self._earlier_deliveries = {base: {row.value for row in rows}}
-            names |= self._earlier_deliveries[base]
+            names.update(self._earlier_deliveries.get(base, ()))
         return names
 
     def superseded(self) -> list[Version]:
