@@ -2,7 +2,7 @@
 
 A sequence holds a limited number of tokens, of segments (examples) and of tokens that bear loss.
 That is vector bin packing. The dot-product heuristic (Panigrahy et al., "Heuristics for Vector
-Bin Packing", 2011) fills one sequence at a time, always with the fitting example whose demands
+Bin Packing", 2011) brings together the example and the sequence for which the example's demands
 point most in the direction of the room that is left.
 
 Examples are dealt by hash into pools of a few thousand, and each pool is packed by itself. Only
@@ -56,16 +56,47 @@ class Limits:
 def place(demands: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarray]:
     """The sequence and token offset for each row of (tokens, 1, loss tokens) within the limits.
 
-    A dimension weighs as much as the pool demands of it, so the scarcest one leads. Ties go to
-    the smaller demands, then to the earlier row.
+    Filling one sequence at a time suits one tight limit. Under several it can leave only small
+    examples for the end, which run out of segments. If it stays over 1% above the fewest
+    conceivable sequences, so many are also filled side by side, and the better packing is kept.
     """
     capacity = np.array(astuple(limits))
+    # A dimension weighs as much as is demanded of it, so the scarcest one leads.
+    weights = demands.mean(axis=0) / capacity.astype(float) ** 3
+    fewest = math.ceil((demands.sum(axis=0) / capacity).max())
+    packings = [_fill_in_turn(demands, capacity, weights)]
+    if packings[0][0].max() > 1.01 * fewest:
+        packings.append(_fill_side_by_side(demands, capacity, weights, fewest))
+    return min(packings, key=lambda packing: packing[0].max())
+
+
+def _fill_side_by_side(
+    demands: np.ndarray, capacity: np.ndarray, weights: np.ndarray, n_open: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each example, the largest first, goes to the sequence with the greatest dot product."""
+    sequences, offsets = np.empty((2, len(demands)), np.int64)
+    rooms, pull = np.repeat(capacity[:, None], len(demands), axis=1), demands * weights
+    for row in np.argsort(-pull @ capacity, kind="stable"):
+        fits = (rooms[:, :n_open] >= demands[row, :, None]).all(axis=0)
+        if fits.any():
+            best = np.where(fits, pull[row] @ rooms[:, :n_open], -1).argmax()
+        else:
+            best, n_open = n_open, n_open + 1
+        sequences[row], offsets[row] = best, capacity[0] - rooms[0, best]
+        rooms[:, best] -= demands[row]
+    return sequences, offsets
+
+
+def _fill_in_turn(
+    demands: np.ndarray, capacity: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The open sequence takes the example with the greatest dot product; equal ones count once."""
     order = np.lexsort(demands.T[::-1])
     first = run_starts(*demands[order].T)
     waiting = [rows[::-1].tolist() for rows in np.split(order, first[1:])]
     shapes = demands[order[first]]
     tokens, loss = shapes[:, 0].copy(), shapes[:, 2].copy()
-    pull = shapes * demands.mean(axis=0) / capacity.astype(float) ** 3
+    pull = shapes * weights
 
     sequences, offsets = np.empty((2, len(demands)), np.int64)
     sequence, room, n_left = 0, capacity.copy(), len(demands)
@@ -76,11 +107,11 @@ def place(demands: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarray]:
             continue
         best = fitting[(pull.take(fitting, axis=0) @ room).argmax()]
         row = waiting[best].pop()
-        sequences[row], offsets[row] = sequence, limits.tokens - room[0]
+        sequences[row], offsets[row] = sequence, capacity[0] - room[0]
         room -= shapes[best]
         n_left -= 1
         if not waiting[best]:
-            loss[best] = limits.loss_tokens + 1
+            loss[best] = capacity[2] + 1
     return sequences, offsets
 
 
