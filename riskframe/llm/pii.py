@@ -21,6 +21,7 @@ from riskframe.llm.pii_kinds import (
     GIVEN_NAME,
     INTRODUCED_SURNAME,
     KINDS,
+    PHONE,
     SURNAME,
     WORD_END,
     WORD_START,
@@ -59,6 +60,7 @@ def find_mentions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """One row per mention: its document's `ROW_KEY`, its ``number`` there, and its parts."""
     text, mention, value = F.col(quoted(text_col)), F.col("mention"), F.col("value")
     found = F.regexp_extract_all(text, _mention_pattern(text), 0).alias("found")
+    # Only a phone number can owe its match to what stands before it, and so fit no kind by itself.
     kinds = (F.when(mention.rlike(f"^{kind.label}(?:{kind.value})$"), kind.name) for kind in KINDS)
     identities = {
         Spelling.EXACT: value,
@@ -70,7 +72,7 @@ def find_mentions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         docs.select(*row_key(id_col, text_col), found)
         .select(*ROW_KEY, F.posexplode_outer("found").alias("number", "mention"))
         .where(mention.isNotNull())
-        .withColumn("kind", F.coalesce(*kinds))
+        .withColumn("kind", F.coalesce(*kinds, F.lit(PHONE.name)))
         .withColumn("label", _by_kind(lambda kind: F.regexp_extract(mention, f"^{kind.label}", 0)))
         .withColumn("value", F.substr(mention, F.length("label") + 1))
         .withColumn("identity", _by_kind(lambda kind: identities[kind.spelling]))

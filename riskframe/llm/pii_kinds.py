@@ -183,6 +183,14 @@ class Kind:
     label: str = ""
 
 
+PHONE = Kind(
+    "phone",
+    r"(?:\(\d{3}\)[^\p{L}\p{N}]{0,4}|\d{3}[.-])\d{3}[ .-]\d{4}"
+    r"|(?<=\+\d{1,3}[ .-]?)\d(?:[ -]?\d){6,11}",
+    _phone,
+    Spelling.ANY_SEPARATORS,
+    label=r"(?:\+(?:\d{1,3}[ .-]|[17]|\d\d))?",
+)
 GIVEN_NAME = Kind("given_name", _GIVEN, _given_name)
 SURNAME = Kind("surname", _SURNAME, _surname, Spelling.ANY_CASE)
 
@@ -222,13 +230,8 @@ KINDS = (
         Spelling.ANY_SEPARATORS,
     ),
     Kind("social_security", r"\d{3}-\d{2}-\d{4}", _same_shape, Spelling.ANY_SEPARATORS),
-    Kind(
-        "phone",
-        r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|(?<=\+\d{1,3}[ .-]?)\d(?:[ -]?\d){6,11}",
-        _phone,
-        Spelling.ANY_SEPARATORS,
-        label=r"(?:\+(?:\d{1,3}[ .-]|[17]|\d\d))?",
-    ),
+    PHONE,
+    Kind("quoted_key", r"\p{XDigit}{32,128}", _secret, label="[\"']"),
     GIVEN_NAME,
     SURNAME,
 )
