@@ -110,6 +110,7 @@ def whole_groups(batches: Batches, keys: Sequence[str]) -> Batches:
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null texts, end to end and not copied, and the offsets between them."""
+    texts = texts.cast(pa.binary())
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset).astype(np.int64)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]

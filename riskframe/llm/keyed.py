@@ -72,5 +72,4 @@ class SaltedGroups:
         """The rows of the groups in ``summaries``, each with its group's columns."""
         salts = F.expr(f"filter(sequence(0, {SALTS - 1}), bit -> getbit(salts, bit) = 1)")
         copies = summaries.withColumn(self._salt, F.explode(salts)).drop("salts")
-        joined = self._rows.join(copies.hint("shuffle_hash"), [*self._keys, self._salt])
-        return joined.drop(self._salt)
+        return self._rows.join(copies, [*self._keys, self._salt]).drop(self._salt)

@@ -200,7 +200,7 @@ def find_repeats(
     contested = materialize(_contested_segments(shared))
     is_crowded = F.col("n_segments") > segments_per_array
     in_arrays = _fetch(contested.where(~is_crowded), docs, id_col, text_col)
-    by_anchor = in_arrays.repartition("anchor").sortWithinPartitions("anchor")
+    by_anchor = in_arrays.repartition("anchor").distinct().sortWithinPartitions("anchor")
     found = map_batches(by_anchor, partial(_search_segments, min_length=min_length), PLACE_SCHEMA)
 
     window = F.substring("text", F.col("shift") + 1, min_length)
