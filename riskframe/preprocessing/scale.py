@@ -101,7 +101,7 @@ class MatrixPreparer(ColumnEstimator):
         plain = [name for name in self.columns if name not in widths]
         units, common = {}, {}
         for name, width in widths.items():
-            units[name], positions = _survey_sparse(dataset, name, width)
+            units[name], positions = _profile_sparse(dataset, name, width)
             common[name] = {position: f"{name}[{position}]" for position in positions}
             dataset = with_positions(dataset, name, common[name])
         searched = [column for columns in common.values() for column in columns.values()]
@@ -121,7 +121,7 @@ class MatrixPreparer(ColumnEstimator):
         return PipelineModel(stages)
 
 
-def _survey_sparse(df: DataFrame, name: str, width: int) -> tuple[list[float], list[int]]:
+def _profile_sparse(df: DataFrame, name: str, width: int) -> tuple[list[float], list[int]]:
     """Each position's maximum, and the positions that at least half of the non-null rows list."""
     totals = counted_entries(df, name).groupBy("position").agg(F.count("value"), F.max("value"))
     found = {position: (n, highest) for position, n, highest in totals.collect()}

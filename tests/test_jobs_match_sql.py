@@ -12,7 +12,9 @@ EXACT_JOBS = {name: job for name, job in find_jobs().items() if sql_path(job).ex
 
 
 def test_every_sql_file_belongs_to_a_job():
-    files = set(Path(riskframe.__file__).parent.rglob("*.sql"))
+    """The optional subpackage's SQL is left to its own tests."""
+    package = Path(riskframe.__file__).parent
+    files = set(package.rglob("*.sql")) - set(package.glob("llm/*.sql"))
     assert files == {sql_path(job) for job in EXACT_JOBS.values()}
 
 
