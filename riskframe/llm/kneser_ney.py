@@ -7,11 +7,12 @@ An n-gram is a number with its last byte lowest: ``gram >> 8`` is its context, a
 are its shorter forms. The model is a table of shards, each a sorted array of hashes beside an
 array of values. A shard holds the n-grams whose contexts end in certain byte pairs, and all
 unigrams and bigrams, so it answers for a position by itself, however far that has to back off.
+The most frequent n-grams are listed a second time, in arrays that are small enough to broadcast.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,6 +29,7 @@ from riskframe.sources.workspace import materialize
 
 ORDER = 5
 GRAMS_PER_SHARD = 250_000
+MAX_FREQUENT_GRAMS = 2_000_000
 GRAM_SLICE_BYTES = 4 << 20
 COUNTS_IN_MEMORY = 1_500_000
 
@@ -37,12 +39,16 @@ BEGIN, END = 0xFF, 0xFE
 # For counts of 1, 2 and more, where a language has too few n-grams to estimate discounts.
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
+_SHARD_SQL = "(shiftright(gram, 8) & 65535) * 40503 % 65537 % n_shards"
+_ENTRY = np.dtype([("hash", "<u8"), ("value", "<f4")])
+
 
 @dataclass(frozen=True)
 class LanguageModel:
     """One model per `subcorpus`.
 
-    ``shards`` has the columns subcorpus, shard, hashes and values, and is stored like any table.
+    ``shards`` is stored like any table. It has the columns ``subcorpus`` and ``shard``, and as
+    `HashArrays` all the shard's ``entries`` and its ``frequent`` ones.
     """
 
     shards: DataFrame
@@ -63,12 +69,17 @@ class HashArrays:
         return cls(distinct, values[first])
 
     @classmethod
-    def from_shards(cls, shards: pa.Table) -> "HashArrays":
-        hashes, values = (b"".join(shards[name].to_pylist()) for name in ("hashes", "values"))
-        return cls.of(np.frombuffer(hashes, "<u8"), np.frombuffer(values, "<f4"))
+    def unpack(cls, parts: Iterable[bytes]) -> "HashArrays":
+        entries = np.frombuffer(b"".join(parts), _ENTRY)
+        return cls.of(entries["hash"], entries["value"])
+
+    def pack(self) -> bytes:
+        return np.rec.fromarrays([self.hashes, self.values], dtype=_ENTRY).tobytes()
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether each hash is present, and its value or else 0."""
+        if not len(self.hashes):
+            return np.zeros(len(hashes), bool), np.zeros(len(hashes))
         slots = self.hashes.searchsorted(hashes).clip(max=len(self.hashes) - 1)
         found = self.hashes[slots] == hashes
         return found, np.where(found, self.values[slots], 0)
@@ -78,7 +89,7 @@ class HashArrays:
         logs = np.zeros(len(grams))
         open_rows = np.arange(len(grams))
         for length in range(order, 0, -1):
-            found, values = self.look_up(_gram_hashes(grams[open_rows], length))
+            found, values = self.look_up(gram_hashes(grams[open_rows], length))
             logs[open_rows] += values
             open_rows = open_rows[~found]
             logs[open_rows] += self.look_up(_context_hashes(grams[open_rows], length))[1]
@@ -86,7 +97,7 @@ class HashArrays:
         return logs
 
 
-def _gram_hashes(grams: np.ndarray, length: int) -> np.ndarray:
+def gram_hashes(grams: np.ndarray, length: int) -> np.ndarray:
     """Hashes of the last ``length`` bytes. Different n-grams and contexts never share one."""
     return scramble(grams & (256**length - 1) | length << 56)
 
@@ -110,7 +121,8 @@ def subcorpus(text_col: str, lang_col: str, n_folds: int, shift: int = 0) -> Col
 
 
 def shard_numbers(grams: np.ndarray, n_shards: int) -> np.ndarray:
-    return (grams >> 8 & 0xFFFF) % n_shards
+    """The same as `_SHARD_SQL`: a hash of the two bytes before the last."""
+    return (grams >> 8 & 65535) * 40503 % 65537 % n_shards
 
 
 def byte_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -195,15 +207,24 @@ def _pack_shard(key: tuple, rows: pa.Table) -> pa.Table:
     for length in range(1, pc.max(rows["length"]).as_py() + 1):
         own = rows.filter(pc.equal(rows["length"], length))
         grams, backoff = own["gram"].to_numpy().view(np.uint64), own["backoff"].to_numpy()
-        lower = shorter.look_up(_gram_hashes(grams, length - 1))[1] if shorter else 1 / 256
+        lower = shorter.look_up(gram_hashes(grams, length - 1))[1] if shorter else 1 / 256
         shorter = HashArrays.of(
-            _gram_hashes(grams, length), own["share"].to_numpy() + backoff * lower
+            gram_hashes(grams, length), own["share"].to_numpy() + backoff * lower
         )
         hashes += [shorter.hashes, _context_hashes(grams, length)]
         values += [shorter.values, backoff]
-    arrays = HashArrays.of(np.concatenate(hashes), np.log(np.concatenate(values)).astype("<f4"))
-    stored = {"hashes": [arrays.hashes.tobytes()], "values": [arrays.values.tobytes()]}
-    return pa.table({"subcorpus": [key[0]], "shard": [key[1]], **stored})
+    entries = HashArrays.of(np.concatenate(hashes), np.log(np.concatenate(values)))
+    chosen = gram_hashes(grams[own["is_frequent"].to_numpy()], length)
+    frequent = HashArrays.of(chosen, entries.look_up(chosen)[1])
+    row = key[0].as_py(), key[1].as_py(), entries.pack(), frequent.pack()
+    return pa.table([[cell] for cell in row], names=["subcorpus", "shard", "entries", "frequent"])
+
+
+def _least_frequent_count(counts: DataFrame, most: int) -> int:
+    """The smallest power of two that at ``most`` so many n-grams reach."""
+    by_power = dict(counts.groupBy(F.length(F.bin("n")) - 1).count().collect())
+    reaching = (sum(n for power, n in by_power.items() if power >= least) for least in range(63))
+    return next(2**least for least, n in enumerate(reaching) if n <= most)
 
 
 def train(
@@ -213,6 +234,7 @@ def train(
     lang_col: str = "lang",
     n_folds: int = 1,
     grams_per_shard: int = GRAMS_PER_SHARD,
+    max_frequent: int = MAX_FREQUENT_GRAMS,
 ) -> LanguageModel:
     """Count all of ``docs``, repeated rows each time, and estimate a model for each language.
 
@@ -240,15 +262,16 @@ def train(
     discounted = subcorpora.join(summaries).withColumn("discount", discount)
     context = Window.partitionBy("subcorpus", "length", F.shiftright("gram", 8))
     total = F.sum("n").over(context)
-    own_shard = "(shiftright(gram, 8) & 65535) % n_shards"
-    shards = f"if(length <= 2, sequence(0L, n_shards - 1), array({own_shard}))"
+    shards = f"if(length <= 2, sequence(0L, n_shards - 1), array({_SHARD_SQL}))"
+    least = _least_frequent_count(longest, max_frequent)
     weights = {
+        "is_frequent": F.col("n") >= least,
         "share": (F.col("n") - F.col("discount")) / total,
         "backoff": F.sum("discount").over(context) / total,
     }
     entries = discounted.withColumns(weights).selectExpr(
         "subcorpus", f"explode({shards}) AS shard", "length", "gram", *weights
     )
-    schema = "subcorpus string, shard long, hashes binary, values binary"
+    schema = "subcorpus string, shard long, entries binary, frequent binary"
     packed = entries.groupBy("subcorpus", "shard").applyInArrow(_pack_shard, schema)
     return LanguageModel(materialize(packed), order, n_folds)

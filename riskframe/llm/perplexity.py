@@ -1,6 +1,11 @@
-"""Scoring documents with a `LanguageModel`, and the band of scores that is usual in a language."""
+"""Scoring documents with a `LanguageModel`, and the band of scores that is usual in a language.
+
+The model grows with the corpus and is never gathered. Only its frequent n-grams, whose number is
+bounded, go to the documents; they settle nearly every position. The rest go to the model's shards.
+"""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -16,19 +21,21 @@ from riskframe.llm.kneser_ney import (
     LanguageModel,
     by_subcorpus,
     byte_grams,
+    gram_hashes,
     shard_numbers,
     subcorpus,
 )
 from riskframe.llm.words import sums_between
 from riskframe.sources.workspace import materialize
 
-MAX_BROADCAST_BYTES = 64 << 20
 LOOKUPS_PER_GROUP = 4_000_000
 
 FENCE = 3.0
 MIN_RATIO = 1.1
 BINS_PER_NAT = 1_000
 
+_SUMS = f"{ROW_KEY_SCHEMA}, subcorpus string, log_probability double, n_grams long"
+
 
 def perplexities(
     docs: DataFrame,
@@ -36,94 +43,80 @@ def perplexities(
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """The ``lang`` and ``perplexity`` per byte of each `ROW_KEY` of id, text and language.
 
-    A model of at most ``max_broadcast_bytes`` goes to the documents. With a larger one their
-    n-grams go to its shards, with the same result. A language that the model lacks gets no rows.
+    A language that the model lacks gets no rows.
     """
-    key = row_key(id_col, text_col, lang_col)
     scored_by = subcorpus(text_col, lang_col, model.n_folds, shift=1)
-    texts = docs.select(*key, scored_by, utf8(text_col).alias("text"))
-    model_bytes = model.shards.selectExpr("sum(length(hashes) + length(values))").first()[0] or 0
-    score = _score_in_place if model_bytes <= max_broadcast_bytes else _score_at_shards
+    texts = docs.select(
+        *row_key(id_col, text_col, lang_col), scored_by, utf8(text_col).alias("text")
+    )
+    partly_scored = materialize(_score_frequent_grams(texts, model))
+    settled = partly_scored.where("shard IS NULL").drop("shard", "grams")
+    sums = settled.unionByName(_score_at_shards(partly_scored.where("shard IS NOT NULL"), model))
     mean_loss = -F.sum("log_probability") / F.sum("n_grams")
     lang = F.expr("substring(subcorpus, 2) AS lang")
-    return score(texts, model).groupBy(*ROW_KEY, lang).agg(F.exp(mean_loss).alias("perplexity"))
-
+    return sums.groupBy(*ROW_KEY, lang).agg(F.exp(mean_loss).alias("perplexity"))
 
-_SCORE_SCHEMA = f"{ROW_KEY_SCHEMA}, subcorpus string, log_probability double, n_grams long"
-
-
-def _sum_logs(arrays: HashArrays, grams: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
-    coded = pa.array(grams).dictionary_encode()
-    logs = arrays.log_probabilities(coded.dictionary.to_numpy(), order)
-    return sums_between(logs[coded.indices.to_numpy()], offsets)
 
+def _score_frequent_grams(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each text's sums over its frequent n-grams, and per ``shard`` its other ``grams``."""
+    order, by_name = model.order, defaultdict(list)
+    for name, frequent in model.shards.select("subcorpus", "frequent").collect():
+        by_name[name].append(frequent)
+    known = texts.sparkSession.sparkContext.broadcast(
+        {name: (HashArrays.unpack(parts), len(parts)) for name, parts in by_name.items()}
+    )
 
-def _score_in_place(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    shards, order = model.shards.toArrow(), model.order
-    by_name = {
-        name.as_py(): HashArrays.from_shards(shards.filter(pc.equal(shards["subcorpus"], name)))
-        for name in shards["subcorpus"].unique()
-    }
-    arrays = texts.sparkSession.sparkContext.broadcast(by_name)
+    def score_part(part: pa.RecordBatch, frequent: HashArrays, n_shards: int) -> Iterator[Sequence]:
+        grams, offsets = byte_grams(part["text"], order)
+        coded, keys = pa.array(grams).dictionary_encode(), part.drop_columns("text")
+        looked_up = frequent.look_up(gram_hashes(coded.dictionary.to_numpy(), order))
+        found, logs = (column[coded.indices.to_numpy()] for column in looked_up)
+        nulls = [pa.nulls(len(part))] * 2
+        yield [*keys.columns, sums_between(logs, offsets), sums_between(found, offsets), *nulls]
+
+        rare = np.flatnonzero(~found)
+        rare = rare[np.argsort(shard_numbers(grams[rare], n_shards), kind="stable")]
+        asked, rows = grams[rare].view(np.int64), offsets.searchsorted(rare, "right") - 1
+        shards = shard_numbers(asked, n_shards)
+        first = run_starts(shards, rows)
+        lists = pa.ListArray.from_arrays(np.append(first, len(rare)), asked)
+        yield [*keys.take(rows[first]).columns, *[pa.nulls(len(first))] * 2, shards[first], lists]
 
     def score(batches: Batches) -> Iterator[Sequence]:
         for name, part in by_subcorpus(batches):
-            if name in arrays.value:
-                grams, offsets = byte_grams(part["text"], order)
-                sums = _sum_logs(arrays.value[name], grams, offsets, order)
-                yield [*part.drop_columns("text").columns, sums, np.diff(offsets)]
+            if name in known.value:
+                yield from score_part(part, *known.value[name])
 
-    return map_batches(texts, score, _SCORE_SCHEMA)
+    return map_batches(texts, score, f"{_SUMS}, shard long, grams array<long>")
 
 
-def _score_at_shards(texts: DataFrame, model: LanguageModel) -> DataFrame:
+def _score_at_shards(questions: DataFrame, model: LanguageModel) -> DataFrame:
     """Each shard is copied as often as it takes to keep the lookups at one copy few."""
     order = model.order
-    # One row per subcorpus with more than one shard, and so per some 100,000 n-grams.
-    n_shards = dict(model.shards.groupBy("subcorpus").count().where("count > 1").collect())
-
-    def ask(batches: Batches) -> Iterator[Sequence]:
-        for name, part in by_subcorpus(batches):
-            grams, offsets = byte_grams(part["text"], order)
-            shards = shard_numbers(grams, n_shards.get(name, 1)).astype(np.uint16)
-            by_shard = np.argsort(shards, kind="stable")
-            rows = np.repeat(np.arange(len(part)), np.diff(offsets))[by_shard]
-            first = run_starts(shards[by_shard], rows)
-            asked = pa.ListArray.from_arrays(
-                np.append(first, len(rows)), grams[by_shard].view(np.int64)
-            )
-            askers = part.drop_columns("text").take(rows[first]).columns
-            yield [*askers, shards[by_shard[first]].astype(np.int64), asked]
 
     def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        if not len(shard):
-            asked = asked.schema.empty_table()
         lists = asked["grams"].combine_chunks()
         lengths = pc.list_value_length(lists).to_numpy().astype(np.int64)
-        grams = lists.flatten().to_numpy().view(np.uint64)
-        sums = _sum_logs(HashArrays.from_shards(shard), grams, offsets_of(lengths), order)
-        answers = asked.select([*ROW_KEY, "subcorpus"]).append_column(
-            "log_probability", pa.array(sums)
-        )
-        return answers.append_column("n_grams", pa.array(lengths))
-
-    questions = map_batches(
-        texts, ask, f"{ROW_KEY_SCHEMA}, subcorpus string, shard long, grams array<long>"
-    )
-    demand = SaltedGroups(questions, ["subcorpus", "shard"], spread_by=ROW_KEY)
-    copies = materialize(
-        demand.summarize({"n_copies": F.ceil(F.sum(F.size("grams")) / LOOKUPS_PER_GROUP)})
-    )
+        grams, places = np.unique(lists.flatten().to_numpy().view(np.uint64), return_inverse=True)
+        logs = HashArrays.unpack(shard["entries"].to_pylist()).log_probabilities(grams, order)
+        sums = {
+            "log_probability": sums_between(logs[places], offsets_of(lengths)), "n_grams": lengths
+        }
+        return pa.table({name: asked[name] for name in (*ROW_KEY, "subcorpus")} | sums)
+
+    shard = ["subcorpus", "shard"]
+    demand = SaltedGroups(questions.select(*ROW_KEY, *shard, "grams"), shard, spread_by=ROW_KEY)
+    n_copies = F.ceil(F.sum(F.size("grams")) / LOOKUPS_PER_GROUP)
+    copies = materialize(demand.summarize({"n_copies": n_copies}))
     dealt = demand.join(copies).withColumn("copy", F.pmod(F.xxhash64(*ROW_KEY), F.col("n_copies")))
-    copied = model.shards.join(copies, ["subcorpus", "shard"]).selectExpr(
-        "subcorpus", "shard", "explode(sequence(0L, n_copies - 1)) AS copy", "hashes", "values"
+    copied = model.shards.join(copies, shard).selectExpr(
+        *shard, "explode(sequence(0L, n_copies - 1)) AS copy", "entries"
     )
-    group = "subcorpus", "shard", "copy"
-    return dealt.groupBy(*group).cogroup(copied.groupBy(*group)).applyInArrow(answer, _SCORE_SCHEMA)
+    together = dealt.groupBy(*shard, "copy").cogroup(copied.groupBy(*shard, "copy"))
+    return together.applyInArrow(answer, _SUMS)
 
 
 def with_bands(scores: DataFrame, fence: float = FENCE, min_ratio: float = MIN_RATIO) -> DataFrame:

@@ -64,35 +64,38 @@ def plain_counts(text: str | None) -> tuple:
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
-@pytest.mark.parametrize("order", [2, 5])
-def test_both_ways_of_scoring_equal_the_textbook_on_seen_and_unseen_text(spark, order):
+@pytest.mark.parametrize(("order", "max_frequent"), [(2, 0), (5, 300), (5, 1_000_000)])
+def test_scores_equal_the_textbook_however_much_is_broadcast(spark, order, max_frequent):
     seen = {
         "xx": [corpora.prose(n, 60) for n in range(25)] + ["", "a"],
         None: [corpora.prose(n, 40, "pqrs") for n in range(9)],
     }
     rows = [(0, text, lang) for lang, texts in seen.items() for text in texts]
-    model = kneser_ney.train(corpora.documents(spark, rows), order, grams_per_shard=500)
+    model = kneser_ney.train(
+        corpora.documents(spark, rows), order, grams_per_shard=500, max_frequent=max_frequent
+    )
+    assert sum(len(row.frequent) for row in model.shards.collect()) <= 12 * max_frequent
     texts = seen["xx"][0], corpora.prose(99, 80), "Unseen 漢字 kalo", ""
     asked = corpora.documents(spark, [(1, text, lang) for text in texts for lang in (*seen, "new")])
     textbook = {lang: TextbookModel(own, order) for lang, own in seen.items()}
-    for broadcast_bytes in (0, 1 << 26):
-        scores = perplexities(asked, model, max_broadcast_bytes=broadcast_bytes).drop("lang")
-        found = attach_results(asked, row_key("doc_id", "text", "lang"), scores).collect()
-        expected = [textbook[r.lang].perplexity(r.text) if r.lang != "new" else 0 for r in found]
-        assert [row.perplexity or 0 for row in found] == pytest.approx(expected, rel=1e-5)
+    scores = perplexities(asked, model).drop("lang")
+    found = attach_results(asked, row_key("doc_id", "text", "lang"), scores).collect()
+    expected = [textbook[r.lang].perplexity(r.text) if r.lang != "new" else 0 for r in found]
+    assert [row.perplexity or 0 for row in found] == pytest.approx(expected, rel=1e-5)
 
-    arrays = kneser_ney.HashArrays.from_shards(model.shards.where("subcorpus = '0xx'").toArrow())
+    shards = model.shards.where("subcorpus = '0xx'").collect()
+    arrays = kneser_ney.HashArrays.unpack(shard.entries for shard in shards)
     for context in (b"kalo", b"zzka", b"????"):
         grams = np.arange(256, dtype=np.uint64) | int.from_bytes(context) << 8
         assert np.exp(arrays.log_probabilities(grams, order)).sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_odd_rows_and_both_ends_of_the_band(spark):
-    # Made up: one text in the wrong language, and one of padding without a repeated window.
+    # Made up: one text in the wrong language, and some of padding without a repeated window.
     foreign = corpora.prose(0, 80, "bfghjqwxyz")
-    padding = " ".join("=" * (20 + n) for n in range(80))
+    padded = [(own, " ".join("=" * (own + n) for n in range(80)), "xx") for own in range(51, 57)]
     clean = [(100 + n, corpora.prose(100 + n, 300), "xx") for n in range(60)]
-    rows = [*corpora.odd_rows(), *clean, (50, foreign, "xx"), (51, padding, "xx")]
+    rows = [*corpora.odd_rows(), *clean, (50, foreign, "xx"), *padded]
     docs = corpora.with_clashing_columns(corpora.documents(spark, rows))
     model = kneser_ney.train(docs, n_folds=2)
     judged = quality.judge_quality(docs, model=model).collect()
@@ -101,13 +104,14 @@ def test_odd_rows_and_both_ends_of_the_band(spark):
     )
     corpora.assert_clashing_columns_survive(judged)
     outside = {row.doc_id: row for row in judged if not (row.kept or row.base_failed)}
-    assert set(outside) == {50, 51} and not any(row.kept and row.base_failed for row in judged)
+    assert set(outside) == set(range(50, 57))
+    assert not any(row.kept and row.base_failed for row in judged)
     assert outside[50].perplexity > outside[50].max_perplexity
     assert outside[51].perplexity < outside[51].min_perplexity
 
     kept = quality.keep_good_documents(docs, quality.QualityRules(bands={"xx": (0.0, 9.0)}), model)
     assert kept.columns == docs.columns
-    expected = [row.doc_id for row in judged if row.kept or row.doc_id == 51]
+    expected = [row.doc_id for row in judged if row.kept or row.doc_id in range(51, 57)]
     assert Counter(row.doc_id for row in kept.collect()) == Counter(expected)
 
 
