@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.literals import quoted
+from riskframe.functions.literals import constant, quoted
 
 ROW_KEY = ["id_hash", "text_hash"]
 ROW_KEY_SCHEMA = "id_hash long, text_hash int"
@@ -47,6 +47,15 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def part_counts(groups: DataFrame, name: Column, n_parts: str) -> Column:
+    """For a row, into how many parts its group is divided, looked up by ``name`` without a join.
+
+    Only the groups with several parts are gathered, so there are fewer than there will be tasks.
+    """
+    divided = dict(groups.where(F.col(n_parts) > 1).select(name, n_parts).collect())
+    return F.coalesce(F.try_element_at(constant(divided, "map<string, long>"), name), F.lit(1))
+
+
 class SaltedGroups:
     """The rows of a table, grouped by non-null ``keys`` and salted by ``spread_by``.
 

@@ -19,12 +19,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.literals import quoted
 from riskframe.llm.batches import Batches, flat_bytes, map_batches, scramble, slices, utf8
-from riskframe.llm.keyed import SaltedGroups
+from riskframe.llm.keyed import part_counts
 from riskframe.sources.workspace import materialize
 
 ORDER = 5
@@ -186,7 +186,7 @@ def _with_continuation_counts(counts: DataFrame, order: int) -> DataFrame:
     )
     shorter = longer.selectExpr("subcorpus", "length", ending.format("length"))
     continued = shorter.groupBy("subcorpus", "length", "gram").agg(F.count("*").alias("n"))
-    return continued.unionByName(counts.withColumn("length", F.lit(order)))
+    return materialize(continued).unionByName(counts.withColumn("length", F.lit(order)))
 
 
 def _discounts(length: int) -> Column:
@@ -201,20 +201,22 @@ def _discounts(length: int) -> Column:
     return F.array(*usable)
 
 
-def _pack_shard(key: tuple, rows: pa.Table) -> pa.Table:
+def _pack_shard(key: tuple, counts: pa.Table, settings: pa.Table) -> pa.Table:
     """Interpolate each n-gram with its shorter form, shortest first, and sort all by hash."""
+    (setting,) = settings.to_pylist()
     hashes, values, shorter = [], [], None
-    for length in range(1, pc.max(rows["length"]).as_py() + 1):
-        own = rows.filter(pc.equal(rows["length"], length))
-        grams, backoff = own["gram"].to_numpy().view(np.uint64), own["backoff"].to_numpy()
+    for length, discounts in enumerate(setting["discounts"], start=1):
+        own = counts.filter(pc.equal(counts["length"], length)).sort_by("gram")
+        grams, n = own["gram"].to_numpy().view(np.uint64), own["n"].to_numpy()
+        discount = np.array(discounts)[np.minimum(n, 3) - 1]
+        _, context = np.unique(grams >> 8, return_inverse=True)
+        total, freed = (np.bincount(context, amount)[context] for amount in (n, discount))
         lower = shorter.look_up(gram_hashes(grams, length - 1))[1] if shorter else 1 / 256
-        shorter = HashArrays.of(
-            gram_hashes(grams, length), own["share"].to_numpy() + backoff * lower
-        )
+        shorter = HashArrays.of(gram_hashes(grams, length), (n - discount + freed * lower) / total)
         hashes += [shorter.hashes, _context_hashes(grams, length)]
-        values += [shorter.values, backoff]
+        values += [shorter.values, freed / total]
     entries = HashArrays.of(np.concatenate(hashes), np.log(np.concatenate(values)))
-    chosen = gram_hashes(grams[own["is_frequent"].to_numpy()], length)
+    chosen = gram_hashes(grams[n >= setting["least_frequent"]], length)
     frequent = HashArrays.of(chosen, entries.look_up(chosen)[1])
     row = key[0].as_py(), key[1].as_py(), entries.pack(), frequent.pack()
     return pa.table([[cell] for cell in row], names=["subcorpus", "shard", "entries", "frequent"])
@@ -249,29 +251,22 @@ def train(
     by_task = map_batches(
         texts, partial(_count_grams, order=order), "subcorpus string, gram long, n long"
     )
-    longest = materialize(by_task.groupBy("subcorpus", "gram").agg(F.sum("n").alias("n")))
-
-    subcorpora = SaltedGroups(_with_continuation_counts(longest, order), ["subcorpus"], ["gram"])
-    summaries = subcorpora.summarize(
-        {
-            "discounts": F.array(*(_discounts(length) for length in range(1, order + 1))),
-            "n_shards": F.least(F.ceil(F.count("*") / grams_per_shard), F.lit(0xFFFF)),
-        }
-    )
-    discount = F.expr("discounts[length - 1][least(n, 3) - 1]")
-    discounted = subcorpora.join(summaries).withColumn("discount", discount)
-    context = Window.partitionBy("subcorpus", "length", F.shiftright("gram", 8))
-    total = F.sum("n").over(context)
-    shards = f"if(length <= 2, sequence(0L, n_shards - 1), array({_SHARD_SQL}))"
-    least = _least_frequent_count(longest, max_frequent)
-    weights = {
-        "is_frequent": F.col("n") >= least,
-        "share": (F.col("n") - F.col("discount")) / total,
-        "backoff": F.sum("discount").over(context) / total,
-    }
-    entries = discounted.withColumns(weights).selectExpr(
-        "subcorpus", f"explode({shards}) AS shard", "length", "gram", *weights
+    longest = by_task.groupBy("subcorpus", "gram").agg(F.sum("n").alias("n"))
+    counts = _with_continuation_counts(materialize(longest), order)
+    settings = materialize(
+        counts.groupBy("subcorpus").agg(
+            F.array(*(_discounts(length) for length in range(1, order + 1))).alias("discounts"),
+            F.least(F.ceil(F.count("*") / grams_per_shard), F.lit(0xFFFF)).alias("n_shards"),
+            F.lit(
+                _least_frequent_count(counts.where(f"length = {order}"), max_frequent)
+            ).alias("least_frequent"),
+        )
     )
+    every_shard = "sequence(0L, n_shards - 1)"
+    own_shards = f"explode(if(length <= 2, {every_shard}, array({_SHARD_SQL}))) AS shard"
+    divided = counts.withColumn("n_shards", part_counts(settings, F.col("subcorpus"), "n_shards"))
+    dealt = divided.selectExpr("subcorpus", own_shards, "length", "gram", "n")
+    copied = settings.selectExpr("*", f"explode({every_shard}) AS shard")
+    shards = dealt.groupBy("subcorpus", "shard").cogroup(copied.groupBy("subcorpus", "shard"))
     schema = "subcorpus string, shard long, entries binary, frequent binary"
-    packed = entries.groupBy("subcorpus", "shard").applyInArrow(_pack_shard, schema)
-    return LanguageModel(materialize(packed), order, n_folds)
+    return LanguageModel(materialize(shards.applyInArrow(_pack_shard, schema)), order, n_folds)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.batches import Batches, map_batches, offsets_of, run_starts, utf8
-from riskframe.llm.keyed import ROW_KEY, ROW_KEY_SCHEMA, SaltedGroups, row_key
+from riskframe.llm.keyed import ROW_KEY, ROW_KEY_SCHEMA, SaltedGroups, part_counts, row_key
 from riskframe.llm.kneser_ney import (
     HashArrays,
     LanguageModel,
@@ -108,13 +108,14 @@ def _score_at_shards(questions: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.table({name: asked[name] for name in (*ROW_KEY, "subcorpus")} | sums)
 
     shard = ["subcorpus", "shard"]
-    demand = SaltedGroups(questions.select(*ROW_KEY, *shard, "grams"), shard, spread_by=ROW_KEY)
-    n_copies = F.ceil(F.sum(F.size("grams")) / LOOKUPS_PER_GROUP)
-    copies = materialize(demand.summarize({"n_copies": n_copies}))
-    dealt = demand.join(copies).withColumn("copy", F.pmod(F.xxhash64(*ROW_KEY), F.col("n_copies")))
-    copied = model.shards.join(copies, shard).selectExpr(
-        *shard, "explode(sequence(0L, n_copies - 1)) AS copy", "entries"
+    needed = F.ceil(F.sum(F.size("grams")) / LOOKUPS_PER_GROUP).alias("n_copies")
+    n_copies = part_counts(
+        questions.groupBy(*shard).agg(needed), F.concat_ws(" ", *shard), "n_copies"
     )
+    own_copy = F.pmod(F.xxhash64(*ROW_KEY), n_copies).alias("copy")
+    every_copy = F.explode(F.sequence(F.lit(0), n_copies - 1)).alias("copy")
+    dealt = questions.select(*ROW_KEY, *shard, own_copy, "grams")
+    copied = model.shards.select(*shard, every_copy, "entries")
     together = dealt.groupBy(*shard, "copy").cogroup(copied.groupBy(*shard, "copy"))
     return together.applyInArrow(answer, _SUMS)
 

@@ -65,7 +65,10 @@ def plain_counts(text: str | None) -> tuple:
 
 
 @pytest.mark.parametrize(("order", "max_frequent"), [(2, 0), (5, 300), (5, 1_000_000)])
-def test_scores_equal_the_textbook_however_much_is_broadcast(spark, order, max_frequent):
+def test_scores_equal_the_textbook_however_much_is_broadcast(
+    spark, monkeypatch, order, max_frequent
+):
+    monkeypatch.setattr("riskframe.llm.perplexity.LOOKUPS_PER_GROUP", 40)
     seen = {
         "xx": [corpora.prose(n, 60) for n in range(25)] + ["", "a"],
         None: [corpora.prose(n, 40, "pqrs") for n in range(9)],
