@@ -23,7 +23,7 @@ from riskframe.preprocessing.drop import (
     NullLimit,
     restore_dropped,
 )
-from riskframe.preprocessing.encode import CategoryEncoder
+from riskframe.preprocessing.encode import CategoryEncoder, OneHotFlags, spread_categories
 from riskframe.preprocessing.impute import MedianImputer
 from riskframe.preprocessing.ridge import RegressionImputer
 from riskframe.preprocessing.scale import MinMaxScaler, Standardizer
@@ -103,7 +103,9 @@ def model_matrix(spark: SparkSession, data_dir: str, source: Source) -> DataFram
     features = SourceFeatures.build(source, TableFolder(spark, data_dir))
     prepared = features.preparation.fit(features.labelled).transform(features.rows)
     types = {APPLICANT: "bigint", LABEL: "int"} | _as_doubles(features.preparation.columns)
-    return restore_dropped(prepared, types)
+    flags = {own.name: own for own in features.encoders if isinstance(own, OneHotFlags)}
+    types |= {name: kind for name, kind in prepared.dtypes if name in flags}
+    return spread_categories(restore_dropped(prepared, types), flags)
 
 
 def card_model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from riskframe.models import catalog
 from riskframe.models.score_tables import ScoreTable
 from riskframe.models.source_model import SourceFeatures, SourceModel
-from riskframe.plans import ensemble, model_selection, source_scores, staged
+from riskframe.plans import ensemble, model_selection, preparation, source_scores, staged
 from riskframe.preprocessing.drop import NullLimit
 from riskframe.sources.reports import read_report
 from riskframe.sources.tables import TableFolder
@@ -131,6 +131,12 @@ def test_the_score_table_has_a_ranking_column_per_source(spark, medium_dir):
         assert pairwise_auc(labels, scores) >= {"bal": 0.54, "train": 0.75}.get(name, 0.62)
 
 
+def test_a_model_matrix_shows_every_category_filled_and_scaled(spark, small_dir):
+    matrix = to_pandas(preparation.model_matrix(spark, small_dir, catalog.POS), "sk_id_curr")
+    shares = matrix.dropna(subset="target").filter(like="name_contract_status__")
+    assert shares.shape[1] > 1 and ((shares >= 0) & (shares <= 1)).all(axis=None)
+
+
 def test_the_null_limit_is_a_parameter_and_its_drops_are_reported(spark, medium_dir, tmp_path):
     limit = NullLimit("n_null", 600)
     staged.refresh_scores(spark, medium_dir, str(tmp_path), ["main"], FEW_TREES, limit)

@@ -7,7 +7,7 @@ from riskframe.models import catalog
 from riskframe.models.score_tables import MissingScores
 from riskframe.models.source_model import SourceModel
 from riskframe.plans import ensemble, tuning
-from riskframe.plans.grading import grade
+from riskframe.plans.grading import grade, grade_files
 from riskframe.sources.reports import read_report
 from riskframe.sources.tables import TableFolder
 from tests.helpers import frame, pairwise_auc, read_forms, to_pandas, tuples
@@ -83,3 +83,6 @@ def test_refused_submissions_do_not_stop_the_sound_one(spark, tmp_path):
         ("empty", 0, 4, 0, 0, 0, False, None, None),
         ("sound", 4, 0, 0, 0, 0, True, 1.0, 0.5),
     ]
+    labels.write.parquet(str(tmp_path / "labels"))
+    graded = grade_files(spark, str(tmp_path / "labels"), [str(tmp_path / "sound")], 0.5)
+    assert tuples(graded.select("public_auc", "private_auc")) == [(0.5, 1.0)]
