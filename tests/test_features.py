@@ -59,7 +59,7 @@ def test_a_null_loan_status_counts_but_an_unavailable_one_does_not(spark):
     tables = {"pos_cash_balance": declared(spark, "pos_cash_balance", *snapshots)}
     statuses = pos.fit_pos_statuses(tables)
     row = pos.summarize_pos_loans(tables, statuses).first()
-    assert [row[name] for name in ("pos_cnt", *statuses.categories)] == [2, 0.5]
+    assert (row["pos_cnt"], dict(row[statuses.name])) == (2, {0: 0.5})
 
 
 def test_bureau_status_shares_are_a_mean_of_means(spark):
@@ -72,7 +72,7 @@ def test_bureau_status_shares_are_a_mean_of_means(spark):
     }
     statuses = bureau.fit_monthly_statuses(tables)
     row = bureau.summarize_bureau(tables, statuses, bureau.fit_credit_categories(tables)).first()
-    assert [row[name] for name in statuses.categories] == [0.375, 0.625]
+    assert dict(row[statuses.name]) == {0: 0.375, 1: 0.625}
 
 
 def test_recipes_pick_up_columns_beyond_the_declared_ones(spark):
