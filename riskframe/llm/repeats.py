@@ -11,9 +11,9 @@ strings of the minimum length) are dealt into many small arrays such that equal
 4. The different segments around an anchor are fetched and get a suffix array, in which equal
    windows are neighbours.
 
-An anchor with too many different segments for one array is split: each of its windows becomes a
-segment of its own, which step 3 settles. So a passage that a third of all documents share is
-never gathered in one task, and no window is left out.
+An anchor with too many different segments for one array is split: its segments are cut into bands
+of a few windows, and where those still differ into single windows, which steps 2 and 3 settle. So
+a passage that a third of all documents share is never gathered in one task, and nothing is lost.
 """
 
 from collections.abc import Iterator, Sequence
@@ -53,6 +53,7 @@ from riskframe.sources.workspace import materialize
 
 MIN_LENGTH = 200
 SEGMENTS_PER_ARRAY = 32
+WINDOWS_PER_BAND = 8
 GRAM = 8
 SCAN_BYTES = 1 << 16
 SORT_BYTES = 2 << 20
@@ -92,7 +93,7 @@ def _window_starts(offsets: np.ndarray, min_length: int) -> np.ndarray:
 
 
 def _cut_segments(batches: Batches, min_length: int) -> Iterator[Sequence]:
-    """From texts to the place of each segment, with fingerprints of its anchor and its content."""
+    """From texts to each segment's place, bytes before its anchor, and two fingerprints."""
     for part in slices(batches, "text", SCAN_BYTES):
         data, offsets = flat_bytes(part["text"])
         windows = _window_starts(offsets, min_length)
@@ -107,6 +108,7 @@ def _cut_segments(batches: Batches, min_length: int) -> Iterator[Sequence]:
             *(part[name].to_numpy()[rows] for name in ROW_KEY),
             (starts - offsets[rows]).astype(np.int32),
             lengths.astype(np.int32),
+            (anchors[starts] - starts).astype(np.int32),
             _fingerprints(content, anchors[starts], anchors[starts] + anchor_length),
             _fingerprints(content, starts, starts + lengths),
         ]
@@ -156,11 +158,11 @@ def _occurring_twice(segments: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _contested_segments(shared: DataFrame) -> DataFrame:
     """One copy of each segment of those anchors that have a segment without any copy."""
     distinct = shared.groupBy("anchor", "content").agg(
-        F.count("*").alias("n_copies"), *(F.first(name).alias(name) for name in PLACE)
+        F.count("*").alias("n_copies"), *(F.first(name).alias(name) for name in (*PLACE, "lead"))
     )
     groups = SaltedGroups(distinct, ["anchor"], spread_by=["content"])
     anchors = groups.summarize({"n_segments": F.count("*"), "fewest": F.min("n_copies")})
-    return groups.join(anchors.where("fewest = 1")).select(*PLACE, "anchor", "n_segments")
+    return groups.join(anchors.where("fewest = 1")).select(*PLACE, "lead", "anchor", "n_segments")
 
 
 def _fetch(segments: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -170,7 +172,7 @@ def _fetch(segments: DataFrame, docs: DataFrame, id_col: str, text_col: str) ->
     """
     wanted_col, key = unused_name(docs, "wanted"), row_key(id_col, text_col)
     wanted = segments.groupBy(*ROW_KEY).agg(
-        F.collect_list(F.struct("start", "length", "anchor")).alias(wanted_col)
+        F.collect_list(F.struct("start", "length", "lead", "anchor")).alias(wanted_col)
     )
     cut = "own -> struct(own AS place, substring(text, own.start + 1, own.length) AS text)"
     return (
@@ -181,6 +183,45 @@ def _fetch(segments: DataFrame, docs: DataFrame, id_col: str, text_col: str) ->
     )
 
 
+def _split_segments(crowded: DataFrame, min_length: int) -> DataFrame:
+    """Pieces of the segments, any two of which are either equal or have no window in common.
+
+    A band is the windows that start at about the same distance before the anchor. What they have
+    in common is nearly a whole window, and serves as the band's anchor.
+    """
+    width, last_shift = WINDOWS_PER_BAND, f"(length - {min_length})"
+    numbers = f"sequence(int((lead - {last_shift}) div {width}), int(lead div {width}))"
+    bands = (
+        crowded.selectExpr("*", f"explode({numbers}) AS band")
+        .selectExpr(
+            "*",
+            f"lead - band * {width} AS high",
+            f"greatest(high - {width - 1}, 0) AS low",
+            f"substring(text, low + 1, least(high, {last_shift}) - low + {min_length}) AS part",
+        )
+        .selectExpr(
+            *ROW_KEY,
+            "start + low AS start",
+            "part AS text",
+            f"xxhash64(band, substring(text, high + 1, {min_length - width + 1})) AS anchor",
+        )
+    )
+    groups, content = SaltedGroups(bands, ["anchor"], [*ROW_KEY, "start"]), F.xxhash64("text")
+    anchors = groups.summarize({"n": F.count("*"), "alike": F.min(content) == F.max(content)})
+    return (
+        groups.join(anchors.where("n > 1"))
+        .selectExpr("*", f"if(alike, length(text), {min_length}) AS length")
+        .selectExpr("*", "explode(sequence(0, length(text) - length)) AS shift")
+        .selectExpr(
+            *ROW_KEY,
+            "start + shift AS start",
+            "length",
+            "anchor",
+            "xxhash64(substring(text, shift + 1, length)) AS content",
+        )
+    )
+
+
 def find_repeats(
     docs: DataFrame,
     min_length: int = MIN_LENGTH,
@@ -193,7 +234,7 @@ def find_repeats(
         raise ValueError(f"min_length must be more than {GRAM} bytes.")
     texts = docs.select(*row_key(id_col, text_col), utf8(text_col).alias("text"))
     cut = partial(_cut_segments, min_length=min_length)
-    segments = map_batches(texts, cut, f"{PLACE_SCHEMA}, anchor long, content long")
+    segments = map_batches(texts, cut, f"{PLACE_SCHEMA}, lead int, anchor long, content long")
     shared = materialize(_occurring_twice(segments, ["anchor"]))
     copies = _occurring_twice(shared, ["anchor", "content"])
 
@@ -203,20 +244,11 @@ def find_repeats(
     by_anchor = in_arrays.repartition("anchor").distinct().sortWithinPartitions("anchor")
     found = map_batches(by_anchor, partial(_search_segments, min_length=min_length), PLACE_SCHEMA)
 
-    window = F.substring("text", F.col("shift") + 1, min_length)
-    single_windows = (
-        _fetch(contested.where(is_crowded), docs, id_col, text_col)
-        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("length") - min_length)))
-        .select(
-            *ROW_KEY,
-            (F.col("start") + F.col("shift")).alias("start"),
-            F.lit(min_length).alias("length"),
-            F.xxhash64(window).alias("anchor"),
-            F.xxhash64("anchor", window).alias("content"),
-        )
+    pieces = _split_segments(
+        _fetch(contested.where(is_crowded), docs, id_col, text_col), min_length
     )
-    window_copies = _occurring_twice(single_windows, ["anchor", "content"])
-    return union_all(places.select(*PLACE) for places in (copies, found, window_copies))
+    piece_copies = _occurring_twice(pieces, ["anchor", "content"])
+    return union_all(places.select(*PLACE) for places in (copies, found, piece_copies))
 
 
 def _merged_spans(ranges: list[int] | None) -> list[list[int]]:
