@@ -247,7 +247,8 @@ def find_repeats(
     pieces = _split_segments(
         _fetch(contested.where(is_crowded), docs, id_col, text_col), min_length
     )
-    piece_copies = _occurring_twice(pieces, ["anchor", "content"])
+    # The pieces of a few hot anchors are spread evenly before they are counted.
+    piece_copies = _occurring_twice(pieces.repartition(*PLACE), ["anchor", "content"])
     return union_all(places.select(*PLACE) for places in (copies, found, piece_copies))
 
 
