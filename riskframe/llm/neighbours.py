@@ -32,7 +32,8 @@ MIN_RADIUS = 0.01
 RADIUS_SAMPLE = 16
 
 VECTORS_PER_BLOCK = 8_192
-QUERIES_PER_BLOCK = 512
+QUERIES_PER_BLOCK = 8_192
+MAX_TASKS = 100_000
 
 
 class CollisionIndex:
@@ -139,12 +140,14 @@ def nearest_neighbours(
     expose_package(vectors.sparkSession)
     n_blocks = max(1, math.ceil(vectors.count() / vectors_per_block))
     n_query_blocks = max(1, math.ceil(queries.count() / queries_per_block))
+    # Spare partitions keep two pairs of blocks from being hashed into one task.
+    n_tasks = min(4 * n_blocks * n_query_blocks, MAX_TASKS)
     pair = ["block", "query_block", "n_dims"]
 
     def blocks(df: DataFrame, own: str, n_own: int, other: str, n_other: int):
         dealt = _usable(df, id_col, vector_col).withColumn(own, F.pmod(F.hash("id"), n_own))
         copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-        return copied.repartition(n_own * n_other, *pair).groupBy(*pair)
+        return copied.repartition(n_tasks, *pair).groupBy(*pair)
 
     result = pa.schema({"query_id": pa.int64(), "neighbour_id": pa.int64(), "score": pa.float64()})
 
