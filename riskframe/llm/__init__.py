@@ -1,5 +1,5 @@
 """Operators that turn a raw corpus into training data for language models.
 
-Every operator takes a DataFrame and the names of the columns that it needs. Other columns pass
-through whatever they are called, except that a result replaces a column of its own name.
+Every operator takes a DataFrame and the names of the columns that it needs. Other columns may
+have any name. Where they pass through, a result replaces a column of its own name.
 """
