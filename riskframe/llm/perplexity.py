@@ -2,6 +2,9 @@
 
 The model grows with the corpus and is never gathered. Only its frequent n-grams, whose number is
 bounded, go to the documents; they settle nearly every position. The rest go to the model's shards.
+
+Perplexity is taken per word, although the model predicts bytes. Per byte, decoration that is common
+in the corpus would hide, as it adds bytes along with its cost. Per word, it only adds cost.
 """
 
 import math
@@ -25,16 +28,19 @@ from riskframe.llm.kneser_ney import (
     shard_numbers,
     subcorpus,
 )
-from riskframe.llm.words import sums_between
+from riskframe.llm.words import count_letter_runs, sums_between
 from riskframe.sources.workspace import materialize
 
 LOOKUPS_PER_GROUP = 4_000_000
 
+# A text has at least one word in so many bytes, which gives scripts without spaces a measure.
+MAX_WORD_BYTES = 24
+
 FENCE = 3.0
 MIN_RATIO = 1.1
 BINS_PER_NAT = 1_000
 
-_SUMS = f"{ROW_KEY_SCHEMA}, subcorpus string, log_probability double, n_grams long"
+_SUMS = f"{ROW_KEY_SCHEMA}, subcorpus string, log_probability double, n_words double"
 
 
 def perplexities(
@@ -44,9 +50,10 @@ def perplexities(
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> DataFrame:
-    """The ``lang`` and ``perplexity`` per byte of each `ROW_KEY` of id, text and language.
+    """The ``lang`` and ``perplexity`` per word of each `ROW_KEY` of id, text and language.
 
-    A language that the model lacks gets no rows.
+    Words are runs of letters and digits, and the end of the text counts as one more. A language
+    that the model lacks gets no rows.
     """
     scored_by = subcorpus(text_col, lang_col, model.n_folds, shift=1)
     texts = docs.select(
@@ -55,13 +62,17 @@ def perplexities(
     partly_scored = materialize(_score_frequent_grams(texts, model))
     settled = partly_scored.where("shard IS NULL").drop("shard", "grams")
     sums = settled.unionByName(_score_at_shards(partly_scored.where("shard IS NOT NULL"), model))
-    mean_loss = -F.sum("log_probability") / F.sum("n_grams")
+    mean_loss = -F.sum("log_probability") / F.sum("n_words")
     lang = F.expr("substring(subcorpus, 2) AS lang")
     return sums.groupBy(*ROW_KEY, lang).agg(F.exp(mean_loss).alias("perplexity"))
 
 
+def _word_counts(texts: pa.Array) -> list[float]:
+    return [max(count_letter_runs(own) + 1, len(own) / MAX_WORD_BYTES) for own in texts.to_pylist()]
+
+
 def _score_frequent_grams(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each text's sums over its frequent n-grams, and per ``shard`` its other ``grams``."""
+    """A text's words and sum over its frequent n-grams, and per ``shard`` its other ``grams``."""
     order, by_name = model.order, defaultdict(list)
     for name, frequent in model.shards.select("subcorpus", "frequent").collect():
         by_name[name].append(frequent)
@@ -75,7 +86,7 @@ def _score_frequent_grams(texts: DataFrame, model: LanguageModel) -> DataFrame:
         looked_up = frequent.look_up(gram_hashes(coded.dictionary.to_numpy(), order))
         found, logs = (column[coded.indices.to_numpy()] for column in looked_up)
         nulls = [pa.nulls(len(part))] * 2
-        yield [*keys.columns, sums_between(logs, offsets), sums_between(found, offsets), *nulls]
+        yield [*keys.columns, sums_between(logs, offsets), _word_counts(part["text"]), *nulls]
 
         rare = np.flatnonzero(~found)
         rare = rare[np.argsort(shard_numbers(grams[rare], n_shards), kind="stable")]
@@ -103,7 +114,8 @@ def _score_at_shards(questions: DataFrame, model: LanguageModel) -> DataFrame:
         grams, places = np.unique(lists.flatten().to_numpy().view(np.uint64), return_inverse=True)
         logs = HashArrays.unpack(shard["entries"].to_pylist()).log_probabilities(grams, order)
         sums = {
-            "log_probability": sums_between(logs[places], offsets_of(lengths)), "n_grams": lengths
+            "log_probability": sums_between(logs[places], offsets_of(lengths)),
+            "n_words": np.zeros(len(lengths)),
         }
         return pa.table({name: asked[name] for name in (*ROW_KEY, "subcorpus")} | sums)
 

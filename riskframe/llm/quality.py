@@ -1,9 +1,9 @@
 """Rejecting documents that are short, repetitive, or unlike the others of their language.
 
-Perplexity under the language's n-gram model has two limits. Above the band lie gibberish and
-mislabelled languages; below it lie boilerplate and padding, which are too easy to predict.
-A model of the corpus itself also learns whatever junk is common there. To reject that too, pass
-one that was trained on trusted text.
+Perplexity per word under the language's n-gram model has two limits. Above the band lie gibberish,
+keyword lists, text strewn with symbols and mislabelled languages; below it lie boilerplate and
+padding, which are too easy to predict. The band follows the middle half of a language's documents.
+Where over a quarter of them are junk, pass a model of trusted text and fixed bands.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,11 +18,10 @@ from riskframe.functions.literals import constant
 from riskframe.llm import kneser_ney, perplexity
 from riskframe.llm.batches import append_columns, index_ranges, utf8
 from riskframe.llm.keyed import ROW_KEY, attach_results, row_key, unused_name
-from riskframe.llm.words import WHITE_SPACE, split_words, sums_between
+from riskframe.llm.words import CONTINUATION_BYTES, WHITE_SPACE, split_words, sums_between
 from riskframe.sources.workspace import materialize
 
 SYMBOLS = b"#*$%&|<>"
-CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 COUNTS_SCHEMA = ", ".join(f"{name} long" for name in COUNTS)
 

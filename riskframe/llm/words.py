@@ -1,7 +1,7 @@
 """Splitting many texts into words at once, and working out each distinct word only once."""
 
 from collections.abc import Callable
-from string import ascii_letters
+from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +9,7 @@ import pyarrow as pa
 from riskframe.llm.batches import flat_bytes, texts_between
 
 WHITE_SPACE = b" \t\n\v\f\r"
+CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 # Larger slices than usual, because looking words up costs a pass over the known ones.
 WORD_SLICE_BYTES = 6 << 20
@@ -16,6 +17,15 @@ MEMO_BYTES = 32 << 20
 
 _SPACE, _LETTER, _MARK, _OTHER = 0, 1, 2, 4
 
+# The first bytes of letters and digits in UTF-8. C2, E2 and F0 begin marks, symbols and emoji.
+_LETTER_STARTS = {*(ascii_letters + digits).encode(), *range(0xC3, 0xE2), *range(0xE3, 0xF0)}
+_LETTER_OR_GAP = bytes(ord("a" if byte in _LETTER_STARTS else " ") for byte in range(256))
+
+
+def count_letter_runs(text: bytes) -> int:
+    """The number of maximal runs of letters and digits: the words, without stray symbols."""
+    return (b" " + text.translate(_LETTER_OR_GAP, CONTINUATION_BYTES)).count(b" a")
+
 
 def split_words(texts: pa.Array, marks: bytes = b"") -> tuple[pa.BinaryArray, np.ndarray]:
     """The words of non-null texts, all in one array, and the offsets between the texts there.

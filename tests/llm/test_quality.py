@@ -50,7 +50,8 @@ class TextbookModel:
         return (n - discount + freed * lower) / total
 
     def perplexity(self, text: str) -> float:
-        return math.exp(-np.mean([math.log(self.probability(gram)) for gram in self.grams(text)]))
+        loss = -sum(math.log(self.probability(gram)) for gram in self.grams(text))
+        return math.exp(loss / max(len(re.findall(r"[^\W_]+", text)) + 1, len(text.encode()) / 24))
 
 
 def plain_counts(text: str | None) -> tuple:
@@ -79,6 +80,7 @@ def test_scores_equal_the_textbook_however_much_is_broadcast(
     )
     assert sum(len(row.frequent) for row in model.shards.collect()) <= 12 * max_frequent
     texts = seen["xx"][0], corpora.prose(99, 80), "Unseen 漢字 kalo", ""
+    texts += "kalo | mi$$$ • «né» 🙂 12,5", "漢字" * 40, "#" * 100
     asked = corpora.documents(spark, [(1, text, lang) for text in texts for lang in (*seen, "new")])
     textbook = {lang: TextbookModel(own, order) for lang, own in seen.items()}
     scores = perplexities(asked, model).drop("lang")
@@ -112,7 +114,8 @@ def test_odd_rows_and_both_ends_of_the_band(spark):
     assert outside[50].perplexity > outside[50].max_perplexity
     assert outside[51].perplexity < outside[51].min_perplexity
 
-    kept = quality.keep_good_documents(docs, quality.QualityRules(bands={"xx": (0.0, 9.0)}), model)
+    no_lower_limit = quality.QualityRules(bands={"xx": (0.0, outside[50].max_perplexity)})
+    kept = quality.keep_good_documents(docs, no_lower_limit, model)
     assert kept.columns == docs.columns
     expected = [row.doc_id for row in judged if row.kept or row.doc_id in range(51, 57)]
     assert Counter(row.doc_id for row in kept.collect()) == Counter(expected)
@@ -134,7 +137,7 @@ def test_the_sample_documents_under_their_own_models(spark, large_dir):
         found[COUNTS].itertuples(index=False, name=None)
     ) == list(map(plain_counts, docs.text))
     rejected = 1 - kept_share_by_label(found, large_dir)
-    assert rejected[1] <= 0.03 and rejected[0] >= 5 * rejected[1]
+    assert rejected[1] <= 0.01 and rejected[0] >= 0.95
 
 
 def test_a_model_of_trusted_text_rejects_most_held_out_junk(spark, large_dir):
@@ -142,4 +145,4 @@ def test_a_model_of_trusted_text_rejects_most_held_out_junk(spark, large_dir):
     trusted = docs.join(labels.where("quality = 1 AND doc_id % 2 = 0"), "doc_id")
     judged = quality.judge_quality(docs.where("doc_id % 2 = 1"), model=kneser_ney.train(trusted))
     kept_share = kept_share_by_label(to_pandas(judged, "doc_id"), large_dir)
-    assert kept_share[1] >= 0.97 and kept_share[0] <= 0.5
+    assert kept_share[1] >= 0.97 and kept_share[0] <= 0.05
