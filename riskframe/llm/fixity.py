@@ -24,14 +24,27 @@ NODE = ["file", "position"]
 PARENT = ["parent_file", "parent_position"]
 
 
-def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """The ``*.warc`` and ``*.warc.gz`` files in each named folder, for `audit_replicas`."""
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
-    name = F.substring_index("path", "/", -1).alias("file")
-    files = {
-        replica: reader.load(folder).select(name, "content") for replica, folder in folders.items()
-    }
-    return stack_named(files, "replica")
+def read_replicas(
+    spark: SparkSession, folders: Mapping[str, str], whole_files: bool = False
+) -> DataFrame:
+    """The ``*.warc`` and ``*.warc.gz`` files under each named folder, for `audit_replicas`.
+
+    A file is named by its path within the folder. Spark only lists the files, and tasks stream them
+    through Arrow's file systems. For a store that only Spark can read, ask for ``whole_files``;
+    each must then fit in a task's memory.
+    """
+    reader = spark.read.format("binaryFile").options(
+        pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
+    )
+    source = F.col("content") if whole_files else F.col("_metadata.file_path").alias("uri")
+
+    def listing(folder: str) -> DataFrame:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        home = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+        name = F.substr("path", F.lit(len(home.rstrip("/")) + 2))
+        return reader.load(folder).select(name.alias("file"), source)
+
+    return stack_named({replica: listing(folder) for replica, folder in folders.items()}, "replica")
 
 
 def _height(n_nodes: int, fanout: int) -> int:

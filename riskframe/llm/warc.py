@@ -4,8 +4,11 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +16,12 @@ from riskframe.llm.batches import Batches, map_batches, slices, utf8
 
 BLANK_LINE = b"\r\n\r\n"
 MAX_HEADER_BYTES = 1 << 16
-GZIP_STEP = 1 << 13
+STEP_BYTES = 1 << 13
+WINDOW_BYTES = 8 << 20
+RECORDS_PER_BATCH = 4_096
 
-_RECORD_START = re.compile(rb"WARC/\d\.\d+\r\n|\x1f\x8b\x08")
+_RECORD_START = re.compile(rb"WARC/\d\.\d\d?\r\n|\x1f\x8b\x08")
+_LONGEST_START = len(b"WARC/0.18\r\n")
 _HEADER_FIELD = re.compile(rb"\r\n([\w-]+):[ \t]*([^\r]*)")
 
 RECORD_SCHEMA = (
@@ -50,26 +56,48 @@ class Stretch(NamedTuple):
     fields: dict[bytes, bytes]
 
 
+class StoredArchive:
+    """A file that is sliced like bytes, and of which only one window is in memory."""
+
+    def __init__(self, file: pa.NativeFile, window_bytes: int = WINDOW_BYTES):
+        self._file, self._size, self._window_bytes = file, file.size(), window_bytes
+        self._offset, self._window = 0, b""
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, part: slice) -> bytes:
+        start, stop, _ = part.indices(self._size)
+        if start < self._offset or stop > self._offset + len(self._window):
+            length = min(max(stop - start, self._window_bytes), self._size - start)
+            self._offset, self._window = start, self._file.read_at(length, start)
+        return self._window[start - self._offset : stop - self._offset]
+
+
+Archive = bytes | StoredArchive
+
+
 def _header_fields(header: bytes) -> dict[bytes, bytes]:
     return {name.lower(): value.strip() for name, value in _HEADER_FIELD.findall(header)}
 
 
-def _plain_record(data: bytes, start: int) -> Stretch | None:
-    header_end = data.find(BLANK_LINE, start, start + MAX_HEADER_BYTES)
-    fields = _header_fields(data[start : max(header_end, start)])
+def _plain_record(data: Archive, start: int) -> Stretch | None:
+    head = data[start : start + MAX_HEADER_BYTES]
+    header_length = max(head.find(BLANK_LINE), 0)
+    fields = _header_fields(head[:header_length])
     length = fields.get(b"content-length", b"")
     if not (length.isdigit() and len(length) < 20):
         return None
-    block_end = header_end + len(BLANK_LINE) + int(length)
-    is_closed = data.startswith(BLANK_LINE, block_end)
-    return Stretch(start, block_end + len(BLANK_LINE), fields) if is_closed else None
+    block_end = start + header_length + len(BLANK_LINE) + int(length)
+    stop = block_end + len(BLANK_LINE)
+    return Stretch(start, stop, fields) if data[block_end:stop] == BLANK_LINE else None
 
 
-def _gzip_record(data: bytes, start: int) -> Stretch | None:
+def _gzip_record(data: Archive, start: int) -> Stretch | None:
     """One gzip member, which is inflated in steps and of which only the header is kept."""
     inflater, head, position = zlib.decompressobj(wbits=31), b"", start
     while position < len(data) and not inflater.eof:
-        step = data[position : position + GZIP_STEP]
+        step = data[position : position + STEP_BYTES]
         position += len(step)
         try:
             head += inflater.decompress(step)[: MAX_HEADER_BYTES - len(head)]
@@ -79,55 +107,74 @@ def _gzip_record(data: bytes, start: int) -> Stretch | None:
     return Stretch(start, position - len(inflater.unused_data), fields) if inflater.eof else None
 
 
-def split_archive(data: bytes) -> Iterator[Stretch]:
+def _next_record(data: Archive, position: int) -> Stretch | None:
+    """The first sound record from ``position`` on."""
+    while position < len(data):
+        found = _RECORD_START.search(data[position : position + STEP_BYTES + _LONGEST_START])
+        if found:
+            read = _plain_record if found[0].startswith(b"WARC") else _gzip_record
+            if record := read(data, position + found.start()):
+                return record
+        position += found.end() if found else STEP_BYTES
+    return None
+
+
+def split_archive(data: Archive) -> Iterator[Stretch]:
     """Stretches that cover every byte of a plain or record-wise gzipped archive once.
 
     After damage, reading goes on at the next sound record.
     """
-    covered = position = 0
-    while found := _RECORD_START.search(data, position):
-        read = _plain_record if found[0].startswith(b"WARC") else _gzip_record
-        position = found.end()
-        if record := read(data, found.start()):
-            if covered < record.start:
-                yield Stretch(covered, record.start, {})
-            yield record
-            covered = position = record.stop
+    covered = 0
+    while record := _next_record(data, covered):
+        if covered < record.start:
+            yield Stretch(covered, record.start, {})
+        yield record
+        covered = record.stop
     if covered < len(data):
         yield Stretch(covered, len(data), {})
 
 
+def _digest_rows(replica: str, file: str, base_offset: int, data: Archive) -> Iterator[tuple]:
+    for start, stop, fields in split_archive(data):
+        digest = hashlib.sha256()
+        for step in range(start, stop, WINDOW_BYTES):
+            digest.update(data[step : min(step + WINDOW_BYTES, stop)])
+        names = _field_text(fields, b"warc-record-id"), _field_text(fields, b"warc-target-uri")
+        place = replica, file, base_offset + start, stop - start
+        yield *place, digest.digest(), *names, bool(fields)
+
+
+def _digest_stored_rows(replica: str, file: str, base_offset: int, uri: str) -> Iterator[tuple]:
+    if uri:
+        store, path = FileSystem.from_uri(uri)
+        with store.open_input_file(path) as stored:
+            yield from _digest_rows(replica, file, base_offset, StoredArchive(stored))
+
+
 def record_digests(archives: DataFrame) -> DataFrame:
     """One row per stretch of the rows (``replica``, ``file``, ``content``), with its SHA-256.
 
     A large file may come as several rows, cut between records, each with its ``base_offset``. A
-    null or empty content has no records, and a null file name is an empty one.
+    table without ``content`` gives each file's ``uri`` instead; tasks then read it a window at a
+    time, however large it or one of its records is. A null or empty content or URI has no records,
+    and a null file name is an empty one.
     """
     base = F.col("base_offset") if "base_offset" in archives.columns else F.lit(0)
+    if "content" in archives.columns:
+        source, rows_of = utf8("content"), _digest_rows
+    else:
+        source, rows_of = F.col("uri"), _digest_stored_rows
     parts = archives.select(
-        "replica", F.coalesce("file", F.lit("")), F.coalesce(base, F.lit(0)), utf8("content")
+        "replica", F.coalesce("file", F.lit("")), F.coalesce(base, F.lit(0)), source
     )
 
     def digest(batches: Batches) -> Iterator[Sequence]:
-        for part in slices(batches, "content"):
-            records = [
-                (
-                    replica,
-                    file,
-                    base_offset + start,
-                    stop - start,
-                    hashlib.sha256(memoryview(content)[start:stop]).digest(),
-                    _field_text(fields, b"warc-record-id"),
-                    _field_text(fields, b"warc-target-uri"),
-                    bool(fields),
-                )
-                for replica, file, base_offset, content in zip(*part.to_pydict().values())
-                for start, stop, fields in split_archive(content)
-            ]
-            if records:
-                yield [list(column) for column in zip(*records)]
-
-    return map_batches(parts.toDF("replica", "file", "base", "content"), digest, RECORD_SCHEMA)
+        files = (row for part in slices(batches, "source") for row in part.to_pylist())
+        records = (record for file in files for record in rows_of(*file.values()))
+        while some := list(islice(records, RECORDS_PER_BATCH)):
+            yield [list(column) for column in zip(*some)]
+
+    return map_batches(parts.toDF("replica", "file", "base", "source"), digest, RECORD_SCHEMA)
 
 
 def _field_text(fields: dict[bytes, bytes], name: bytes) -> str | None:

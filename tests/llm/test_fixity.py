@@ -1,7 +1,9 @@
 """The audit finds exactly the damage that was done. All archives and damage are made up."""
 
 import gzip
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -42,6 +44,27 @@ def test_one_bad_byte_leaves_all_borders_in_place(place, zipped):
     assert [own.stop - own.start for own in stretches] == list(map(len, records))
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.integers(-20, 20), st.integers(1, 300), st.booleans())
+def test_a_stored_file_splits_alike_wherever_steps_and_windows_end(shift, window_bytes, zipped):
+    sound = gzip.compress(record(1), mtime=0) if zipped else record(1, body=record(2))
+    parts = [sound, b"?" * (warc.STEP_BYTES + shift), sound, sound[:9]]
+    stored = warc.StoredArchive(pa.BufferReader(b"".join(parts)), window_bytes)
+    assert [stored[own.start : own.stop] for own in warc.split_archive(stored)] == parts
+
+
+def test_a_stored_file_is_never_held_whole(tmp_path):
+    parts = [record(0, bytes(20 << 20)), bytes(20 << 20), record(1)]
+    (tmp_path / "large.warc").write_bytes(b"".join(parts))
+    tracemalloc.start()
+    with pa.OSFile(str(tmp_path / "large.warc")) as file:
+        stretches = list(warc.split_archive(warc.StoredArchive(file, window_bytes=1 << 20)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [own.stop - own.start for own in stretches] == list(map(len, parts))
+    assert peak < 4 << 20
+
+
 def test_written_records_are_read_back(spark):
     nested = record(1).decode() + "é" * 500_000
     pages = frame(
@@ -96,6 +119,18 @@ def test_replicas_in_folders_one_of_them_lost(spark, tmp_path):
     assert findings(archives) == [("x.warc.gz", "c", 0, "missing", "a")]
 
 
+@pytest.mark.parametrize("whole_files", [False, True])
+def test_files_of_one_name_in_subfolders_stay_apart(spark, tmp_path, whole_files):
+    for replica in REPLICAS:
+        for crawl, content in (("crawl 1", record(7)), ("crawl 2", SOUND)):
+            (tmp_path / replica / crawl).mkdir(parents=True)
+            (tmp_path / replica / crawl / "x.warc").write_bytes(content)
+    (tmp_path / "b" / "crawl 2" / "x.warc").write_bytes(overwritten(SOUND, 3 * SIZE - 6))
+    folders = {replica: f"{tmp_path / replica}/" for replica in REPLICAS}
+    archives = fixity.read_replicas(spark, folders, whole_files)
+    assert findings(archives) == [("crawl 2/x.warc", "b", 2 * SIZE, "corrupt", "a")]
+
+
 def test_an_empty_table_and_a_fanout_of_one(spark):
     assert not findings(frame(spark, ARCHIVES))
     with pytest.raises(ValueError):
