@@ -19,7 +19,7 @@ from riskframe.functions.literals import quoted
 from riskframe.llm.keyed import ROW_KEY, SaltedGroups, attach_results, row_key, unused_name
 from riskframe.llm.pii_kinds import (
     GIVEN_NAME,
-    INTRODUCED_SURNAME,
+    INTRODUCED_SURNAMES,
     KINDS,
     PHONE,
     SURNAME,
@@ -43,7 +43,8 @@ ENTITY = ["kind", "identity"]
 def _mention_pattern(text: Column) -> Column:
     """What to find in this text: all kinds, and wherever they stand the surnames it introduces."""
     anywhere = "|".join(f"{kind.label}(?:{kind.value})" for kind in KINDS if kind is not SURNAME)
-    introduced = F.array_distinct(F.regexp_extract_all(text, F.lit(INTRODUCED_SURNAME), 1))
+    full_names = F.regexp_extract_all(text, F.lit(INTRODUCED_SURNAMES), 1)
+    introduced = F.array_distinct(F.flatten(F.transform(full_names, lambda own: F.split(own, " "))))
     choices = F.concat_ws("|", F.lit(anywhere), F.sort_array(introduced, asc=False))
     return F.concat(F.lit(f"{WORD_START}(?:"), choices, F.lit(f"){WORD_END}"))
 

@@ -6,16 +6,30 @@ bounded, so the time to scan a text is linear in its length.
 
 import hmac
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskframe.functions.literals import constant
-from riskframe.llm.pii_names import ALPHABETS, GENDERED_ENDINGS, GIVEN_NAMES, TITLES
+from riskframe.llm.pii_names import (
+    ALPHABETS,
+    GENDERED_ENDINGS,
+    GIVEN_NAMES,
+    HAN_FAMILY_NAMES,
+    HANGUL_FAMILY_NAMES,
+    STREET_ENDINGS,
+    STREETS_AFTER,
+    STREETS_BEFORE,
+    TITLES,
+)
 
-WORD_START, WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+# Thai, Japanese, Chinese and Korean text runs on into a mention without a space.
+_UNSPACED = r"\u0E00-\u0E7F\u3040-\uD7AF"
+_HAN, _HANGUL = r"[\u4E00-\u9FFF]", r"[\uAC00-\uD7A3]"
+_IN_WORD = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]"
+WORD_START, WORD_END = f"(?<!{_IN_WORD})", f"(?!{_IN_WORD})"
 
 _NAME = r"\p{Lu}(?:'\p{Lu}|a?c\p{Lu})?\p{Ll}{1,30}+"
 _GIVEN = r"(?=\p{Lu})(?:" + "|".join(name for names in GIVEN_NAMES.values() for name in names) + ")"
@@ -23,11 +37,19 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _SURNAME = rf"{_NAME}(?:-{_NAME})?"
 _INTRODUCTION = rf"(?=\p{{Lu}})(?:(?:{'|'.join(TITLES)})\.?|{_GIVEN}) "
 
-# A surname, in group 1, after titles or given names and perhaps an initial.
-INTRODUCED_SURNAME = (
-    rf"(?=\p{{Lu}}){WORD_START}(?:{_INTRODUCTION}){{1,4}}+(?:\p{{Lu}}\. )?({_SURNAME}){WORD_END}"
+# One or two further names, in group 1, after titles or given names and perhaps an initial.
+INTRODUCED_SURNAMES = (
+    rf"(?=\p{{Lu}}){WORD_START}(?:{_INTRODUCTION}){{1,4}}+(?:\p{{Lu}}\. )?"
+    rf"({_SURNAME}(?: (?!{_INTRODUCTION}){_SURNAME})?){WORD_END}"
 )
 
+_HONORIFIC = "(?:先生|女士|小姐|さん|様| ?씨)"
+_HOUSE = r"[1-9]\d{0,4}+(?![ .-]?\d)"
+_STREET_NAME = f"{_SURNAME}(?: {_SURNAME})?"
+_STREET_AFTER = f" (?:{'|'.join(STREETS_AFTER)})"
+_STREET_BEFORE = f"(?iu:{'|'.join(STREETS_BEFORE)})(?: de la| de[ls]?| du)? "
+_STREET_ENDING = f"(?:{'|'.join(STREET_ENDINGS)})"
+
 
 @dataclass(frozen=True)
 class Dice:
@@ -164,6 +186,40 @@ def _surname(name: Column, dice: Dice) -> Column:
     )
 
 
+def _honoured_name(name: Column, dice: Dice) -> Column:
+    """The honorific, which tells the gender, stays."""
+    own, honorific = (F.regexp_extract(name, f"^(.+?)({_HONORIFIC})$", part) for part in (1, 2))
+    return F.concat(_same_shape(own, dice), honorific)
+
+
+def _street_address(address: Column, dice: Dice) -> Column:
+    """The kind of street stays. It is the house number that grows when draws keep colliding."""
+    model = F.regexp_replace(address, r"\d+", "1" * dice.extra + "$0")
+    drawn = copy_case(_same_shape(model, replace(dice, extra=0)), model)
+    street = rf"{_STREET_AFTER}$|{WORD_START}{_STREET_BEFORE}|{_STREET_ENDING}(?= \d)"
+    kept, place = F.regexp_extract(model, street, 0), F.regexp_instr(model, F.lit(street))
+    return F.regexp_replace(F.overlay(drawn, kept, place), r"(?<!\d)0", "1")
+
+
+def _birth_date(date: Column, dice: Dice) -> Column:
+    """A date some years off. What may be a month stays one, so it is valid in the same order."""
+    spread = 5 * 2**dice.extra
+
+    def field(old: Column, index: Column) -> Column:
+        number, width = old.cast("int"), F.length(old)
+        year = 1000 + F.pmod(number - 1000 - spread + dice.roll(index, 2 * spread + 1), 9000)
+        new = (
+            F.when(width == 4, year)
+            .when(width == 1, 1 + dice.roll(index, 9))
+            .when(number <= 12, 1 + dice.roll(index, 12))
+            .otherwise(13 + dice.roll(index, 16))
+        )
+        return F.lpad(new.cast("string"), width, "0")
+
+    fields = F.array_join(F.transform(F.split(date, r"\D"), field), "-")
+    return F.replace(fields, F.lit("-"), F.regexp_extract(date, r"\D", 0))
+
+
 class Spelling(Enum):
     """What may differ between mentions of one entity."""
 
@@ -207,12 +263,21 @@ KINDS = (
     ),
     Kind(
         "email",
-        r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
+        rf"(?:{_IN_WORD}[\p{{L}}\p{{N}}._%+\-&&[^{_UNSPACED}]]{{0,63}}+|[{_UNSPACED}]{{1,8}}+)"
+        r"@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}"
+        rf"(?:[\p{{L}}&&[^{_UNSPACED}]]{{2,24}}|[{_UNSPACED}]{{2,4}})",
         _email,
         Spelling.ANY_CASE,
     ),
     Kind("access_key", "[0-9A-Z]{16}", _secret, label="AKIA"),
     Kind("access_token", "[0-9A-Za-z]{24,128}", _secret, label="(?:gh[oprsu]_|[rs]k_live_)"),
+    Kind("web_token", r"[\w-]{8,512}+\.eyJ[\w-]{8,4096}+\.[\w-]{16,1024}+", _secret, label="eyJ"),
+    Kind(
+        "birth_date",
+        r"\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4}",
+        _birth_date,
+        label="(?iu:born(?: on)?|date of birth|dob|geboren(?: am)?|née? le|nacid[ao] el):? {1,3}",
+    ),
     Kind(
         "iban",
         r"[A-Z]{2}\d{2}(?:[0-9A-Z]{4}\d{7}[0-9A-Z]{0,19}| [0-9A-Z]{4}(?: \d{4}){2,6}(?: \d{1,3})?)",
@@ -220,7 +285,13 @@ KINDS = (
         Spelling.ANY_SEPARATORS,
     ),
     Kind("ipv4", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)", _ipv4),
-    Kind("ipv6", r"(?:\p{XDigit}{1,4}:){7}\p{XDigit}{1,4}", _hex_address, Spelling.ANY_CASE),
+    Kind(
+        "ipv6",
+        r"(?:\p{XDigit}{1,4}+:){7}\p{XDigit}{1,4}"
+        r"|(?:\p{XDigit}{1,4}+:){2,6}(?::\p{XDigit}{1,4}){1,5}",
+        _hex_address,
+        Spelling.ANY_CASE,
+    ),
     Kind("mac_address", r"(?:\p{XDigit}{2}:){5}\p{XDigit}{2}", _hex_address, Spelling.ANY_CASE),
     # Neither the network nor the Luhn sum is checked: a mistyped number still gives much away.
     Kind(
@@ -232,6 +303,18 @@ KINDS = (
     Kind("social_security", r"\d{3}-\d{2}-\d{4}", _same_shape, Spelling.ANY_SEPARATORS),
     PHONE,
     Kind("quoted_key", r"\p{XDigit}{32,128}", _secret, label="[\"']"),
+    Kind(
+        "street_address",
+        rf"{_HOUSE}(?:(?: {_NAME}){{1,3}}{_STREET_AFTER}|,? {_STREET_BEFORE}{_STREET_NAME})"
+        rf"|(?=\p{{Lu}})(?:{_STREET_BEFORE}{_STREET_NAME},?|{_NAME}(?<={_STREET_ENDING})) {_HOUSE}",
+        _street_address,
+    ),
+    Kind(
+        "honoured_name",
+        f"(?=[{_UNSPACED}])(?:[{HAN_FAMILY_NAMES}]{_HAN}{{0,2}}|{_HAN}{{2,4}}(?=さん|様)"
+        f"|[{HANGUL_FAMILY_NAMES}]{_HANGUL}{{2}}){_HONORIFIC}",
+        _honoured_name,
+    ),
     GIVEN_NAME,
     SURNAME,
 )

@@ -1,4 +1,4 @@
-"""Word lists and alphabets for finding people's names and inventing others like them."""
+"""Word lists and alphabets for finding names and addresses, and inventing others like them."""
 
 # Common given names by script and gender. A name is replaced by another of its own list.
 GIVEN_NAMES = {
@@ -27,6 +27,15 @@ GIVEN_NAMES = {
 # Words that announce a surname.
 TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
 
+# Common Chinese and Korean family names, which come first.
+HAN_FAMILY_NAMES = "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林高罗"
+HANGUL_FAMILY_NAMES = "김이박최정강조윤장임한오서신권황안송"
+
+# Kinds of street: after its name, before it, and joined to its end.
+STREETS_AFTER = "Avenue Ave Boulevard Blvd Court Drive Lane Place Road Rd Square Street St".split()
+STREETS_BEFORE = "allée avenida avenue boulevard calle chemin paseo plaza rue".split()
+STREET_ENDINGS = "allee gasse platz strasse straße weg".split()
+
 # Endings that tell a surname's gender, and are therefore kept.
 GENDERED_ENDINGS = """
     dóttir eva ev ova ová ov ska ski son ая ева ев ий ина ин ова ов ας ης ος ου
