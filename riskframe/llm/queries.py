@@ -104,9 +104,12 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page may be used: by `SITE_RULES`, and where none fits by `UNWANTED_URLS`."""
+    """Whether each page may be used: by `SITE_RULES`, and where none fits by `UNWANTED_URLS`.
+
+    Hosts and paths are judged as written, so that each verdict follows from the columns beside it.
+    """
     urls = read_table(spark, data_dir, "pages").select("page_id", "url")
-    judged = judge_urls(urls, SITE_RULES, UNWANTED_URLS)
+    judged = judge_urls(urls, SITE_RULES, UNWANTED_URLS, normalize=False)
     return judged.select("page_id", "host", "path", "rule", "verdict", "fallback_rule")
 
 

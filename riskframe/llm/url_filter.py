@@ -5,9 +5,10 @@ the whole row and masks it (Shift-And; Baeza-Yates and Gonnet, 1992), and a wild
 may also stay set. The time is linear in the URL, whatever the wildcards. Nothing is shuffled.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,10 @@ SLASH, STAR = b"/*"
 WORD_BITS = 64
 STATE_WORDS_AT_ONCE = 1 << 18
 
+_UNRESERVED = (ascii_letters + digits + "-._~").encode()
+_ESCAPE = re.compile(rb"%([0-9A-Fa-f]{2})")
+_PORT = re.compile(rb":\d*$")
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -106,12 +111,39 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, ascii_uppercase, ascii_lowercase), path
 
 
+def _unescape(escape: re.Match) -> bytes:
+    byte = int(escape[1], 16)
+    return bytes([byte]) if byte in _UNRESERVED or byte >= 0x80 else escape[0].upper()
+
+
+def normal_form(url: bytes) -> bytes:
+    """One spelling for the canonical URLs that lead to the same page (after RFC 3986, 6.2.2).
+
+    The host loses its user, port and closing dots. The path starts with a slash, and loses its dot
+    segments, doubled slashes and the escapes of characters that delimit nothing.
+    """
+    authority, _, path = url[1:].partition(b"/")
+    host = _PORT.sub(b"", authority.rpartition(b"@")[2])
+    host = _ESCAPE.sub(_unescape, host).lower().rstrip(b".")
+    kept: list[bytes] = []
+    segments = _ESCAPE.sub(_unescape, path).split(b"/")
+    for segment in segments:
+        if segment == b"..":
+            del kept[-1:]
+        elif segment not in (b"", b"."):
+            kept.append(segment)
+    if segments[-1] in (b"", b".", b".."):
+        kept.append(b"")
+    return b"/".join([b"." + host, *kept]) if host else url
+
+
 def judge_urls(
     pages: DataFrame,
     rules: Sequence[Rule],
     fallback_rules: Sequence[Rule] = (),
     default: str = ALLOW,
     url_col: str = "url",
+    normalize: bool = True,
 ) -> DataFrame:
     """Add each URL's ``host``, ``path``, deciding ``rule`` or ``fallback_rule``, and ``verdict``.
 
@@ -119,6 +151,9 @@ def judge_urls(
     The ``fallback_rules`` count only where none of the ``rules`` fits, and ``default`` where
     nothing does. A URL that is null or lacks ``://`` has an empty host and path and fits no rule.
     Every row is judged by itself, so repeated rows stay and an empty table gives an empty one.
+
+    With ``normalize`` the rules meet each URL's `normal_form`, so that a port, an escape or ``..``
+    does not get around them. ``host`` and ``path`` are still returned as they were written.
     """
 
     def precedence(rule: Rule) -> tuple:
@@ -136,6 +171,8 @@ def judge_urls(
     automaton = WildcardAutomaton(patterns)
 
     def compute(urls: pa.Array) -> Sequence:
+        if normalize:
+            urls = pa.array(map(normal_form, urls.to_pylist()), pa.binary())
         winners = automaton.first_fit(urls) + 1
         return [column.take(winners) for column in outcomes]
 

@@ -52,6 +52,25 @@ def test_ties_extra_columns_and_no_rows(spark):
         Rule(ALLOW, "no-path")
 
 
+def test_other_spellings_of_a_blocked_url_are_blocked(spark):
+    # Made-up URLs, one with made-up credentials.
+    blocked = [
+        "http://a.test:8080/día/x",
+        "http://someone:word@A.TEST./día/",
+        "http://%41.test/%64%c3%ada/x",
+        "http://a.test//open/./%2E%2E/../día/x/..",
+        "http://a.test/" + "x/" * 20_000 + "../" * 20_000 + "día/",
+        "http://b.test?no-path",
+    ]
+    allowed = ["http://b.test@c.test/", "http://a.test/día%2Fx", "http://a.test/día/../x", "", None]
+    rules = Rule(BLOCK, "a.test/día/"), Rule(BLOCK, "b.test/")
+    pages = frame(spark, "url string", *((url,) for url in blocked + allowed))
+    verdicts = {row.url: row.verdict for row in judge_urls(pages, rules).collect()}
+    assert verdicts == dict.fromkeys(blocked, BLOCK) | dict.fromkeys(allowed, ALLOW)
+    as_written = judge_urls(pages, rules, normalize=False).collect()
+    assert [row.url for row in as_written if row.verdict == BLOCK] == ["http://a.test/día/../x"]
+
+
 def test_odd_urls_match_the_sql(spark, tmp_path):
     urls = [
         None,
