@@ -1,7 +1,7 @@
 """A modified Kneser-Ney model per language (Chen and Goodman, 1998), counted by Spark.
 
 Its tokens are the bytes of UTF-8 text, so it needs no vocabulary, suits every script, and no
-context has more than 256 continuations. Every n-gram of every document counts; none is pruned.
+context has more than 256 continuations. Every n-gram of each distinct text counts; none is pruned.
 
 An n-gram is a number with its last byte lowest: ``gram >> 8`` is its context, and its low bytes
 are its shorter forms. The model is a table of shards, each a sorted array of hashes beside an
@@ -32,6 +32,7 @@ GRAMS_PER_SHARD = 250_000
 MAX_FREQUENT_GRAMS = 2_000_000
 GRAM_SLICE_BYTES = 4 << 20
 COUNTS_IN_MEMORY = 1_500_000
+MAX_BROADCAST_DIGESTS = 1_000_000
 
 # No UTF-8 text holds these bytes. The first pads a text's start, and the second closes it.
 BEGIN, END = 0xFF, 0xFE
@@ -145,6 +146,18 @@ def by_subcorpus(batches: Batches) -> Iterator[tuple[str, pa.RecordBatch]]:
             yield name.as_py(), part.filter(pc.equal(part["subcorpus"], name))
 
 
+def _without_copies(texts: DataFrame) -> DataFrame:
+    """The distinct rows. While the repeated ones are few, only their texts are shuffled."""
+    hashed = texts.withColumn("digest", F.xxhash64(*texts.columns))
+    repeated = materialize(hashed.groupBy("digest").count().where("count > 1").drop("count"))
+    if repeated.count() > MAX_BROADCAST_DIGESTS:
+        return texts.distinct()
+    single, copies = (
+        hashed.join(F.broadcast(repeated), "digest", how).drop("digest") for how in ("anti", "semi")
+    )
+    return single.unionByName(copies.distinct())
+
+
 def _count_grams(batches: Batches, order: int) -> Iterator[Sequence]:
     """A task's counts, which are combined in memory for as long as that keeps them few."""
     held: dict[str, list[pa.Table]] = defaultdict(list)
@@ -238,7 +251,7 @@ def train(
     grams_per_shard: int = GRAMS_PER_SHARD,
     max_frequent: int = MAX_FREQUENT_GRAMS,
 ) -> LanguageModel:
-    """Count all of ``docs``, repeated rows each time, and estimate a model for each language.
+    """Estimate a model for each language of ``docs``, counting each of its distinct texts once.
 
     To score the very same documents, take two folds. Each then has models of its own and is scored
     by the other's, so that no text is predicted from its own n-grams.
@@ -247,7 +260,9 @@ def train(
     """
     if not (2 <= order <= 7 and 1 <= n_folds <= 10):
         raise ValueError("The order must be from 2 to 7, and the folds from 1 to 10.")
-    texts = docs.select(subcorpus(text_col, lang_col, n_folds), utf8(text_col).alias("text"))
+    texts = _without_copies(
+        docs.select(subcorpus(text_col, lang_col, n_folds), utf8(text_col).alias("text"))
+    )
     by_task = map_batches(
         texts, partial(_count_grams, order=order), "subcorpus string, gram long, n long"
     )

@@ -132,16 +132,22 @@ def _score_at_shards(questions: DataFrame, model: LanguageModel) -> DataFrame:
     return together.applyInArrow(answer, _SUMS)
 
 
-def with_bands(scores: DataFrame, fence: float = FENCE, min_ratio: float = MIN_RATIO) -> DataFrame:
+def with_bands(
+    scores: DataFrame, voters: DataFrame, fence: float = FENCE, min_ratio: float = MIN_RATIO
+) -> DataFrame:
     """Add to `perplexities` the ``min_perplexity`` and ``max_perplexity`` of each one's language.
 
     They are Tukey's fences on the logarithms: ``fence`` interquartile ranges beyond the quartiles,
     and at least the factor ``min_ratio``. Unlike percentiles, they reject nothing in a clean
-    corpus. The quartiles come from a fine histogram of all documents.
+    corpus. The quartiles come from a fine histogram of the ``voters``, each a `ROW_KEY` with the
+    ``digest`` of its text. Copies share one vote, so their number does not move the band.
     """
-    histogram = scores.groupBy(
-        "lang", F.round(F.log("perplexity") * BINS_PER_NAT).alias("bin")
-    ).count()
+    votes = (
+        scores.join(voters.distinct().hint("shuffle_hash"), ROW_KEY)
+        .groupBy("lang", "digest")
+        .agg(F.round(F.log(F.min("perplexity")) * BINS_PER_NAT).alias("bin"))
+    )
+    histogram = votes.groupBy("lang", "bin").count()
     own_bins = Window.partitionBy("lang")
     reached = F.sum("count").over(own_bins.orderBy("bin")) / F.sum("count").over(own_bins)
     low, high = (

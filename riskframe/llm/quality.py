@@ -80,7 +80,8 @@ def _verdicts(
     scores = materialize(perplexity.perplexities(docs, model, *columns))
     fixed = F.try_element_at(constant(dict(rules.bands), "map<string, array<double>>"), "lang")
     limits = enumerate(("min_perplexity", "max_perplexity"))
-    banded = perplexity.with_bands(scores, rules.fence).withColumns(
+    voters = docs.select(*row_key(*columns), F.xxhash64(utf8(text_col)).alias("digest"))
+    banded = perplexity.with_bands(scores, voters, rules.fence).withColumns(
         {name: F.coalesce(fixed[side], name) for side, name in limits}
     )
 

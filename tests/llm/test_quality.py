@@ -121,6 +121,34 @@ def test_odd_rows_and_both_ends_of_the_band(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter(expected)
 
 
+def clean_rows() -> list[tuple]:
+    return [(n, corpora.prose(100 + n, 300), "xx") for n in range(60)]
+
+
+def verdicts_of(spark, rows: list[tuple]) -> pd.DataFrame:
+    return to_pandas(quality.judge_quality(corpora.documents(spark, rows)), "doc_id")
+
+
+def test_copies_of_one_text_move_neither_scores_nor_band(spark):
+    rows = clean_rows() + [(60 + n, corpora.prose(n, 300, "pqrstu"), "yy") for n in range(340)]
+    copies = [(1_000 + n, rows[0][1], "xx") for n in range(200)]
+    plain, crowded = verdicts_of(spark, rows), verdicts_of(spark, rows + copies)
+    assert len(crowded) == 600 and crowded.loc[crowded["lang"] == "xx", "kept"].all()
+    figures = ["perplexity", "min_perplexity", "max_perplexity"]
+    assert np.allclose(crowded.loc[plain.index, figures], plain[figures])
+
+
+@pytest.mark.parametrize("max_digests", [0, 10])
+def test_a_text_counts_once_in_each_of_its_languages(spark, monkeypatch, max_digests):
+    monkeypatch.setattr(kneser_ney, "MAX_BROADCAST_DIGESTS", max_digests)
+    texts = [corpora.prose(n, 60) for n in range(5)]
+    rows = [(0, text, lang) for text in texts + texts[:1] * 9 for lang in ("xx", "yy")]
+    model = kneser_ney.train(corpora.documents(spark, rows))
+    scores = perplexities(corpora.documents(spark, rows[:2]), model).collect()
+    expected = TextbookModel(texts, model.order).perplexity(texts[0])
+    assert [row.perplexity for row in scores] == pytest.approx([expected] * 2, rel=1e-5)
+
+
 def test_an_empty_table(spark):
     assert not quality.judge_quality(corpora.documents(spark, [])).collect()
 
