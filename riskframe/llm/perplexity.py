@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.batches import Batches, map_batches, offsets_of, run_starts, utf8
-from riskframe.llm.keyed import ROW_KEY, ROW_KEY_SCHEMA, SaltedGroups, part_counts, row_key
+from riskframe.llm.keyed import ROW_KEY, ROW_KEY_SCHEMA, part_counts, row_key
 from riskframe.llm.kneser_ney import (
     HashArrays,
     LanguageModel,
@@ -140,7 +140,8 @@ def with_bands(
     They are Tukey's fences on the logarithms: ``fence`` interquartile ranges beyond the quartiles,
     and at least the factor ``min_ratio``. Unlike percentiles, they reject nothing in a clean
     corpus. The quartiles come from a fine histogram of the ``voters``, each a `ROW_KEY` with the
-    ``digest`` of its text. Copies share one vote, so their number does not move the band.
+    ``digest`` of its text. Copies share one vote, so their number does not move the band. Every
+    score stays; the band is null in a language without voters.
     """
     votes = (
         scores.join(voters.distinct().hint("shuffle_hash"), ROW_KEY)
@@ -162,5 +163,4 @@ def with_bands(
             F.exp(high + margin).alias("max_perplexity"),
         )
     )
-    languages = SaltedGroups(scores, ["lang"], spread_by=ROW_KEY)
-    return languages.join(languages.summarize({}).join(bands, "lang"))
+    return scores.join(F.broadcast(materialize(bands)), "lang", "left")

@@ -2,8 +2,9 @@
 
 Perplexity per word under the language's n-gram model has two limits. Above the band lie gibberish,
 keyword lists, text strewn with symbols and mislabelled languages; below it lie boilerplate and
-padding, which are too easy to predict. The band follows the middle half of a language's documents.
-Where over a quarter of them are junk, pass a model of trusted text and fixed bands.
+padding, which are too easy to predict. The band follows the middle half of a language's distinct
+texts that are neither short nor repetitive. Where about a quarter of those or more are junk, or
+near copies of one text, pass a model of trusted text and fixed bands.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.literals import constant
+from riskframe.functions.literals import constant, quoted
 from riskframe.llm import kneser_ney, perplexity
 from riskframe.llm.batches import append_columns, index_ranges, utf8
 from riskframe.llm.keyed import ROW_KEY, attach_results, row_key, unused_name
@@ -76,21 +77,23 @@ def _verdicts(
 ) -> tuple[DataFrame, str]:
     """The result of `judge_quality`, and the name of a further column with each row's key."""
     _, text_col, lang_col = columns
+    key_col = unused_name(docs, "row_key")
+    digest = F.xxhash64(utf8(text_col)).alias("digest")
+    keyed = docs.withColumn(key_col, F.struct(*row_key(*columns), digest))
+    counted = append_columns(keyed, [utf8(text_col)], _text_counts, COUNTS_SCHEMA, drop=[text_col])
+    counted = materialize(counted)
+    n_words = F.col("n_words")
+    is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_percent * n_words
+    base_failed = (n_words < rules.min_words) | is_repetitive
+    voters = counted.where(~base_failed).select(f"{key_col}.*")
+
     model = model or kneser_ney.train(docs, text_col=text_col, lang_col=lang_col, n_folds=2)
     scores = materialize(perplexity.perplexities(docs, model, *columns))
     fixed = F.try_element_at(constant(dict(rules.bands), "map<string, array<double>>"), "lang")
     limits = enumerate(("min_perplexity", "max_perplexity"))
-    voters = docs.select(*row_key(*columns), F.xxhash64(utf8(text_col)).alias("digest"))
     banded = perplexity.with_bands(scores, voters, rules.fence).withColumns(
         {name: F.coalesce(fixed[side], name) for side, name in limits}
     )
-
-    key_col = unused_name(docs, "row_key")
-    keyed = docs.withColumn(key_col, F.struct(*row_key(*columns)))
-    counted = append_columns(keyed, [utf8(text_col)], _text_counts, COUNTS_SCHEMA, drop=[text_col])
-    n_words = F.col("n_words")
-    is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_percent * n_words
-    base_failed = (n_words < rules.min_words) | is_repetitive
     in_band = F.expr("coalesce(perplexity BETWEEN min_perplexity AND max_perplexity, true)")
     scored = attach_results(
         counted, [F.col(key_col)[name] for name in ROW_KEY], banded.drop("lang")
@@ -132,6 +135,7 @@ def keep_good_documents(
     lang_col: str = "lang",
 ) -> DataFrame:
     """The rows that `judge_quality` keeps, unchanged."""
-    verdicts, key_col = _verdicts(docs, rules, model, id_col, text_col, lang_col)
-    rejected = verdicts.where("NOT kept").select(f"{key_col}.*")
+    needed = docs.select(*map(quoted, dict.fromkeys([id_col, text_col, lang_col])))
+    verdicts, key_col = _verdicts(needed, rules, model, id_col, text_col, lang_col)
+    rejected = verdicts.where("NOT kept").select(f"{key_col}.*").select(*ROW_KEY)
     return attach_results(docs, row_key(id_col, text_col, lang_col), rejected, "left_anti")

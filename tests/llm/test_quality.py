@@ -149,6 +149,19 @@ def test_a_text_counts_once_in_each_of_its_languages(spark, monkeypatch, max_dig
     assert [row.perplexity for row in scores] == pytest.approx([expected] * 2, rel=1e-5)
 
 
+def test_short_texts_and_copied_junk_do_not_widen_the_band(spark):
+    # Made up: gibberish, once alone and once in many copies, and short scraps of it.
+    letters = "bfghjqwxyz"
+    junk = [(100 + n, corpora.prose(min(n, 1), 80, letters), "xx") for n in range(50)]
+    scraps = [None, "", *(corpora.prose(n, 9, letters) for n in range(40))]
+    short = [(200 + n, text, "xx") for n, text in enumerate(scraps)]
+    only_short = [(300 + n, text, "yy") for n, text in enumerate(scraps)]
+    found = verdicts_of(spark, clean_rows() + junk + short + only_short)
+    assert found.index[found["kept"]].tolist() == list(range(60))
+    assert len(found) == 194 and found["perplexity"].notna().all()
+    assert found.loc[found["lang"] == "xx", "max_perplexity"].nunique(dropna=False) == 1
+
+
 def test_an_empty_table(spark):
     assert not quality.judge_quality(corpora.documents(spark, [])).collect()
 
