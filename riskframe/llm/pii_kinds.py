@@ -1,7 +1,8 @@
 """The kinds of personal data: how each is found, and how another of its kind is drawn.
 
-Everything here is a Spark expression, and the patterns are Java's. Every repetition in them is
-bounded, so the time to scan a text is linear in its length.
+Everything here is a Spark expression, and the patterns are Java's. The time to scan a text is linear
+in its length: keys and secrets may be of any length, but each run of their characters is read a
+bounded number of times, and every other repetition is bounded.
 """
 
 import hmac
@@ -76,11 +77,10 @@ def characters(text: Column) -> Column:
 def copy_case(text: Column, model: Column) -> Column:
     """``text`` with capitals where ``model`` has them."""
 
-    def cased(letter: Column, index: Column) -> Column:
-        is_capital = F.substring(model, index + 1, 1).rlike(r"\p{Lu}")
-        return F.when(is_capital, F.upper(letter)).otherwise(letter)
+    def cased(letter: Column, original: Column) -> Column:
+        return F.when(original.rlike(r"\p{Lu}"), F.upper(letter)).otherwise(letter)
 
-    return F.array_join(F.transform(characters(text), cased), "")
+    return F.array_join(F.zip_with(characters(text), characters(model), cased), "")
 
 
 def _same_shape(text: Column, dice: Dice) -> Column:
@@ -99,7 +99,7 @@ def _same_shape(text: Column, dice: Dice) -> Column:
 
 
 def _secret(value: Column, dice: Dice) -> Column:
-    digits = F.substring(F.repeat(F.sha2(dice.seed, 512), 5), 1, F.length(value) + dice.extra)
+    digits = F.rpad(F.lit(""), F.length(value) + dice.extra, F.sha2(dice.seed, 512))
     return (
         F.when(value.rlike(r"^\d*[a-f][\da-f]*$"), digits)
         .when(value.rlike(r"^\d*[A-F][\dA-F]*$"), F.upper(digits))
@@ -254,7 +254,7 @@ SURNAME = Kind("surname", _SURNAME, _surname, Spelling.ANY_CASE)
 KINDS = (
     Kind(
         "secret",
-        r"(?=[^\s\"']{0,8}[\p{L}\p{N}])[^\s\"',;]{5,511}[^\s\"',;.)!*#$%&]",
+        r"(?=[^\s\"']{0,8}[\p{L}\p{N}])[^\s\"',;]{5,}[^\s\"',;.)!*#$%&]",
         _secret,
         label=(
             r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)[\"']? {0,3}"
@@ -270,8 +270,14 @@ KINDS = (
         Spelling.ANY_CASE,
     ),
     Kind("access_key", "[0-9A-Z]{16}", _secret, label="AKIA"),
-    Kind("access_token", "[0-9A-Za-z]{24,128}", _secret, label="(?:gh[oprsu]_|[rs]k_live_)"),
-    Kind("web_token", r"[\w-]{8,512}+\.eyJ[\w-]{8,4096}+\.[\w-]{16,1024}+", _secret, label="eyJ"),
+    Kind("access_token", "[0-9A-Za-z]{24,}+", _secret, label="(?:gh[oprsu]_|[rs]k_live_)"),
+    # A header is unbounded only at the start of a run, as "eyJ-eyJ-..." would take quadratic time.
+    Kind(
+        "web_token",
+        r"(?:(?<![\w-]eyJ)[\w-]{8,}+|[\w-]{8,512}+)\.eyJ[\w-]{8,}+\.[\w-]{16,}+",
+        _secret,
+        label="eyJ",
+    ),
     Kind(
         "birth_date",
         r"\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4}",
@@ -302,7 +308,7 @@ KINDS = (
     ),
     Kind("social_security", r"\d{3}-\d{2}-\d{4}", _same_shape, Spelling.ANY_SEPARATORS),
     PHONE,
-    Kind("quoted_key", r"\p{XDigit}{32,128}", _secret, label="[\"']"),
+    Kind("quoted_key", r"\p{XDigit}{32,}+", _secret, label="[\"']"),
     Kind(
         "street_address",
         rf"{_HOUSE}(?:(?: {_NAME}){{1,3}}{_STREET_AFTER}|,? {_STREET_BEFORE}{_STREET_NAME})"
