@@ -49,12 +49,14 @@ class LanguageModel:
     """One model per `subcorpus`.
 
     ``shards`` is stored like any table. It has the columns ``subcorpus`` and ``shard``, and as
-    `HashArrays` all the shard's ``entries`` and its ``frequent`` ones.
+    `HashArrays` all the shard's ``entries`` and its ``frequent`` ones. A ``pooled`` model takes
+    all languages for one.
     """
 
     shards: DataFrame
     order: int
     n_folds: int
+    pooled: bool = False
 
 
 @dataclass(frozen=True)
@@ -112,13 +114,15 @@ def language(lang_col: str) -> Column:
     return F.coalesce(F.col(quoted(lang_col)).cast("string"), F.lit(""))
 
 
-def subcorpus(text_col: str, lang_col: str, n_folds: int, shift: int = 0) -> Column:
+def subcorpus(text_col: str, lang_col: str | None, n_folds: int, shift: int = 0) -> Column:
     """A digit for the document's fold, or for one ``shift`` further on, and then its language.
 
-    The fold follows a hash of the text, so that copies share it.
+    The fold follows a hash of the text, so that copies share it. Without a ``lang_col``, the digit
+    stands alone.
     """
     fold = (F.pmod(F.xxhash64(utf8(text_col)), n_folds) + shift) % n_folds
-    return F.concat(fold.cast("string"), language(lang_col)).alias("subcorpus")
+    lang = F.lit("") if lang_col is None else language(lang_col)
+    return F.concat(fold.cast("string"), lang).alias("subcorpus")
 
 
 def shard_numbers(grams: np.ndarray, n_shards: int) -> np.ndarray:
@@ -246,7 +250,7 @@ def train(
     docs: DataFrame,
     order: int = ORDER,
     text_col: str = "text",
-    lang_col: str = "lang",
+    lang_col: str | None = "lang",
     n_folds: int = 1,
     grams_per_shard: int = GRAMS_PER_SHARD,
     max_frequent: int = MAX_FREQUENT_GRAMS,
@@ -254,7 +258,8 @@ def train(
     """Estimate a model for each language of ``docs``, counting each of its distinct texts once.
 
     To score the very same documents, take two folds. Each then has models of its own and is scored
-    by the other's, so that no text is predicted from its own n-grams.
+    by the other's, so that no text is predicted from its own n-grams. Without a ``lang_col``, all
+    languages are pooled.
 
     A null text is empty. An empty table gives a model without languages.
     """
@@ -284,4 +289,5 @@ def train(
     copied = settings.selectExpr("*", f"explode({every_shard}) AS shard")
     shards = dealt.groupBy("subcorpus", "shard").cogroup(copied.groupBy("subcorpus", "shard"))
     schema = "subcorpus string, shard long, entries binary, frequent binary"
-    return LanguageModel(materialize(shards.applyInArrow(_pack_shard, schema)), order, n_folds)
+    packed = materialize(shards.applyInArrow(_pack_shard, schema))
+    return LanguageModel(packed, order, n_folds, pooled=lang_col is None)

@@ -53,9 +53,9 @@ def perplexities(
     """The ``lang`` and ``perplexity`` per word of each `ROW_KEY` of id, text and language.
 
     Words are runs of letters and digits, and the end of the text counts as one more. A language
-    that the model lacks gets no rows.
+    that the model lacks gets no rows. Under a pooled model, every ``lang`` is empty.
     """
-    scored_by = subcorpus(text_col, lang_col, model.n_folds, shift=1)
+    scored_by = subcorpus(text_col, None if model.pooled else lang_col, model.n_folds, shift=1)
     texts = docs.select(
         *row_key(id_col, text_col, lang_col), scored_by, utf8(text_col).alias("text")
     )

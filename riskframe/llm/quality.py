@@ -9,6 +9,7 @@ near copies of one text, pass a model of trusted text and fixed bands.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -79,25 +80,34 @@ def _verdicts(
     _, text_col, lang_col = columns
     key_col = unused_name(docs, "row_key")
     digest = F.xxhash64(utf8(text_col)).alias("digest")
-    keyed = docs.withColumn(key_col, F.struct(*row_key(*columns), digest))
+    lang = kneser_ney.language(lang_col).alias("lang")
+    keyed = docs.withColumn(key_col, F.struct(*row_key(*columns), digest, lang))
     counted = append_columns(keyed, [utf8(text_col)], _text_counts, COUNTS_SCHEMA, drop=[text_col])
     counted = materialize(counted)
     n_words = F.col("n_words")
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_percent * n_words
     base_failed = (n_words < rules.min_words) | is_repetitive
-    voters = counted.where(~base_failed).select(f"{key_col}.*")
-
-    model = model or kneser_ney.train(docs, text_col=text_col, lang_col=lang_col, n_folds=2)
-    scores = materialize(perplexity.perplexities(docs, model, *columns))
-    fixed = F.try_element_at(constant(dict(rules.bands), "map<string, array<double>>"), "lang")
+    voters = counted.where(~base_failed).select(f"{key_col}.*").drop("lang")
+
+    def banded_under(own: kneser_ney.LanguageModel) -> DataFrame:
+        scores = materialize(perplexity.perplexities(docs, own, *columns))
+        return perplexity.with_bands(scores, voters, rules.fence).drop("lang")
+
+    train = partial(kneser_ney.train, docs, text_col=text_col, n_folds=2)
+    banded = banded_under(model or train(lang_col=lang_col))
+    keys = counted.select(f"{key_col}.*").select(*ROW_KEY).distinct()
+    unscored = keys.join(banded.hint("shuffle_hash"), ROW_KEY, "left_anti")
+    if unscored.count():
+        pooled = banded_under(train(lang_col=None))
+        banded = banded.unionByName(pooled.join(unscored.hint("shuffle_hash"), ROW_KEY))
+
+    key = F.col(key_col)
+    fixed = F.try_element_at(constant(dict(rules.bands), "map<string, array<double>>"), key["lang"])
     limits = enumerate(("min_perplexity", "max_perplexity"))
-    banded = perplexity.with_bands(scores, voters, rules.fence).withColumns(
+    scored = attach_results(counted, [key[name] for name in ROW_KEY], banded).withColumns(
         {name: F.coalesce(fixed[side], name) for side, name in limits}
     )
     in_band = F.expr("coalesce(perplexity BETWEEN min_perplexity AND max_perplexity, true)")
-    scored = attach_results(
-        counted, [F.col(key_col)[name] for name in ROW_KEY], banded.drop("lang")
-    )
     return scored.withColumns({"base_failed": base_failed, "kept": ~base_failed & in_band}), key_col
 
 
@@ -118,9 +128,13 @@ def judge_quality(
     perplexity is in the band, ends included. Without a ``model``, all of ``docs`` are counted in
     two halves, and each is scored by the models of the other.
 
-    A null text is empty, and so too short. Null is a language of its own. Where the model lacks the
-    language, the perplexity is null and only the counts decide. Repeated rows get one verdict and
-    each stay. Ids may be null or repeat. An empty table gives an empty one.
+    A document whose language has no model to score it is scored by one of all languages in the
+    other half of ``docs``. Its band is learned from all languages' texts, scored the same way,
+    which takes a second pass. Only if that whole half is empty is the perplexity null, and then
+    the counts decide.
+
+    A null text is empty, and so too short. Null is a language of its own. Repeated rows get one
+    verdict and each stay. Ids may be null or repeat. An empty table gives an empty one.
     """
     verdicts, key_col = _verdicts(docs, rules, model, id_col, text_col, lang_col)
     return verdicts.drop(key_col)

@@ -162,6 +162,15 @@ def test_short_texts_and_copied_junk_do_not_widen_the_band(spark):
     assert found.loc[found["lang"] == "xx", "max_perplexity"].nunique(dropna=False) == 1
 
 
+def test_languages_within_one_fold_are_judged_by_all_languages(spark):
+    # Made up: copies of gibberish under labels of their own, and a clean text under a third.
+    gibberish = corpora.prose(0, 80, "bfghjqwxyz")
+    junk = [(100 + n, gibberish, lang) for n, lang in enumerate(["zz", None] * 40)]
+    found = verdicts_of(spark, [*clean_rows(), (60, corpora.prose(60, 300), "rare"), *junk])
+    assert len(found) == 141 and found["perplexity"].notna().all()
+    assert found.index[found["kept"]].tolist() == list(range(61))
+
+
 def test_an_empty_table(spark):
     assert not quality.judge_quality(corpora.documents(spark, [])).collect()
 
