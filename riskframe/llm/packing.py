@@ -10,8 +10,9 @@ the last sequences of a pool stay short, whatever the size of the corpus or of o
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import astuple, dataclass
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,7 @@ from riskframe.llm.words import WORD_SLICE_BYTES
 from riskframe.sources.workspace import materialize
 
 POOL_SIZE = 8_192
+PIECES_PER_BATCH = 10_000
 PLACEMENT_SCHEMA = "sequence_id long, offset long, sequence_tokens long"
 PIECE_SCHEMA = "start long, length long, loss_tokens long, doc_tokens long, ids binary"
 
@@ -209,6 +211,13 @@ def document_pieces(
     return map_batches(numbered, cut, StructType([*carried, *added]))
 
 
+def _turn_sizes(turns: DataFrame, tokenizer_path: str, loss_roles: Sequence[str]) -> DataFrame:
+    length = (F.size("ids") + 1).cast("long")
+    loss = F.when(F.col("role").isin(*loss_roles), length).otherwise(0)
+    encoded = bpe.encode(turns, tokenizer_path)
+    return encoded.withColumns({"length": length, "loss_tokens": loss}).drop("role", "ids")
+
+
 def conversation_examples(
     turns: DataFrame, tokenizer_path: str, loss_roles: Sequence[str] = ("assistant",)
 ) -> DataFrame:
@@ -217,14 +226,59 @@ def conversation_examples(
     Each turn counts the tokens of its ``text`` and one that closes it. A null ``role`` bears no
     loss, repeated turns count each time, and the turns without an id form one conversation.
     """
-    encoded = bpe.encode(turns.select("conv_id", "role", "text"), tokenizer_path)
-    length = F.size("ids") + 1
-    return encoded.groupBy("conv_id").agg(
-        F.sum(length).alias("length"),
-        F.sum(F.when(F.col("role").isin(*loss_roles), length).otherwise(0)).alias("loss_tokens"),
+    sizes = _turn_sizes(turns.select("conv_id", "role", "text"), tokenizer_path, loss_roles)
+    return sizes.groupBy("conv_id").agg(
+        F.sum("length").alias("length"), F.sum("loss_tokens").alias("loss_tokens")
     )
 
 
+def _cut_turns(turns: Iterable[Sequence[int]], limits: Limits) -> Iterator[tuple[int, int, int]]:
+    """Pieces of (start, tokens, loss tokens) from turns of (tokens, loss tokens: all or none)."""
+    start = length = loss = 0
+    for n_left, bears_loss in turns:
+        longest = min(limits.tokens, limits.loss_tokens) if bears_loss else limits.tokens
+        stays_whole = n_left <= longest
+        while n_left:
+            room = min(limits.tokens - length, limits.loss_tokens - loss if bears_loss else n_left)
+            taken = 0 if stays_whole and n_left > room else min(n_left, room)
+            length += taken
+            loss += taken if bears_loss else 0
+            n_left -= taken
+            if n_left:
+                yield start, length, loss
+                start, length, loss = start + length, 0, 0
+    yield start, length, loss
+
+
+def conversation_pieces(
+    turns: DataFrame,
+    tokenizer_path: str,
+    limits: Limits = Limits(),
+    loss_roles: Sequence[str] = ("assistant",),
+) -> DataFrame:
+    """The `conversation_examples` in pieces that each fit a sequence; one that fits stays whole.
+
+    A piece's ``start`` is the number of the conversation's tokens before it, in the order of
+    ``turn``. It takes as many whole turns as fit, and only a turn that exceeds a limit by itself
+    is divided. Null turn numbers come first; equal ones go by length and then by loss tokens.
+    """
+    sizes = _turn_sizes(turns.select("conv_id", "turn", "role", "text"), tokenizer_path, loss_roles)
+    in_order = sizes.repartition("conv_id").sortWithinPartitions(*sizes.columns).drop("turn")
+
+    def cut(batches: Batches) -> Iterator[Sequence]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        pieces = (
+            (conv_id, *piece)
+            for conv_id, own in groupby(rows, key=lambda row: row[0])
+            for piece in _cut_turns((row[1:] for row in own), limits)
+        )
+        while some := list(islice(pieces, PIECES_PER_BATCH)):
+            yield [list(column) for column in zip(*some)]
+
+    added = StructType.fromDDL("start long, length long, loss_tokens long")
+    return map_batches(in_order, cut, StructType([sizes.schema["conv_id"], *added]))
+
+
 def assemble_sequences(placed: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:
     """One row per sequence of packed `document_pieces`: its ``ids`` and ``segment_offsets``.
 

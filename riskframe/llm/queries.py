@@ -61,10 +61,15 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each whole conversation's place in sequences that also limit examples and answer tokens."""
+    """Each conversation's place in sequences that also limit examples and answer tokens.
+
+    A conversation that exceeds a limit has a row for each of its pieces.
+    """
     turns = read_table(spark, data_dir, "conversations")
-    examples = packing.conversation_examples(turns, bpe.tokenizer_file(BPE_TOKENIZER))
-    return packing.pack(examples, ["conv_id"], CONVERSATION_LIMITS)
+    tokenizer = bpe.tokenizer_file(BPE_TOKENIZER)
+    pieces = packing.conversation_pieces(turns, tokenizer, CONVERSATION_LIMITS)
+    placed = packing.pack(pieces, ["conv_id", "start"], CONVERSATION_LIMITS)
+    return placed.select(*placed.drop("start").columns, "start")
 
 
 def bpe_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from riskframe.llm.packing import Limits
 from tests.helpers import frame, from_pandas, to_pandas, tuples
 from tests.llm import corpora
 
+TURNS = "conv_id long, turn int, role string, text string"
+
 
 def assert_within_limits(placed: pd.DataFrame, limits: Limits) -> None:
     for _, own in placed.sort_values(["offset", "length"]).groupby("sequence_id"):
@@ -72,6 +74,34 @@ def test_conversations_bear_loss_on_the_answers(spark):
     assert tuples(examples) == [(1, 8, 5), (2, 1, 0)]
 
 
+def test_conversations_are_cut_between_turns_where_possible(spark):
+    # The turns are made up. Each has a token per word, and a closing one.
+    sizes = [(1, "user", 6), (1, "assistant", 5), (1, "user", 5), (1, "assistant", 2)]
+    sizes += [(2, "user", 3), (2, "assistant", 14), (None, None, 21), (3, "user", 10)]
+    turns = [(own, n, role, " a" * (size - 1)) for n, (own, role, size) in enumerate(sizes)]
+    table = frame(spark, TURNS, *reversed(turns)).repartition(3)
+    path, limits = bpe.tokenizer_file(queries.BPE_TOKENIZER), Limits(tokens=10, loss_tokens=6)
+    assert tuples(packing.conversation_pieces(table, path, limits)) == [
+        *[(None, 0, 10, 0), (None, 10, 10, 0), (None, 20, 1, 0)],
+        *[(1, 0, 6, 0), (1, 6, 10, 5), (1, 16, 2, 2)],
+        *[(2, 0, 9, 6), (2, 9, 6, 6), (2, 15, 2, 2)],
+        (3, 0, 10, 0),
+    ]
+    assert not packing.conversation_pieces(table.limit(0), path).count()
+
+
+def test_every_token_of_an_oversized_conversation_gets_a_place(spark, tmp_path):
+    # The turns are made up: a long exchange, one long answer and a short question.
+    turns = [(1, n, ("user", "assistant")[n % 2], " a" * 999) for n in range(20)]
+    turns += [(2, 0, "assistant", " a" * 6_999), (3, 0, "user", " a" * 9)]
+    frame(spark, TURNS, *turns).write.parquet(f"{tmp_path}/conversations.parquet")
+    placed = to_pandas(queries.packed_conversations(spark, str(tmp_path)))
+    assert placed.loc[placed["sequence_id"].notna(), "length"].sum() == 27_010
+    assert_within_limits(placed, queries.CONVERSATION_LIMITS)
+    totals = placed.groupby("conv_id")[["length", "loss_tokens"]].sum()
+    assert totals.to_numpy().tolist() == [[20_000, 10_000], [7_000, 7_000], [10, 0]]
+
+
 def test_the_sample_conversations(spark, medium_dir):
     placed = to_pandas(queries.packed_conversations(spark, medium_dir))
     assert len(placed) == pd.read_parquet(f"{medium_dir}/conversations.parquet").conv_id.nunique()
