@@ -1,25 +1,24 @@
 """Rolling a history of several levels up by rule, whatever columns its tables have.
 
 A number yields its mean, and a text one 0/1 flag per value and that flag's mean. A level's results
-join its parents as further numbers, so the suffixes stack: ``kind_A_mean_mean``. Features are rows
-rather than columns, and a flag's zeros have none, so the categories may be arbitrarily many.
+join its parents as further numbers, so the suffixes stack: ``kind_A_mean_mean``. The schema fixes
+how many numbers there are, so they are shuffled as columns, in one row per key. Flags are rows, and
+their zeros have none, so the categories may be arbitrarily many.
 """
 
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.literals import constant, quoted
+from riskframe.functions.literals import quoted
 from riskframe.functions.missing import finite_sql
-from riskframe.operators.columns import numeric_columns, text_columns
+from riskframe.operators.columns import column_name, numeric_columns, text_columns, to_cells
 from riskframe.operators.rollup import MEAN, Statistic
 
-# A flag's cells name as ``flags`` the level that made it. Beside them stands one cell without a
-# feature for every row on which they are not null, by whose number their sums are divided.
-_CELL = "struct<flags: int, feature: string, value: double>"
-
 
 @dataclass(frozen=True, eq=False)
 class Level:
@@ -35,53 +34,67 @@ class Level:
     ignore: Collection[str] = ()
     overrides: Mapping[str, Sequence[Statistic]] = field(default_factory=dict)
 
+    @property
+    def used(self) -> DataFrame:
+        """The columns that the rule applies to."""
+        return self.table.drop(*filter(None, [self.key, self.child_key, *self.ignore]))
+
+    def keyed(self, *columns: str) -> DataFrame:
+        """The rows that have a key: ``key``, ``child_key`` and the ``columns`` given as SQL."""
+        child_key = quoted(self.child_key) if self.child_key else "NULL"
+        keys = f"{quoted(self.key)} AS key", f"{child_key} AS child_key"
+        return self.table.selectExpr(*keys, *columns).where("key IS NOT NULL")
+
+
+class _Numbers(NamedTuple):
+    """One row per ``key``; ``features`` gives the column that holds each feature.
+
+    The ``counters`` columns hold, for each level so far, on how many rows its flags are not null.
+    """
+
+    table: DataFrame
+    features: dict[str, str]
+    counters: list[str]
 
-def _cells(level: Level, number: int, below: DataFrame | None) -> DataFrame:
-    used = level.table.drop(*filter(None, [level.key, level.child_key, *level.ignore]))
-    marker, one, nothing = F.lit(number), F.lit(1.0), F.lit(None)
-    own = [(marker, nothing, one)]
-    own += [(nothing, F.lit(name), F.col(quoted(name))) for name in numeric_columns(used)]
-    for name in text_columns(used):
-        value = F.col(quoted(name))
-        own.append((marker, F.concat_ws("_", F.lit(name), value), F.when(value.isNotNull(), one)))
-    rows, cells = level.table, F.array(*(F.struct(*cell).cast(_CELL) for cell in own))
+
+def _roll_up_numbers(level: Level, number: int, below: _Numbers | None) -> _Numbers:
+    inputs = [(name, f"own_{index}") for index, name in enumerate(numeric_columns(level.used))]
+    counters = [f"n_rows_{number}"]
+    own = (f"double({quoted(name)}) AS {column}" for name, column in inputs)
+    rows = level.keyed(f"1 AS {counters[0]}", *own)
+    if below is not None:
+        rows = rows.join(below.table.withColumnRenamed("key", "child_key"), "child_key", "left")
+        inputs, counters = [*inputs, *below.features.items()], below.counters + counters
+
+    names, results = [], []
+    for name, column in inputs:
+        for statistic in level.overrides.get(name, [MEAN]):
+            result = statistic.aggregate(F.expr(f"nanvl({column}, NULL)"))
+            names.append(f"{name}_{statistic.name}")
+            results.append(F.coalesce(result, F.lit(statistic.without_values)).cast("double"))
+    if repeated := [name for name, n in Counter(names).items() if n > 1]:
+        raise ValueError(f"More than one feature is named {repeated}.")
+    features = {name: f"result_{index}" for index, name in enumerate(names)}
+    totals = rows.groupBy("key").agg(*map(F.count, counters), *results)
+    return _Numbers(totals.toDF("key", *counters, *features.values()), features, counters)
+
+
+def _roll_up_flags(
+    level: Level, number: int, below: DataFrame | None, numbers: _Numbers
+) -> DataFrame:
+    """Each ``key`` with the ``share`` of each ``flag``, and the level that is its ``origin``."""
+    texts = {name: f"own_{index}" for index, name in enumerate(text_columns(level.used))}
+    rows = level.keyed(*(f"{quoted(name)} AS {column}" for name, column in texts.items()))
+    cells = to_cells(rows, list(texts.values()), "string", keep=["key"]).dropna(subset="value")
+    flag = F.concat_ws("_", column_name(list(texts)), "value").alias("flag")
+    flags = cells.select("key", F.lit(number).alias("origin"), flag, F.lit(1.0).alias("share"))
     if below is not None:
-        rows = rows.join(below.toDF(level.child_key, "_below"), level.child_key, "left")
-        cells = F.concat(cells, F.coalesce("_below", F.array()))
-    key = F.col(quoted(level.key))
-    exploded = rows.where(key.isNotNull()).select(key.alias("key"), F.inline(cells))
-    return exploded.withColumn("value", F.nanvl("value", nothing))
-
-
-def _summarize(cells: DataFrame, overrides: Mapping[str, Sequence[Statistic]]) -> DataFrame:
-    """Each ``key`` with the list of its ``cells`` for the next level."""
-    statistics = {own.name: own for owns in ([MEAN], *overrides.values()) for own in owns}
-    results = (
-        F.coalesce(own.aggregate(F.col("value")), F.lit(own.without_values)).cast("double")
-        for own in statistics.values()
-    )
-    totals = cells.groupBy("key", "flags", "feature").agg(
-        F.sum("value").alias("total"),
-        F.map_from_arrays(F.lit(list(statistics)), F.array(*results)).alias("results"),
-    )
-    rule = {column: [own.name for own in owns] for column, owns in overrides.items()}
-    overridden = F.try_element_at(constant(rule, "map<string, array<string>>"), "feature")
-    wanted = F.coalesce(F.when(F.isnull("flags"), overridden), F.lit([MEAN.name]))
-    named = totals.withColumn("statistic", F.explode(wanted)).selectExpr(
-        "key",
-        "flags",
-        "feature || '_' || statistic AS feature",
-        "IF(flags IS NULL, results[statistic], total) AS value",
-    )
-    listed = named.dropna(subset="value").groupBy("key").agg(
-        F.collect_list(F.struct("flags", "feature", "value")).alias("cells"),
-        F.expr(
-            "map_from_entries(collect_list(IF(feature IS NULL, (flags, value), NULL))) AS n_rows"
-        ),
-    )
-    share = "cell.value / coalesce(n_rows[cell.flags], 1)"
-    divided = f"transform(cells, cell -> CAST((cell.flags, cell.feature, {share}) AS {_CELL}))"
-    return listed.selectExpr("key", f"{divided} AS cells")
+        inherited = level.keyed().join(below.withColumnRenamed("key", "child_key"), "child_key")
+        flags = flags.unionByName(inherited.drop("child_key"))
+    totals = flags.groupBy("key", "origin", "flag").agg(F.sum("share").alias("total"))
+    n_rows = numbers.table.select("key", F.array(*numbers.counters).alias("n_rows"))
+    share = "total / n_rows[origin] AS share"
+    return totals.join(n_rows, "key").selectExpr("key", "origin", "flag", share)
 
 
 def roll_up_by_rule(*levels: Level) -> DataFrame:
@@ -90,10 +103,13 @@ def roll_up_by_rule(*levels: Level) -> DataFrame:
     Statistics skip null and NaN. A parent without children has null for all their features. Null
     and non-finite results get no row. Columns that are neither numbers nor text are ignored.
     """
-    summary = None
+    numbers = flags = None
     for number, level in enumerate(levels):
-        summary = _summarize(_cells(level, number, summary), level.overrides)
-    cells = summary.selectExpr("key", "inline_outer(cells)")
-    return cells.selectExpr(
-        f"key AS {quoted(levels[-1].key)}", "feature", f"{finite_sql('value')} AS value"
-    ).dropna()
+        numbers = _roll_up_numbers(level, number, numbers)
+        flags = _roll_up_flags(level, number, flags, numbers)
+    cells = to_cells(numbers.table, list(numbers.features.values()), keep=["key"])
+    measured = cells.select("key", column_name(list(numbers.features)), F.expr(finite_sql("value")))
+    suffixes = f"repeat('_{MEAN.name}', {len(levels)} - origin)"
+    shares = flags.selectExpr("key", f"flag || {suffixes}", "share")
+    features = measured.union(shares).toDF("key", "feature", "value").dropna()
+    return features.withColumnRenamed("key", levels[-1].key)

@@ -67,3 +67,17 @@ def scanned_rows(df: DataFrame) -> int:
     scan = df._jdf.queryExecution().sparkPlan().collectLeaves().head()
     scan.executeColumnar().count()
     return scan.metrics().apply("numOutputRows").value()
+
+
+def shuffled_rows(df: DataFrame) -> int:
+    """How many rows all shuffles write while the table is computed."""
+
+    def written(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = metric.get().value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(children.apply(index)) for index in range(children.size()))
+
+    df.collect()
+    return written(df._jdf.queryExecution().executedPlan().executedPlan())

@@ -8,8 +8,10 @@ import pytest
 
 from riskframe.features.orders import rollup_any_columns
 from riskframe.operators.correlations import correlations
+from riskframe.operators.rollup import MAX, SUM
+from riskframe.operators.rule_rollup import Level, roll_up_by_rule
 from riskframe.plans.exploration import normal_quantiles
-from tests.helpers import read_forms, to_pandas, tuples
+from tests.helpers import frame, read_forms, shuffled_rows, to_pandas, tuples
 
 
 def test_correlations_survive_large_offsets_constants_and_an_empty_table(spark):
@@ -53,3 +55,27 @@ def test_the_roll_up_by_rule_equals_dummies_and_two_group_bys(spark, odd_dir, od
     }
     found = to_pandas(rollup_any_columns(spark, odd_dir_with_nans), "o_custkey", "feature")["value"]
     assert len(found) == len(expected) and found.to_dict() == pytest.approx(expected)
+
+
+def test_further_numbers_add_no_shuffled_rows_to_the_roll_up_by_rule(spark):
+    orders = spark.range(0, 200, 1, 2).selectExpr("id", "id % 10 AS customer")
+
+    def shuffled(n_numbers: int) -> int:
+        numbers = (f"id * {n} AS x{n}" for n in range(n_numbers))
+        lines = spark.range(0, 800, 1, 2).selectExpr("id % 200 AS parent", "'a' AS kind", *numbers)
+        levels = Level(lines, "parent"), Level(orders, "customer", "id")
+        return shuffled_rows(roll_up_by_rule(*levels))
+
+    assert shuffled(8) == shuffled(1) > 0
+
+
+def test_the_roll_up_by_rule_takes_levels_without_text_numbers_or_children(spark):
+    lines = frame(spark, "parent int, value string", (1, "a"), (1, None), (2, None), (9, "b"))
+    orders = frame(spark, "id int, owner int, key double", (1, 7, 2), (2, 7, np.nan), (3, 7, 4))
+    owners = frame(spark, "id int, region int", (7, 0), (8, 0))
+    features = roll_up_by_rule(
+        Level(lines, "parent"),
+        Level(orders, "owner", "id", overrides={"key": [SUM]}),
+        Level(owners, "region", "id", overrides={"key_sum": [MAX]}),
+    )
+    assert tuples(features) == [(0, "key_sum_max", 6), (0, "value_a_mean_mean_mean", 0.25)]
