@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from itertools import accumulate, chain
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,24 +21,26 @@ from riskframe.sources.schemas import APPLICANT, LABEL
 from riskframe.sources.tables import TableFolder
 from riskframe.sources.workspace import materialize, output_folder
 
-CANDIDATE = ["source", "max_depth", "n_trees"]
-_SIZES = "source string, max_depth int, n_trees int, n_splits bigint, depth_used int"
+_SIZES = "trial int, source string, max_depth int, n_trees int, n_splits bigint, depth_used int"
 
 
-def _margins_by_tree_count(scorer: Scorer, name: str, rows: DataFrame) -> DataFrame:
-    """Each row's ``margins`` after the first tree, the first two and so on, from one fitted model.
+def _margins_by_tree_count(scorer: Scorer, rows: DataFrame) -> DataFrame:
+    """Each row's ``margins`` after the first tree, the first two and so on, model after model.
 
-    A margin ranks rows as the probability does.
+    The rows are prepared once for all models. A margin ranks rows as the probability does.
     """
-    model = scorer.models[name]
     rows = scorer.preparation.transform(rows).select(LABEL, "is_holdout", FEATURES)
-    steps = []
-    for number, (tree, weight) in enumerate(zip(model.trees, model.treeWeights)):
-        rows = tree.setFeaturesCol(FEATURES).setPredictionCol(f"tree_{number}").transform(rows)
-        steps.append(f"{double_sql(weight)} * tree_{number}")
     add_step = "(sums, step) -> array_append(sums, element_at(sums, -1) + step)"
-    sums = f"aggregate(array({', '.join(steps)}), array(0D), {add_step})"
-    return rows.selectExpr(LABEL, "is_holdout", f"{sums} AS margins")
+    margins = []
+    for name, model in scorer.models.items():
+        steps = []
+        for number, (tree, weight) in enumerate(zip(model.trees, model.treeWeights)):
+            column = f"{name}_tree_{number}"
+            rows = tree.setFeaturesCol(FEATURES).setPredictionCol(column).transform(rows)
+            steps.append(f"{double_sql(weight)} * {column}")
+        sums = f"aggregate(array({', '.join(steps)}), array(0D), {add_step})"
+        margins.append(f"slice({sums}, 2, {len(steps)})")
+    return rows.selectExpr(LABEL, "is_holdout", f"concat({', '.join(margins)}) AS margins")
 
 
 def tune_source_models(
@@ -61,29 +63,33 @@ def tune_source_models(
         for depth in depths
     }
 
-    def try_candidates(source: Source) -> list[tuple[DataFrame, list[dict]]]:
+    def try_candidates(source: Source) -> tuple[DataFrame, list[dict]]:
         features = SourceFeatures.build(source, tables, tables["application_train"])
         rows = with_holdout(features.rows, APPLICANT)
         scorer = Scorer.fit(rows.where("NOT is_holdout"), features.preparation, learners)
-        trials = []
+        sizes = []
         for name, learner in learners.items():
             own = {"source": source.name, "max_depth": learner.max_depth}
             tree_depths, tree_splits = zip(*scorer.tree_sizes(name))
             grown = enumerate(zip(accumulate(tree_splits), accumulate(tree_depths, max)), start=1)
-            sizes = [own | {"n_trees": n, "n_splits": s, "depth_used": d} for n, (s, d) in grown]
-            margins = materialize(_margins_by_tree_count(scorer, name, rows))
-            trials.append((margins.withColumns({key: F.lit(own[key]) for key in own}), sizes))
-        return trials
+            sizes += (own | {"n_trees": n, "n_splits": s, "depth_used": d} for n, (s, d) in grown)
+        return materialize(_margins_by_tree_count(scorer, rows)), sizes
 
-    margins, sizes = zip(*chain.from_iterable(map_concurrently(spark, try_candidates, sources)))
-    cells = union_all(margins).selectExpr("*", "posexplode(margins) AS (n_trees, margin)")
-    by_part = auc_by_group(cells.where("n_trees > 0"), [*CANDIDATE, "is_holdout"], "margin", LABEL)
-    auc = by_part.groupBy(CANDIDATE).agg(
-        F.expr("max(auc) FILTER (WHERE NOT is_holdout) AS train_auc"),
-        F.expr("max(auc) FILTER (WHERE is_holdout) AS holdout_auc"),
+    # Every margin is shuffled with its group, so one number stands for the trial and the part.
+    trials, cells = [], []
+    for margins, sizes in map_concurrently(spark, try_candidates, sources):
+        exploded = margins.selectExpr("*", "posexplode(margins) AS (position, margin)")
+        part = f"2 * ({len(trials)} + position) + int(is_holdout) AS part"
+        cells.append(exploded.selectExpr(part, "margin", LABEL))
+        trials += sizes
+    by_part = auc_by_group(union_all(cells), ["part"], "margin", LABEL)
+    auc = by_part.groupBy(F.expr("int(part DIV 2) AS trial")).agg(
+        F.expr("max(auc) FILTER (WHERE part % 2 = 0) AS train_auc"),
+        F.expr("max(auc) FILTER (WHERE part % 2 = 1) AS holdout_auc"),
     )
     best_first = Window.partitionBy("source").orderBy(F.desc("holdout_auc"), "n_trees", "max_depth")
-    tried = constant_table(spark, chain.from_iterable(sizes), _SIZES).join(auc, CANDIDATE, "left")
+    numbered = (trial | {"trial": number} for number, trial in enumerate(trials))
+    tried = constant_table(spark, numbered, _SIZES).join(auc, "trial", "left").drop("trial")
     ranked = materialize(tried.withColumn("is_best", F.row_number().over(best_first) == 1))
     best = {
         row.source: {"max_depth": row.max_depth, "trees": row.n_trees, "rate": rate}

@@ -1,11 +1,14 @@
 """Stacking out of fold and from saved files, tuning, and grading."""
 
+from dataclasses import replace
+
 import pandas as pd
 import pytest
 
 from riskframe.models import catalog
 from riskframe.models.score_tables import MissingScores
 from riskframe.models.source_model import SourceModel
+from riskframe.operators.auc import auc_by_group
 from riskframe.plans import ensemble, tuning
 from riskframe.plans.grading import grade, grade_files
 from riskframe.sources.reports import read_report
@@ -67,6 +70,32 @@ def test_tuning_reports_what_its_best_settings_give(spark, large_dir, tmp_path):
     assert pairwise_auc(scores["target"], scores["score"]) == pytest.approx(best, abs=1e-6)
 
 
+def test_tuning_keeps_its_trials_apart_by_a_single_number(spark, medium_dir, monkeypatch):
+    group_types = []
+
+    def watched_auc(cells, by, score, label):
+        group_types.extend(kind for _, kind in cells.select(by).dtypes)
+        return auc_by_group(cells, by, score, label)
+
+    def source(name: str, feature: str) -> catalog.Source:
+        columns = "sk_id_curr", "target", f"double({feature}) AS x"
+        return replace(catalog.CARD, name=name, recipe=lambda _, forms: forms.selectExpr(*columns))
+
+    monkeypatch.setattr(tuning, "auc_by_group", watched_auc)
+    last_trained = read_forms(medium_dir).index[799]
+    turning = source("turning", f"IF(sk_id_curr <= {last_trained}, target, 1 - target)")
+    tried = tuning.tune_source_models(
+        spark, medium_dir, depths=(1, 2), trees=2, sources=[turning, source("blank", "0")]
+    )
+    assert group_types == ["int"]
+    assert tuples(tried.drop("n_splits", "depth_used")) == [
+        (name, depth, n_trees, *auc, depth == n_trees == 1)
+        for name, auc in {"blank": (0.5, 0.5), "turning": (1, 0)}.items()
+        for depth in (1, 2)
+        for n_trees in (1, 2)
+    ]
+
+
 def test_refused_submissions_do_not_stop_the_sound_one(spark, tmp_path):
     # The submissions and their faults are made up.
     records = {
