@@ -8,10 +8,12 @@ at most `MAX_SORTED_VALUES` are ever sorted, and the column as a whole is never
 
 import math
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +36,12 @@ SKETCH_MERGE_TASKS = 256
 # A column's index and a 0-based rank among its values.
 Place = tuple[int, int]
 
+# A column's index and one of its slots; see `with_slot`.
+Piece = tuple[int, int]
+
+# A column's index, and the count, minimum and maximum of its values.
+Extent = tuple[int, int, float, float]
+
 
 @dataclass(frozen=True)
 class Distribution:
@@ -58,18 +66,14 @@ def exact_quantiles(
     The p-quantile of n sorted values lies at position p * (n - 1), interpolated linearly. ``df``
     is read several times, so `materialize` it first if it is costly or may come out differently.
     """
-    cells = finite_cells(df, columns)
-    extents = sorted(
-        cells.groupBy("column").agg(F.count("value"), F.min("value"), F.max("value")).collect()
-    )
-    sizes = {column: n for column, n, _, _ in extents}
+    extents, select = _measure(df, columns)
     places = {
         (column, nearest(p * (n - 1)))
-        for column, n in sizes.items()
+        for column, n, _, _ in extents
         for p in probabilities
         for nearest in (math.floor, math.ceil)
     }
-    values = _select(cells, sizes, places)
+    values = select(places)
 
     def value_at(column: int, position: float) -> float:
         below, above = values[column, math.floor(position)], values[column, math.ceil(position)]
@@ -103,6 +107,72 @@ def with_slot(cells: DataFrame, cuts: Sequence[Sequence]) -> DataFrame:
     return bucketed.withColumn("slot", 2 * bucket - on_cut).drop("_bucket")
 
 
+def _measure(df: DataFrame, columns: Sequence[str]) -> tuple[list[Extent], Callable]:
+    """The extents of the columns that have values, and a function from places to their values."""
+    n_rows = df.count()
+    if columns and n_rows > MAX_SORTED_VALUES:
+        return _measure_in_batches(df, columns, n_rows)
+    cells = finite_cells(df, columns)
+    extents = sorted(
+        cells.groupBy("column").agg(F.count("value"), F.min("value"), F.max("value")).collect()
+    )
+    sizes = {column: n for column, n, _, _ in extents}
+    return extents, lambda places: _select(cells, sizes, places)
+
+
+def _measure_in_batches(
+    df: DataFrame, columns: Sequence[str], n_rows: int
+) -> tuple[list[Extent], Callable]:
+    """Narrow a large table down in Arrow batches, so that only the kept pieces become cells.
+
+    The tasks' functions refer to nothing in this package, so executors need not have it.
+    """
+    numbers = df.selectExpr(*(f"double({quoted(name)}) AS _{n}" for n, name in enumerate(columns)))
+    cuts = _cuts_from_sampled_rows(numbers, n_rows)
+
+    def count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = [np.zeros(2 * len(own) + 1, np.int64) for own in cuts]
+        lows, highs = [math.inf] * len(cuts), [-math.inf] * len(cuts)
+        for batch in batches:
+            for column, own in enumerate(cuts):
+                values = batch[column].to_numpy(zero_copy_only=False)
+                if len(values := np.sort(values[np.isfinite(values)])):
+                    edges = [np.searchsorted(values, own, side) for side in ("left", "right")]
+                    counts[column] += np.diff(np.ravel(edges, "F"), prepend=0, append=len(values))
+                    lows[column] = min(lows[column], values[0])
+                    highs[column] = max(highs[column], values[-1])
+        for column, own in enumerate(counts):
+            slots = np.flatnonzero(own)
+            alike = (np.full(len(slots), each) for each in (column, lows[column], highs[column]))
+            yield pa.record_batch([*alike, slots, own[slots]], "column low high slot n".split())
+
+    tallies = numbers.mapInArrow(
+        count_slots, "column bigint, low double, high double, slot bigint, n bigint"
+    )
+    totals = tallies.groupBy("column", "slot").agg(F.sum("n"), F.min("low"), F.max("high"))
+    counts = [[0] * (2 * len(own) + 1) for own in cuts]
+    extremes = [[] for _ in cuts]
+    for column, slot, n, *ends in totals.collect():
+        counts[column][slot] = n
+        extremes[column] += ends
+    extents = [(n, sum(counts[n]), min(own), max(own)) for n, own in enumerate(extremes) if own]
+
+    def cells_of(pieces: Sequence[Piece]) -> DataFrame:
+        edges = [[-math.inf, *own, math.inf] for own in cuts]
+        bounds = [(column, *edges[column][slot // 2 : slot // 2 + 2]) for column, slot in pieces]
+
+        def keep_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                arrays = [own.to_numpy(zero_copy_only=False) for own in batch.columns]
+                kept = [arrays[n][(low < arrays[n]) & (arrays[n] < up)] for n, low, up in bounds]
+                piece = np.repeat(np.arange(len(kept), dtype=np.int32), list(map(len, kept)))
+                yield pa.record_batch([piece, np.concatenate(kept)], ["column", "value"])
+
+        return numbers.mapInArrow(keep_pieces, "column int, value double")
+
+    return extents, lambda places: _select_in_slots(places, cuts, counts, cells_of)
+
+
 def _select(cells: DataFrame, sizes: dict[int, int], places: set[Place]) -> dict[Place, object]:
     """The value at each place; ``sizes`` gives the number of cells of each column."""
     if not places:
@@ -115,6 +185,24 @@ def _select(cells: DataFrame, sizes: dict[int, int], places: set[Place]) -> dict
     counts = [[0] * (2 * len(own) + 1) for own in cuts]
     for column, slot, n in slotted.groupBy("column", "slot").count().collect():
         counts[column][slot] = n
+
+    def cells_of(pieces: Sequence[Piece]) -> DataFrame:
+        destinations = [[[] for _ in own] for own in counts]
+        for piece, (column, slot) in enumerate(pieces):
+            destinations[column][slot].append(piece)
+        destination = F.get(per_column(destinations, "array<array<int>>"), F.col("slot"))
+        return slotted.select(F.explode(destination).alias("column"), "value")
+
+    return _select_in_slots(places, cuts, counts, cells_of)
+
+
+def _select_in_slots(
+    places: set[Place],
+    cuts: Sequence[Sequence],
+    counts: Sequence[Sequence[int]],
+    cells_of: Callable[[Sequence[Piece]], DataFrame],
+) -> dict[Place, object]:
+    """The value at each place, from the slots' ``counts``; ``cells_of`` makes columns of slots."""
     starts = [list(accumulate(own, initial=0)) for own in counts]
 
     # A place on a cut is settled. Any other slot with a place becomes a column of the next pass.
@@ -129,11 +217,7 @@ def _select(cells: DataFrame, sizes: dict[int, int], places: set[Place]) -> dict
     if not pieces:
         return found
 
-    destinations = [[[] for _ in own] for own in counts]
-    for (column, slot), piece in pieces.items():
-        destinations[column][slot].append(piece)
-    destination = F.get(per_column(destinations, "array<array<int>>"), F.col("slot"))
-    narrowed = slotted.select(F.explode(destination).alias("column"), "value")
+    narrowed = cells_of(list(pieces))
     piece_sizes = {piece: counts[column][slot] for (column, slot), piece in pieces.items()}
     if max(piece_sizes.values()) > MAX_SORTED_VALUES:
         narrowed = materialize(narrowed)
@@ -141,9 +225,21 @@ def _select(cells: DataFrame, sizes: dict[int, int], places: set[Place]) -> dict
     return found | {place: inner[new_place] for place, new_place in moved.items()}
 
 
+def _cuts_per_column(n_columns: int) -> int:
+    return min(max(CUTS_PER_PASS // n_columns, MIN_CUTS_PER_COLUMN), MAX_CUTS_PER_COLUMN)
+
+
+def _cuts_from_sampled_rows(numbers: DataFrame, n_rows: int) -> list[list[float]]:
+    """Like `_sampled_cuts`, from a few thousand whole rows however large the table is."""
+    sample_size = (_cuts_per_column(len(numbers.columns)) + 1) * SAMPLE_PER_CUT
+    sample = numbers.sample(min(1.0, sample_size / n_rows), seed=0).toArrow()
+    arrays = (column.to_numpy() for column in sample.columns)
+    return [np.unique(np.sort(own[np.isfinite(own)])[::SAMPLE_PER_CUT]).tolist() for own in arrays]
+
+
 def _sampled_cuts(cells: DataFrame, sizes: dict[int, int]) -> list[list]:
     """For each column, distinct values that are evenly spaced in a sample of it."""
-    n_cuts = min(max(CUTS_PER_PASS // len(sizes), MIN_CUTS_PER_COLUMN), MAX_CUTS_PER_COLUMN)
+    n_cuts = _cuts_per_column(len(sizes))
     sample_size = (n_cuts + 1) * SAMPLE_PER_CUT
     columns = range(max(sizes) + 1)
     chances = [sample_size / sizes.get(column, 1) for column in columns]

@@ -50,6 +50,19 @@ def test_exact_quantiles_stay_exact_through_several_narrowings(spark, monkeypatc
     assert_exact(spark, varied_columns(6_000))
 
 
+def test_a_large_table_is_not_turned_into_a_row_per_cell(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "to_cells", lambda *_, **__: pytest.fail("Cells were made."))
+    table = varied_columns(quantiles.MAX_SORTED_VALUES + 1)
+    gaps = frame(spark, "x double", (np.inf,), (-np.inf,), (np.nan,), (None,))
+    rows = from_pandas(spark, table).union(gaps.select(["x"] * table.shape[1]))
+    found = exact_quantiles(rows, list(table), [0.5])
+    assert found == {
+        name: quantiles.Distribution(own.count(), own.min(), own.max(), [pytest.approx(middle)])
+        for name, own in table.items()
+        if not np.isnan(middle := own.dropna().median())
+    }
+
+
 def test_non_finite_values_are_skipped(spark):
     table = frame(spark, "x double", (1,), (2,), (3,), (4,), (None,), (np.inf,), (np.nan,))
     assert exact_quantiles(table, ["x"], [0.5])["x"].quantiles == [2.5]
