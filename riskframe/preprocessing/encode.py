@@ -23,6 +23,9 @@ from riskframe.sources.workspace import materialize, output_folder
 MAX_LISTED_CATEGORIES = 256
 MAX_SLUG_LENGTH = 32
 
+# A row's entry for one column costs about as much to group and shuffle as this many counters.
+MAX_COUNTERS_PER_COLUMN = 12
+
 _CATEGORY_ORDER = ["column", "number", "value"]
 
 
@@ -200,9 +203,23 @@ class OneHotFlags(CategoryCodes):
 
     def shares(self, df: DataFrame, key: str) -> DataFrame:
         """Per key, the share of its rows in each category, as a sparse column."""
-        return sparse_means(
-            self.transform(df.select(key, *map(quoted, self.sizes))), key, self.name
-        )
+        rows, n_columns = df.select(key, *map(quoted, self.sizes)), len(self.sizes)
+        if n_columns > 1 and 0 < self.width <= MAX_COUNTERS_PER_COLUMN * n_columns:
+            return self._counted_shares(rows, key)
+        return sparse_means(self.transform(rows), key, self.name)
+
+    def _counted_shares(self, rows: DataFrame, key: str) -> DataFrame:
+        """With a counter per category, a row stays one row rather than becoming one per column."""
+        counters = [
+            F.expr(f"sum(int({quoted(column)} = {code})) AS _n{first + code}")
+            for column, first in self._first_positions.items()
+            for code in range(self.sizes[column])
+        ]
+        coded = super()._transform(rows.where(F.isnotnull(quoted(key))))
+        counts = coded.groupBy(quoted(key)).agg(F.expr("count(*) AS _n_rows"), *counters)
+        own = "IF(_n{0} > 0, struct({0} AS position, _n{0} / _n_rows AS value), NULL)"
+        entries = F.expr(f"array_compact(array({', '.join(map(own.format, range(self.width)))}))")
+        return counts.select(quoted(key), sparse_column(entries, self.name, self.width))
 
     def categories(self, spark: SparkSession) -> DataFrame:
         """The ``column_name`` and ``value`` that each ``position`` stands for."""
