@@ -6,8 +6,9 @@ from dataclasses import dataclass, field
 import pytest
 from pyspark.ml import PipelineModel
 
-from riskframe.models import learners
+from riskframe.models import catalog, learners
 from riskframe.models.scorer import Scorer, score_out_of_fold
+from riskframe.models.source_model import SourceFeatures
 from riskframe.preprocessing.impute import GapMarker
 from riskframe.session import Allowance
 
@@ -62,3 +63,10 @@ def test_a_failed_job_gives_its_allowance_back():
     for _ in range(2):
         with pytest.raises(KeyError), allowance.using(5, limit=1):
             raise KeyError
+
+
+def test_a_large_stage_is_retrained_in_few_tasks_and_scores_everyone(spark):
+    watched = Watched(STUMP)
+    features = SourceFeatures(catalog.DELINQUENCY, [], applicants(spark, 150_000))
+    scores = features.fit_and_score(watched).where("score BETWEEN 0 AND 1")
+    assert watched.partitions == [12] and scores.count() == 150_000
