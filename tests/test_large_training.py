@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from riskframe.models import catalog, learners
 from riskframe.models.scorer import Scorer, score_out_of_fold
 from riskframe.models.source_model import SourceFeatures
+from riskframe.models.stacking import fit_boosted_stacker
 from riskframe.preprocessing.impute import GapMarker
 from riskframe.session import Allowance
 
@@ -70,3 +71,9 @@ def test_a_large_stage_is_retrained_in_few_tasks_and_scores_everyone(spark):
     features = SourceFeatures(catalog.DELINQUENCY, [], applicants(spark, 150_000))
     scores = features.fit_and_score(watched).where("score BETWEEN 0 AND 1")
     assert watched.partitions == [12] and scores.count() == 150_000
+
+
+def test_a_large_score_table_is_stacked_in_few_tasks(spark):
+    watched = Watched(STUMP)
+    stacker = fit_boosted_stacker(applicants(spark, 150_000), watched)
+    assert watched.partitions == [12] and stacker.split_counts() == {"x": 1}
