@@ -75,7 +75,8 @@ def dense_array(name: str, width: int) -> Column:
 
 def with_positions(df: DataFrame, name: str, columns: Mapping[int, str]) -> DataFrame:
     """Add a few values of a sparse column as plain ``columns``, which are given by position."""
-    value = "IF(_by_position IS NULL, NULL, coalesce(_by_position[{}], 0D))"
-    mapped = df.withColumn("_by_position", F.map_from_entries(quoted(name)))
+    listed = "get(_entries, int(array_position(_positions, {})) - 1).value"
+    value = f"IF(_entries IS NULL, NULL, coalesce({listed}, 0D))"
+    split = with_sql(df, {"_entries": quoted(name), "_positions": f"{quoted(name)}.position"})
     formulas = {column: value.format(position) for position, column in columns.items()}
-    return with_sql(mapped, formulas).drop("_by_position")
+    return with_sql(split, formulas).drop("_entries", "_positions")

@@ -1,8 +1,8 @@
 """Shares of several columns with few categories each."""
 
-from riskframe.operators.shares import sparse_means, sparse_widths
+from riskframe.operators.shares import sparse_means, sparse_widths, with_positions
 from riskframe.preprocessing.encode import OneHotEncoder
-from tests.helpers import frame, shuffled_rows, tuples
+from tests.helpers import frame, physical_plan, shuffled_rows, tuples
 
 
 def test_shares_of_narrow_columns_shuffle_one_row_per_key(spark):
@@ -16,3 +16,11 @@ def test_shares_of_narrow_columns_shuffle_one_row_per_key(spark):
 
     alike = spark.range(0, 100, 1, 2).selectExpr("id DIV 10 AS key", "'a' AS kind", "'x' AS state")
     assert shuffled_rows(flags.shares(alike, "key")) == 10
+
+
+def test_single_shares_are_picked_without_building_a_map_per_row(spark, capsys):
+    entries = "array(struct(2 AS position, id / 4 AS value), struct(5 AS position, 1D AS value))"
+    rows = spark.range(3).selectExpr("id", f"IF(id > 0, slice({entries}, 1, int(id)), NULL) AS own")
+    picked = with_positions(rows, "own", {0: "a", 2: "b", 5: "c"}).drop("own")
+    assert "map_from_entries" not in physical_plan(picked, capsys)
+    assert tuples(picked) == [(0, None, None, None), (1, 0, 0.25, 0), (2, 0, 0.5, 1)]
