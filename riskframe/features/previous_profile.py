@@ -1,5 +1,7 @@
 """A profile of earlier applications, in which gaps are filled from still earlier ones."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,17 @@ from riskframe.operators.cleaning import clear_day_placeholders, day_columns
 from riskframe.operators.columns import pack_columns
 from riskframe.operators.joins import attach
 from riskframe.operators.ordered import forward_fill
-from riskframe.operators.rollup import MAX, MEAN, MIN, MODE, VAR, measures, mode_of_codes, roll_up
+from riskframe.operators.rollup import (
+    MAX,
+    MEAN,
+    MIN,
+    MODE,
+    VAR,
+    Feature,
+    measures,
+    mode_of_codes,
+    roll_up,
+)
 from riskframe.preprocessing.encode import CategoryCodes
 from riskframe.sources.schemas import APPLICANT, LOAN, columns_of
 from riskframe.sources.tables import TableFolder, Tables, read_table
@@ -62,15 +74,24 @@ def profile_previous(tables: Tables, codes: CategoryCodes) -> DataFrame:
         coded = materialize(coded)
     moments = measures(NUMBERS, MOMENTS)
     modes = [measures([name], [mode_of_codes(codes.sizes[name] + 1)])[0] for name in CATEGORIES]
-    # Codes have no gaps, so the modes that need a pass of their own are taken before the fill.
-    apart = [feature for feature in modes if feature.statistic is MODE]
-    filled = forward_fill(coded, NUMBERS, DECISION_ORDER, by=[APPLICANT])
-    profile = roll_up(filled, APPLICANT, moments + [each for each in modes if each not in apart])
-    if apart:
-        profile = attach(profile, APPLICANT, roll_up(coded, APPLICANT, apart))
+    # Codes have no gaps, so they stay out of the fill's shuffle and sort.
+    numbers = compared.select(APPLICANT, LOAN, *NUMBERS)
+    filled = forward_fill(numbers, NUMBERS, DECISION_ORDER, by=[APPLICANT])
+    profile = attach(roll_up(filled, APPLICANT, moments), APPLICANT, _roll_up_modes(coded, modes))
     return profile.selectExpr(APPLICANT, *(feature.name for feature in moments + modes))
 
 
+def _roll_up_modes(coded: DataFrame, modes: Sequence[Feature]) -> DataFrame:
+    """Tally in two halves, as Spark generates no fused code for over a hundred counters.
+
+    The columns with too many codes to tally stay together, since they share a pass.
+    """
+    apart = [feature for feature in modes if feature.statistic is MODE]
+    tallied = [feature for feature in modes if feature.statistic is not MODE]
+    first = roll_up(coded, APPLICANT, tallied[::2] + apart)
+    return attach(first, APPLICANT, roll_up(coded, APPLICANT, tallied[1::2]))
+
+
 def previous_profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """110 features of earlier applications per applicant; a number's moments form one list."""
     tables = TableFolder(spark, data_dir)

@@ -55,9 +55,9 @@ def mode_of_codes(n_codes: int) -> Statistic:
         return MODE
 
     def commonest(code: Column) -> Column:
-        tally = F.array(*(F.count_if(F.equal_null(code, F.lit(each))) for each in range(n_codes)))
-        winner = F.array_position(tally, F.array_max(tally)) - 1
-        return F.when(F.count(code) > 0, winner.cast("int"))
+        # Without any code, the sums are null, and so is the winner.
+        tally = F.array(*(F.sum((code == each).cast("long")) for each in range(n_codes)))
+        return (F.array_position(tally, F.array_max(tally)) - 1).cast("int")
 
     return Statistic(MODE.name, commonest)
 

@@ -16,27 +16,32 @@ from riskframe.models.stacking import BALANCED_STACKER, fit_boosted_stacker
 from riskframe.operators.joins import attach
 from riskframe.plans.source_scores import cleaned_form_features
 from riskframe.preprocessing.drop import COUNT_LIMIT, NullLimit
+from riskframe.session import for_wide_tables, map_ahead
 from riskframe.sources.schemas import APPLICANT, LABEL
-from riskframe.sources.tables import TableFolder, Tables, split_by_label
+from riskframe.sources.tables import TableFolder, split_by_label
 from riskframe.sources.workspace import output_folder
 
 # The stages in running order, by the name of their column.
 STAGES = {source.score_column: source for source in STAGED_SOURCES}
 
 
-def _run_stages(
-    tables: Tables, names: Sequence[str], learner: Learner, null_limit: NullLimit, folder: str
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Yield each named stage's training and test scores; the next starts only when asked for."""
+def _stage_features(
+    spark: SparkSession, data_dir: str, names: Sequence[str], null_limit: NullLimit, folder: str
+) -> Iterator[tuple[str, SourceFeatures]]:
+    """Yield each named stage in turn, with the features of all applicants.
+
+    Training is a chain of short jobs, whose gaps are filled by rolling up the next stage.
+    """
     if unknown := [name for name in names if name not in STAGES]:
         raise ValueError(f"There are no sources named {unknown}; choose from {list(STAGES)}.")
-    for name in names:
+    tables = TableFolder(for_wide_tables(spark), data_dir)
+
+    def build(name: str) -> tuple[str, SourceFeatures]:
         if STAGES[name] is CLEANED_APPLICATION:
-            features = cleaned_form_features(tables, null_limit, folder)
-        else:
-            features = SourceFeatures.build(STAGES[name], tables)
-        train, test = split_by_label(features.fit_and_score(learner).withColumnRenamed(SCORE, name))
-        yield train.drop(LABEL), test.drop(LABEL)
+            return name, cleaned_form_features(tables, null_limit, folder)
+        return name, SourceFeatures.build(STAGES[name], tables)
+
+    return map_ahead(spark, build, names)
 
 
 def staged_submission(
@@ -62,9 +67,11 @@ def staged_submission(
 
     unfinished = [name for name in STAGES if not (train_table.has(name) and test_table.has(name))]
     due = list(dict.fromkeys([*unfinished, *retrain]))
-    for train_scores, test_scores in _run_stages(tables, due, learner, null_limit, folder):
-        train_table.upsert(train_scores, train)
-        test_table.upsert(test_scores, test)
+    for name, features in _stage_features(spark, data_dir, due, null_limit, folder):
+        scored = features.fit_and_score(learner).withColumnRenamed(SCORE, name)
+        train_scores, test_scores = split_by_label(scored)
+        train_table.upsert(train_scores.drop(LABEL), train)
+        test_table.upsert(test_scores.drop(LABEL), test)
 
     labelled = train_table.read().join(train.select(APPLICANT, LABEL), APPLICANT)
     scores = fit_boosted_stacker(labelled, stacker).score(test_table.read())
@@ -89,8 +96,9 @@ def refresh_scores(
     if not sources:
         raise ValueError(f"Name at least one source to retrain, out of {list(STAGES)}.")
     tables, table = TableFolder(spark, data_dir), ScoreTable(spark, table_dir, retention)
-    for _, test_scores in _run_stages(tables, sources, learner, null_limit, table_dir):
-        table.upsert(test_scores, tables["application_test"])
+    for name, features in _stage_features(spark, data_dir, sources, null_limit, table_dir):
+        scores = split_by_label(features.fit_and_score(learner))[1].drop(LABEL)
+        table.upsert(scores.withColumnRenamed(SCORE, name), tables["application_test"])
     return table.read()
 
 
