@@ -19,7 +19,7 @@ from riskframe.preprocessing.drop import COUNT_LIMIT, NullLimit
 from riskframe.session import for_wide_tables, map_ahead
 from riskframe.sources.schemas import APPLICANT, LABEL
 from riskframe.sources.tables import TableFolder, split_by_label
-from riskframe.sources.workspace import output_folder
+from riskframe.sources.workspace import materialize, output_folder
 
 # The stages in running order, by the name of their column.
 STAGES = {source.score_column: source for source in STAGED_SOURCES}
@@ -97,7 +97,8 @@ def refresh_scores(
         raise ValueError(f"Name at least one source to retrain, out of {list(STAGES)}.")
     tables, table = TableFolder(spark, data_dir), ScoreTable(spark, table_dir, retention)
     for name, features in _stage_features(spark, data_dir, sources, null_limit, table_dir):
-        scores = split_by_label(features.fit_and_score(learner))[1].drop(LABEL)
+        _, unlabelled = split_by_label(features.rows)
+        scores = materialize(features.fit(learner).scorer.score(unlabelled.drop(LABEL)))
         table.upsert(scores.withColumnRenamed(SCORE, name), tables["application_test"])
     return table.read()
 

@@ -7,6 +7,7 @@ import pytest
 from riskframe.features import previous_profile
 from riskframe.models.learners import Boosted, Learner
 from riskframe.models.score_tables import ScoreTable
+from riskframe.models.scorer import Scorer
 from riskframe.models.source_model import SourceFeatures
 from riskframe.operators.rollup import measures, mode_of_codes, roll_up
 from riskframe.plans import staged
@@ -95,3 +96,17 @@ def test_a_tallied_mode_skips_nulls_and_takes_the_smallest_of_a_tie(spark):
     rows = frame(spark, "k int, c int", (1, 2), (1, 1), (2, None), (3, None), (3, None), (3, 2))
     modes = roll_up(rows, "k", measures(["c"], [mode_of_codes(3)]))
     assert tuples(modes) == [(1, 1), (2, None), (3, 2)]
+
+
+def test_a_refresh_scores_only_the_applicants_it_saves(spark, forms_dir, tmp_path, monkeypatch):
+    built, scored, score = [], [], Scorer.score
+    describe_by_rating(monkeypatch, built.append)
+
+    def counting(self, df):
+        scored.append(df.count())
+        return score(self, df)
+
+    monkeypatch.setattr(Scorer, "score", counting)
+    saved = staged.refresh_scores(spark, forms_dir, str(tmp_path), ["card"], STUMP)
+    assert scored == [2]
+    assert tuples(saved) == tuples(built[0].fit_and_score(STUMP).drop("target"))[40:]
