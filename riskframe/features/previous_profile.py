@@ -75,7 +75,7 @@ def profile_previous(tables: Tables, codes: CategoryCodes) -> DataFrame:
     moments = measures(NUMBERS, MOMENTS)
     modes = [measures([name], [mode_of_codes(codes.sizes[name] + 1)])[0] for name in CATEGORIES]
     # Codes have no gaps, so they stay out of the fill's shuffle and sort.
-    numbers = compared.select(APPLICANT, LOAN, *NUMBERS)
+    numbers = coded.select(APPLICANT, LOAN, *NUMBERS)
     filled = forward_fill(numbers, NUMBERS, DECISION_ORDER, by=[APPLICANT])
     profile = attach(roll_up(filled, APPLICANT, moments), APPLICANT, _roll_up_modes(coded, modes))
     return profile.selectExpr(APPLICANT, *(feature.name for feature in moments + modes))
