@@ -1,5 +1,7 @@
 """Getting CSV deliveries into typed tables, and tables out as CSV."""
 
+from contextlib import nullcontext
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +13,10 @@ from riskframe.operators.profiling import content_totals
 from riskframe.session import map_concurrently
 from riskframe.sources.csv_files import check_header, infer_csv_schema, read_csv, write_csv
 from riskframe.sources.csv_lines import IngestedLines, LineFormat
+from riskframe.sources.saved_tables import path_exists, staging_folder
 from riskframe.sources.schemas import APPLICANT, CREDIT, CREDIT_TABLES
 from riskframe.sources.tables import Schemas, declared_schema, read_table
-from riskframe.sources.workspace import materialize, output_folder, replace_table
+from riskframe.sources.workspace import materialize, output_folder, output_path, replace_table
 
 BUREAU_LINES = LineFormat(CREDIT_TABLES["bureau"], keys=[CREDIT, APPLICANT])
 
@@ -32,25 +35,35 @@ def load_csv_folder(
     """Load each ``<table>.csv`` into a typed table, and report on every stored column.
 
     The output folder can then serve as the ``data_dir`` of all other jobs. Every header and record
-    of every file is checked before any table is replaced. See `read_csv` for ``line_breaks``.
+    of every file is checked before any table is added or replaced. A first load parses straight
+    into Parquet files and moves them into place. A reload overwrites tables, so it has to set all
+    parsed rows aside first. See `read_csv` for ``line_breaks``.
     """
     folder, schemas = output_folder(spark, output_dir), schemas or _credit_tables(spark)
+    outputs = {name: f"{name}.parquet" for name in schemas}
+    paths = {name: output_path(folder, output) for name, output in outputs.items()}
+    is_reload = any(path_exists(spark, path) for path in paths.values())
 
     def check(name: str) -> None:
         check_header(spark, f"{csv_dir}/{name}.csv", schemas[name])
 
     def parse(name: str) -> tuple[str, DataFrame]:
-        return name, materialize(
-            read_csv(spark, f"{csv_dir}/{name}.csv", schemas[name], line_breaks)
-        )
+        rows = read_csv(spark, f"{csv_dir}/{name}.csv", schemas[name], line_breaks)
+        return name, materialize(rows) if is_reload else rows
 
     list(map_concurrently(spark, check, schemas))
     parsed = dict(map_concurrently(spark, parse, schemas))
 
-    def store(name: str) -> tuple[str, DataFrame]:
-        return name, content_totals(replace_table(parsed[name], folder, name, computed=True))
+    def store(target: str, name: str) -> None:
+        replace_table(parsed[name], target, name, computed=True)
+
+    def report(name: str) -> tuple[str, DataFrame]:
+        return name, content_totals(spark.read.schema(parsed[name].schema).parquet(paths[name]))
 
-    return stack_named(dict(map_concurrently(spark, store, schemas)), "table_name")
+    place = nullcontext(folder) if is_reload else staging_folder(spark, folder, outputs.values())
+    with place as target:
+        list(map_concurrently(spark, partial(store, target), schemas))
+    return stack_named(dict(map_concurrently(spark, report, schemas)), "table_name")
 
 
 def compare_csv_types(

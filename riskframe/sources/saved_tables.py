@@ -8,7 +8,8 @@ wrote itself; `superseded` lists those of earlier runs that are no longer needed
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -45,6 +46,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, folder: str, outputs: Iterable[str]) -> Iterator[str]:
+    """A new hidden folder in which to write ``outputs`` that ``folder`` does not have yet.
+
+    They move to their places once all are written, so a failed write leaves none of them.
+    """
+    path = f"{folder}/_staging-{uuid.uuid4().hex}"
+    file_system, staging = _locate(spark, path)
+    file_system.mkdirs(staging)
+    try:
+        yield path
+        for name in outputs:
+            source, target = (_locate(spark, f"{parent}/{name}")[1] for parent in (path, folder))
+            file_system.mkdirs(target.getParent())
+            if file_system.exists(target) or not file_system.rename(source, target):
+                raise OSError(f"Could not add {name} to {folder}.")
+    finally:
+        file_system.delete(staging, True)
+
+
 class VersionedTable:
     """``retention`` is how many full versions stay, with the changes since; None keeps all."""
 

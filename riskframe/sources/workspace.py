@@ -46,7 +46,8 @@ def replacing(df: DataFrame, path: str, computed: bool = False) -> DataFrameWrit
     """A writer that replaces what is at ``path``, but only with rows that have all been computed.
 
     Spark clears the path before it reads anything, so a bad input would cost the older output.
-    ``computed`` says that ``df`` merely rearranges a result of `materialize`.
+    ``computed`` says that ``df`` merely rearranges a result of `materialize`, or that the path
+    is in a new folder, where there is nothing to lose.
     """
     rows = df if computed else materialize(df)
     logger.info("Writing %s", path)

@@ -73,6 +73,35 @@ def test_a_failed_reload_leaves_the_stored_table(spark, tmp_path, schema, later_
     assert tuples(spark.read.parquet(str(tmp_path / "out/t.parquet"))) == [(1, "a" * 40, 2)]
 
 
+def test_a_first_load_sets_no_copy_of_the_rows_aside(spark, tmp_path, schema, monkeypatch):
+    (tmp_path / "t.csv").write_text("id,text,amount\n1,a,2\n")
+    copies = []
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda df: copies.append(df) or df)
+    load_csv_folder(spark, str(tmp_path), str(tmp_path / "out"), {"t": schema})
+    assert not copies
+    assert [path.name for path in (tmp_path / "out").iterdir()] == ["t.parquet"]
+
+
+def test_a_first_load_and_a_reload_store_odd_rows_alike(spark, tmp_path, schema):
+    (tmp_path / "odd.csv").write_text('id,text,amount\n,,\n1,"a\nb",NA\n2, c,3\n2, c,3\n')
+    (tmp_path / "empty.csv").write_text("id,text,amount\n")
+    odd = [(None, None, None), (1, "a\nb", None), (2, " c", 3), (2, " c", 3)]
+    folder, schemas, reports = str(tmp_path), {"odd": schema, "empty": schema}, []
+    for _ in range(2):
+        reports.append(tuples(load_csv_folder(spark, folder, folder, schemas)))
+        assert tuples(spark.read.parquet(f"{folder}/odd.parquet")) == odd
+        assert tuples(spark.read.parquet(f"{folder}/empty.parquet")) == []
+    assert reports[0] == reports[1] and [row[2] for row in reports[0]] == [0, 0, 0, 4, 4, 4]
+
+
+def test_a_failed_first_load_adds_no_table(spark, tmp_path, schema):
+    (tmp_path / "good.csv").write_text("id,text,amount\n1,a,2\n")
+    (tmp_path / "bad.csv").write_text("id,text,amount\n1,a,lots\n")
+    with pytest.raises(Exception, match="lots"):
+        load_csv_folder(spark, str(tmp_path), str(tmp_path), {"good": schema, "bad": schema})
+    assert {path.name for path in tmp_path.iterdir()} == {"good.csv", "bad.csv"}
+
+
 def test_writing_replaces_the_older_output_and_nothing_else(spark, tmp_path, schema):
     (tmp_path / "notes.txt").write_text("kept")
     write_csv(frame(spark, COLUMNS, (1, "old", 1)), str(tmp_path), "table")
