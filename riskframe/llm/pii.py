pii_surrogates: shuffle only texts that may hold personal data

Symptom: Every document was shuffled to meet its edits, although few have any.
Evidence: On 0.51 GB the texts made up 563 of the 572 MB shuffled; only 17,875 of 256,410 have a clue to a mention.
Fix: A quick search for clues, which every mention leaves, splits the corpus. Texts with one are checkpointed, searched in full and joined; the others go straight to the result. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 567 -> 422 s, shuffle 0.70 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 33 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 4069 -> 2584 s, shuffle 6.98 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 74 -> 25 s, peak JVM execution memory of a task 70 -> 70 MB; with hot keys, at 0.6 GB of input CPU 314 -> 313 s, shuffle 0.21 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -7,7 +7,8 @@ shows it in its own format. So whatever was the same stays the same, within and
 Whatever was different stays different: a surrogate that equals a real entity of the corpus or
 another one's surrogate is drawn again. Only given names, of which there are few, are permuted
 among themselves. An entity is drawn once however often it is mentioned, and its mentions are
-salted for the way back.
+salted for the way back. Only texts with a clue to a mention are searched in full and shuffled to
+meet their edits; all others go straight to the result.
 """
 
 from collections.abc import Callable
@@ -49,6 +50,14 @@ def _mention_pattern(text: Column) -> Column:
     return F.concat(F.lit(f"{WORD_START}(?:"), choices, F.lit(f"){WORD_END}"))
 
 
+def _may_have_mention(text: Column) -> Column:
+    """True for every text with a mention, and quick, as most characters cannot start a clue."""
+    clues = "|".join(kind.clue for kind in KINDS if kind.clue)
+    whole = "|".join(f"{kind.label}(?:{kind.value})" for kind in KINDS if not kind.clue)
+    any_clue = rf"(?=[^\p{{Ll}} ])(?:{clues}|{WORD_START}(?:{whole}){WORD_END})"
+    return text.isNotNull() & text.rlike(any_clue)
+
+
 def _by_kind(choose: Callable[[Kind], Column]) -> Column:
     return F.coalesce(*(F.when(F.col("kind") == kind.name, choose(kind)) for kind in KINDS))
 
@@ -122,7 +131,10 @@ def replace_personal_data(
     """
     if not key:
         raise ValueError("Surrogates need a secret key.")
-    mentions = SaltedGroups(materialize(find_mentions(docs, id_col, text_col)), ENTITY, ROW_KEY)
+    text = F.col(quoted(text_col))
+    is_suspect = _may_have_mention(text)
+    suspects, clean = materialize(docs.where(is_suspect)), docs.where(~is_suspect)
+    mentions = SaltedGroups(materialize(find_mentions(suspects, id_col, text_col)), ENTITY, ROW_KEY)
     surrogate, value = F.col("surrogate"), F.col("value")
     formats = {
         Spelling.EXACT: surrogate,
@@ -136,11 +148,11 @@ def replace_personal_data(
         .groupBy(*ROW_KEY)
         .agg(F.sort_array(F.collect_set(F.struct("number", "kind", shown))).alias(edits_col))
     )
-    text, own = F.col(quoted(text_col)), F.col(edits_col)
+    own = F.col(edits_col)
     rewritten = _interleave(F.split(text, _mention_pattern(text)), own["shown"])
     results = {
         text_col: F.when(own.isNull(), text).otherwise(rewritten),
         "pii_kinds": F.coalesce(own["kind"], F.array()),
     }
-    edited = attach_results(docs, row_key(id_col, text_col), edits)
-    return edited.withColumns(results).drop(edits_col)
+    edited = attach_results(suspects, row_key(id_col, text_col), edits)
+    return union_all([edited, clean]).withColumns(results).drop(edits_col)

@@ -6,7 +6,8 @@ bounded number of times, and every other repetition is bounded.
 """
 
 import hmac
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from enum import Enum, auto
 
@@ -26,6 +27,15 @@ from riskframe.llm.pii_names import (
     TITLES,
 )
 
+
+def _any_word(words: Iterable[str]) -> str:
+    """A pattern for any of ``words`` that compares each initial once, not once per word."""
+    endings = defaultdict(list)
+    for word in words:
+        endings[word[0]].append(word[1:])
+    return "|".join(f"{initial}(?:{'|'.join(own)})" for initial, own in endings.items())
+
+
 # Thai, Japanese, Chinese and Korean text runs on into a mention without a space.
 _UNSPACED = r"\u0E00-\u0E7F\u3040-\uD7AF"
 _HAN, _HANGUL = r"[\u4E00-\u9FFF]", r"[\uAC00-\uD7A3]"
@@ -33,10 +43,11 @@ _IN_WORD = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]"
 WORD_START, WORD_END = f"(?<!{_IN_WORD})", f"(?!{_IN_WORD})"
 
 _NAME = r"\p{Lu}(?:'\p{Lu}|a?c\p{Lu})?\p{Ll}{1,30}+"
-_GIVEN = r"(?=\p{Lu})(?:" + "|".join(name for names in GIVEN_NAMES.values() for name in names) + ")"
+_GIVEN = rf"(?=\p{{Lu}})(?:{_any_word(name for names in GIVEN_NAMES.values() for name in names)})"
+_TITLE = rf"(?=\p{{Lu}})(?:{_any_word(TITLES)})\.?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _SURNAME = rf"{_NAME}(?:-{_NAME})?"
-_INTRODUCTION = rf"(?=\p{{Lu}})(?:(?:{'|'.join(TITLES)})\.?|{_GIVEN}) "
+_INTRODUCTION = f"(?:{_TITLE}|{_GIVEN}) "
 
 # One or two further names, in group 1, after titles or given names and perhaps an initial.
 INTRODUCED_SURNAMES = (
@@ -51,6 +62,11 @@ _STREET_AFTER = f" (?:{'|'.join(STREETS_AFTER)})"
 _STREET_BEFORE = f"(?iu:{'|'.join(STREETS_BEFORE)})(?: de la| de[ls]?| du)? "
 _STREET_ENDING = f"(?:{'|'.join(STREET_ENDINGS)})"
 
+_SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)[\"']? {0,3}"
+_TOKEN_PREFIX = "(?:gh[oprsu]_|[rs]k_live_)"
+_DATE = r"\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4}"
+_BORN = "(?iu:born(?: on)?|date of birth|dob|geboren(?: am)?|née? le|nacid[ao] el):? {1,3}"
+
 
 @dataclass(frozen=True)
 class Dice:
@@ -230,13 +246,18 @@ class Spelling(Enum):
 
 @dataclass(frozen=True)
 class Kind:
-    """A mention is a ``label``, which stays, and a ``value``, which ``draw`` replaces."""
+    """A mention is a ``label``, which stays, and a ``value``, which ``draw`` replaces.
+
+    ``clue`` matches somewhere in every text with such a mention, starting at neither a space nor a
+    lower-case letter. A kind whose mentions never start with one is its own clue, and needs none.
+    """
 
     name: str
     value: str
     draw: Callable[[Column, Dice], Column]
     spelling: Spelling = Spelling.EXACT
     label: str = ""
+    clue: str = ""
 
 
 PHONE = Kind(
@@ -248,7 +269,8 @@ PHONE = Kind(
     label=r"(?:\+(?:\d{1,3}[ .-]|[17]|\d\d))?",
 )
 GIVEN_NAME = Kind("given_name", _GIVEN, _given_name)
-SURNAME = Kind("surname", _SURNAME, _surname, Spelling.ANY_CASE)
+# A surname is introduced by a title, or by a given name, which is a clue already.
+SURNAME = Kind("surname", _SURNAME, _surname, Spelling.ANY_CASE, clue=f"{_TITLE} ")
 
 # In the order in which they are tried at one place of a text.
 KINDS = (
@@ -256,10 +278,8 @@ KINDS = (
         "secret",
         r"(?=[^\s\"']{0,8}[\p{L}\p{N}])[^\s\"',;]{5,}[^\s\"',;.)!*#$%&]",
         _secret,
-        label=(
-            r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)[\"']? {0,3}"
-            r"(?:= {0,3}[\"']?|: {0,3}(?:[\"']|(?=[^\s\d]{0,32}\d)))"
-        ),
+        label=_SECRET_NAME + r"(?:= {0,3}[\"']?|: {0,3}(?:[\"']|(?=[^\s\d]{0,32}\d)))",
+        clue=f"[=:](?<={_SECRET_NAME}.)",
     ),
     Kind(
         "email",
@@ -268,22 +288,25 @@ KINDS = (
         rf"(?:[\p{{L}}&&[^{_UNSPACED}]]{{2,24}}|[{_UNSPACED}]{{2,4}})",
         _email,
         Spelling.ANY_CASE,
+        clue="@",
     ),
     Kind("access_key", "[0-9A-Z]{16}", _secret, label="AKIA"),
-    Kind("access_token", "[0-9A-Za-z]{24,}+", _secret, label="(?:gh[oprsu]_|[rs]k_live_)"),
+    Kind(
+        "access_token",
+        "[0-9A-Za-z]{24,}+",
+        _secret,
+        label=_TOKEN_PREFIX,
+        clue=f"_(?<={_TOKEN_PREFIX})",
+    ),
     # A header is unbounded only at the start of a run, as "eyJ-eyJ-..." would take quadratic time.
     Kind(
         "web_token",
         r"(?:(?<![\w-]eyJ)[\w-]{8,}+|[\w-]{8,512}+)\.eyJ[\w-]{8,}+\.[\w-]{16,}+",
         _secret,
         label="eyJ",
+        clue=r"\.eyJ",
     ),
-    Kind(
-        "birth_date",
-        r"\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4}",
-        _birth_date,
-        label="(?iu:born(?: on)?|date of birth|dob|geboren(?: am)?|née? le|nacid[ao] el):? {1,3}",
-    ),
+    Kind("birth_date", _DATE, _birth_date, label=_BORN, clue=f"(?={_DATE})(?<={_BORN})"),
     Kind(
         "iban",
         r"[A-Z]{2}\d{2}(?:[0-9A-Z]{4}\d{7}[0-9A-Z]{0,19}| [0-9A-Z]{4}(?: \d{4}){2,6}(?: \d{1,3})?)",
@@ -297,8 +320,15 @@ KINDS = (
         r"|(?:\p{XDigit}{1,4}+:){2,6}(?::\p{XDigit}{1,4}){1,5}",
         _hex_address,
         Spelling.ANY_CASE,
+        clue=r":\p{XDigit}{1,4}+:\p{XDigit}{0,4}+:",
+    ),
+    Kind(
+        "mac_address",
+        r"(?:\p{XDigit}{2}:){5}\p{XDigit}{2}",
+        _hex_address,
+        Spelling.ANY_CASE,
+        clue=r":(?:\p{XDigit}{2}:){4}",
     ),
-    Kind("mac_address", r"(?:\p{XDigit}{2}:){5}\p{XDigit}{2}", _hex_address, Spelling.ANY_CASE),
     # Neither the network nor the Luhn sum is checked: a mistyped number still gives much away.
     Kind(
         "card",
