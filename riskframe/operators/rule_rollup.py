@@ -3,7 +3,8 @@
 A number yields its mean, and a text one 0/1 flag per value and that flag's mean. A level's results
 join its parents as further numbers, so the suffixes stack: ``kind_A_mean_mean``. The schema fixes
 how many numbers there are, so they are shuffled as columns, in one row per key. Flags are rows, and
-their zeros have none, so the categories may be arbitrarily many.
+their zeros have none, so the categories may be arbitrarily many. Where they are few, the last level
+sums them as columns too, which then meet the numbers without another shuffle.
 """
 
 from collections import Counter
@@ -11,14 +12,23 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.literals import quoted
 from riskframe.functions.missing import finite_sql
-from riskframe.operators.columns import column_name, numeric_columns, text_columns, to_cells
+from riskframe.operators.columns import (
+    column_name,
+    numeric_columns,
+    text_columns,
+    to_cells,
+    union_all,
+)
 from riskframe.operators.rollup import MEAN, Statistic
 
+# Beyond this many flags per text, most of a key's columns would be shuffled empty.
+MAX_FLAGS_PER_TEXT = 12
+
 
 @dataclass(frozen=True, eq=False)
 class Level:
@@ -79,24 +89,73 @@ def _roll_up_numbers(level: Level, number: int, below: _Numbers | None) -> _Numb
     return _Numbers(totals.toDF("key", *counters, *features.values()), features, counters)
 
 
-def _roll_up_flags(
-    level: Level, number: int, below: DataFrame | None, numbers: _Numbers
-) -> DataFrame:
-    """Each ``key`` with the ``share`` of each ``flag``, and the level that is its ``origin``."""
+def _flag_name(level: Level) -> Column:
+    """For a cell of the level's texts, the flag that it sets."""
+    return F.concat_ws("_", column_name(text_columns(level.used)), "value").alias("flag")
+
+
+def _gather_flags(level: Level, number: int, below: DataFrame | None) -> DataFrame:
+    """The level's own flags, each with a ``share`` of 1, and the shares of its rows' children."""
     texts = {name: f"own_{index}" for index, name in enumerate(text_columns(level.used))}
     rows = level.keyed(*(f"{quoted(name)} AS {column}" for name, column in texts.items()))
     cells = to_cells(rows, list(texts.values()), "string", keep=["key"]).dropna(subset="value")
-    flag = F.concat_ws("_", column_name(list(texts)), "value").alias("flag")
+    flag = _flag_name(level)
     flags = cells.select("key", F.lit(number).alias("origin"), flag, F.lit(1.0).alias("share"))
     if below is not None:
         inherited = level.keyed().join(below.withColumnRenamed("key", "child_key"), "child_key")
         flags = flags.unionByName(inherited.drop("child_key"))
+    return flags
+
+
+def _roll_up_flags(flags: DataFrame, numbers: _Numbers) -> DataFrame:
+    """Each ``key`` with the ``share`` of each ``flag``, and the level that is its ``origin``."""
     totals = flags.groupBy("key", "origin", "flag").agg(F.sum("share").alias("total"))
     n_rows = numbers.table.select("key", F.array(*numbers.counters).alias("n_rows"))
     share = "total / n_rows[origin] AS share"
     return totals.join(n_rows, "key").selectExpr("key", "origin", "flag", share)
 
 
+def _list_flags(levels: Sequence[Level]) -> list[tuple[int, bytes]]:
+    """Every origin and flag, or none if there are many. As bytes, even invalid UTF-8 is kept."""
+
+    def names(number: int, level: Level) -> DataFrame:
+        values = to_cells(level.table, text_columns(level.used), "string").dropna().distinct()
+        return values.select(F.lit(number).alias("origin"), _flag_name(level))
+
+    limit = MAX_FLAGS_PER_TEXT * sum(len(text_columns(level.used)) for level in levels)
+    flags = union_all(names(number, level) for number, level in enumerate(levels))
+    found = flags.selectExpr("origin", "binary(flag)").take(limit + 1) if limit else []
+    return sorted({(origin, bytes(flag)) for origin, flag in found}) if len(found) <= limit else []
+
+
+def _feature_name(flag: Column, origin: Column, n_levels: int) -> Column:
+    return F.concat(flag.cast("string"), F.repeat(F.lit(f"_{MEAN.name}"), n_levels - origin))
+
+
+def _with_flag_rows(numbers: _Numbers, flags: DataFrame) -> DataFrame:
+    """The key, name and value of all features, for any number of flags."""
+    cells = to_cells(numbers.table, list(numbers.features.values()), keep=["key"])
+    measured = cells.select("key", column_name(list(numbers.features)), F.expr(finite_sql("value")))
+    name = _feature_name(F.col("flag"), F.col("origin"), len(numbers.counters))
+    return measured.union(_roll_up_flags(flags, numbers).select("key", name, "share"))
+
+
+def _with_flag_columns(
+    numbers: _Numbers, flags: DataFrame, listed: Sequence[tuple[int, bytes]]
+) -> DataFrame:
+    """The same as `_with_flag_rows`, from one row of sums per key; all flags must be ``listed``."""
+    names, sums, shares = [F.lit(name) for name in numbers.features], [], {}
+    for index, (origin, flag) in enumerate(listed):
+        column = f"flag_{index}"
+        is_own = (F.col("origin") == origin) & (F.col("flag") == F.lit(flag).cast("string"))
+        names.append(_feature_name(F.lit(flag), F.lit(origin), len(numbers.counters)))
+        sums.append(F.sum(F.when(is_own, F.col("share"))).alias(column))
+        shares[column] = F.try_divide(column, numbers.counters[origin])
+    table = numbers.table.join(flags.groupBy("key").agg(*sums), "key", "left").withColumns(shares)
+    cells = to_cells(table, [*numbers.features.values(), *shares], keep=["key"])
+    return cells.select("key", F.get(F.array(*names), "column"), F.expr(finite_sql("value")))
+
+
 def roll_up_by_rule(*levels: Level) -> DataFrame:
     """The last level's key with each ``feature`` and its ``value``; give the lowest level first.
 
@@ -105,11 +164,12 @@ def roll_up_by_rule(*levels: Level) -> DataFrame:
     """
     numbers = flags = None
     for number, level in enumerate(levels):
+        shares = None if flags is None else _roll_up_flags(flags, numbers)
+        flags = _gather_flags(level, number, shares)
         numbers = _roll_up_numbers(level, number, numbers)
-        flags = _roll_up_flags(level, number, flags, numbers)
-    cells = to_cells(numbers.table, list(numbers.features.values()), keep=["key"])
-    measured = cells.select("key", column_name(list(numbers.features)), F.expr(finite_sql("value")))
-    suffixes = f"repeat('_{MEAN.name}', {len(levels)} - origin)"
-    shares = flags.selectExpr("key", f"flag || {suffixes}", "share")
-    features = measured.union(shares).toDF("key", "feature", "value").dropna()
+    if listed := _list_flags(levels):
+        cells = _with_flag_columns(numbers, flags, listed)
+    else:
+        cells = _with_flag_rows(numbers, flags)
+    features = cells.toDF("key", "feature", "value").dropna()
     return features.withColumnRenamed("key", levels[-1].key)

@@ -79,3 +79,36 @@ def test_the_roll_up_by_rule_takes_levels_without_text_numbers_or_children(spark
         Level(owners, "region", "id", overrides={"key_sum": [MAX]}),
     )
     assert tuples(features) == [(0, "key_sum_max", 6), (0, "value_a_mean_mean_mean", 0.25)]
+
+
+def test_few_categories_add_no_shuffled_rows_to_the_last_level(spark):
+    def shuffled(n_kinds: int) -> int:
+        orders = spark.range(0, 200, 1, 2).selectExpr("id % 10 AS owner", f"string(id % {n_kinds})")
+        return shuffled_rows(roll_up_by_rule(Level(orders, "owner")))
+
+    assert shuffled(7) == shuffled(1) > 0
+
+
+@pytest.mark.parametrize("n_more", [0, 100])
+def test_odd_rows_are_rolled_up_alike_among_few_and_many_categories(spark, n_more):
+    # The invalid UTF-8 is made up for the test.
+    rows = [(1, b"a"), (1, b"a"), (1, b"A "), (1, None), (2, b""), (2, b"\xff"), (4, None)]
+    rows += [(None, b"no key"), (9, b"unknown order"), (5, b"no owner")]
+    rows += [(6, b"%d" % n) for n in range(n_more)]
+    lines = frame(spark, "parent int, kind binary", *rows).selectExpr("parent", "string(kind) kind")
+    parents = [(1, 7, "x"), (1, 7, "x"), (2, 7, None), (None, 7, "y"), (3, 8, None), (4, 8, None)]
+    orders = frame(spark, "id int, owner int, kind string", *parents, (5, None, "z"), (6, 9, None))
+
+    def shares(lines, orders) -> dict:
+        features = roll_up_by_rule(Level(lines, "parent"), Level(orders, "owner", "id"))
+        found = features.selectExpr("owner", "binary(feature)", "value").collect()
+        return {(owner, bytes(name)): value for owner, name, value in found}
+
+    assert shares(lines, orders) == {
+        (7, b"kind_a_mean_mean"): 1 / 3,
+        **{(7, b"kind_%s_mean_mean" % value): 1 / 6 for value in (b"A ", b"", b"\xff")},
+        (7, b"kind_x_mean"): 0.5,
+        (7, b"kind_y_mean"): 0.25,
+        **{(9, b"kind_%d_mean_mean" % n): 1 / n_more for n in range(n_more)},
+    }
+    assert shares(lines, orders.limit(0)) == shares(lines.limit(0), orders.limit(0)) == {}
